@@ -218,11 +218,16 @@ def scan_sales_range(spark: SparkSession, tables_dir: str, start: str = "2024-02
     return T.scan_sales_range(pos_lines(spark, tables_dir), start, end).select(*cols)
 
 
-def approx_distinct_bills_daily(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct bills per outlet and day (HyperLogLog++ sketches merged across tasks)."""
+def approx_distinct_bills_daily(spark: SparkSession, tables_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct bills per outlet and day.
+
+    Each task builds a mergeable HyperLogLog sketch per group and only the
+    sketches are shuffled. The sketches count exactly while a group is small
+    and keep about 0.8% relative error (2^14 buckets) once it is large.
+    """
     sales = cleaned_sales(spark, tables_dir).where(F.col("business_date").isNotNull())
     return sales.groupBy("outlet", F.to_date("business_date").alias("day")).agg(
-        F.approx_count_distinct("bill_no", rsd).cast("double").alias("bills"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("bill_no", lg_config_k)).cast("double").alias("bills"),
         F.count(F.lit(1)).alias("lines"),
     )
 
