@@ -450,3 +450,138 @@ def ingest_leak_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.ingest_leak_workbooks(upload_rows(spark, tables_dir)).select(
         "file_path", "row_no", "machine_name", "player_side", "ticket_leak"
     )
+
+
+# --- Jobs ----------------------------------------------------------------------------
+# Each job writes into a fresh run folder under the session's shared checkpoint folder.
+
+
+def sales_report_job(spark: SparkSession, tables_dir: str, start: str = "2024-01-01", end: str = "2024-06-30") -> DataFrame:
+    from venuelens.plans import jobs
+    from venuelens.plans.storage import run_folder
+
+    return jobs.sales_report_job(spark, pos_lines(spark, tables_dir), start, end, run_folder(spark, "sales_report"))
+
+
+def reconciliation_job(spark: SparkSession, tables_dir: str, start: str = "2024-01-01", end: str = "2024-06-30") -> DataFrame:
+    from venuelens.plans import jobs
+    from venuelens.plans.storage import run_folder
+
+    return jobs.reconciliation_job(spark, tables_dir, start, end, run_folder(spark, "reconciliation"))
+
+
+def machine_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from venuelens.plans import jobs
+    from venuelens.plans.storage import run_folder
+
+    log = T.read_table(spark, tables_dir, "machine_log")
+    return jobs.machine_rate_job(spark, log, run_folder(spark, "machine_rate"))
+
+
+def machine_watchlist_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from venuelens.plans import jobs
+    from venuelens.plans.storage import run_folder
+
+    log = T.read_table(spark, tables_dir, "machine_log")
+    leak = T.read_table(spark, tables_dir, "card_leak")
+    return jobs.machine_watchlist_job(spark, log, leak, run_folder(spark, "machine_watchlist"))
+
+
+def sales_workbook_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from venuelens.plans import jobs
+    from venuelens.plans.storage import run_folder
+
+    return jobs.sales_workbook_job(spark, upload_rows(spark, tables_dir), run_folder(spark, "sales_workbooks"))
+
+
+def machine_workbook_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from venuelens.plans import jobs
+    from venuelens.plans.storage import run_folder
+
+    return jobs.machine_workbook_job(spark, upload_rows(spark, tables_dir), run_folder(spark, "machine_workbooks"))
+
+
+def leak_workbook_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from venuelens.plans import jobs
+    from venuelens.plans.storage import run_folder
+
+    return jobs.leak_workbook_job(spark, upload_rows(spark, tables_dir), run_folder(spark, "leak_workbooks"))
+
+
+def upload_landing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from venuelens.plans import jobs
+    from venuelens.plans.storage import run_folder
+
+    return jobs.upload_landing_job(spark, upload_rows(spark, tables_dir), run_folder(spark, "upload_landing"))
+
+
+# --- Exports -------------------------------------------------------------------------
+
+
+def export_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from venuelens.plans.storage import run_folder
+    from venuelens.sinks.exports import export_sales as write_sales
+
+    return write_sales(cleaned_sales(spark, tables_dir), run_folder(spark, "export_sales"))
+
+
+def export_rate_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from venuelens.plans.storage import run_folder
+    from venuelens.sinks.exports import export_rate_summary as write_summary
+
+    return write_summary(M.rate_by_side(cleaned_log(spark, tables_dir)), run_folder(spark, "export_rate_summary"))
+
+
+def export_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from venuelens.plans.storage import run_folder
+    from venuelens.sinks.exports import export_json_records as write_records
+
+    return write_records(cleaned_log(spark, tables_dir), run_folder(spark, "export_json_records"))
+
+
+# --- Streams ---------------------------------------------------------------------------
+# Each stream keeps its checkpoint and result table in a fresh run folder under the
+# session's shared checkpoint folder, and returns the result once it has caught up.
+
+
+def _stream_root(spark: SparkSession, name: str) -> str:
+    from venuelens.plans.storage import run_folder
+
+    return run_folder(spark, "streams", name)
+
+
+def sales_channel_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from venuelens.streaming import reports
+
+    pos = reports.read_table_stream(spark, tables_dir, "pos_sales")
+    return reports.sales_channel_stream(spark, pos, _stream_root(spark, "sales_channel"))
+
+
+def sales_daily_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from venuelens.streaming import reports
+
+    pos = reports.read_table_stream(spark, tables_dir, "pos_sales")
+    return reports.sales_daily_stream(spark, pos, _stream_root(spark, "sales_daily"))
+
+
+def machine_rate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from venuelens.streaming import reports
+
+    log = reports.read_table_stream(spark, tables_dir, "machine_log")
+    return reports.machine_rate_stream(spark, log, _stream_root(spark, "machine_rate"))
+
+
+def reconciliation_stream(spark: SparkSession, tables_dir: str, start: str = "2024-01-01", end: str = "2024-06-30") -> DataFrame:
+    from venuelens.config import DEFAULT_BANK_FEEDS
+    from venuelens.streaming import reports
+
+    pos = reports.read_table_stream(spark, tables_dir, "pos_sales")
+    banks = {f.name: reports.read_table_stream(spark, tables_dir, f.table) for f in DEFAULT_BANK_FEEDS}
+    return reports.reconciliation_stream(spark, pos, banks, start, end, _stream_root(spark, "reconciliation"))
+
+
+def upload_landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from venuelens.streaming import reports
+
+    rows = reports.read_table_stream(spark, tables_dir, "upload_rows")
+    return reports.upload_landing_stream(spark, rows, _stream_root(spark, "upload_landing"))
