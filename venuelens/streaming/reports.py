@@ -28,11 +28,20 @@ from venuelens.streaming.upserts import BATCH_COL, current_rows, run_until_caugh
 
 
 def read_table_stream(
-    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    name: str,
+    max_files_per_trigger: int | None = None,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files of one table in ``tables_dir`` (``<name>.parquet`` and new arrivals)."""
-    schema = TB.read_table(spark, tables_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream the Parquet files of one table in ``tables_dir``: ``<name>*.parquet``, new arrivals included.
+
+    Without a schema it is taken from the files present when the stream starts.
+    """
+    pattern = f"{name}*.parquet"
+    if schema is None:
+        schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{pattern}").schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(tables_dir)
