@@ -16,11 +16,9 @@ MEASURE_TYPE = "decimal(24,4)"
 # No grouping separators and no locale, so "1,234" is not a number and "1.000" is one.
 _PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
-_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[ T]([0-9]{2}):([0-9]{2}):([0-9]{2}(?:\.[0-9]{1,6})?))?$"
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
 _MONTH_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_MONTH_FIRST_TIME = (
-    r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}(?:\.[0-9]{1,6})?))?)?$"
-)
+_MONTH_FIRST_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?$"
 _WHOLE_SERIAL = r"^[0-9]{1,7}$"
 _FRACTIONAL_SERIAL = r"^[0-9]{1,7}(\.[0-9]+)?$"
 
@@ -43,14 +41,6 @@ def plain_decimal(c: Column | str, default: float | None = 0) -> Column:
     return F.coalesce(parsed, F.lit(default).cast(MEASURE_TYPE))
 
 
-def _int(c: Column) -> Column:
-    return F.when(c != "", c.cast("int")).otherwise(F.lit(0))
-
-
-def _seconds(c: Column) -> Column:
-    return F.when(c != "", c.cast("decimal(16,6)")).otherwise(F.lit(0).cast("decimal(16,6)"))
-
-
 def sheet_timestamp(
     c: Column | str,
     month_first_time: bool = False,
@@ -63,27 +53,14 @@ def sheet_timestamp(
     ``month_first_time``); a spreadsheet day serial counted from 1899-12-30
     (whole days, or with a fraction of a day when ``fractional_serial``).
     Anything else, including impossible calendar dates, gives NULL.
+
+    Each form is recognised by one anchored pattern and converted by a
+    ``try_cast``, which rejects impossible dates without raising.
     """
     text = strip_ws(_col(c).cast("string"))
-
-    def grp(pattern: str, i: int) -> Column:
-        return F.regexp_extract(text, pattern, i)
-
-    iso = F.try_make_timestamp_ntz(
-        _int(grp(_ISO, 1)), _int(grp(_ISO, 2)), _int(grp(_ISO, 3)),
-        _int(grp(_ISO, 4)), _int(grp(_ISO, 5)), _seconds(grp(_ISO, 6)),
-    )
     mf_pattern = _MONTH_FIRST_TIME if month_first_time else _MONTH_FIRST_DATE
-    if month_first_time:
-        month_first = F.try_make_timestamp_ntz(
-            _int(grp(mf_pattern, 3)), _int(grp(mf_pattern, 1)), _int(grp(mf_pattern, 2)),
-            _int(grp(mf_pattern, 4)), _int(grp(mf_pattern, 5)), _seconds(grp(mf_pattern, 6)),
-        )
-    else:
-        month_first = F.try_make_timestamp_ntz(
-            _int(grp(mf_pattern, 3)), _int(grp(mf_pattern, 1)), _int(grp(mf_pattern, 2)),
-            F.lit(0), F.lit(0), F.lit(0),
-        )
+    # Month-first text is rewritten as year-month-day, which the cast understands.
+    month_first = F.regexp_replace(text, mf_pattern, "$3-$1-$2" + ("$4" if month_first_time else ""))
     serial_pattern = _FRACTIONAL_SERIAL if fractional_serial else _WHOLE_SERIAL
     serial_days = text.try_cast("decimal(20,10)")
     micros = F.round(serial_days * F.lit(86_400_000_000), 0).cast("long")
@@ -92,8 +69,8 @@ def sheet_timestamp(
         F.timestamp_add("MICROSECOND", micros, F.lit(SERIAL_EPOCH).cast("timestamp_ntz")),
     )
     return (
-        F.when(text.rlike(_ISO), iso)
-        .when(text.rlike(mf_pattern), month_first)
+        F.when(text.rlike(_ISO), text.try_cast("timestamp_ntz"))
+        .when(text.rlike(mf_pattern), month_first.try_cast("timestamp_ntz"))
         .when(text.rlike(serial_pattern), serial)
     )
 

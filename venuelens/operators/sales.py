@@ -94,6 +94,63 @@ def coerce_sales_measures(df: DataFrame) -> DataFrame:
     return df.withColumns(cols)
 
 
+def classify_items(df: DataFrame, rules: SalesRules = DEFAULT_SALES_RULES) -> DataFrame:
+    """Add ``is_merchandise``, ``ticket_type`` and ``channel`` from the item text of each row."""
+    return (
+        df.transform(tag_merchandise, rules)
+        .transform(classify_ticket_type, rules)
+        .transform(attribute_channel, rules)
+    )
+
+
+def item_dictionary(lines: DataFrame, rules: SalesRules = DEFAULT_SALES_RULES) -> DataFrame:
+    """Classification of every distinct item text among the lines, classified items only.
+
+    The pattern rules depend on the item text alone, and a venue sells far
+    fewer distinct items than it rings up lines, so the regular expressions
+    run once per item instead of once per line. The grouping is a hash
+    aggregate with map-side combining, so an item that holds a large share of
+    the lines costs one partial row per task. ``lines`` (the item's line
+    count) is kept for inspection.
+    """
+    items = lines.where(F.col("item").isNotNull()).groupBy("item").agg(F.count(F.lit(1)).alias("lines"))
+    labelled = classify_items(items, rules)
+    classified = F.col("is_merchandise") | F.col("ticket_type").isNotNull()
+    # Written as one expression over the aggregate's output so the optimizer keeps
+    # it above the grouping; pushed below, it would run the patterns on every line.
+    keep = F.col("lines") * F.when(classified, F.lit(1)).otherwise(F.lit(0)) > 0
+    return labelled.where(keep)
+
+
+# Largest item dictionary, in estimated bytes, that is broadcast to every task.
+BROADCAST_DICTIONARY_BYTES = 64 * 1024 * 1024
+# Estimated bytes per dictionary row besides the item text: labels, flag and row overhead.
+_DICTIONARY_ROW_BYTES = 96
+
+
+def attach_item_labels(
+    lines: DataFrame, labels: DataFrame, max_broadcast_bytes: int = BROADCAST_DICTIONARY_BYTES
+) -> DataFrame:
+    """Inner-join lines to the item dictionary, broadcasting it only after measuring it.
+
+    When the session has a checkpoint folder the dictionary is checkpointed
+    (it is small and now computed once) and its size measured: within
+    ``max_broadcast_bytes`` it is broadcast and the lines are never shuffled;
+    beyond it the lines are shuffled by item and joined by hash, where
+    adaptive execution splits a hot item across tasks. Without a checkpoint
+    folder the choice is left to adaptive execution.
+    """
+    spark = lines.sparkSession
+    has_dir = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if has_dir:
+        labels = labels.checkpoint(eager=True)
+        size = labels.agg(
+            F.coalesce(F.sum(F.octet_length("item") + F.lit(_DICTIONARY_ROW_BYTES)), F.lit(0)).alias("bytes")
+        ).first()["bytes"]
+        labels = F.broadcast(labels) if size <= max_broadcast_bytes else labels.hint("shuffle_hash")
+    return lines.join(labels, "item", "inner")
+
+
 def prepare_sales(df: DataFrame, rules: SalesRules = DEFAULT_SALES_RULES) -> DataFrame:
     """The cleaned, classified line table every sales report reads.
 
@@ -101,22 +158,26 @@ def prepare_sales(df: DataFrame, rules: SalesRules = DEFAULT_SALES_RULES) -> Dat
     ``ticket_type`` and ``channel``; measures become exact decimals with NULL
     as 0. Re-sent copies stay separate lines. The result depends only on each
     line, never on row order or partitioning.
+
+    Batch input is classified through :func:`item_dictionary`, attached to
+    the lines by :func:`attach_item_labels`; streaming input is classified
+    line by line.
     """
     require_columns(df, SALES_REQUIRED, "sales lines")
     if "business_date" not in df.columns:
         df = df.withColumn("business_date", F.lit(None).cast("timestamp_ntz"))
     if "tender" not in df.columns:
         df = df.withColumn("tender", F.lit(None).cast("string"))
-    return (
-        df.transform(filter_ticket_categories, rules)
-        .transform(tag_merchandise, rules)
-        .transform(drop_free_merchandise)
-        .transform(classify_ticket_type, rules)
-        .transform(attribute_channel, rules)
-        .transform(drop_unclassified)
-        .drop("is_merchandise")
-        .transform(coerce_sales_measures)
-    )
+    ticketing = filter_ticket_categories(df, rules)
+    if df.isStreaming:
+        classified = drop_unclassified(drop_free_merchandise(classify_items(ticketing, rules)))
+    else:
+        # The dictionary holds classified items only, so the inner join drops
+        # unclassified lines without a filter on the labels.
+        labels = item_dictionary(ticketing, rules).drop("lines")
+        joined = attach_item_labels(ticketing, labels).select(*ticketing.columns, "is_merchandise", "ticket_type", "channel")
+        classified = drop_free_merchandise(joined)
+    return classified.drop("is_merchandise").transform(coerce_sales_measures)
 
 
 # --- Slices -----------------------------------------------------------------
