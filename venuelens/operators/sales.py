@@ -129,9 +129,12 @@ _DICTIONARY_ROW_BYTES = 96
 
 
 def attach_item_labels(
-    lines: DataFrame, labels: DataFrame, max_broadcast_bytes: int = BROADCAST_DICTIONARY_BYTES
+    lines: DataFrame,
+    labels: DataFrame,
+    how: str = "inner",
+    max_broadcast_bytes: int = BROADCAST_DICTIONARY_BYTES,
 ) -> DataFrame:
-    """Inner-join lines to the item dictionary, broadcasting it only after measuring it.
+    """Join lines to an item dictionary on the item text, broadcasting it only after measuring it.
 
     When the session has a checkpoint folder the dictionary is checkpointed
     (it is small and now computed once) and its size measured: within
@@ -148,7 +151,19 @@ def attach_item_labels(
             F.coalesce(F.sum(F.octet_length("item") + F.lit(_DICTIONARY_ROW_BYTES)), F.lit(0)).alias("bytes")
         ).first()["bytes"]
         labels = F.broadcast(labels) if size <= max_broadcast_bytes else labels.hint("shuffle_hash")
-    return lines.join(labels, "item", "inner")
+    joined = lines.join(labels, "item", how)
+    return joined.select(*lines.columns, *[c for c in labels.columns if c not in lines.columns])
+
+
+def label_lines(ticketing: DataFrame, rules: SalesRules = DEFAULT_SALES_RULES) -> DataFrame:
+    """Every ticketing line with ``is_merchandise``, ``ticket_type`` and ``channel`` from the full item dictionary.
+
+    Lines with no item keep NULL labels and ``is_merchandise`` false.
+    """
+    items = ticketing.where(F.col("item").isNotNull()).groupBy("item").agg(F.count(F.lit(1)).alias("lines"))
+    labels = classify_items(items, rules).drop("lines")
+    joined = attach_item_labels(ticketing, labels, how="left")
+    return joined.withColumn("is_merchandise", F.coalesce(F.col("is_merchandise"), F.lit(False)))
 
 
 def prepare_sales(df: DataFrame, rules: SalesRules = DEFAULT_SALES_RULES) -> DataFrame:
@@ -175,8 +190,7 @@ def prepare_sales(df: DataFrame, rules: SalesRules = DEFAULT_SALES_RULES) -> Dat
         # The dictionary holds classified items only, so the inner join drops
         # unclassified lines without a filter on the labels.
         labels = item_dictionary(ticketing, rules).drop("lines")
-        joined = attach_item_labels(ticketing, labels).select(*ticketing.columns, "is_merchandise", "ticket_type", "channel")
-        classified = drop_free_merchandise(joined)
+        classified = drop_free_merchandise(attach_item_labels(ticketing, labels))
     return classified.drop("is_merchandise").transform(coerce_sales_measures)
 
 

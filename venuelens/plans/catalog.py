@@ -73,33 +73,31 @@ def filter_ticket_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.filter_ticket_categories(pos_lines(spark, tables_dir)).select("row_id", "category", "item")
 
 
+def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticketing lines with their item's labels, classified once per distinct item."""
+    return S.label_lines(S.filter_ticket_categories(pos_lines(spark, tables_dir)))
+
+
 def tag_merchandise(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tagged = S.tag_merchandise(S.filter_ticket_categories(pos_lines(spark, tables_dir)))
-    return tagged.select(
+    return _labelled(spark, tables_dir).select(
         "row_id", "is_merchandise", F.when(F.col("is_merchandise"), F.lit("KAOS KAKI")).alias("channel")
     )
 
 
 def drop_free_merchandise(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tagged = S.tag_merchandise(S.filter_ticket_categories(pos_lines(spark, tables_dir)))
-    return S.drop_free_merchandise(tagged).select("row_id", "is_merchandise", "gross_amount")
+    return S.drop_free_merchandise(_labelled(spark, tables_dir)).select("row_id", "is_merchandise", "gross_amount")
 
 
 def classify_ticket_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tagged = S.tag_merchandise(S.filter_ticket_categories(pos_lines(spark, tables_dir)))
-    return S.classify_ticket_type(tagged.where(~F.col("is_merchandise"))).select("row_id", "ticket_type")
+    return _labelled(spark, tables_dir).where(~F.col("is_merchandise")).select("row_id", "ticket_type")
 
 
 def attribute_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tagged = S.tag_merchandise(S.filter_ticket_categories(pos_lines(spark, tables_dir)))
-    return S.attribute_channel(S.classify_ticket_type(tagged)).select("row_id", "channel")
+    return _labelled(spark, tables_dir).select("row_id", "channel")
 
 
 def drop_unclassified(spark: SparkSession, tables_dir: str) -> DataFrame:
-    kept = S.drop_free_merchandise(S.tag_merchandise(S.filter_ticket_categories(pos_lines(spark, tables_dir))))
-    return S.drop_unclassified(S.attribute_channel(S.classify_ticket_type(kept))).select(
-        "row_id", "ticket_type", "channel"
-    )
+    return cleaned_sales(spark, tables_dir).select("row_id", "ticket_type", "channel")
 
 
 def sales_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
