@@ -107,3 +107,10 @@ def test_kpis_with_leak_ignore_slice(log, leak):
 def test_card_bands_keep_the_gap(log, leak):
     bands = {r.machine_name: r.band for r in L.card_rate_bands(L.leak_rate_by_machine(L.join_leak(log, leak))).collect()}
     assert bands["Beta"] == "Unbanded" and bands["Alpha"] == "Unbanded" and bands["Omega"] == "Low"
+
+
+def test_reports_from_a_fine_base(log):
+    base = M.machine_base(log, ["day", "store", *M.SIDE_KEYS])
+    for report in (M.rate_by_side, M.rate_by_machine, M.rate_daily, M.rate_kpis):
+        a, b = report(log), report(base)
+        assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str), report.__name__

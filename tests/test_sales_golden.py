@@ -110,3 +110,12 @@ def test_busiest_and_preview(sales):
     assert top == [(1, "Friday"), (2, "Saturday"), (3, "Sunday")]
     prev = S.preview_sales(sales, 3).collect()
     assert [(r.position, r.row_id) for r in prev] == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_reports_from_base_equal_reports_from_lines(sales):
+    base = S.sales_base(sales)
+    for report in (S.sales_kpis, S.sales_daily, S.sales_monthly, S.sales_by_ticket_type, S.sales_by_channel,
+                   S.sales_by_tender, S.sales_by_weekday, S.compare_latest_months, S.compare_previous_month):
+        a, b = report(sales), report(base)
+        assert a.columns == b.columns
+        assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str), report.__name__

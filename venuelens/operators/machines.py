@@ -96,13 +96,25 @@ def filter_machine_slice(
     return log.where(cond)
 
 
-def machine_base(log: DataFrame) -> DataFrame:
-    """Sums, row count and first row id per (machine, side, game type)."""
-    return log.groupBy("machine_name", "player_side", "game_type").agg(
+SIDE_KEYS = ("machine_name", "player_side", "game_type")
+
+
+def machine_base(log: DataFrame, keys: Iterable[str] = SIDE_KEYS) -> DataFrame:
+    """Sums, row count and first row id per key (machine, side and game type by default).
+
+    Accepts cleaned log rows or an earlier base (which has ``rows`` and
+    ``first_row``), so a job can build a fine base once, for example with
+    the day and store added to the keys, and derive every coarser table from it.
+    """
+    keys = list(keys)
+    if "rows" in log.columns and "first_row" in log.columns:
+        counts = [F.sum("rows").alias("rows"), F.min("first_row").alias("first_row")]
+    else:
+        counts = [F.count(F.lit(1)).alias("rows"), F.min("row_id").alias("first_row")]
+    return log.groupBy(*keys).agg(
         F.sum("ticket_out").alias("ticket_out"),
         F.sum("coin_in").alias("coin_in"),
-        F.count(F.lit(1)).alias("rows"),
-        F.min("row_id").alias("first_row"),
+        *counts,
     )
 
 

@@ -25,8 +25,13 @@ SALES_REQUIRED = ("category", "item", "gross_amount")
 SALES_MEASURES = ("gross_amount", "item_qty", "net_sales", "discount", "tax")
 
 
-def _item_key() -> Column:
-    return normalize_key("item")
+# Column holding the trimmed, lower-cased item while the rules run.
+ITEM_KEY = "_item_key"
+
+
+def _item_key(df: DataFrame) -> Column:
+    """The matching key: the precomputed key column when present, else computed from the item."""
+    return F.col(ITEM_KEY) if ITEM_KEY in df.columns else normalize_key("item")
 
 
 def filter_ticket_categories(df: DataFrame, rules: SalesRules = DEFAULT_SALES_RULES) -> DataFrame:
@@ -38,7 +43,7 @@ def tag_merchandise(df: DataFrame, rules: SalesRules = DEFAULT_SALES_RULES) -> D
     """Add ``is_merchandise``: the trimmed, lower-cased item ends in a sock size."""
     return df.withColumn(
         "is_merchandise",
-        F.coalesce(_item_key().rlike(rules.merchandise_pattern), F.lit(False)),
+        F.coalesce(_item_key(df).rlike(rules.merchandise_pattern), F.lit(False)),
     )
 
 
@@ -57,7 +62,7 @@ def drop_free_merchandise(df: DataFrame, gross_col: str = "gross_amount") -> Dat
 
 def classify_ticket_type(df: DataFrame, rules: SalesRules = DEFAULT_SALES_RULES) -> DataFrame:
     """Add ``ticket_type`` from the first matching pattern; merchandise gets NULL."""
-    key = _item_key()
+    key = _item_key(df)
     expr = None
     for pattern, label in rules.ticket_types:
         cond = ~F.col("is_merchandise") & key.rlike(pattern)
@@ -67,7 +72,7 @@ def classify_ticket_type(df: DataFrame, rules: SalesRules = DEFAULT_SALES_RULES)
 
 def attribute_channel(df: DataFrame, rules: SalesRules = DEFAULT_SALES_RULES) -> DataFrame:
     """Add ``channel``: merchandise gets its own channel, typed tickets the first matching rule."""
-    key = _item_key()
+    key = _item_key(df)
     expr = F.when(F.col("is_merchandise"), F.lit(rules.merchandise_channel)).when(
         F.col("ticket_type").isNull(), F.lit(None).cast("string")
     )
@@ -95,11 +100,16 @@ def coerce_sales_measures(df: DataFrame) -> DataFrame:
 
 
 def classify_items(df: DataFrame, rules: SalesRules = DEFAULT_SALES_RULES) -> DataFrame:
-    """Add ``is_merchandise``, ``ticket_type`` and ``channel`` from the item text of each row."""
+    """Add ``is_merchandise``, ``ticket_type`` and ``channel`` from the item text of each row.
+
+    The key is computed once per row and shared by every pattern.
+    """
     return (
-        df.transform(tag_merchandise, rules)
+        df.withColumn(ITEM_KEY, normalize_key("item"))
+        .transform(tag_merchandise, rules)
         .transform(classify_ticket_type, rules)
         .transform(attribute_channel, rules)
+        .drop(ITEM_KEY)
     )
 
 
@@ -239,13 +249,44 @@ def filter_trailing_days(daily: DataFrame, as_of, days: int = 90, day_col: str =
 
 # --- Aggregates ---------------------------------------------------------------
 
+# Weight column of a pre-aggregated sales base: how many lines a row stands for.
+LINE_WEIGHT = "line_weight"
+
+
+def line_count(df: DataFrame) -> Column:
+    """Number of lines: a row count on lines, the sum of weights on a sales base."""
+    if LINE_WEIGHT in df.columns:
+        return F.sum(LINE_WEIGHT).cast("bigint")
+    return F.count(F.lit(1))
+
+
+def sales_base(sales: DataFrame) -> DataFrame:
+    """Cleaned lines summed per (business day, ticket type, channel, trimmed tender).
+
+    Every sales report except previews and pages can be computed from this
+    table instead of the lines: ``business_date`` becomes the start of the
+    day, measures are exact sums and ``line_weight`` counts the lines. It is
+    orders of magnitude smaller than the lines, so a job scans the lines once
+    and derives all of its reports from the base.
+    """
+    return sales.groupBy(
+        F.to_date("business_date").cast("timestamp_ntz").alias("business_date"),
+        "ticket_type",
+        "channel",
+        strip_ws("tender").alias("tender"),
+    ).agg(
+        *[F.sum(m).alias(m) for m in SALES_MEASURES],
+        line_count(sales).alias(LINE_WEIGHT),
+    )
+
+
 
 def sales_kpis(sales: DataFrame) -> DataFrame:
     """One row: total gross, line count, gross per line (2 places), whole quantity, net, discount, tax."""
     zero = F.lit(0).cast(MEASURE_TYPE)
     agg = sales.agg(
         F.coalesce(F.sum("gross_amount"), zero).alias("total_gross"),
-        F.count(F.lit(1)).alias("transactions"),
+        F.coalesce(line_count(sales), F.lit(0)).cast("bigint").alias("transactions"),
         F.coalesce(F.sum("item_qty"), zero).alias("total_quantity"),
         F.coalesce(F.sum("net_sales"), zero).alias("net_sales"),
         F.coalesce(F.sum("discount"), zero).alias("discount"),
@@ -300,7 +341,7 @@ def sales_by_ticket_type(sales: DataFrame) -> DataFrame:
     return as_double(
         sales.where(F.col("ticket_type").isNotNull())
         .groupBy("ticket_type")
-        .agg(F.sum("gross_amount").alias("gross_amount"), F.count(F.lit(1)).alias("lines")),
+        .agg(F.sum("gross_amount").alias("gross_amount"), line_count(sales).alias("lines")),
         "gross_amount",
     )
 
@@ -308,7 +349,7 @@ def sales_by_ticket_type(sales: DataFrame) -> DataFrame:
 def sales_by_channel(sales: DataFrame) -> DataFrame:
     """Line count and gross per channel, merchandise included."""
     return as_double(
-        sales.groupBy("channel").agg(F.count(F.lit(1)).alias("lines"), F.sum("gross_amount").alias("gross_amount")),
+        sales.groupBy("channel").agg(line_count(sales).alias("lines"), F.sum("gross_amount").alias("gross_amount")),
         "gross_amount",
     )
 
@@ -327,7 +368,7 @@ def sales_by_weekday(sales: DataFrame) -> DataFrame:
     return as_double(
         sales.where(F.col("business_date").isNotNull())
         .groupBy(F.date_format("business_date", "EEEE").alias("weekday"))
-        .agg(F.sum("net_sales").alias("net_sales"), F.count(F.lit(1)).alias("lines")),
+        .agg(F.sum("net_sales").alias("net_sales"), line_count(sales).alias("lines")),
         "net_sales",
     )
 
@@ -352,7 +393,7 @@ def _monthly_measures(sales: DataFrame) -> DataFrame:
         F.sum("net_sales").alias("net"),
         F.sum("discount").alias("discount"),
         F.sum("tax").alias("tax"),
-        F.count(F.lit(1)).alias("lines"),
+        line_count(sales).alias("lines"),
     )
 
 

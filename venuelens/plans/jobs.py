@@ -88,13 +88,25 @@ def sales_report_job(
     )
     sales = written.drop("month", "day")
     reports = join_path(output_root, "reports", f"{lo.isoformat()}_{hi.isoformat()}")
-    for name, table in sales_report_tables(sales).items():
-        _write(table, join_path(reports, name))
+    publish_sales_reports(spark, sales, reports)
     return as_double(sales.select(*SALES_LINE_COLUMNS), *_SALES_MEASURES)
 
 
+def publish_sales_reports(spark: SparkSession, sales: DataFrame, folder: str) -> None:
+    """Write every sales report table under ``folder``.
+
+    The lines are scanned once into the per-day base (written as ``base``);
+    every report is then computed from that small table.
+    """
+    base_path = join_path(folder, "base")
+    _write(S.sales_base(sales), base_path)
+    base = spark.read.parquet(base_path)
+    for name, table in sales_report_tables(base).items():
+        _write(table, join_path(folder, name))
+
+
 def sales_report_tables(sales: DataFrame) -> dict[str, DataFrame]:
-    """Every sales report table computed from cleaned lines."""
+    """Every sales report table, computed from cleaned lines or from their per-day base."""
     weekday = S.sales_by_weekday(sales)
     return {
         "kpis": S.sales_kpis(sales),
@@ -143,20 +155,25 @@ def machine_rate_job(spark: SparkSession, log_raw: DataFrame, output_root: str)
     log_path = join_path(output_root, "log")
     _write(cleaned, log_path, ["month_key"])
     log = _read(spark, log_path, cleaned.schema).drop("month_key")
-    by_machine = M.rate_by_machine(log)
+    # One scan of the cleaned log into a base per day and store; every output derives from it.
+    base_path = join_path(output_root, "base")
+    _write(M.machine_base(log, ["day", "store", *M.SIDE_KEYS]), base_path)
+    base = spark.read.parquet(base_path)
+    by_machine = M.rate_by_machine(base)
     outputs = {
         "rate_by_machine": by_machine,
-        "rate_daily": M.rate_daily(log),
-        "kpis": M.rate_kpis(log),
+        "rate_daily": M.rate_daily(base),
+        "kpis": M.rate_kpis(base),
         "top_machines": M.top_machines(by_machine, 15),
-        "available_months": log.where(F.col("month").isNotNull()).select(
-            "month", F.date_format("month", "yyyy-MM").alias("month_label")
-        ).distinct(),
-        "available_values": M.available_values(log),
+        "available_months": base.where(F.col("day").isNotNull())
+        .select(F.trunc("day", "month").alias("month"))
+        .distinct()
+        .select("month", F.date_format("month", "yyyy-MM").alias("month_label")),
+        "available_values": M.available_values(base),
     }
     for name, table in outputs.items():
         _write(table, join_path(output_root, name))
-    by_side = M.rate_by_side(log)
+    by_side = M.rate_by_side(base)
     export_rate_summary(by_side, join_path(output_root, "rate_summary"))
     side_path = join_path(output_root, "rate_by_side")
     _write(by_side, side_path)
@@ -218,8 +235,7 @@ def sales_workbook_job(spark: SparkSession, rows: DataFrame, output_root: str) -
     lines_path = join_path(output_root, "lines")
     _write(lines, lines_path)
     written = spark.read.parquet(lines_path)
-    for name, table in sales_report_tables(written).items():
-        _write(table, join_path(output_root, "reports", name))
+    publish_sales_reports(spark, written, join_path(output_root, "reports"))
     return as_double(
         written.select(
             "file_path", "row_no", "business_date", "item", "category", "ticket_type", "channel", "gross_amount", "item_qty"
