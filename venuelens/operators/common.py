@@ -26,3 +26,13 @@ def is_string_column(df: DataFrame, name: str) -> bool:
 def as_double(df: DataFrame, *names: str) -> DataFrame:
     """Cast exact decimal sums to double for output, keeping column order."""
     return df.withColumns({n: F.col(n).cast("double") for n in names})
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename the columns named in ``mapping`` that are present; others stay unchanged."""
+    return df.withColumnsRenamed({old: new for old, new in mapping.items() if old in df.columns})
+
+
+def drop_unnamed_columns(df: DataFrame, marker: str = "Unnamed:") -> DataFrame:
+    """Drop columns whose name marks a blank header cell (``Unnamed:`` by default) or is blank."""
+    return df.drop(*[c for c in df.columns if marker in c or not c.strip()])
