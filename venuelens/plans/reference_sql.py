@@ -559,3 +559,121 @@ ORACLE_SQL: dict[str, str] = {
     "ingest_leak_workbooks": INGEST_LEAK_WORKBOOKS_SQL,
     "ingest_machine_workbooks": INGEST_MACHINE_WORKBOOKS_SQL,
 }
+
+# --- Reports whose answer equals another report's -----------------------------------
+
+COMPARE_LATEST_MONTHS_SQL = f"""
+WITH mm AS (
+  SELECT CAST(date_trunc('month', business_date) AS DATE) AS month, sum(gross_amount) AS gross, sum(net_sales) AS net,
+         sum(discount) AS discount, sum(tax) AS tax, count(*) AS n
+  FROM ({CLEANED_SALES_SQL}) GROUP BY 1),
+dated AS (SELECT *, row_number() OVER (ORDER BY month DESC) AS rk FROM mm WHERE month IS NOT NULL),
+s AS (SELECT (SELECT count(*) FROM dated) AS n_months, (SELECT sum(n) FROM mm) AS n_lines),
+c AS (SELECT * FROM dated WHERE rk = 1), p AS (SELECT * FROM dated WHERE rk = 2),
+a AS (SELECT sum(gross) AS gross, sum(net) AS net, sum(discount) AS discount, sum(tax) AS tax FROM mm)
+SELECT c.month AS cur_month,
+       CASE WHEN s.n_months >= 2 THEN p.month END AS prev_month,
+       CASE WHEN s.n_months >= 2 THEN strftime(c.month, '%Y-%m') || ' vs ' || strftime(p.month, '%Y-%m') END AS label,
+       CAST(CASE WHEN s.n_months >= 2 THEN c.gross ELSE a.gross END AS DOUBLE) AS gross,
+       CAST(CASE WHEN s.n_months >= 2 THEN c.net ELSE a.net END AS DOUBLE) AS net,
+       CAST(CASE WHEN s.n_months >= 2 THEN c.discount ELSE a.discount END AS DOUBLE) AS discount,
+       CAST(CASE WHEN s.n_months >= 2 THEN c.tax ELSE a.tax END AS DOUBLE) AS tax,
+       CAST(CASE WHEN s.n_months >= 2 THEN p.gross END AS DOUBLE) AS prev_gross,
+       CAST(CASE WHEN s.n_months >= 2 THEN p.net END AS DOUBLE) AS prev_net,
+       CAST(CASE WHEN s.n_months >= 2 THEN p.discount END AS DOUBLE) AS prev_discount,
+       CAST(CASE WHEN s.n_months >= 2 THEN p.tax END AS DOUBLE) AS prev_tax,
+       CASE WHEN s.n_months < 2 THEN NULL WHEN p.gross = 0 THEN CASE WHEN c.gross > 0 THEN 100.0 END
+            ELSE (CAST(c.gross AS DOUBLE) - CAST(p.gross AS DOUBLE)) / CAST(p.gross AS DOUBLE) * 100 END AS gross_change_pct,
+       NULL AS trend
+FROM s CROSS JOIN a LEFT JOIN c ON true LEFT JOIN p ON true
+WHERE s.n_lines > 0
+"""
+COMPARE_LATEST_MONTHS_SQL = f"""
+SELECT * EXCLUDE (trend), CASE WHEN gross_change_pct > 5 THEN 'Trending up this period'
+  WHEN gross_change_pct < -5 THEN 'Trending down this period'
+  WHEN gross_change_pct IS NOT NULL THEN 'Relatively stable' END AS trend
+FROM ({COMPARE_LATEST_MONTHS_SQL})
+"""
+
+TREND_LABEL_SQL = f"""
+SELECT month, change,
+       CASE WHEN change > 5 THEN 'Trending up this period' WHEN change < -5 THEN 'Trending down this period'
+            WHEN change IS NOT NULL THEN 'Relatively stable' END AS label,
+       CASE WHEN change IS NOT NULL THEN change >= 0 END AS is_up,
+       CASE WHEN change IS NOT NULL THEN (CASE WHEN change >= 0 THEN '+' ELSE '' END) || printf('%.1f', change) || '%' END
+         AS change_text
+FROM ({PCT_CHANGE_SQL})
+"""
+
+SALES_REPORT_JOB_SQL = f"""
+SELECT * FROM ({PREPARE_SALES_SQL})
+WHERE business_date >= TIMESTAMP '2024-01-01' AND business_date < TIMESTAMP '2024-07-01'
+"""
+RECONCILIATION_JOB_SQL = RECONCILE_DAILY_SQL
+RECONCILIATION_STREAM_SQL = RECONCILE_DAILY_SQL
+MACHINE_RATE_JOB_SQL = RATE_BY_SIDE_SQL
+MACHINE_RATE_STREAM_SQL = RATE_BY_SIDE_SQL
+SALES_CHANNEL_STREAM_SQL = SALES_BY_CHANNEL_SQL
+SALES_DAILY_STREAM_SQL = SALES_DAILY_SQL
+MACHINE_WATCHLIST_JOB_SQL = f"SELECT *, {_SEVERITY} AS severity FROM ({WATCHLIST_BY_MACHINE_SQL})"
+EXPORT_RATE_SUMMARY_SQL = f"SELECT machine_name, player_side, ticket_out, coin_in, rate FROM ({RATE_BY_SIDE_SQL})"
+EXPORT_SALES_SQL = f"""
+SELECT strftime(business_date, '%Y-%m') AS month, count(*) AS lines FROM ({CLEANED_SALES_SQL}) GROUP BY 1
+"""
+EXPORT_JSON_RECORDS_SQL = f"""
+SELECT row_id, coalesce(store, '') AS store, coalesce(machine_name, '') AS machine_name,
+       coalesce(player_side, '') AS player_side, coalesce(game_type, '') AS game_type,
+       coalesce(strftime(billing_period, '%Y-%m-%d'), '') AS billing_period,
+       CAST(ticket_out AS DOUBLE) AS ticket_out, CAST(coin_in AS DOUBLE) AS coin_in
+FROM ({CLEANED_LOG_SQL})
+"""
+UPLOAD_LANDING_JOB_SQL = f"""
+WITH f AS (SELECT *, {_MISSING} AS missing_columns FROM ({_FILES})),
+d AS (SELECT file_path, count(*) FILTER (WHERE (split_part(file_path, '/', 2) = 'sales' AND row_no > 7)
+                                          OR (split_part(file_path, '/', 2) = 'machine' AND row_no > 1)
+                                          OR split_part(file_path, '/', 2) NOT IN ('sales', 'machine')) AS n
+      FROM upload_rows GROUP BY 1)
+SELECT f.file_path, kind, extension_ok, missing_columns, kind = 'leak' AND column_count < 3 AS too_narrow,
+       extension_ok AND missing_columns = '' AND NOT (kind = 'leak' AND column_count < 3) AS accepted,
+       CASE WHEN extension_ok AND missing_columns = '' AND NOT (kind = 'leak' AND column_count < 3) THEN d.n ELSE 0 END
+         AS rows_landed
+FROM f JOIN d USING (file_path)
+"""
+UPLOAD_LANDING_STREAM_SQL = UPLOAD_LANDING_JOB_SQL
+LEAK_WORKBOOK_JOB_SQL = f"""
+SELECT * FROM (
+  SELECT file_path, row_no, {_trim('machine_name')} AS machine_name, {_side('player_side')} AS player_side,
+         CAST({_num('ticket_leak')} AS DOUBLE) AS ticket_leak
+  FROM ({INGEST_LEAK_WORKBOOKS_SQL}))
+WHERE machine_name IS NOT NULL AND machine_name <> '' AND lower(machine_name) <> 'nan'
+"""
+MACHINE_WORKBOOK_JOB_SQL = f"""
+WITH ok AS (SELECT file_path FROM ({AUDIT_INPUTS_SQL}) WHERE ok AND kind = 'machine'),
+m AS (SELECT * FROM ({INGEST_MACHINE_WORKBOOKS_SQL}) WHERE file_path IN (SELECT file_path FROM ok))
+SELECT file_path, row_no, store, {_trim('machine_name')} AS machine_name, {_side('player_side')} AS player_side, game_type,
+       CAST({_period('billing_period')} AS DATE) AS day,
+       CAST({_num('ticket_out')} AS DOUBLE) AS ticket_out, CAST({_num('coin_in')} AS DOUBLE) AS coin_in
+FROM m WHERE {_KEEP}
+"""
+
+ORACLE_SQL.update(
+    {
+        "compare_latest_months": COMPARE_LATEST_MONTHS_SQL,
+        "trend_label": TREND_LABEL_SQL,
+        "sales_report_job": SALES_REPORT_JOB_SQL,
+        "reconciliation_job": RECONCILIATION_JOB_SQL,
+        "reconciliation_stream": RECONCILIATION_STREAM_SQL,
+        "machine_rate_job": MACHINE_RATE_JOB_SQL,
+        "machine_rate_stream": MACHINE_RATE_STREAM_SQL,
+        "sales_channel_stream": SALES_CHANNEL_STREAM_SQL,
+        "sales_daily_stream": SALES_DAILY_STREAM_SQL,
+        "machine_watchlist_job": MACHINE_WATCHLIST_JOB_SQL,
+        "export_rate_summary": EXPORT_RATE_SUMMARY_SQL,
+        "export_sales": EXPORT_SALES_SQL,
+        "export_json_records": EXPORT_JSON_RECORDS_SQL,
+        "upload_landing_job": UPLOAD_LANDING_JOB_SQL,
+        "upload_landing_stream": UPLOAD_LANDING_STREAM_SQL,
+        "leak_workbook_job": LEAK_WORKBOOK_JOB_SQL,
+        "machine_workbook_job": MACHINE_WORKBOOK_JOB_SQL,
+    }
+)
