@@ -16,7 +16,9 @@ MEASURE_TYPE = "decimal(24,4)"
 # No grouping separators and no locale, so "1,234" is not a number and "1.000" is one.
 _PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
-_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
+# Strict ISO day with an optional time (machine logs), and the wider ISO date-time of sales exports.
+_ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?$"
 _MONTH_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 _MONTH_FIRST_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?$"
 _WHOLE_SERIAL = r"^[0-9]{1,7}$"
@@ -49,7 +51,8 @@ def sheet_timestamp(
     """Parse a date cell written as text into ``timestamp_ntz``.
 
     Tried in order on the trimmed text: ISO ``YYYY-MM-DD`` with an optional
-    ``HH:MM:SS``; month-first ``MM/DD/YYYY`` (with an optional time when
+    ``HH:MM:SS`` (any ISO date-time when ``month_first_time``, the form sales
+    exports use); month-first ``MM/DD/YYYY`` (with an optional time when
     ``month_first_time``); a spreadsheet day serial counted from 1899-12-30
     (whole days, or with a fraction of a day when ``fractional_serial``).
     Anything else, including impossible calendar dates, gives NULL.
@@ -69,7 +72,7 @@ def sheet_timestamp(
         F.timestamp_add("MICROSECOND", micros, F.lit(SERIAL_EPOCH).cast("timestamp_ntz")),
     )
     return (
-        F.when(text.rlike(_ISO), text.try_cast("timestamp_ntz"))
+        F.when(text.rlike(_ISO if month_first_time else _ISO_DAY), text.try_cast("timestamp_ntz"))
         .when(text.rlike(mf_pattern), month_first.try_cast("timestamp_ntz"))
         .when(text.rlike(serial_pattern), serial)
     )
