@@ -187,21 +187,25 @@ def machine_watchlist_job(spark: SparkSession, log_raw: DataFrame, leak_raw: Dat
     """
     log = M.prepare_machine_log(log_raw)
     leak = L.prepare_leak(leak_raw)
+    # One scan of the log into the per-side base; every output derives from it.
+    base_path = join_path(output_root, "side_base")
+    _write(M.machine_base(log), base_path)
+    base = spark.read.parquet(base_path)
     joined_path = join_path(output_root, "join_leak")
-    _write(L.join_leak(log, leak), joined_path)
+    _write(L.join_leak(base, leak), joined_path)
     joined = spark.read.parquet(joined_path)
-    by_machine = M.rate_by_machine(log)
+    by_machine = M.rate_by_machine(base)
     card = L.leak_rate_by_machine(joined)
     machine_list = L.watchlist_by_machine(by_machine, card).withColumn("severity", severity("max_rate"))
     machine_path = join_path(output_root, "watchlist_by_machine")
     _write(machine_list, machine_path)
     written = spark.read.parquet(machine_path)
     outputs = {
-        "watchlist_by_side": L.watchlist_by_side(M.rate_by_side(log), joined),
+        "watchlist_by_side": L.watchlist_by_side(M.rate_by_side(base), joined),
         "urgent_machines": L.urgent_machines(written.drop("severity"), 15),
         "game_rate_bands": M.ranked_rate_bands(by_machine),
         "card_rate_bands": L.card_rate_bands(card),
-        "kpis_with_leak": L.rate_kpis_with_leak(log, leak),
+        "kpis_with_leak": L.rate_kpis_with_leak(base, leak),
     }
     for name, table in outputs.items():
         _write(table, join_path(output_root, name))
