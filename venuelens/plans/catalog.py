@@ -14,11 +14,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.functions.calendar import calendar_keys
 from venuelens.functions.labels import compact_count, compact_money
-from venuelens.functions.parse import normalize_side, plain_decimal, sheet_timestamp
-from venuelens.functions.rates import card_rate_band, game_rate_band, payout_rate, severity as severity_expr
-from venuelens.functions.text import normalize_key as normalize_key_expr, strip_ws, slug
+from venuelens.functions.parse import sheet_timestamp
+from venuelens.functions.rates import card_rate_band, game_rate_band, severity as severity_expr
+from venuelens.functions.text import slug, strip_ws
 from venuelens.operators import leak as L
 from venuelens.operators import machines as M
 from venuelens.operators import reconciliation as R
