@@ -677,3 +677,74 @@ ORACLE_SQL.update(
         "machine_workbook_job": MACHINE_WORKBOOK_JOB_SQL,
     }
 )
+
+# --- Sales workbooks -----------------------------------------------------------------
+
+_SALES_COLS = {
+    "business_date": "Business Date", "item": "Item", "category": "Category", "tender": "Tender",
+    "gross_amount": "Gross Amount", "item_qty": "Item Qty",
+}
+
+
+def _num_or_null(expr: str) -> str:
+    t = _trim(f"CAST({expr} AS VARCHAR)")
+    return (
+        f"CASE WHEN regexp_matches({t}, '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)$') THEN TRY_CAST({t} AS DECIMAL(24,4)) END"
+    )
+
+
+def _sales_cell_time(expr: str) -> str:
+    t = _trim(expr)
+    return (
+        f"CASE WHEN regexp_matches({t}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\\.[0-9]{{1,6}})?)?)?$') "
+        f"THEN TRY_CAST(replace({t}, 'T', ' ') AS TIMESTAMP) "
+        f"WHEN regexp_matches({t}, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}( [0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}})?)?$') "
+        f"THEN coalesce(try_strptime({t}, '%m/%d/%Y %H:%M:%S'), try_strptime({t}, '%m/%d/%Y %H:%M'), try_strptime({t}, '%m/%d/%Y')) "
+        f"WHEN regexp_matches({t}, '^[0-9]{{1,7}}(\\.[0-9]+)?$') AND CAST({t} AS DOUBLE) <= 2958465 "
+        f"THEN TIMESTAMP '1899-12-30' + to_microseconds(CAST(round(CAST({t} AS DECIMAL(20,10)) * 86400000000) AS BIGINT)) END"
+    )
+
+
+_SALES_RAW = f"""
+SELECT r.file_path, r.row_no,
+       {', '.join(f"CASE WHEN list_position(h.cells, '{hdr}') > 0 THEN r.cells[list_position(h.cells, '{hdr}')] END AS {name}" for name, hdr in _SALES_COLS.items())}
+FROM upload_rows r LEFT JOIN (SELECT file_path, cells FROM upload_rows WHERE row_no = 7) h USING (file_path)
+WHERE split_part(r.file_path, '/', 2) = 'sales' AND lower(regexp_extract(r.file_path, '\\.([^./]*)$', 1)) IN ('xlsx', 'xls')
+  AND r.row_no > 7
+"""
+
+INGEST_SALES_WORKBOOKS_SQL = f"""
+SELECT file_path, row_no, {_sales_cell_time('business_date')} AS business_date, item, category, tender,
+       gross_amount AS gross_amount_text
+FROM ({_SALES_RAW})
+"""
+
+SALES_WORKBOOK_JOB_SQL = f"""
+WITH acc AS (SELECT file_path FROM ({AUDIT_INPUTS_SQL}) WHERE ok AND kind = 'sales'),
+raw AS (SELECT * FROM ({_SALES_RAW}) WHERE file_path IN (SELECT file_path FROM acc)),
+t AS (SELECT *, {_KEY} AS k, coalesce(regexp_matches({_KEY}, '(^|[^\\pL\\pN_])(xxs|xs|s|m|l)$'), false) AS merch
+      FROM raw WHERE category IN ('01-Ticketing', 'TC01-Ticket Cartenz')),
+kept AS (SELECT * FROM t WHERE NOT (merch AND (gross_amount IS NULL OR {_trim('gross_amount')} = ''
+                                         OR coalesce({_num_or_null('gross_amount')} = 0, false)))),
+typed AS (SELECT *, {_TICKET_TYPE} AS ticket_type FROM kept),
+chan AS (SELECT *, {_CHANNEL} AS channel FROM typed)
+SELECT file_path, row_no, {_sales_cell_time('business_date')} AS business_date, item, category, ticket_type, channel,
+       CAST({_num('gross_amount')} AS DOUBLE) AS gross_amount, CAST({_num('item_qty')} AS DOUBLE) AS item_qty
+FROM chan WHERE ticket_type IS NOT NULL OR channel IS NOT NULL
+"""
+
+APPROX_RATE_QUANTILES_SQL = f"""
+WITH r AS (SELECT game_type, rate, row_number() OVER (PARTITION BY game_type ORDER BY rate) AS rk,
+                  count(*) OVER (PARTITION BY game_type) AS n FROM ({RATE_BY_SIDE_SQL}))
+SELECT game_type, max(n) AS sides, max(rate) FILTER (WHERE rk = ceil(0.5 * n)) AS p50,
+       max(rate) FILTER (WHERE rk = ceil(0.9 * n)) AS p90
+FROM r GROUP BY game_type
+"""
+
+ORACLE_SQL.update(
+    {
+        "ingest_sales_workbooks": INGEST_SALES_WORKBOOKS_SQL,
+        "sales_workbook_job": SALES_WORKBOOK_JOB_SQL,
+        "approx_rate_quantiles": APPROX_RATE_QUANTILES_SQL,
+    }
+)
