@@ -67,3 +67,16 @@ def test_labels(spark):
     assert [r.m for r in rows] == ["Rp1K", "Rp1.2M", "Rp-5000", "Rp2.5B", "Rp12"]
     assert [r.q for r in rows] == ["1.2K", "1.2M", "-5000", "2500.0M", "12"]
     assert rows[1].i == "1.234.567,5"
+
+
+def test_day_chunks_cover_the_range_once():
+    from venuelens.sources.tables import day_chunk_predicates
+
+    chunks = day_chunk_predicates("business_date", "2024-01-01", "2024-01-10", 3)
+    assert len(chunks) == 3
+    assert chunks[0].startswith("business_date >= TIMESTAMP '2024-01-01 00:00:00'")
+    assert chunks[-1].endswith("< TIMESTAMP '2024-01-11 00:00:00'")
+    for a, b in zip(chunks, chunks[1:]):
+        assert a.split("< ")[1] == b.split(">= ")[1].split(" AND")[0]
+    assert day_chunk_predicates("d", "2024-01-02", "2024-01-01", 4) == []
+    assert len(day_chunk_predicates("d", "2024-01-01", "2024-01-02", 8)) == 2

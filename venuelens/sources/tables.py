@@ -81,3 +81,45 @@ def scan_settlements(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def day_chunk_predicates(date_col: str, start: DateLike, end: DateLike, partitions: int) -> list[str]:
+    """WHERE clauses splitting the inclusive days start..end into ``partitions`` contiguous ranges.
+
+    Each clause is a half-open range on ``date_col``, so together they cover
+    every instant of the range exactly once and a database index on the date
+    serves each of them. A reversed range gives no clauses.
+    """
+    lo, hi = as_date(start), as_date(end)
+    days = (hi - lo).days + 1
+    if days <= 0:
+        return []
+    parts = max(1, min(partitions, days))
+    bounds = [lo + _dt.timedelta(days=round(i * days / parts)) for i in range(parts + 1)]
+    return [
+        f"{date_col} >= TIMESTAMP '{a.isoformat()} 00:00:00' AND {date_col} < TIMESTAMP '{b.isoformat()} 00:00:00'"
+        for a, b in zip(bounds, bounds[1:])
+        if a < b
+    ]
+
+
+def read_jdbc_range(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    date_col: str,
+    start: DateLike,
+    end: DateLike,
+    partitions: int,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read the rows of a database table whose ``date_col`` falls on the days start..end.
+
+    The range is split into ``partitions`` day chunks, each read by its own
+    task with its own WHERE clause, so the database filters by date and the
+    read is parallel. Credentials and driver come from ``properties``.
+    """
+    predicates = day_chunk_predicates(date_col, start, end, partitions)
+    if not predicates:
+        predicates = ["1 = 0"]
+    return spark.read.jdbc(url, table, predicates=predicates, properties=properties or {})
