@@ -69,7 +69,7 @@ def sheet_timestamp(
     micros = F.round(serial_days * F.lit(86_400_000_000), 0).cast("long")
     serial = F.when(
         serial_days <= F.lit(MAX_SERIAL),
-        F.timestamp_add("MICROSECOND", micros, F.lit(SERIAL_EPOCH).cast("timestamp_ntz")),
+        F.timestamp_add("MICROSECOND", micros, F.lit(SERIAL_EPOCH.isoformat(" ")).cast("timestamp_ntz")),
     )
     return (
         F.when(text.rlike(_ISO if month_first_time else _ISO_DAY), text.try_cast("timestamp_ntz"))

@@ -19,7 +19,7 @@ from venuelens.functions.parse import MEASURE_TYPE, plain_decimal
 from venuelens.functions.rates import pct_change, round_half_up, trend_label
 from venuelens.functions.text import normalize_key, slug, strip_ws
 from venuelens.operators.common import as_double, is_string_column, require_columns
-from venuelens.sources.tables import as_date
+from venuelens.sources.tables import as_date, day_start
 
 SALES_REQUIRED = ("category", "item", "gross_amount")
 SALES_MEASURES = ("gross_amount", "item_qty", "net_sales", "discount", "tax")
@@ -215,9 +215,7 @@ def month_bounds(month: str):
 
 
 def _ts_lit(d) -> Column:
-    import datetime as _dt
-
-    return F.lit(_dt.datetime.combine(d, _dt.time())).cast("timestamp_ntz")
+    return day_start(d)
 
 
 def filter_month(sales: DataFrame, month: str | None) -> DataFrame:

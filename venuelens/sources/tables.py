@@ -39,9 +39,12 @@ def day_range(ts: Column | str, start: DateLike, end: DateLike) -> Column:
     and partition pruning apply; a reversed range selects nothing.
     """
     c = F.col(ts) if isinstance(ts, str) else ts
-    lo = _dt.datetime.combine(as_date(start), _dt.time())
-    hi = _dt.datetime.combine(as_date(end) + _dt.timedelta(days=1), _dt.time())
-    return (c >= F.lit(lo).cast("timestamp_ntz")) & (c < F.lit(hi).cast("timestamp_ntz"))
+    return (c >= day_start(as_date(start))) & (c < day_start(as_date(end) + _dt.timedelta(days=1)))
+
+
+def day_start(d: _dt.date) -> Column:
+    """Midnight of ``d`` as a ``timestamp_ntz`` literal, built from text so no time zone applies."""
+    return F.lit(f"{d.isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
 def scan_sales_range(pos: DataFrame, start: DateLike, end: DateLike, ts_col: str = "business_date") -> DataFrame:
