@@ -1,11 +1,13 @@
 """Sales report: classify POS lines and aggregate revenue.
 
-The cleaned line table (``prepare_sales``) is a map-only chain: a category
-filter, the merchandise tag, the free-merchandise drop, ordered pattern rules
-for ticket type and channel, and measure coercion. Nothing in it shuffles, so
-it streams through executors at scan speed. Every report then aggregates the
-cleaned lines with partial (map-side) aggregation, so even a channel or item
-holding a large share of all lines only moves one partial row per task.
+The cleaned line table (``prepare_sales``) is a category filter, the item
+labels (merchandise tag, ticket type and channel from ordered pattern rules),
+the free-merchandise drop and measure coercion. The labels depend on the item
+text alone, so batch input classifies each distinct item once and joins the
+small dictionary back to the lines by broadcast; the lines themselves are
+never shuffled for it. Every report then aggregates the cleaned lines with
+partial (map-side) aggregation, so even a channel or item holding a large
+share of all lines only moves one partial row per task.
 """
 
 from __future__ import annotations
