@@ -42,3 +42,13 @@ def test_top_n_and_paginate(spark):
     assert [r.id for r in page] == list(range(20, 30))
     assert {(r.total_rows, r.page_count) for r in page} == {(3000, 300)}
     assert paginate(df, [F.col("id").asc()], 300, 10, ["id"]).count() == 0
+
+
+def test_deep_pages_use_distributed_numbering(spark, monkeypatch):
+    from venuelens.operators import ranking
+
+    df = _data(spark)
+    shallow = [tuple(r) for r in paginate(df, [F.col("v").asc(), F.col("id").asc()], 7, 20, ["id", "v"]).collect()]
+    monkeypatch.setattr(ranking, "TOP_N_PAGE_LIMIT", 0)
+    deep = [tuple(r) for r in ranking.paginate(df, [F.col("v").asc(), F.col("id").asc()], 7, 20, ["id", "v"]).collect()]
+    assert sorted(shallow) == sorted(deep) and len(deep) == 20

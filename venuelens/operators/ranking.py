@@ -68,6 +68,10 @@ def top_n(df: DataFrame, n: int, order_by: Sequence[Column], name: str = "rank")
     return top.select(F.row_number().over(Window.orderBy(*order_by)).cast("int").alias(name), *df.columns)
 
 
+# Deepest page end served by a per-task top-n; deeper pages number the rows distributed.
+TOP_N_PAGE_LIMIT = 100_000
+
+
 def paginate(
     df: DataFrame,
     order_by: Sequence[Column],
@@ -77,9 +81,11 @@ def paginate(
 ) -> DataFrame:
     """One page of rows with ``position``, ``total_rows`` and ``page_count``.
 
-    The page is the top (page + 1) * size rows by ``order_by`` minus the first
-    page * size, so the cost follows the page depth, not the table size. The
-    totals come from a scalar subquery that counts rows once.
+    ``order_by`` must make a total order. A shallow page is the top
+    (page + 1) * size rows minus the first page * size, so its cost follows
+    the page depth, not the table size; a page deeper than
+    ``TOP_N_PAGE_LIMIT`` rows uses :func:`numbered` so no task holds the rows
+    before it. The totals come from a scalar subquery that counts rows once.
     """
     if not 10 <= size <= 50:
         raise ValueError("page size must be between 10 and 50")
@@ -87,13 +93,14 @@ def paginate(
         raise ValueError("page must be 0 or more")
     cols = list(columns) if columns else list(df.columns)
     skip = page * size
-    window = df.orderBy(*order_by).limit(skip + size)
-    numbered_rows = window.select(
-        F.row_number().over(Window.orderBy(*order_by)).cast("long").alias("position"), *cols
-    ).where(F.col("position") > skip)
-    total = df.select(F.count(F.lit(1)).alias("n"))
-    total_rows = total.scalar()
-    return numbered_rows.select(
+    if skip + size <= TOP_N_PAGE_LIMIT:
+        window = df.orderBy(*order_by).limit(skip + size)
+        rows = window.select(F.row_number().over(Window.orderBy(*order_by)).cast("long").alias("position"), *cols)
+    else:
+        rows = numbered(df, [], order_by, "position").select(F.col("position").cast("long").alias("position"), *cols)
+    page_rows = rows.where((F.col("position") > skip) & (F.col("position") <= skip + size))
+    total_rows = df.select(F.count(F.lit(1)).alias("n")).scalar()
+    return page_rows.select(
         "position",
         *cols,
         total_rows.alias("total_rows"),
