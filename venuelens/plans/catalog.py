@@ -582,3 +582,23 @@ def upload_landing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     rows = reports.read_table_stream(spark, tables_dir, "upload_rows")
     return reports.upload_landing_stream(spark, rows, _stream_root(spark, "upload_landing"))
+
+
+def export_sales_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cleaned sales line as spreadsheet files, one folder per month, under report column names."""
+    from venuelens.config import SALES_EXPORT_NAMES
+    from venuelens.plans.storage import join_path, run_folder
+    from venuelens.sinks.workbooks import export_workbooks
+
+    folder = run_folder(spark, "sales_workbooks_export")
+    lines = cleaned_sales(spark, tables_dir).withColumn("month", F.date_format("business_date", "yyyy-MM"))
+    named = lines.withColumnsRenamed({c: SALES_EXPORT_NAMES[c] for c in lines.columns if c in SALES_EXPORT_NAMES})
+    manifest = export_workbooks(named, join_path(folder, "files"), "month", ["row_id"], sheet_name="Sales_Data_Processed")
+    manifest.write.mode("overwrite").parquet(join_path(folder, "manifest"))
+    written = spark.read.parquet(join_path(folder, "manifest"))
+    return written.select(
+        F.when(F.col("group") != "__none__", F.col("group")).alias("month"),
+        "part",
+        F.col("rows").alias("lines"),
+        "file",
+    )
