@@ -103,6 +103,11 @@ def _filesystem(path: str):
     return fs.FileSystem.from_uri(uri)
 
 
+def _quoted(name: str):
+    """A column reference that keeps dots and spaces in report names literal."""
+    return F.col(f"`{name}`")
+
+
 def export_workbooks(
     df: DataFrame,
     path: str,
@@ -118,22 +123,30 @@ def export_workbooks(
     rows written and file path.
     """
     columns = [c for c in df.columns if c != by]
-    keyed = df.withColumn("_group", F.coalesce(F.col(by).cast("string"), F.lit("__none__")))
+    # Report names may hold dots and spaces; the grouped Pandas call gets plain positional names.
+    safe = {c: f"_c{i}" for i, c in enumerate(columns)}
+    order = [safe[c] for c in order_by]
+    keyed = df.select(
+        F.coalesce(_quoted(by).cast("string"), F.lit("__none__")).alias("_group"),
+        *[_quoted(c).alias(safe[c]) for c in columns],
+    )
     parts = keyed.groupBy("_group").agg(F.count(F.lit(1)).alias("_n")).select(
         "_group", F.greatest(F.ceil(F.col("_n") / F.lit(part_rows)), F.lit(1)).cast("int").alias("_parts")
     )
     chunked = keyed.join(parts, "_group").withColumn(
-        "_part", F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.col("_parts")).cast("int")
-    )
+        "_part", F.pmod(F.xxhash64(*[F.col(safe[c]) for c in columns]), F.col("_parts")).cast("int")
+    ).drop("_parts")
     root = path.rstrip("/")
+    data_cols = [safe[c] for c in columns]
 
     def write_part(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(list(order_by), kind="stable")
+        pdf = pdf.sort_values(order, kind="stable")
         group, part = str(pdf["_group"].iloc[0]), int(pdf["_part"].iloc[0])
         target = f"{root}/{by}={group}/part-{part:05d}.xlsx"
         filesystem, file_path = _filesystem(target)
         filesystem.create_dir(file_path.rsplit("/", 1)[0], recursive=True)
-        rows = pdf[columns].astype(object).where(pdf[columns].notna(), None).values.tolist()
+        values = pdf[data_cols].astype(object)
+        rows = values.where(pdf[data_cols].notna(), None).values.tolist()
         with filesystem.open_output_stream(file_path) as out:
             out.write(workbook_bytes(columns, rows, sheet_name))
         return pd.DataFrame({"group": [group], "part": [part], "rows": [len(pdf)], "file": [target]})
