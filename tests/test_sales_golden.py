@@ -119,3 +119,28 @@ def test_reports_from_base_equal_reports_from_lines(sales):
         a, b = report(sales), report(base)
         assert a.columns == b.columns
         assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str), report.__name__
+
+
+# Made-up item texts exercising Unicode white space, word boundaries and pattern order.
+ITEMS = [
+    ("Tiket 2\u00a0Jam", False, "Tiket Bermain - 2 Jam", "WALK IN"),
+    ("Tiket Companion 1", False, "Tiket Pendamping - 1 Orang", "TIKET.COM"),
+    ("Sock\u00a0M", True, None, "KAOS KAKI"),
+    ("\tSock m\u00a0", True, None, "KAOS KAKI"),
+    ("Sock_M", False, None, None),
+    ("Grip s", True, None, "KAOS KAKI"),
+    ("SOCK XXS", True, None, "KAOS KAKI"),
+    ("ticketcom 3 jam", False, "Tiket Bermain - 3 Jam", "TIKET.COM"),
+    ("Website 12 jam", False, "Tiket Bermain - 2 Jam", "WEBSITE"),
+    ("companion1", False, "Tiket Pendamping - 1 Orang", "WALK IN"),
+    ("Marshall 2 Comp", False, "Tiket Pendamping - 2 Orang", "KAOS KAKI"),
+    ("3 jam 2 comp", False, "Tiket Bermain - 3 Jam", "WALK IN"),
+    (None, False, None, None),
+]
+
+
+def test_item_rules(spark):
+    df = spark.createDataFrame([(i, t[0]) for i, t in enumerate(ITEMS)], "row_id long, item string")
+    got = {r.row_id: (r.is_merchandise, r.ticket_type, r.channel) for r in S.classify_items(df).collect()}
+    for i, (_, merch, ticket, channel) in enumerate(ITEMS):
+        assert got[i] == (merch, ticket, channel), ITEMS[i][0]
