@@ -35,8 +35,8 @@ def test_sheet_timestamp(spark):
 def test_sides_and_white_space(spark):
     assert _one_col(spark, ["1.0", " 2 ", "", None, "3.00", "1.5"], normalize_side) == ["1", "2", None, None, "3", "1.5"]
     # Tab and no-break space around the text are removed; inner spaces stay.
-    assert _one_col(spark, ["\tQRIS ", " Debit BCA "], strip_ws) == ["QRIS", "Debit BCA"]
-    assert _one_col(spark, [" Debit/Card "], normalize_key) == ["debit/card"]
+    assert _one_col(spark, ["\tQRIS\u00a0", " Debit BCA "], strip_ws) == ["QRIS", "Debit BCA"]
+    assert _one_col(spark, ["\u00a0Debit/Card "], normalize_key) == ["debit/card"]
     assert _one_col(spark, ["Debit/Card", "e-wallet ovo"], slug) == ["debit_card", "e_wallet_ovo"]
 
 
