@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -74,3 +75,23 @@ def test_machine_rate_stream_keeps_first_row_game_type(spark, staged):
         )
     want = M.rate_by_side(M.prepare_machine_log(T.read_table(spark, src, "machine_log")))
     assert_same_rows(got, [tuple(r) for r in want.select(*got.columns).collect()])
+
+
+def test_upload_landing_stream_lands_each_file_once(spark, staged):
+    src, landing, root = staged
+    table = pq.read_table(os.path.join(src, "upload_rows.parquet"))
+    paths = sorted(set(table.column("file_path").to_pylist()))
+    first = set(paths[: len(paths) // 2])
+    in_first = pc.is_in(table.column("file_path"), value_set=pa.array(sorted(first)))
+    pq.write_table(table.filter(in_first), os.path.join(landing, "upload_rows_0.parquet"))
+    reports.upload_landing_stream(spark, reports.read_table_stream(spark, landing, "upload_rows"), root)
+    # The second delivery repeats one file already landed, next to the remaining files.
+    repeat = pc.equal(table.column("file_path"), sorted(first)[0])
+    rest = pa.concat_tables([table.filter(pc.invert(in_first)), table.filter(repeat)])
+    pq.write_table(rest, os.path.join(landing, "upload_rows_1.parquet"))
+    manifest = reports.upload_landing_stream(spark, reports.read_table_stream(spark, landing, "upload_rows"), root)
+    got = {r.file_path: r.rows_landed for r in manifest.collect()}
+    assert sorted(got) == paths
+    landed = spark.read.parquet(os.path.join(root, "landed"))
+    assert landed.count() == sum(got.values())
+    assert landed.select("file_path", "row_no").distinct().count() == landed.count()
