@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as _dt
 import decimal
 import io
-import math
 import zipfile
 from collections.abc import Sequence
 from xml.sax.saxutils import escape
@@ -21,6 +20,7 @@ from xml.sax.saxutils import escape
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Rows per part: below the sheet limit with room for the header and hash imbalance.
 PART_ROWS = 900_000
@@ -57,27 +57,54 @@ def _column_letters(i: int) -> str:
     return out
 
 
-def _cell(ref: str, value) -> str:
-    if value is None or (isinstance(value, float) and math.isnan(value)) or value is pd.NaT:
-        return ""
-    if isinstance(value, bool):
-        return f'<c r="{ref}" t="b"><v>{int(value)}</v></c>'
-    if isinstance(value, (int, float, decimal.Decimal)) and not isinstance(value, bool):
-        return f'<c r="{ref}"><v>{value}</v></c>'
-    if isinstance(value, (pd.Timestamp, _dt.datetime)):
-        value = value.strftime("%Y-%m-%d %H:%M:%S")
-    elif isinstance(value, _dt.date):
-        value = value.isoformat()
-    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(str(value))}</t></is></c>'
-
-
-def workbook_bytes(header: Sequence[str], rows: Sequence[Sequence], sheet_name: str = "Sheet1") -> bytes:
-    """A minimal ``.xlsx`` archive with one sheet: the header row, then the rows (inline strings)."""
-    parts = [f'<?xml version="1.0" encoding="UTF-8"?><worksheet xmlns="{_MAIN}"><sheetData>']
-    for r, values in enumerate([list(header), *rows], start=1):
-        cells = "".join(_cell(f"{_column_letters(i)}{r}", v) for i, v in enumerate(values))
-        parts.append(f'<row r="{r}">{cells}</row>')
-    parts.append("</sheetData></worksheet>")
+def _escape_series(values: pd.Series) -> pd.Series:
+    return values.str.replace("&", "&amp;", regex=False).str.replace("<", "&lt;", regex=False).str.replace(
+        ">", "&gt;", regex=False
+    )
+
+
+def _column_cells(values: pd.Series, letter: str, row_numbers: pd.Series) -> pd.Series:
+    """The XML of one column's cells, built with vectorised string operations; empty for missing values."""
+    ref = '<c r="' + letter + row_numbers + '"'
+    present = values.notna()
+    if pd.api.types.is_bool_dtype(values):
+        body = ' t="b"><v>' + values.astype(int).astype(str) + "</v></c>"
+    elif pd.api.types.is_numeric_dtype(values):
+        body = "><v>" + values.astype(str) + "</v></c>"
+    elif pd.api.types.is_datetime64_any_dtype(values):
+        text = values.dt.strftime("%Y-%m-%d %H:%M:%S")
+        body = ' t="inlineStr"><is><t>' + text.fillna("") + "</t></is></c>"
+    else:
+        non_null = values[present]
+        if len(non_null) and non_null.map(lambda v: isinstance(v, (int, float, decimal.Decimal))).all():
+            body = "><v>" + values.astype(str) + "</v></c>"
+        else:
+            text = values.map(lambda v: v.isoformat() if isinstance(v, (_dt.date, _dt.datetime)) else v)
+            body = ' t="inlineStr"><is><t xml:space="preserve">' + _escape_series(text.astype(str)) + "</t></is></c>"
+    return (ref + body).where(present, "")
+
+
+def sheet_xml(frame: pd.DataFrame, header: Sequence[str]) -> str:
+    """Sheet XML: the header in row 1, then one row per record of ``frame`` (columns in header order)."""
+    n = len(frame)
+    row_numbers = pd.Series(range(2, n + 2), index=frame.index).astype(str)
+    cells = pd.Series([""] * n, index=frame.index, dtype=object)
+    for i, column in enumerate(frame.columns):
+        cells = cells + _column_cells(frame[column], _column_letters(i), row_numbers)
+    rows = '<row r="' + row_numbers + '">' + cells + "</row>"
+    head = "".join(
+        f'<c r="{_column_letters(i)}1" t="inlineStr"><is><t xml:space="preserve">{escape(str(h))}</t></is></c>'
+        for i, h in enumerate(header)
+    )
+    return (
+        f'<?xml version="1.0" encoding="UTF-8"?><worksheet xmlns="{_MAIN}"><sheetData><row r="1">{head}</row>'
+        + "".join(rows.tolist())
+        + "</sheetData></worksheet>"
+    )
+
+
+def workbook_bytes(header: Sequence[str], frame: pd.DataFrame, sheet_name: str = "Sheet1") -> bytes:
+    """A minimal ``.xlsx`` archive with one sheet: the header row, then the rows of ``frame``."""
     workbook = (
         f'<?xml version="1.0" encoding="UTF-8"?><workbook xmlns="{_MAIN}" xmlns:r="{_REL}">'
         f'<sheets><sheet name="{escape(sheet_name)}" sheetId="1" r:id="rId1"/></sheets></workbook>'
@@ -88,7 +115,7 @@ def workbook_bytes(header: Sequence[str], rows: Sequence[Sequence], sheet_name:
         archive.writestr("_rels/.rels", _ROOT_RELS)
         archive.writestr("xl/workbook.xml", workbook)
         archive.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
-        archive.writestr("xl/worksheets/sheet1.xml", "".join(parts))
+        archive.writestr("xl/worksheets/sheet1.xml", sheet_xml(frame, header))
     return buffer.getvalue()
 
 
@@ -126,9 +153,11 @@ def export_workbooks(
     # Report names may hold dots and spaces; the grouped Pandas call gets plain positional names.
     safe = {c: f"_c{i}" for i, c in enumerate(columns)}
     order = [safe[c] for c in order_by]
+    # Spreadsheet numbers are doubles, so exact decimals are handed over as doubles.
+    decimals = {f.name for f in df.schema.fields if isinstance(f.dataType, T.DecimalType)}
     keyed = df.select(
         F.coalesce(_quoted(by).cast("string"), F.lit("__none__")).alias("_group"),
-        *[_quoted(c).alias(safe[c]) for c in columns],
+        *[(_quoted(c).cast("double") if c in decimals else _quoted(c)).alias(safe[c]) for c in columns],
     )
     parts = keyed.groupBy("_group").agg(F.count(F.lit(1)).alias("_n")).select(
         "_group", F.greatest(F.ceil(F.col("_n") / F.lit(part_rows)), F.lit(1)).cast("int").alias("_parts")
@@ -145,10 +174,8 @@ def export_workbooks(
         target = f"{root}/{by}={group}/part-{part:05d}.xlsx"
         filesystem, file_path = _filesystem(target)
         filesystem.create_dir(file_path.rsplit("/", 1)[0], recursive=True)
-        values = pdf[data_cols].astype(object)
-        rows = values.where(pdf[data_cols].notna(), None).values.tolist()
         with filesystem.open_output_stream(file_path) as out:
-            out.write(workbook_bytes(columns, rows, sheet_name))
+            out.write(workbook_bytes(columns, pdf[data_cols].reset_index(drop=True), sheet_name))
         return pd.DataFrame({"group": [group], "part": [part], "rows": [len(pdf)], "file": [target]})
 
     return chunked.groupBy("_group", "_part").applyInPandas(
