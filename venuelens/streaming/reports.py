@@ -10,7 +10,7 @@ the fleet, not with the number of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,27 +51,63 @@ def _paths(root: str) -> tuple[str, str]:
     return join_path(root, "changes"), join_path(root, "checkpoint")
 
 
-def sales_channel_stream(spark: SparkSession, pos_stream: DataFrame, root: str) -> DataFrame:
-    """Keep line count and gross per channel current; returns the result table after catching up."""
-    agg = S.prepare_sales(pos_stream).groupBy("channel").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("gross_amount").alias("gross_amount")
+def item_totals_stream(pos_stream: DataFrame, keys: list[Column] | None = None) -> DataFrame:
+    """Streaming sums of ticketing lines per item (and ``keys``), split by whether the raw gross is free.
+
+    The ticket and channel rules depend on the item text alone, so the stream
+    keeps one state row per item instead of classifying every line; the item
+    rows are classified when the result is read. The free flag keeps the
+    merchandise rule exact: merchandise lines with a missing or zero gross
+    are dropped after classification.
+    """
+    ticketing = S.filter_ticket_categories(pos_stream).where(F.col("item").isNotNull())
+    zero = F.lit(0).cast(MEASURE_TYPE)
+    free = F.col("gross_amount").isNull() | (F.col("gross_amount") == 0)
+    return ticketing.groupBy(*(keys or []), "item", free.alias("raw_free")).agg(
+        F.count(F.lit(1)).alias(S.LINE_WEIGHT),
+        F.sum(F.coalesce(F.col("gross_amount").cast(MEASURE_TYPE), zero)).alias("gross_amount"),
+        F.sum(F.coalesce(F.col("item_qty").cast(MEASURE_TYPE), zero)).alias("item_qty"),
     )
+
+
+def classified_totals(item_totals: DataFrame) -> DataFrame:
+    """Item totals with their labels; unclassified items and free merchandise are dropped."""
+    labels = S.item_dictionary(item_totals).drop("lines")
+    joined = S.attach_item_labels(item_totals, labels)
+    return joined.where(~(F.col("is_merchandise") & F.col("raw_free")))
+
+
+def sales_channel_stream(spark: SparkSession, pos_stream: DataFrame, root: str) -> DataFrame:
+    """Keep line count and gross per channel current; returns the result after catching up.
+
+    State is kept per item; the channel totals are summed from the classified
+    item rows when read.
+    """
+    totals = item_totals_stream(pos_stream)
     changes, ckpt = _paths(root)
-    run_until_caught_up(agg, changes, ckpt)
-    return as_double(current_rows(spark, changes, agg.schema, ["channel"]), "gross_amount")
+    run_until_caught_up(totals, changes, ckpt)
+    current = current_rows(spark, changes, totals.schema, ["item", "raw_free"])
+    by_channel = classified_totals(current).groupBy("channel").agg(
+        F.sum(S.LINE_WEIGHT).cast("bigint").alias("lines"), F.sum("gross_amount").alias("gross_amount")
+    )
+    return as_double(by_channel, "gross_amount")
 
 
 def sales_daily_stream(spark: SparkSession, pos_stream: DataFrame, root: str) -> DataFrame:
-    """Keep gross and quantity per business day current; late lines update their own day."""
-    agg = (
-        S.prepare_sales(pos_stream)
-        .where(F.col("business_date").isNotNull())
-        .groupBy(F.to_date("business_date").alias("day"))
-        .agg(F.sum("gross_amount").alias("gross_amount"), F.sum("item_qty").alias("item_qty"))
-    )
+    """Keep gross and quantity per business day current; late lines update their own day.
+
+    State is kept per (day, item); the day totals are summed from the
+    classified item rows when read.
+    """
+    dated = pos_stream.where(F.col("business_date").isNotNull())
+    totals = item_totals_stream(dated, [F.to_date("business_date").alias("day")])
     changes, ckpt = _paths(root)
-    run_until_caught_up(agg, changes, ckpt)
-    return as_double(current_rows(spark, changes, agg.schema, ["day"]), "gross_amount", "item_qty")
+    run_until_caught_up(totals, changes, ckpt)
+    current = current_rows(spark, changes, totals.schema, ["day", "item", "raw_free"])
+    by_day = classified_totals(current).groupBy("day").agg(
+        F.sum("gross_amount").alias("gross_amount"), F.sum("item_qty").alias("item_qty")
+    )
+    return as_double(by_day, "gross_amount", "item_qty")
 
 
 def machine_rate_stream(spark: SparkSession, log_stream: DataFrame, root: str) -> DataFrame:
