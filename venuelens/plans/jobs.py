@@ -10,8 +10,6 @@ outputs instead of appending to them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,12 +46,6 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
-@dataclass(frozen=True)
-class SalesJobOutputs:
-    lines: str
-    reports: str
-
-
 def sales_report_job(
     spark: SparkSession,
     pos: DataFrame,
