@@ -249,3 +249,39 @@ def row_rates(log: DataFrame) -> DataFrame:
         "ticket_out",
         "coin_in",
     )
+
+
+def machine_month_over_month(log: DataFrame) -> DataFrame:
+    """Per machine and month, the payout rate against the machine's previous calendar month.
+
+    Monthly sums are joined to themselves shifted by one month; both sides
+    have one row per machine and month, so the join never multiplies log rows.
+    ``rate_change`` is NULL when the machine has no rows in the previous month.
+    """
+    monthly = (
+        log.where(F.col("month").isNotNull())
+        .groupBy("machine_name", "month")
+        .agg(F.sum("ticket_out").alias("ticket_out"), F.sum("coin_in").alias("coin_in"))
+        .withColumn("rate", payout_rate("ticket_out", "coin_in"))
+    )
+    previous = monthly.select(
+        F.col("machine_name").alias("_m"),
+        F.add_months("month", 1).alias("_month"),
+        F.col("rate").alias("prev_rate"),
+    )
+    joined = monthly.join(
+        previous, F.col("machine_name").eqNullSafe(F.col("_m")) & (F.col("month") == F.col("_month")), "left"
+    )
+    return as_double(
+        joined.select(
+            "machine_name",
+            "month",
+            "ticket_out",
+            "coin_in",
+            "rate",
+            "prev_rate",
+            (F.col("rate") - F.col("prev_rate")).alias("rate_change"),
+        ),
+        "ticket_out",
+        "coin_in",
+    )

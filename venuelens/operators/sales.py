@@ -489,3 +489,28 @@ def calendar_table(sales: DataFrame) -> DataFrame:
     """Calendar keys of every line: day, month, previous month, weekday and a short label."""
     keys = calendar_keys("business_date")
     return sales.select("row_id", *[v.alias(k) for k, v in keys.items()])
+
+
+def outlet_channel_mix(sales: DataFrame) -> DataFrame:
+    """Per outlet and month, each channel's lines and gross with its share of the outlet's month.
+
+    The shares are computed on the monthly table (one row per outlet, month
+    and channel), so the window never sees individual lines.
+    """
+    monthly = (
+        sales.where(F.col("business_date").isNotNull())
+        .groupBy("outlet", F.trunc(F.to_date("business_date"), "month").alias("month"), "channel")
+        .agg(line_count(sales).alias("lines"), F.sum("gross_amount").alias("gross_amount"))
+    )
+    whole = Window.partitionBy("outlet", "month")
+    total_gross = F.sum("gross_amount").over(whole)
+    total_lines = F.sum("lines").over(whole)
+    return monthly.select(
+        "outlet",
+        "month",
+        "channel",
+        "lines",
+        F.col("gross_amount").cast("double").alias("gross_amount"),
+        F.when(total_gross != 0, (F.col("gross_amount") / total_gross).cast("double")).alias("gross_share"),
+        (F.col("lines") / total_lines).cast("double").alias("line_share"),
+    )

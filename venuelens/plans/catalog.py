@@ -602,3 +602,11 @@ def export_sales_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("rows").alias("lines"),
         "file",
     )
+
+
+def outlet_channel_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.outlet_channel_mix(cleaned_sales(spark, tables_dir))
+
+
+def machine_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.machine_month_over_month(cleaned_log(spark, tables_dir))

@@ -748,3 +748,34 @@ ORACLE_SQL.update(
         "approx_rate_quantiles": APPROX_RATE_QUANTILES_SQL,
     }
 )
+
+# --- Further reports -------------------------------------------------------------------
+
+OUTLET_CHANNEL_MIX_SQL = f"""
+WITH m AS (
+  SELECT outlet, CAST(date_trunc('month', business_date) AS DATE) AS month, channel, count(*) AS lines,
+         sum(gross_amount) AS gross
+  FROM ({CLEANED_SALES_SQL}) WHERE business_date IS NOT NULL GROUP BY ALL)
+SELECT outlet, month, channel, lines, CAST(gross AS DOUBLE) AS gross_amount,
+       CASE WHEN sum(gross) OVER w <> 0 THEN CAST(gross AS DOUBLE) / CAST(sum(gross) OVER w AS DOUBLE) END AS gross_share,
+       lines / sum(lines) OVER w AS line_share
+FROM m WINDOW w AS (PARTITION BY outlet, month)
+"""
+
+MACHINE_MONTH_OVER_MONTH_SQL = f"""
+WITH m AS (
+  SELECT machine_name, month, sum(ticket_out) AS t, sum(coin_in) AS c FROM ({CLEANED_LOG_SQL})
+  WHERE month IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, {_rate('t', 'c')} AS rate FROM m)
+SELECT a.machine_name, a.month, CAST(a.t AS DOUBLE) AS ticket_out, CAST(a.c AS DOUBLE) AS coin_in, a.rate,
+       b.rate AS prev_rate, a.rate - b.rate AS rate_change
+FROM r a LEFT JOIN r b
+  ON a.machine_name IS NOT DISTINCT FROM b.machine_name AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)
+"""
+
+ORACLE_SQL.update(
+    {
+        "outlet_channel_mix": OUTLET_CHANNEL_MIX_SQL,
+        "machine_month_over_month": MACHINE_MONTH_OVER_MONTH_SQL,
+    }
+)
