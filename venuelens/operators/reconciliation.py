@@ -141,3 +141,18 @@ def reconciliation_month_summary(recon: DataFrame) -> DataFrame:
 
 def day_after(d: DateLike) -> _dt.date:
     return as_date(d) + _dt.timedelta(days=1)
+
+
+def settlement_lag_profile(transactions: DataFrame, bank: str, time_col: str, settle_col: str, amount_col: str) -> DataFrame:
+    """How many days after the transaction a bank settles it: transactions and amount per lag in days.
+
+    Only transactions with both a transaction time and a settlement date
+    count. The result has one row per lag value, so it stays tiny whatever
+    the feed's size, and shows which lag window a reconciliation should allow.
+    """
+    lag = F.datediff(F.col(settle_col), F.to_date(F.col(time_col)))
+    dated = transactions.where(F.col(time_col).isNotNull() & F.col(settle_col).isNotNull())
+    agg = dated.groupBy(lag.alias("lag_days")).agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum(amount_col).alias("amount")
+    )
+    return as_double(agg.select(F.lit(bank).alias("bank"), "lag_days", "transactions", "amount"), "amount")

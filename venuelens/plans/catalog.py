@@ -610,3 +610,9 @@ def outlet_channel_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def machine_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.machine_month_over_month(cleaned_log(spark, tables_dir))
+
+
+def settlement_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settlement lag of bank A, the feed that records both transaction time and settlement date."""
+    bca = T.read_table(spark, tables_dir, "bca_transactions")
+    return R.settlement_lag_profile(bca, "bca", "trx_datetime", "process_effective_date", "gross_amount")

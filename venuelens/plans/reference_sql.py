@@ -779,3 +779,10 @@ ORACLE_SQL.update(
         "machine_month_over_month": MACHINE_MONTH_OVER_MONTH_SQL,
     }
 )
+
+SETTLEMENT_LAG_PROFILE_SQL = """
+SELECT 'bca' AS bank, CAST(process_effective_date - CAST(trx_datetime AS DATE) AS INTEGER) AS lag_days,
+       count(*) AS transactions, CAST(sum(gross_amount) AS DOUBLE) AS amount
+FROM bca_transactions WHERE trx_datetime IS NOT NULL AND process_effective_date IS NOT NULL GROUP BY 1, 2
+"""
+ORACLE_SQL["settlement_lag_profile"] = SETTLEMENT_LAG_PROFILE_SQL
