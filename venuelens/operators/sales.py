@@ -155,9 +155,7 @@ def attach_item_labels(
     adaptive execution splits a hot item across tasks. Without a checkpoint
     folder the choice is left to adaptive execution.
     """
-    spark = lines.sparkSession
-    has_dir = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if has_dir:
+    if lines.sparkSession.sparkContext.getCheckpointDir():
         labels = labels.checkpoint(eager=True)
         size = labels.agg(
             F.coalesce(F.sum(F.octet_length("item") + F.lit(_DICTIONARY_ROW_BYTES)), F.lit(0)).alias("bytes")
