@@ -42,7 +42,7 @@ def test_compact_labels(spark, sf001):
 
 
 def test_report_labels(spark, sf001):
-    watch = {r.machine_name: r for r in C._watchlist_full(spark, sf001).collect()}
+    watch = {r.machine_name: r for r in C.watchlist_with_tickets(spark, sf001).collect()}
     labels = C.report_labels(spark, sf001).collect()
     assert len(labels) == len(watch)
     for r in labels:

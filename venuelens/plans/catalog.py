@@ -382,7 +382,8 @@ def card_rate_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.card_rate_bands(leak_rate_by_machine(spark, tables_dir))
 
 
-def _watchlist_full(spark: SparkSession, tables_dir: str) -> DataFrame:
+def watchlist_with_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-machine watchlist with the game side's tickets, which the report labels show."""
     log = cleaned_log(spark, tables_dir)
     by_machine = M.rate_by_machine(log)
     card = L.leak_rate_by_machine(L.join_leak(log, cleaned_leak(spark, tables_dir)))
@@ -390,7 +391,7 @@ def _watchlist_full(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def watchlist_by_machine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _watchlist_full(spark, tables_dir).drop("ticket_out")
+    return watchlist_with_tickets(spark, tables_dir).drop("ticket_out")
 
 
 def watchlist_by_side(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -414,7 +415,7 @@ def rate_kpis_with_leak(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.report_labels(_watchlist_full(spark, tables_dir))
+    return L.report_labels(watchlist_with_tickets(spark, tables_dir))
 
 
 # --- Uploaded workbooks ------------------------------------------------------------
