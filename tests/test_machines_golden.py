@@ -114,3 +114,19 @@ def test_reports_from_a_fine_base(log):
     for report in (M.rate_by_side, M.rate_by_machine, M.rate_daily, M.rate_kpis):
         a, b = report(log), report(base)
         assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str), report.__name__
+
+
+def test_slice_restrictions_are_optional(log):
+    everything = M.filter_machine_slice(log)
+    assert everything.count() == log.count()
+    assert M.filter_machine_slice(log, game_types=[]).count() == log.count()
+    # A NULL day fails a month restriction; stores must match exactly.
+    assert sorted(r.row_id for r in M.filter_machine_slice(log, month="2024-01").collect()) == [1, 2, 9]
+    assert M.filter_machine_slice(log, store="north").count() == 0
+    assert sorted(r.row_id for r in M.filter_machine_slice(log, store="South", game_types=["Arcade"]).collect()) == [3, 4, 5]
+
+
+def test_top_machines_skip_null_names(log):
+    top = M.top_machines(M.rate_by_machine(log), 2).collect()
+    # Alpha paid 800 tickets over both sides, Beta 550; the NULL-named group (59) never ranks.
+    assert [(r.rank, r.machine_name) for r in top] == [(1, "Alpha"), (2, "Beta")]

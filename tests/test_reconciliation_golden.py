@@ -58,3 +58,16 @@ def test_fill_calendar(spark):
     )
     out = {r.day: r.gross_amount for r in R.fill_calendar(spark, daily, "2024-01-01", "2024-01-03").collect()}
     assert out == {dt.date(2024, 1, 1): 0.0, dt.date(2024, 1, 2): 5.0, dt.date(2024, 1, 3): 0.0}
+
+
+def test_fill_calendar_reversed_range_is_empty(spark):
+    daily = spark.createDataFrame([(dt.date(2024, 1, 2), 5.0, 1.0)], "day date, gross_amount double, item_qty double")
+    assert R.fill_calendar(spark, daily, "2024-01-03", "2024-01-01").count() == 0
+
+
+def test_month_summary_keeps_empty_months(spark):
+    pos, settle = _frames(spark)
+    recon = R.reconcile_daily(spark, pos, settle, "2023-12-01", "2024-02-29")
+    months = {r.month: (r.pos, r.shortfall_days) for r in R.reconciliation_month_summary(recon).collect()}
+    # January now includes the 5th (POS 999, nothing settled), a second shortfall day.
+    assert months == {dt.date(2023, 12, 1): (0, 0), dt.date(2024, 1, 1): (1349, 2), dt.date(2024, 2, 1): (0, 0)}
