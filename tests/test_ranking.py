@@ -52,3 +52,20 @@ def test_deep_pages_use_distributed_numbering(spark, monkeypatch):
     monkeypatch.setattr(ranking, "TOP_N_PAGE_LIMIT", 0)
     deep = [tuple(r) for r in ranking.paginate(df, [F.col("v").asc(), F.col("id").asc()], 7, 20, ["id", "v"]).collect()]
     assert sorted(shallow) == sorted(deep) and len(deep) == 20
+
+
+def test_parameter_checks(spark):
+    import pytest
+
+    from venuelens.operators import leak as L
+    from venuelens.operators import sales as S
+
+    df = _data(spark)
+    with pytest.raises(ValueError):
+        paginate(df, [F.col("id").asc()], 0, 5)
+    with pytest.raises(ValueError):
+        paginate(df, [F.col("id").asc()], -1, 10)
+    with pytest.raises(ValueError):
+        L.urgent_machines(df, 7)
+    with pytest.raises(ValueError):
+        S.filter_trailing_days(df, "2024-06-30", 14)
