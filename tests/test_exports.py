@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from venuelens.operators import machines as M
@@ -22,8 +24,9 @@ def test_sales_export_reads_back_to_the_cleaned_lines(spark, data_dir, tmp_path)
     ids = back.select(F.col("row_id"))
     assert ids.count() == ids.distinct().count() == lines.count()
     assert ids.exceptAll(lines.select("row_id")).count() == 0
-    # A second export into the same folder replaces the first.
-    X.export_sales(lines, path).collect()
+    # A second export into the same folder is refused; nothing already there is deleted.
+    with pytest.raises(Exception, match="already exists"):
+        X.export_sales(lines, path)
     assert X.read_partitioned(spark, path, "month").count() == lines.count()
 
 

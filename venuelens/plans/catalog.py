@@ -595,7 +595,7 @@ def export_sales_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = cleaned_sales(spark, tables_dir).withColumn("month", F.date_format("business_date", "yyyy-MM"))
     named = lines.withColumnsRenamed({c: SALES_EXPORT_NAMES[c] for c in lines.columns if c in SALES_EXPORT_NAMES})
     manifest = export_workbooks(named, join_path(folder, "files"), "month", ["row_id"], sheet_name="Sales_Data_Processed")
-    manifest.write.mode("overwrite").parquet(join_path(folder, "manifest"))
+    manifest.write.mode("errorifexists").parquet(join_path(folder, "manifest"))
     written = spark.read.parquet(join_path(folder, "manifest"))
     return written.select(
         F.when(F.col("group") != "__none__", F.col("group")).alias("month"),

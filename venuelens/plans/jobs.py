@@ -4,8 +4,11 @@ Each job writes its cleaned table first and computes the reports from that
 written table. The write cuts the lineage (a lost executor recomputes from
 the table, not from the raw facts), lets every report prune to the range's
 partitions, and means the raw facts are scanned and classified only once.
-Writes use ``overwrite`` so rerunning a job for the same input replaces its
-outputs instead of appending to them.
+A job owns the folders it writes under its output root: each output is
+written with ``overwrite`` (the cleaned sales lines with dynamic partition
+overwrite, so only the days of the run's range are replaced), so rerunning a
+job for the same input replaces its own outputs instead of appending to
+them. Nothing outside those folders is touched.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from venuelens.operators import reconciliation as R
 from venuelens.operators import sales as S
 from venuelens.operators.common import as_double
 from venuelens.plans.storage import join_path
-from venuelens.sinks.exports import export_rate_summary
+from venuelens.sinks.exports import rate_summary_table
 from venuelens.sources import tables as TB
 from venuelens.sources import uploads as U
 
@@ -166,7 +169,7 @@ def machine_rate_job(spark: SparkSession, log_raw: DataFrame, output_root: str)
     for name, table in outputs.items():
         _write(table, join_path(output_root, name))
     by_side = M.rate_by_side(base)
-    export_rate_summary(by_side, join_path(output_root, "rate_summary"))
+    _write(rate_summary_table(by_side), join_path(output_root, "rate_summary"))
     side_path = join_path(output_root, "rate_by_side")
     _write(by_side, side_path)
     return spark.read.parquet(side_path)

@@ -28,7 +28,7 @@ def export_sales(sales: DataFrame, path: str, by: str = "month") -> DataFrame:
     spark = sales.sparkSession
     keyed = sales.withColumn(by, F.date_format("business_date", "yyyy-MM"))
     out = _report_names(keyed, SALES_EXPORT_NAMES)
-    out.write.mode("overwrite").partitionBy(by).parquet(path)
+    out.write.mode("errorifexists").partitionBy(by).parquet(path)
     back = read_partitioned(spark, path, by)
     return back.groupBy(by).agg(F.count(F.lit(1)).alias("lines"))
 
@@ -40,12 +40,21 @@ def read_partitioned(spark: SparkSession, path: str, by: str) -> DataFrame:
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
+def rate_summary_table(by_side: DataFrame) -> DataFrame:
+    """Machine, side, tickets, coins and rate under the report's column names."""
+    return _report_names(by_side.select(*RATE_SUMMARY_NAMES), RATE_SUMMARY_NAMES)
+
+
+def read_rate_summary(spark: SparkSession, path: str) -> DataFrame:
+    """A written rate summary with our column names again."""
+    back = spark.read.parquet(path)
+    return back.select(*[F.col(f"`{name}`").alias(ours) for ours, name in RATE_SUMMARY_NAMES.items()])
+
+
 def export_rate_summary(by_side: DataFrame, path: str) -> DataFrame:
     """Write machine, side, tickets, coins and rate under report column names; return the rows read back."""
-    cols = list(RATE_SUMMARY_NAMES)
-    _report_names(by_side.select(*cols), RATE_SUMMARY_NAMES).write.mode("overwrite").parquet(path)
-    back = by_side.sparkSession.read.parquet(path)
-    return back.select(*[F.col(f"`{RATE_SUMMARY_NAMES[c]}`").alias(c) for c in cols])
+    rate_summary_table(by_side).write.mode("errorifexists").parquet(path)
+    return read_rate_summary(by_side.sparkSession, path)
 
 
 _LOG_RECORD_COLUMNS = ("row_id", "store", "machine_name", "player_side", "game_type", "billing_period", "ticket_out", "coin_in")
@@ -69,7 +78,7 @@ def export_json_records(log: DataFrame, path: str) -> DataFrame:
         else:
             cols.append(F.col(c).cast("double").alias(c))
     # ignoreNullFields=False keeps every key in every record.
-    log.select(*cols).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    log.select(*cols).write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
     schema = T.StructType(
         [
             T.StructField("row_id", T.LongType()),

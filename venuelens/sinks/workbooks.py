@@ -5,7 +5,7 @@ cut into parts by a hash of the row, with the number of parts taken from the
 group's row count. Parts are written by ``applyInPandas``, one part per
 call, so no task holds more than one part and nothing passes through the
 driver. Files are written through Arrow's file systems, so local, HDFS and
-object-store paths work alike.
+object-store paths work alike; an existing file is never replaced.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from xml.sax.saxutils import escape
 
 import pandas as pd
+from pyarrow import fs
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -120,7 +122,6 @@ def workbook_bytes(header: Sequence[str], frame: pd.DataFrame, sheet_name: str =
 
 
 def _filesystem(path: str):
-    from pyarrow import fs
 
     uri = path
     if uri.startswith("file:") and not uri.startswith("file://"):
@@ -173,6 +174,8 @@ def export_workbooks(
         group, part = str(pdf["_group"].iloc[0]), int(pdf["_part"].iloc[0])
         target = f"{root}/{by}={group}/part-{part:05d}.xlsx"
         filesystem, file_path = _filesystem(target)
+        if filesystem.get_file_info(file_path).type != FileType.NotFound:
+            raise FileExistsError(f"{target} already exists; export into a new folder")
         filesystem.create_dir(file_path.rsplit("/", 1)[0], recursive=True)
         with filesystem.open_output_stream(file_path) as out:
             out.write(workbook_bytes(columns, pdf[data_cols].reset_index(drop=True), sheet_name))
