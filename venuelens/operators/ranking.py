@@ -1,13 +1,12 @@
-"""Row numbering that scales past one task.
+"""Row numbering and running totals that scale past one task.
 
 ``row_number()`` over an unpartitioned window, or over a window partitioned
 by a low-cardinality key such as a rate band, sends every row of that key to
-a single task. ``numbered`` instead sorts globally (a range-partitioned
-shuffle with sampled boundaries), numbers rows inside each sorted partition,
-and adds the number of rows of the same group that landed in earlier
-partitions. Only a small per-partition count table crosses partitions; it
-has at most one row per (partition, group) and a partition holds a
-contiguous run of groups, so it stays near partitions + groups rows.
+a single task. Here rows are instead sorted once by a range-partitioned
+shuffle and written, with the number of the sorted part each row is in, to the
+shared checkpoint folder. Positions inside a part and the totals of earlier
+parts both come from those written rows, so they always speak of the same
+split. Only the totals per part and group cross parts.
 """
 
 from __future__ import annotations
@@ -17,45 +16,45 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# monotonically_increasing_id() puts the partition index in the bits above 33.
-_PARTITION_SHIFT = 33
 
-
-def numbered(
+def running_totals(
     df: DataFrame,
     group_by: Sequence[str],
     order_by: Sequence[Column],
-    name: str = "position",
+    value: Column | str,
+    name: str = "total",
 ) -> DataFrame:
-    """Add ``name`` = 1, 2, ... within each ``group_by`` group in ``order_by`` order.
+    """Add ``name``: the sum of ``value`` over the row and all earlier rows of its group.
 
-    ``order_by`` must make a total order (end it with a unique key) so the
-    numbering is deterministic and stable when tasks are retried.
+    ``order_by`` must make a total order (end it with a unique key); null
+    groups count as groups. Needs the session's checkpoint folder.
     """
-    group_cols = [F.col(c).asc_nulls_last() for c in group_by]
-    ordered = df.orderBy(*group_cols, *order_by)
-    tagged = ordered.withColumns(
-        {
-            "_part": F.spark_partition_id(),
-            "_mid": F.monotonically_increasing_id(),
-        }
-    ).withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), _PARTITION_SHIFT))
-    keys = ["_part", *group_by]
-    stats = tagged.groupBy(*keys).agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    value = F.col(value) if isinstance(value, str) else value
+    groups = [F.col(c).asc_nulls_last() for c in group_by]
+    ordered = df.withColumn("_value", value).repartitionByRange(*groups, *order_by).sortWithinPartitions(*groups, *order_by)
+    written = ordered.withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}).checkpoint()
+    inside = Window.partitionBy("_part", *group_by).orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = Window.partitionBy(*group_by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    renamed = {k: f"_key{i}" for i, k in enumerate(keys)}
-    offsets = stats.select(
-        *[F.col(k).alias(v) for k, v in renamed.items()],
-        "_first",
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
-    )
-    cond = [F.col(k).eqNullSafe(F.col(v)) for k, v in renamed.items()]
-    joined = tagged.join(offsets, on=cond, how="inner")
-    out = joined.select(
-        *[F.col(c) for c in df.columns],
-        (F.col("_local") - F.col("_first") + F.col("_offset") + 1).alias(name),
+    parts = written.groupBy("_part", *group_by).agg(F.sum("_value").alias("_sum"))
+    keys = {c: f"_key{i}" for i, c in enumerate(group_by)}
+    offsets = parts.select(
+        F.col("_part").alias("_of"),
+        *[F.col(c).alias(k) for c, k in keys.items()],
+        F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"),
     )
-    return out
+    same = (F.col("_part") == F.col("_of"),) + tuple(F.col(c).eqNullSafe(F.col(k)) for c, k in keys.items())
+    joined = written.withColumn("_inside", F.sum("_value").over(inside)).join(offsets, list(same))
+    return joined.select(*df.columns, (F.col("_inside") + F.col("_before")).alias(name))
+
+
+def numbered(
+    df: DataFrame,
+    group_by: Sequence[str],
+    order_by: Sequence[Column],
+    name: str = "position",
+) -> DataFrame:
+    """Add ``name`` = 1, 2, ... within each ``group_by`` group in ``order_by`` order."""
+    return running_totals(df, group_by, order_by, F.lit(1).cast("long"), name)
 
 
 def top_n(df: DataFrame, n: int, order_by: Sequence[Column], name: str = "rank") -> DataFrame:
@@ -68,10 +67,6 @@ def top_n(df: DataFrame, n: int, order_by: Sequence[Column], name: str = "rank")
     return top.select(F.row_number().over(Window.orderBy(*order_by)).cast("int").alias(name), *df.columns)
 
 
-# Deepest page end served by a per-task top-n; deeper pages number the rows distributed.
-TOP_N_PAGE_LIMIT = 100_000
-
-
 def paginate(
     df: DataFrame,
     order_by: Sequence[Column],
@@ -81,11 +76,10 @@ def paginate(
 ) -> DataFrame:
     """One page of rows with ``position``, ``total_rows`` and ``page_count``.
 
-    ``order_by`` must make a total order. A shallow page is the top
-    (page + 1) * size rows minus the first page * size, so its cost follows
-    the page depth, not the table size; a page deeper than
-    ``TOP_N_PAGE_LIMIT`` rows uses :func:`numbered` so no task holds the rows
-    before it. The totals come from a scalar subquery that counts rows once.
+    ``order_by`` must make a total order. Rows are numbered by
+    :func:`numbered`, so a page costs the same at any depth and no task holds
+    the rows before it. The totals come from a scalar subquery that counts
+    rows once.
     """
     if not 10 <= size <= 50:
         raise ValueError("page size must be between 10 and 50")
@@ -93,11 +87,7 @@ def paginate(
         raise ValueError("page must be 0 or more")
     cols = list(columns) if columns else list(df.columns)
     skip = page * size
-    if skip + size <= TOP_N_PAGE_LIMIT:
-        window = df.orderBy(*order_by).limit(skip + size)
-        rows = window.select(F.row_number().over(Window.orderBy(*order_by)).cast("long").alias("position"), *cols)
-    else:
-        rows = numbered(df, [], order_by, "position").select(F.col("position").cast("long").alias("position"), *cols)
+    rows = numbered(df, [], order_by, "position").select("position", *cols)
     page_rows = rows.where((F.col("position") > skip) & (F.col("position") <= skip + size))
     total_rows = df.select(F.count(F.lit(1)).alias("n")).scalar()
     return page_rows.select(
