@@ -157,19 +157,25 @@ def cascade(texts: Texts, rules: tuple[Rule, ...]) -> np.ndarray:
 
 
 def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = SAMPLE_ROWS) -> tuple[Rule, ...]:
-    """The rules by rejections per second, measured on at most sample_rows documents."""
+    """The rules by rejections per second, measured on at most sample_rows documents of one partition."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                for i, rule in enumerate(rules):
-                    began = time.perf_counter()
-                    out = int(rule.rejects(Texts(part.column(0))).sum())
-                    yield pa.RecordBatch.from_pydict({"rule": [i], "rejected": [out], "seconds": [time.perf_counter() - began]})
-
-    sample = docs.select(F.col("text").cast("string").alias("text")).limit(sample_rows)
-    measured = sample.mapInArrow(measure, "rule long, rejected long, seconds double").groupBy("rule").sum("rejected", "seconds")
-    gain = {row[0]: row[1] / max(row[2], 1e-9) for row in measured.collect()}
+        rejected, seconds, left = np.zeros(len(rules), np.int64), np.zeros(len(rules)), sample_rows
+        for part in (part for batch in batches for part in slices(batch, "text")):
+            column = part.column(0)[:left]
+            left -= len(column)
+            for i, rule in enumerate(rules):
+                began = time.perf_counter()
+                rejected[i] += int(rule.rejects(Texts(column)).sum())
+                seconds[i] += time.perf_counter() - began
+            if not left:
+                break
+        if left < sample_rows:
+            yield pa.RecordBatch.from_pydict({"rule": range(len(rules)), "rejected": rejected, "seconds": seconds})
+
+    texts = docs.select(F.col("text").cast("string").alias("text"))
+    measured = texts.mapInArrow(measure, "rule long, rejected long, seconds double").take(len(rules))
+    gain = {row.rule: row.rejected / max(row.seconds, 1e-9) for row in measured}
     return tuple(rules[i] for i in sorted(range(len(rules)), key=lambda i: (-gain.get(i, 0.0), i)))
 
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.llm import decontamination, near_duplicates, quality_rules
+from venuelens.llm import decontamination, near_duplicates, quality_rules, shards, source_mix, token_files
+from venuelens.operators.ranking import numbered
+from venuelens.plans.storage import run_folder
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -33,3 +37,33 @@ def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, next to its source's target."""
+    plan = source_mix.plan_mix(_table(spark, tables_dir, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("slots")).alias("taken"))
+
+
+def write_tokens(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write all documents as a file of token ids and report what reading it back gives."""
+    return tokens_read_back(_table(spark, tables_dir, "documents"), tokenizer)
+
+
+def tokens_read_back(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Write a new token file of the documents under the shared folder and read it."""
+    folder = run_folder(docs.sparkSession, "token-files")
+    token_files.write_token_files(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), folder)
+    return token_files.read_token_files(docs.sparkSession, folder)
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sixteen shards of equal bytes with equal texts side by side, and each document's place in its shard."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    items = _table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("key")
+    ).checkpoint()
+    placed = items.drop("key").join(shards.assign_shards(items.select("doc_id", "size"), items.select("doc_id", "key")), "doc_id")
+    return numbered(placed, ["shard"], [F.col("doc_id")], "slot").select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", (F.col("slot") - 1).alias("slot"), F.lit(None).cast("int").alias("grown_shard")
+    )
