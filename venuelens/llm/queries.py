@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.llm import decontamination, near_duplicates, quality_rules, shards, source_mix, token_files
+from venuelens.llm import chat_format, decontamination, near_duplicates, quality_rules, shards, source_mix, token_files
 from venuelens.operators.ranking import numbered
 from venuelens.plans.storage import run_folder
 
@@ -67,3 +67,18 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return numbered(placed, ["shard"], [F.col("doc_id")], "slot").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", (F.col("slot") - 1).alias("slot"), F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations given as rows (conv_id, turn, role, text) and digest what reading them back gives."""
+    read = chat_format.read_chats(chat_format.format_chats(turns, "conv_id"), "conv_id")
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    trained = F.array_join("trained", "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"),
+        F.length(trained).cast("long").alias("loss_chars"),
+        F.sha2(trained, 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )

@@ -9,14 +9,17 @@ ids of those it has met and only passes new ones to the tokenizer.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable
 
 import numpy as np
 import tokenizers
 
-#: Pieces that a worker process remembers; it starts afresh beyond that.
-REMEMBERED = 1_000_000
+#: Pieces and plain words that a worker process remembers; it starts afresh beyond that.
+REMEMBERED = 600_000, 1_000_000
 _BREAKS = str.maketrans("\t\n\r", "   ")
+#: A word of Latin letters with at most one mark behind it.
+_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?|]?)")
 _known: dict[str, WordIds] = {}
 
 
@@ -28,12 +31,35 @@ class WordIds(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
         self.tokenizer = tokenizers.Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.words: dict[str, bytes] = {}
+        # With tokenizers that ignore case and set marks apart, "Word," needs no ids besides those of "word" and ",".
+        self.splits_marks = self.ids("Über,") == self.ids("über") + self.ids(",")
+
+    def ids(self, piece: str) -> bytes:
+        """The tokenizer's own ids of a piece."""
+        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.dtype).tobytes()
+
+    def word(self, word: str) -> bytes:
+        """Remembered ids of a plain lower-case word or mark."""
+        found = self.words.get(word)
+        if found is None:
+            if len(self.words) >= REMEMBERED[1]:
+                self.words.clear()
+            found = self.words[word] = self.ids(word)
+        return found
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        if len(self) >= REMEMBERED[0]:
             self.clear()
-        ids = self[piece] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.dtype).tobytes()
-        return ids
+        plain = _PLAIN.fullmatch(piece) if self.splits_marks else None
+        if plain is None:
+            found = self.ids(piece)
+        else:
+            found = self.word(plain[1].lower())
+            if plain[2]:
+                found += self.word(plain[2])
+        self[piece] = found
+        return found
 
     def encode(self, text: str) -> bytes:
         """All ids of a text."""
