@@ -9,10 +9,13 @@ exact:
 2. The k smallest hashes of a set are its sketch. Classes that hold the same
    retained value meet in that value's inverted list. A class only enters the
    lists of its rarest values, just as many as a similar partner cannot all
-   miss, so passages shared by many documents open no long lists.
-3. Within a list, every class is first compared with a few hubs. That joins
-   large groups of copies without looking at all their pairs; afterwards only
-   pairs from different groups are left, and all of those are compared.
+   miss, so passages shared by many documents open no long lists. Classes that
+   meet in some list go through the same again with a longer sketch.
+3. Within a list, every class is first compared with a few hubs, in two turns.
+   That joins large groups of copies without looking at all their pairs;
+   afterwards only pairs from different groups are left. Those are compared
+   unless the values before the first shared one are too many for the sets to
+   be similar.
 4. Each comparison estimates the similarity from the union of both sketches and
    confirms it on the full sets.
 
@@ -23,6 +26,7 @@ Rows that repeat a doc_id and its text stay or go together.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,8 +40,8 @@ from venuelens.llm.words import LOWER_CASE, U64, mixed, slices, split_words, tex
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 SKETCH_SIZE = 64
-#: Share of a sketch that similar documents have in common, five standard deviations below the expected 0.75.
-SKETCH_SHARE = 0.46
+#: Retained values of the documents that the first, shorter sketches leave as candidates.
+LONG_SKETCH_SIZE = 256
 HUBS = 3
 #: Classes that one task compares with the same other class.
 VISITS = 512
@@ -103,27 +107,64 @@ def _shared_values(values: DataFrame) -> DataFrame:
     return values.repartition("value").sortWithinPartitions("value").mapInArrow(run, values.schema)
 
 
-def _rare_lists(shared: DataFrame) -> DataFrame:
-    """The inverted lists (value, class_id, n) that each class has to enter."""
-    size = F.least("n", F.lit(SKETCH_SIZE))
-    common = F.greatest(F.lit(1), F.floor(size * SKETCH_SHARE))
+def least_share(size: int) -> float:
+    """Share of a sketch that similar documents have in common, five standard deviations below the threshold."""
+    expected = SIMILAR_PERCENT / 100
+    return expected - 5 * math.sqrt(expected * (1 - expected) / size)
+
+
+def _rare_lists(shared: DataFrame, sketch_size: int) -> DataFrame:
+    """The inverted lists that each class has to enter.
+
+    A row has the value, class_id and n, the number of values that a similar
+    partner must share (common), and how many values are left from this one on
+    in order of rarity.
+
+    A sketch that holds its whole set, and that of any similar partner, must
+    share the exact part; larger sets share it up to chance.
+    """
+    size = F.least("n", F.lit(sketch_size))
+    whole = F.col("n") * 100 <= F.lit(sketch_size * SIMILAR_PERCENT)
+    common = F.greatest(F.lit(1), F.when(whole, F.ceil(F.col("n") * SIMILAR_PERCENT / 100)).otherwise(F.floor(size * least_share(sketch_size))))
     own = Window.partitionBy("class_id")
     counted = shared.join(shared.groupBy("value").agg(F.count("*").alias("held_by")), "value")
     alone = size - F.count("*").over(own)  # values that no other class holds come first in order of rarity
-    ranked = counted.select("value", "class_id", "n", alone.alias("alone"), F.row_number().over(own.orderBy("held_by", "value")).alias("rank"))
-    return ranked.where(F.col("alone") + F.col("rank") <= size - common + 1).select("value", "class_id", "n")
+    rank = alone + F.row_number().over(own.orderBy("held_by", "value"))
+    ranked = counted.select("value", "class_id", "n", whole.alias("whole"), common.alias("common"), (size - rank + 1).alias("left"))
+    return ranked.where("left >= common")
+
+
+def _long_sketches(sets: DataFrame) -> DataFrame:
+    """The LONG_SKETCH_SIZE smallest values (value, class_id, n) of full sets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                own = np.frombuffer(batch.column(1)[row].as_buffer(), np.int64)
+                head = own[:LONG_SKETCH_SIZE]
+                yield pa.RecordBatch.from_arrays([pa.array(head), pa.repeat(batch.column(0)[row], len(head)), pa.array(np.full(len(head), len(own)))], names=["value", "class_id", "n"])
 
+    return sets.mapInArrow(run, f"value long, class_id {sets.schema['class_id'].dataType.simpleString()}, n long")
 
-def _near_size(a: str, b: str) -> Column:
+
+def _near_size(other: Column) -> Column:
     """Sets whose sizes differ by more than the threshold allows cannot be similar."""
-    return F.least(a, b) * 100 >= F.greatest(a, b) * SIMILAR_PERCENT
+    return F.least(F.col("n"), other) * 100 >= F.greatest(F.col("n"), other) * SIMILAR_PERCENT
+
+
+def _may_match(other: str) -> Column:
+    """Whether two rows of a list can be the first value that similar sets share, given their sizes and what is left."""
+    theirs = {name: F.col(f"{other}{name}") for name in ("n", "whole", "common", "left")}
+    exact = F.ceil((F.col("n") + theirs["n"]) * SIMILAR_PERCENT / (100 + SIMILAR_PERCENT))
+    common = F.when(F.col("whole") & theirs["whole"], exact).otherwise(F.greatest("common", theirs["common"]))
+    return _near_size(theirs["n"]) & (F.least("left", theirs["left"]) >= common)
 
 
 def _similar(a: np.ndarray, b: np.ndarray) -> bool:
     """Estimate from the union of both sketches, then the exact similarity."""
     union = np.union1d(a[:SKETCH_SIZE], b[:SKETCH_SIZE])[:SKETCH_SIZE]
     both = np.intersect1d(a[:SKETCH_SIZE], b[:SKETCH_SIZE], assume_unique=True)
-    if np.count_nonzero(both <= union[-1]) < SKETCH_SHARE * len(union):
+    if np.count_nonzero(both <= union[-1]) < least_share(SKETCH_SIZE) * len(union):
         return False
     common = len(np.intersect1d(a, b, assume_unique=True))
     return 100 * common >= SIMILAR_PERCENT * (len(a) + len(b) - common)
@@ -169,34 +210,46 @@ def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, f"class_id {kind}, shingles binary")
 
 
+def _in_groups(lists: DataFrame, links: DataFrame) -> DataFrame:
+    """The lists with the group that the links so far put each class in."""
+    groups = components(links).withColumnRenamed("node", "class_id")
+    return lists.join(groups, "class_id", "left").withColumn("component", F.coalesce("component", "class_id")).checkpoint()
+
+
+def _hub_pairs(named: DataFrame, turn: int) -> DataFrame:
+    """Pairs of every class with the hubs of its lists, where they are in different groups."""
+    me = F.struct("class_id", "n", "component")
+    # The smallest set of a list is nearest to what its members share.
+    drawn = [F.min_by(me, F.xxhash64("class_id", F.lit(turn * HUBS + i))) for i in range(1, HUBS)]
+    hubs = named.groupBy("value").agg(F.array(F.min_by(me, F.struct("n", "class_id")), *drawn).alias("hubs"))
+    met = named.join(hubs, "value").withColumn("hub", F.explode(F.array_distinct("hubs")))
+    return met.where((F.col("component") != F.col("hub.component")) & _near_size(F.col("hub.n"))).select(F.col("hub.class_id").alias("a"), F.col("class_id").alias("b")).distinct()
+
+
+def _pairs_apart(named: DataFrame) -> DataFrame:
+    """All pairs that share a list, may match and are in different groups."""
+    other = named.select("value", *(F.col(c).alias(f"other_{c}") for c in named.columns if c != "value"))
+    apart = named.join(other, "value").where((F.col("component") < F.col("other_component")) & _may_match("other_"))
+    return apart.select(F.col("class_id").alias("a"), F.col("other_class_id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id (smallest doc_id of the group) and kept (one document of each group)."""
     marks = ["n_shingles", "sum_mark", "mix_mark"]
     drawn = sketches(docs).checkpoint()
     classes = drawn.where("n_shingles > 0").groupBy(marks).agg(F.min("doc_id").alias("class_id"), F.first("sketch").alias("sketch"))
     values = classes.select(F.explode("sketch").alias("value"), "class_id", F.col("n_shingles").alias("n"))
-    lists = _rare_lists(_shared_values(values).checkpoint()).checkpoint()
-
-    priorities = [F.min_by("class_id", F.xxhash64("class_id", F.lit(i))) for i in range(HUBS)]
-    hubs = lists.groupBy("value").agg(F.count("*").alias("members"), F.array_distinct(F.array(*priorities)).alias("hubs")).where("members > 1")
-    seated = lists.join(hubs, "value")
-    sets = _full_sets(docs, seated.select("class_id").distinct()).checkpoint()
-    near_hubs = seated.select(F.explode("hubs").alias("a"), F.col("class_id").alias("b")).where("a <> b").distinct()
-    links = confirm(near_hubs, sets).checkpoint()
-
-    groups = components(links)
-    named = lists.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").withColumn("component", F.coalesce("component", "class_id"))
-    named = named.join(hubs.select("value"), "value").checkpoint()
-    other = named.select("value", *(F.col(c).alias(f"other_{c}") for c in ("class_id", "n", "component")))
-    apart = (
-        named.join(other, "value")
-        .where((F.col("component") < F.col("other_component")) & _near_size("n", "other_n"))
-        .select(F.col("class_id").alias("a"), F.col("other_class_id").alias("b"))
-        .distinct()
-        .join(near_hubs, ["a", "b"], "left_anti")
-        .join(near_hubs.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti")
-    )
-    groups = components(links.unionByName(confirm(apart, sets))).withColumnRenamed("node", "class_id")
+    lists = _rare_lists(_shared_values(values).checkpoint(), SKETCH_SIZE)
+    met = lists.groupBy("value").agg(F.count("*").alias("members")).where("members > 1")
+    sets = _full_sets(docs, lists.join(met, "value").select("class_id").distinct()).checkpoint()
+    lists = _rare_lists(_shared_values(_long_sketches(sets)).checkpoint(), LONG_SKETCH_SIZE).checkpoint()
+    met = lists.groupBy("value").agg(F.count("*").alias("members")).where("members > 1").select("value")
+    lists = lists.join(met, "value").checkpoint()
+
+    links = confirm(_hub_pairs(lists.withColumn("component", F.col("class_id")), 0), sets).checkpoint()
+    links = links.unionByName(confirm(_hub_pairs(_in_groups(lists, links), 1), sets)).checkpoint()
+    links = links.unionByName(confirm(_pairs_apart(_in_groups(lists, links)), sets))
+    groups = components(links).withColumnRenamed("node", "class_id")
 
     named_classes = classes.select(*marks, "class_id").join(groups, "class_id", "left").select(*marks, F.coalesce("component", "class_id").alias("component_id"))
     found = drawn.drop("sketch").join(named_classes, marks, "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
