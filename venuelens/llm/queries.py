@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.llm import chat_format, decontamination, near_duplicates, quality_rules, shards, source_mix, token_files
+from venuelens.llm import chat_format, decontamination, language_model, near_duplicates, quality_rules, shards, source_mix, token_files
 from venuelens.operators.ranking import numbered
 from venuelens.plans.storage import run_folder
 
@@ -16,6 +16,11 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _word_tokenizer() -> str:
+    """The tokenizer file that queries use unless told otherwise."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether the quality rules keep it."""
     return quality_rules.judge(_table(spark, tables_dir, "documents"))
@@ -53,7 +58,7 @@ def write_tokens(spark: SparkSession, tables_dir: str, tokenizer: str | None = N
 def tokens_read_back(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Write a new token file of the documents under the shared folder and read it."""
     folder = run_folder(docs.sparkSession, "token-files")
-    token_files.write_token_files(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), folder)
+    token_files.write_token_files(docs, tokenizer or _word_tokenizer(), folder)
     return token_files.read_token_files(docs.sparkSession, folder)
 
 
@@ -82,3 +87,11 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         F.sha2(trained, 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def score_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Language-model score of every document; a tenth of them, drawn by doc_id, is held out of the training."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scored = language_model.score_texts(docs, docs.where(~held_out), tokenizer or _word_tokenizer())
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
