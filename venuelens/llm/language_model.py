@@ -9,7 +9,8 @@ both.
 The attention model reads overlapping windows: each window scores its second
 half, so every subword is scored once, with at least WINDOW / 2 earlier ones in
 sight where the text has them. It predicts the class of the next subword; how
-often a subword occurs within its class gives the rest.
+often a subword occurs within its class, and after the one before it, gives the
+rest.
 
 The most frequent words' counts travel to all tasks; the count of every other
 word is joined to the documents that use it. Null and empty texts consist of
@@ -32,6 +33,10 @@ from venuelens.llm.words import LOWER_CASE, U64, slices, split_words, text_bytes
 
 WINDOW = 64
 WIDTH = 16
+#: Share of the word counts in a word's probability; the subword model has the rest.
+COUNTED = 0.7
+#: Weight of the attention model against counted pairs of subwords.
+PRIOR = 100.0
 CLASSES = 64
 SAMPLE_DOCS = 2000
 SAMPLE_IDS = 400_000
@@ -50,10 +55,22 @@ class Attention:
     group: np.ndarray  # class of each subword; the last entry is for all subwords that the sample lacks
     inside: np.ndarray  # log10 probability of a subword within its class
     stops: np.ndarray  # log10 probabilities that a word goes on or ends after a subword
+    pairs: np.ndarray  # neighbouring subwords of the sample, as first * size + second, in order
+    pair_counts: np.ndarray
+    counts: np.ndarray  # of single subwords
 
     def known(self, ids: np.ndarray) -> np.ndarray:
         return np.minimum(ids, len(self.group) - 1)
 
+    def blend(self, before: np.ndarray, ids: np.ndarray, chance: np.ndarray) -> np.ndarray:
+        """Sharpen the attention's probabilities with how often each subword follows the one before it."""
+        if not len(self.pairs):
+            return chance
+        pair = before * len(self.group) + ids
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        seen = np.where(self.pairs[at] == pair, self.pair_counts[at], 0)
+        return (seen + PRIOR * chance) / (self.counts[before] + PRIOR)
+
     def forward(self, seen: np.ndarray, valid: np.ndarray, first: int) -> dict[str, np.ndarray]:
         """Class probabilities after the inputs first.. of each window, and what training needs."""
         w = self.weights
@@ -125,11 +142,14 @@ def _stream(texts: list[str | None], known) -> tuple[np.ndarray, np.ndarray, np.
     return shifted, np.array(sizes, np.int64) // known.dtype.itemsize, np.array(capitals, bool)
 
 
-def train(texts: list[str | None], tokenizer: str, steps: int = 600, batch: int = 64) -> Attention:
+def train(texts: list[str | None], tokenizer: str, steps: int = 300, batch: int = 64) -> Attention:
     """Fit the attention model to sampled texts."""
     draw = np.random.default_rng(5)
     ids, sizes, _ = _stream(texts, word_ids(tokenizer))
-    ids, size = ids[:SAMPLE_IDS], int(ids[:SAMPLE_IDS].max(initial=0)) + 2
+    size = int(ids.max(initial=0)) + 2
+    pairs, pair_counts = np.unique(ids[:-1] * size + ids[1:], return_counts=True)
+    singles = np.bincount(ids, minlength=size)
+    ids = ids[:SAMPLE_IDS]
     group = _classes(ids, size, draw) if len(ids) > 1 else np.zeros(size, np.int64)
     counts = np.bincount(ids, minlength=size) + 0.05
     inside = np.log10(counts / np.bincount(group, counts, CLASSES)[group])
@@ -140,7 +160,7 @@ def train(texts: list[str | None], tokenizer: str, steps: int = 600, batch: int
     normal = lambda *shape: draw.standard_normal(shape).astype(np.float32) * np.float32(0.25)
     weights = {"embed": normal(size, WIDTH), "place": normal(WINDOW, WIDTH) * 0, "out": normal(WIDTH * 4, CLASSES), "bias": np.log(np.bincount(group[ids], minlength=CLASSES) + 1).astype(np.float32)}
     weights |= {"query": normal(WIDTH, WIDTH), "key": normal(WIDTH, WIDTH), "value": normal(WIDTH, WIDTH * 4), "own": normal(WIDTH, WIDTH * 4)}
-    model = Attention(weights, group, inside, np.log10(np.stack([1 - stop, stop])))
+    model = Attention(weights, group, inside, np.log10(np.stack([1 - stop, stop])), pairs, pair_counts, singles)
     if len(ids) <= WINDOW + 1:
         return model
     slow, fast = {k: np.zeros_like(v) for k, v in weights.items()}, {k: np.zeros_like(v) for k, v in weights.items()}
@@ -176,7 +196,7 @@ def word_chances(model: Attention, ids: np.ndarray, sizes: np.ndarray, capitals:
     last = np.zeros(len(ids), np.int64)
     last[ends[sizes > 0] - 1] = 1
     stops = np.where(ids == 0, 0, model.stops[last, ids])
-    total = np.concatenate([[0], np.cumsum(chance + model.inside[ids] + stops)])
+    total = np.concatenate([[0], np.cumsum(np.log10(model.blend(before, ids, 10 ** (chance + model.inside[ids]))) + stops)])
     case = np.where(capitals, np.log10(OTHER_CAPITALS), np.log10(1 - OTHER_CAPITALS))
     return np.where(sizes > 0, total[ends] - total[ends - sizes], -12.0) + case
 
@@ -223,7 +243,7 @@ def score_texts(docs: DataFrame, training: DataFrame, tokenizer: str) -> DataFra
             at = np.minimum(np.searchsorted(frequent, hashes), max(0, len(frequent) - 1))
             here = frequent[at] == hashes if len(frequent) else np.zeros(len(hashes), bool)
             base = np.log10((often[at[here]] + 0.1) / room)
-            mean = np.logaddexp(base * np.log(10), fit[here] * np.log(10)) / np.log(10) - np.log10(2)
+            mean = np.log10(COUNTED * 10**base + (1 - COUNTED) * 10 ** fit[here])
             rare = np.concatenate([[0], np.cumsum(np.bincount(text[~here], minlength=len(n)))]).astype(np.int32)
             total = lambda values: np.bincount(text[here], values, len(n))
             yield pa.RecordBatch.from_arrays(
@@ -241,7 +261,7 @@ def score_texts(docs: DataFrame, training: DataFrame, tokenizer: str) -> DataFra
     found = rare.join(counts, "word", "left").select("row", F.coalesce("n", F.lit(0)).alias("n"), "fit")
     base = (F.col("n") + 0.1) / room
     added = found.groupBy("row").agg(
-        F.sum((F.col("n") > 0).cast("long")).alias("more_known"), F.sum(F.log10(base)).alias("more_base"), F.sum(F.log10((base + F.pow(F.lit(10.0), F.col("fit").cast("double"))) / 2)).alias("more_score")
+        F.sum((F.col("n") > 0).cast("long")).alias("more_known"), F.sum(F.log10(base)).alias("more_base"), F.sum(F.log10(COUNTED * base + (1 - COUNTED) * F.pow(F.lit(10.0), F.col("fit").cast("double")))).alias("more_score")
     )
     plus = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0))).alias(name)
     return scored.join(added, "row", "left").select("doc_id", "n_tokens", plus("n_known", "more_known"), F.lit(every).cast("long").alias("train_tokens"), plus("base_score", "more_base"), plus("score", "more_score"))
