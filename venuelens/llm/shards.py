@@ -1,8 +1,8 @@
 """Shards of equal size that keep linked documents together.
 
 Documents that share a link key, such as a hash of their text, are linked.
-They start in shards drawn from a hash and then move in rounds of balanced
-label propagation: every document looks at where its neighbours' bytes lie and
+They start laid out group by group over all shards and then move in rounds of
+balanced label propagation: every document looks at where its neighbours' bytes lie and
 wants to go to the heaviest shard that has room. Shards admit movers up to
 their free capacity, whole groups first, so no shard ever overfills and a
 group too large for one shard fills several. Documents without links come
@@ -24,7 +24,7 @@ from venuelens.operators.ranking import running_totals
 
 SHARDS = 16
 MOST_ROUNDS = 12
-#: A document above this part of a shard is placed before the smaller ones.
+#: A document above this part of a shard is placed before the smaller ones; a shard with less room is full.
 LARGE_PARTS = 100
 
 
@@ -34,11 +34,14 @@ def _loads(nodes: DataFrame, shards: int) -> list[int]:
     return [found.get(shard, 0) for shard in range(shards)]
 
 
-def _moves(nodes: DataFrame, links: DataFrame, room: list[int]) -> DataFrame:
-    """doc_id and the shard it moves to, for the documents that are admitted."""
+def _moves(nodes: DataFrame, links: DataFrame, room: list[int], least_room: float) -> DataFrame:
+    """doc_id and the shard it moves to, for the documents that are admitted.
+
+    A shard with less than least_room counts as full, or all would wait for it.
+    """
     members = links.join(nodes, "doc_id")
     weights = members.groupBy("key", F.col("shard").alias("to")).agg(F.sum("size").alias("weight"))
-    open_ = [shard for shard, free in enumerate(room) if free > 0]
+    open_ = [shard for shard, free in enumerate(room) if free > least_room]
     pulls = members.join(weights, "key").where((F.col("to") == F.col("shard")) | F.col("to").isin(open_))
     pulls = pulls.groupBy("doc_id", "size", "shard", "to").agg(F.sum("weight").alias("pull"), F.min("key").alias("group"))
     # Equal pulls are settled by a hash that all members of a group share, or pairs would swap places forever.
@@ -65,11 +68,14 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int = SHARDS) -> Da
     shared = shared.join(shared.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "key").checkpoint()
     capacity = -(-(items.agg(F.sum("size")).first()[0] or 0) // shards)
 
-    start = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
-    nodes = items.join(shared.select("doc_id").distinct(), "doc_id").withColumn("shard", start).checkpoint()
+    grouped = items.join(shared.groupBy("doc_id").agg(F.min("key").alias("group")), "doc_id").checkpoint()
+    line = running_totals(grouped, [], [F.xxhash64("group"), F.col("doc_id")], "size", "end")
+    linked = grouped.agg(F.sum("size")).first()[0] or 1
+    start = F.floor((F.col("end") - F.col("size") / 2) * shards / linked).cast("int")
+    nodes = line.select("doc_id", "size", start.alias("shard")).checkpoint()
     loads = _loads(nodes, shards)
     for _ in range(MOST_ROUNDS):
-        moves = _moves(nodes, shared, [capacity - load for load in loads]).checkpoint()
+        moves = _moves(nodes, shared, [capacity - load for load in loads], capacity / LARGE_PARTS).checkpoint()
         if moves.isEmpty():
             break
         nodes = nodes.join(moves, "doc_id", "left").select("doc_id", "size", F.coalesce("to", "shard").alias("shard")).checkpoint()
