@@ -44,14 +44,16 @@ def test_top_n_and_paginate(spark):
     assert paginate(df, [F.col("id").asc()], 300, 10, ["id"]).count() == 0
 
 
-def test_deep_pages_use_distributed_numbering(spark, monkeypatch):
-    from venuelens.operators import ranking
-
-    df = _data(spark)
-    shallow = [tuple(r) for r in paginate(df, [F.col("v").asc(), F.col("id").asc()], 7, 20, ["id", "v"]).collect()]
-    monkeypatch.setattr(ranking, "TOP_N_PAGE_LIMIT", 0)
-    deep = [tuple(r) for r in ranking.paginate(df, [F.col("v").asc(), F.col("id").asc()], 7, 20, ["id", "v"]).collect()]
-    assert sorted(shallow) == sorted(deep) and len(deep) == 20
+def test_positions_hold_on_a_million_wide_rows(spark):
+    n = 1_000_000
+    rows = spark.range(n).select("id", F.pmod(F.xxhash64("id"), F.lit(1000)).alias("v"), F.sha2(F.col("id").cast("string"), 256).alias("wide"))
+    order = [F.col("v").asc(), F.col("id").asc()]
+    expected = rows.select("id", F.row_number().over(Window.orderBy(*order)).alias("expected"))
+    got = numbered(rows, [], order)
+    assert got.join(expected, "id").where("position = expected").count() == n
+    page = paginate(rows, order, 30_000, 20, ["id"]).orderBy("position").collect()
+    assert [row.position for row in page] == list(range(600_001, 600_021))
+    assert [row.id for row in page] == [row.id for row in expected.where("expected between 600001 and 600020").orderBy("expected").collect()]
 
 
 def test_parameter_checks(spark):
