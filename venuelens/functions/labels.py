@@ -15,13 +15,18 @@ def _fixed(x: Column, places: int) -> Column:
     return F.round(x.cast(_EXACT), places).cast(f"decimal(38,{places})").cast("string")
 
 
+def _in_units(x: Column, power: int, places: int) -> Column:
+    """A decimal in units of 10**power, rounded once."""
+    return _fixed(F.round(x, places - power) / F.lit(10**power), places)
+
+
 def compact_money(c: Column | str, currency: str = "Rp") -> Column:
     """Short money label: Rp1.2B, Rp1.2M, Rp12K or Rp12; negatives are never abbreviated."""
     g = _col(c).cast(_EXACT)
     body = (
-        F.when(g >= 1e9, F.concat(_fixed(g / F.lit(1e9), 1), F.lit("B")))
-        .when(g >= 1e6, F.concat(_fixed(g / F.lit(1e6), 1), F.lit("M")))
-        .when(g >= 1e3, F.concat(_fixed(g / F.lit(1e3), 0), F.lit("K")))
+        F.when(g >= 1e9, F.concat(_in_units(g, 9, 1), F.lit("B")))
+        .when(g >= 1e6, F.concat(_in_units(g, 6, 1), F.lit("M")))
+        .when(g >= 1e3, F.concat(_in_units(g, 3, 0), F.lit("K")))
         .otherwise(_fixed(g, 0))
     )
     return F.concat(F.lit(currency), body)
@@ -31,8 +36,8 @@ def compact_count(c: Column | str) -> Column:
     """Short count label: 1.2M, 1.2K or 12; there is no B step."""
     q = _col(c).cast(_EXACT)
     return (
-        F.when(q >= 1e6, F.concat(_fixed(q / F.lit(1e6), 1), F.lit("M")))
-        .when(q >= 1e3, F.concat(_fixed(q / F.lit(1e3), 1), F.lit("K")))
+        F.when(q >= 1e6, F.concat(_in_units(q, 6, 1), F.lit("M")))
+        .when(q >= 1e3, F.concat(_in_units(q, 3, 1), F.lit("K")))
         .otherwise(_fixed(q, 0))
     )
 

@@ -65,7 +65,7 @@ def sheet_timestamp(
     # Month-first text is rewritten as year-month-day, which the cast understands.
     month_first = F.regexp_replace(text, mf_pattern, "$3-$1-$2" + ("$4" if month_first_time else ""))
     serial_pattern = _FRACTIONAL_SERIAL if fractional_serial else _WHOLE_SERIAL
-    serial_days = text.try_cast("decimal(20,10)")
+    serial_days = text.try_cast("decimal(24,16)")
     micros = F.round(serial_days * F.lit(86_400_000_000), 0).cast("long")
     serial = F.when(
         serial_days <= F.lit(MAX_SERIAL),
