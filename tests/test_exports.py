@@ -42,3 +42,8 @@ def test_rate_summary_and_json_records(spark, data_dir, tmp_path):
     assert records.where(F.col("store").isNull() | F.col("billing_period").isNull()).count() == 0
     text = spark.read.text(str(tmp_path / "json")).first().value
     assert text.startswith('{"row_id":') and '"day"' not in text
+
+
+def test_export_of_no_lines(spark, tmp_path):
+    lines = spark.createDataFrame([], "row_id long, business_date timestamp_ntz, gross_amount double")
+    assert X.export_sales(lines, str(tmp_path / "none")).count() == 0

@@ -22,11 +22,34 @@ def test_sales_job_rerun_replaces(spark, tables, tmp_path):
     second = jobs.sales_report_job(spark, pos, "2024-01-01", "2024-06-30", root).count()
     expected = S.prepare_sales(T.scan_sales_range(pos, "2024-01-01", "2024-06-30")).count()
     assert first == second == expected
-    assert spark.read.parquet(os.path.join(root, "lines")).count() == expected
+    assert jobs.current_sales_lines(spark, root).count() == expected
     kpis = spark.read.parquet(os.path.join(root, "reports", "2024-01-01_2024-06-30", "kpis")).collect()[0]
     assert kpis.transactions == expected
 
 
+def test_sales_job_rerun_drops_days_that_lost_their_lines(spark, tables, tmp_path):
+    root = str(tmp_path / "sales")
+    pos = T.read_table(spark, tables, "pos_sales")
+    jobs.sales_report_job(spark, pos, "2024-01-01", "2024-03-31", root)
+    gone = F.to_date("business_date").between("2024-02-10", "2024-03-05")
+    rerun = jobs.sales_report_job(spark, pos.where(~gone), "2024-02-01", "2024-02-29", root)
+    assert rerun.where(gone).count() == 0
+    lines = jobs.current_sales_lines(spark, root)
+    removed = F.to_date("business_date").between("2024-02-10", "2024-02-29")
+    want = S.prepare_sales(T.scan_sales_range(pos, "2024-01-01", "2024-03-31")).where(~removed)
+    assert sorted(r[0] for r in lines.select("row_id").collect()) == sorted(r[0] for r in want.select("row_id").collect())
+    daily = spark.read.parquet(os.path.join(root, "reports", "2024-02-01_2024-02-29", "daily"))
+    assert daily.where("day >= '2024-02-10'").count() == 0
+
+
+def test_files_follow_data_not_tasks(spark, tables, tmp_path):
+    root = str(tmp_path / "sales")
+    pos = T.read_table(spark, tables, "pos_sales").repartition(16)
+    days = jobs.sales_report_job(spark, pos, "2024-01-01", "2024-02-29", root).select(F.to_date("business_date")).distinct().count()
+    files = [f for _, _, names in os.walk(os.path.join(root, "lines")) for f in names if f.endswith(".parquet")]
+    assert len(files) == days
+
+
 def test_sales_job_empty_range(spark, tables, tmp_path):
     root = str(tmp_path / "sales")
     pos = T.read_table(spark, tables, "pos_sales")

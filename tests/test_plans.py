@@ -3,8 +3,10 @@
 import contextlib
 import io
 
+from tests.compare import assert_same_rows
 from venuelens.operators import reconciliation as R
 from venuelens.operators import sales as S
+from venuelens.plans import catalog as C
 from venuelens.sources import tables as T
 
 
@@ -33,3 +35,30 @@ def test_reports_run_without_python_and_broadcast_the_dictionary(spark, sf001):
     assert "BroadcastHashJoin" in text
     # The patterns ran once per item while the dictionary was checkpointed; the line plan has none.
     assert "RLIKE" not in text
+
+
+def test_reports_scan_the_sales_once_and_run_nothing_while_planning(spark, sf001):
+    jobs_before = len(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    for report in (C.sales_by_channel, C.sales_daily, C.sales_by_tender, C.compare_previous_month, C.compare_latest_months):
+        text = plan_text(report(spark, sf001))
+        assert text.count("\nLocation:") == 1 and "Join" not in text and "Python" not in text
+    # Reading the schema of the table is the only job that planning may start.
+    started = len(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - jobs_before
+    assert started <= 5
+
+
+def test_summed_reports_match_those_of_lines(spark, sf001):
+    lines = C.cleaned_sales(spark, sf001)
+    for report, summed in (
+        (S.sales_kpis, C.sales_kpis),
+        (S.sales_daily, C.sales_daily),
+        (S.sales_by_tender, C.sales_by_tender),
+        (S.sales_by_ticket_type, C.sales_by_ticket_type),
+        (S.compare_latest_months, C.compare_latest_months),
+    ):
+        assert_same_rows(summed(spark, sf001), [tuple(r) for r in report(lines).collect()])
+
+
+def test_machine_reports_scan_the_log_once(spark, sf001):
+    assert plan_text(C.available_values(spark, sf001)).count("\nLocation:") == 1
+    assert "machine_log" not in plan_text(C.watchlist_by_side(spark, sf001))

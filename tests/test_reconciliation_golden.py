@@ -71,3 +71,12 @@ def test_month_summary_keeps_empty_months(spark):
     months = {r.month: (r.pos, r.shortfall_days) for r in R.reconciliation_month_summary(recon).collect()}
     # January now includes the 5th (POS 999, nothing settled), a second shortfall day.
     assert months == {dt.date(2023, 12, 1): (0, 0), dt.date(2024, 1, 1): (1349, 2), dt.date(2024, 2, 1): (0, 0)}
+
+
+def test_every_feed_counts(spark):
+    # Made-up takings and settlements of three banks on one day.
+    pos = spark.sql("SELECT timestamp_ntz'2024-01-01 10:00:00' AS business_date, 100.0 AS gross_sales_all_incl")
+    settled = spark.sql("SELECT bank, date'2024-01-01' AS settle_date, amount FROM VALUES ('a', 10.0), ('b', 20.0), ('c', 30.0) AS t(bank, amount)")
+    row = R.reconcile_daily(spark, pos, settled, "2024-01-01", "2024-01-01", banks=["a", "b", "c"])
+    assert row.select("a", "b", "c", "bank_total", "difference").first() == (10.0, 20.0, 30.0, 60.0, -40.0)
+    assert R.reconciliation_totals(row).first()["c"] == 30.0

@@ -8,10 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows
+from venuelens.config import DEFAULT_BANK_FEEDS
 from venuelens.operators import machines as M
+from venuelens.operators import reconciliation as R
 from venuelens.operators import sales as S
 from venuelens.sources import tables as T
-from venuelens.streaming import reports
+from venuelens.streaming import reports, upserts
 
 
 def _split(src, dst_dir, name, cuts):
@@ -95,3 +97,30 @@ def test_upload_landing_stream_lands_each_file_once(spark, staged):
     landed = spark.read.parquet(os.path.join(root, "landed"))
     assert landed.count() == sum(got.values())
     assert landed.select("file_path", "row_no").distinct().count() == landed.count()
+
+
+def test_channel_table_of_a_folder_is_current_after_each_batch(spark, staged, monkeypatch):
+    monkeypatch.setattr(upserts, "COMPACT_EVERY", 2)
+    src, landing, root = staged
+    folder = os.path.join(landing, "pos_sales.parquet")
+    os.makedirs(folder)
+    for path, part in _split(os.path.join(src, "pos_sales.parquet"), folder, "part", _quantiles(src, "pos_sales")):
+        pq.write_table(part, path)
+        got = reports.sales_channel_stream(spark, reports.read_table_stream(spark, landing, "pos_sales"), root)
+        want = S.sales_by_channel(S.prepare_sales(spark.read.parquet(folder)))
+        assert_same_rows(got, [tuple(r) for r in want.select(*got.columns).collect()])
+    assert os.path.isdir(os.path.join(root, "changes-compacted", "batch_id=1"))
+
+
+def test_reconciliation_stream_resumes(spark, staged):
+    src, landing, root = staged
+    for name in ("bca_transactions", "bri_transactions"):
+        pq.write_table(pq.read_table(os.path.join(src, f"{name}.parquet")), os.path.join(landing, f"{name}.parquet"))
+    for path, part in _split(os.path.join(src, "pos_sales.parquet"), landing, "pos_sales", _quantiles(src, "pos_sales")):
+        pq.write_table(part, path)
+        pos = reports.read_table_stream(spark, landing, "pos_sales")
+        banks = {f.name: reports.read_table_stream(spark, landing, f.table) for f in DEFAULT_BANK_FEEDS}
+        got = reports.reconciliation_stream(spark, pos, banks, "2024-01-01", "2024-03-31", root)
+    settled = T.scan_settlements(spark, src, "2024-01-01", "2024-03-31")
+    want = R.reconcile_daily(spark, T.read_table(spark, src, "pos_sales"), settled, "2024-01-01", "2024-03-31")
+    assert_same_rows(got, [tuple(r) for r in want.select(*got.columns).collect()])

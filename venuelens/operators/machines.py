@@ -200,29 +200,33 @@ def sort_rate_table(by_side: DataFrame, by: str = "rate", descending: bool = Tru
 
 
 def ranked_rate_bands(
-    by_machine: DataFrame, per_game_type: bool = True, t: RateThresholds = DEFAULT_THRESHOLDS
+    rates: DataFrame,
+    per_game_type: bool = True,
+    t: RateThresholds = DEFAULT_THRESHOLDS,
+    by: str = "rate",
+    descending: bool = True,
 ) -> DataFrame:
-    """Game-rate bands, rows numbered from 1 in each (game type, band) by rate descending."""
-    banded = by_machine.withColumn("band", game_rate_band("rate", t))
+    """Game-rate bands, rows numbered from 1 in each (game type, band) by a measure, the rate unless told otherwise.
+
+    ``rates`` has a row per machine or per side; ties go to machine, then side.
+    """
+    if by not in _SORTABLE:
+        raise ValueError(f"by must be one of {', '.join(_SORTABLE)}")
+    banded = rates.withColumn("band", game_rate_band("rate", t))
+    keys = [c for c in ("machine_name", "player_side") if c in rates.columns]
     groups = ["game_type", "band"] if per_game_type else ["band"]
-    order = [F.col("rate").desc(), F.col("machine_name").asc_nulls_last()]
+    order = [F.col(by).desc() if descending else F.col(by).asc(), *[F.col(c).asc_nulls_last() for c in keys]]
     out = numbered(banded, groups, order, "position")
-    return out.select(*groups, "position", "machine_name", "rate")
+    return out.select(*groups, "position", *keys, *([by] if by != "rate" else []), "rate")
 
 
 def available_values(log: DataFrame) -> DataFrame:
     """Distinct non-blank stores and game types, reported untrimmed and case-sensitive."""
-    parts = []
-    for kind in ("store", "game_type"):
-        if kind in log.columns:
-            v = F.col(kind)
-            parts.append(
-                log.where(v.isNotNull() & (strip_ws(v) != "")).select(F.lit(kind).alias("kind"), v.alias("value"))
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    kinds = [c for c in ("store", "game_type") if c in log.columns]
+    pairs = F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).alias("value")) for c in kinds])
+    # Distinct combinations first, so only those are unfolded.
+    found = log.select(*kinds).distinct().select(F.inline(pairs)).distinct()
+    return found.where(F.col("value").isNotNull() & (strip_ws("value") != ""))
 
 
 def approx_rate_quantiles(by_side: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -9,11 +9,12 @@ row per day per task, and a reversed range is empty by construction.
 
 from __future__ import annotations
 
-import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuelens.config import DEFAULT_BANK_FEEDS
 from venuelens.functions.parse import MEASURE_TYPE
 from venuelens.operators.common import as_double
 from venuelens.sources.tables import DateLike, as_date, scan_sales_range
@@ -83,6 +84,7 @@ def reconcile_daily(
     start: DateLike,
     end: DateLike,
     amount: str = POS_AMOUNT,
+    banks: Sequence[str] = tuple(f.name for f in DEFAULT_BANK_FEEDS),
 ) -> DataFrame:
     """Per calendar day: POS takings, each bank's settlements, their total and the difference.
 
@@ -94,55 +96,53 @@ def reconcile_daily(
     nul = F.lit(None).cast(MEASURE_TYPE)
     pos_rows = scan_sales_range(pos, lo, hi).select(
         F.to_date("business_date").alias("day"), F.col(amount).cast(MEASURE_TYPE).alias("pos"),
-        nul.alias("bca"), nul.alias("bri"),
+        *[nul.alias(b) for b in banks],
     )
     amt = F.col("amount").cast(MEASURE_TYPE)
     bank_rows = settlements.where((F.col("settle_date") >= F.lit(lo)) & (F.col("settle_date") <= F.lit(hi))).select(
         F.col("settle_date").alias("day"),
         nul.alias("pos"),
-        F.when(F.col("bank") == "bca", amt).alias("bca"),
-        F.when(F.col("bank") == "bri", amt).alias("bri"),
+        *[F.when(F.col("bank") == b, amt).alias(b) for b in banks],
     )
-    days = calendar(spark, lo, hi).select("day", nul.alias("pos"), nul.alias("bca"), nul.alias("bri"))
+    days = calendar(spark, lo, hi).select("day", nul.alias("pos"), *[nul.alias(b) for b in banks])
     zero = F.lit(0).cast(MEASURE_TYPE)
     summed = (
         pos_rows.unionByName(bank_rows)
         .unionByName(days)
         .groupBy("day")
-        .agg(*[F.coalesce(F.sum(c), zero).alias(c) for c in ("pos", "bca", "bri")])
+        .agg(*[F.coalesce(F.sum(c), zero).alias(c) for c in ("pos", *banks)])
     )
-    out = summed.withColumn("bank_total", F.col("bca") + F.col("bri")).withColumn(
+    bank_total = sum((F.col(b) for b in banks[1:]), F.col(banks[0]))
+    out = summed.withColumn("bank_total", bank_total).withColumn(
         "difference", F.col("bank_total") - F.col("pos")
     )
     return as_double(
-        out.select("day", "pos", "bca", "bri", "bank_total", "difference", (F.col("difference") < 0).alias("shortfall")),
-        "pos", "bca", "bri", "bank_total", "difference",
+        out.select("day", "pos", *banks, "bank_total", "difference", (F.col("difference") < 0).alias("shortfall")),
+        "pos", *banks, "bank_total", "difference",
     )
 
 
-_FIVE = ("pos", "bca", "bri", "bank_total", "difference")
+def _amounts(recon: DataFrame) -> list[str]:
+    """Takings, one column per bank, their total and the difference."""
+    return [c for c in recon.columns if c not in ("day", "shortfall")]
 
 
 def reconciliation_totals(recon: DataFrame) -> DataFrame:
-    """One row: grand totals of the five measures and the number of shortfall days; zeros when empty."""
+    """One row: grand totals of all amounts and the number of shortfall days; zeros when empty."""
     return recon.agg(
-        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in _FIVE],
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in _amounts(recon)],
         F.count(F.when(F.col("shortfall"), F.lit(1))).alias("shortfall_days"),
     )
 
 
 def reconciliation_month_summary(recon: DataFrame) -> DataFrame:
-    """Monthly sums of the five measures and the count of shortfall days."""
+    """Monthly sums of all amounts and the count of shortfall days."""
     return recon.groupBy(F.trunc("day", "month").alias("month")).agg(
-        *[F.sum(c).alias(c) for c in _FIVE],
+        *[F.sum(c).alias(c) for c in _amounts(recon)],
         F.count(F.when(F.col("shortfall"), F.lit(1))).alias("shortfall_days"),
     )
 
 
-def day_after(d: DateLike) -> _dt.date:
-    return as_date(d) + _dt.timedelta(days=1)
-
-
 def settlement_lag_profile(transactions: DataFrame, bank: str, time_col: str, settle_col: str, amount_col: str) -> DataFrame:
     """How many days after the transaction a bank settles it: transactions and amount per lag in days.
 

@@ -204,6 +204,57 @@ def prepare_sales(df: DataFrame, rules: SalesRules = DEFAULT_SALES_RULES) -> Dat
     return classified.drop("is_merchandise").transform(coerce_sales_measures)
 
 
+# Whether a summed row stands for lines whose raw gross is missing or 0.
+RAW_FREE = "_raw_free"
+
+
+def item_totals(lines: DataFrame, by: dict[str, Column] | None = None, measures=SALES_MEASURES, rules: SalesRules = DEFAULT_SALES_RULES) -> DataFrame:
+    """Ticketing lines summed per item, free flag and the columns of ``by``; classify them with :func:`classified_totals`."""
+    if "tender" not in lines.columns:
+        lines = lines.withColumn("tender", F.lit(None).cast("string"))
+    ticketing = filter_ticket_categories(lines, rules).where(F.col("item").isNotNull())
+    flagged = coerce_sales_measures(ticketing.withColumn(RAW_FREE, _raw_gross_is_free(ticketing)))
+    return flagged.groupBy(*[c.alias(name) for name, c in (by or {}).items()], "item", RAW_FREE).agg(
+        F.count(F.lit(1)).alias(LINE_WEIGHT), *[F.sum(m).alias(m) for m in measures]
+    )
+
+
+def classified_totals(totals: DataFrame, rules: SalesRules = DEFAULT_SALES_RULES) -> DataFrame:
+    """Item totals with ``ticket_type`` and ``channel``; unclassified items and free merchandise are dropped.
+
+    The patterns run on one row of each item, and its other rows take the
+    labels over. An item has at most two rows for each combination of the
+    report's columns, however many lines it has.
+    """
+    own = Window.partitionBy("item")
+    once = F.row_number().over(own.orderBy(LINE_WEIGHT)) == 1
+    labelled = (
+        totals.withColumn("_once", once)
+        .withColumn(ITEM_KEY, F.when(F.col("_once"), normalize_key("item")))
+        .transform(tag_merchandise, rules)
+        .transform(classify_ticket_type, rules)
+        .transform(attribute_channel, rules)
+        .withColumns({c: F.max(c).over(own) for c in ("is_merchandise", "ticket_type", "channel")})
+    )
+    return drop_unclassified(labelled).where(~(F.col("is_merchandise") & F.col(RAW_FREE))).drop("_once", ITEM_KEY, "is_merchandise", RAW_FREE)
+
+
+def summed_sales(df: DataFrame, by: dict[str, Column] | None = None, rules: SalesRules = DEFAULT_SALES_RULES) -> DataFrame:
+    """What a report needs of the cleaned lines, summed before classifying: one scan, no join, no job while planning.
+
+    ``by`` names the columns that the report groups by besides ticket type and
+    channel, for example ``{"business_date": ...}``. Every aggregate report
+    accepts the result in place of cleaned lines.
+    """
+    require_columns(df, SALES_REQUIRED, "sales lines")
+    return classified_totals(item_totals(df, by, rules=rules), rules)
+
+
+def by_period(unit: str) -> dict[str, Column]:
+    """Grouping for :func:`summed_sales`: the business date cut to its ``day`` or ``month``."""
+    return {"business_date": F.date_trunc(unit, "business_date").cast("timestamp_ntz")}
+
+
 # --- Slices -----------------------------------------------------------------
 
 
@@ -405,14 +456,13 @@ def _month_label(cur: Column, prev: Column) -> Column:
 def compare_previous_month(sales: DataFrame) -> DataFrame:
     """Each month's sums against the calendar previous month, with percent change and trend.
 
-    The monthly table is joined to itself shifted by one month; it has one row
-    per month, so the join is tiny whatever the line volume.
+    The window runs over the monthly table, which has one row per month
+    whatever the line volume.
     """
     monthly = _monthly_measures(sales.where(F.col("business_date").isNotNull())).drop("lines")
-    prev = monthly.select(
-        F.add_months("month", 1).alias("month"), *[F.col(m).alias(f"prev_{m}") for m in _MEASURES]
-    )
-    joined = monthly.join(prev, "month", "left")
+    months = Window.orderBy("month")
+    adjacent = F.lag("month").over(months) == F.add_months("month", -1)
+    joined = monthly.withColumns({f"prev_{m}": F.when(adjacent, F.lag(m).over(months)) for m in _MEASURES})
     change = pct_change("gross", "prev_gross")
     return joined.select(
         "month",

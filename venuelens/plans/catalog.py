@@ -45,10 +45,20 @@ def cleaned_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.prepare_sales(pos_lines(spark, tables_dir))
 
 
+def _summed(spark: SparkSession, tables_dir: str, unit: str | None = None) -> DataFrame:
+    """Cleaned sales summed per ticket type and channel, and per ``day`` or ``month`` when given."""
+    return S.summed_sales(pos_lines(spark, tables_dir), S.by_period(unit) if unit else None)
+
+
 def cleaned_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.prepare_machine_log(T.read_table(spark, tables_dir, "machine_log"))
 
 
+def machine_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sums per machine side and game type, written once for reports that use them more than once."""
+    return M.machine_base(cleaned_log(spark, tables_dir)).checkpoint()
+
+
 def cleaned_leak(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.prepare_leak(T.read_table(spark, tables_dir, "card_leak"))
 
@@ -100,47 +110,47 @@ def drop_unclassified(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.sales_kpis(cleaned_sales(spark, tables_dir))
+    return S.sales_kpis(_summed(spark, tables_dir))
 
 
 def sales_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.sales_daily(cleaned_sales(spark, tables_dir))
+    return S.sales_daily(_summed(spark, tables_dir, "day"))
 
 
 def sales_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.sales_monthly(cleaned_sales(spark, tables_dir))
+    return S.sales_monthly(_summed(spark, tables_dir, "month"))
 
 
 def sales_by_ticket_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.sales_by_ticket_type(cleaned_sales(spark, tables_dir))
+    return S.sales_by_ticket_type(_summed(spark, tables_dir))
 
 
 def sales_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.sales_by_channel(cleaned_sales(spark, tables_dir))
+    return S.sales_by_channel(_summed(spark, tables_dir))
 
 
 def sales_by_tender(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.sales_by_tender(cleaned_sales(spark, tables_dir))
+    return S.sales_by_tender(S.summed_sales(pos_lines(spark, tables_dir), {"tender": strip_ws("tender")}))
 
 
 def sales_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.sales_by_weekday(cleaned_sales(spark, tables_dir))
+    return S.sales_by_weekday(_summed(spark, tables_dir, "day"))
 
 
 def busiest_days(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
-    return S.busiest_days(S.sales_by_weekday(cleaned_sales(spark, tables_dir)), n)
+    return S.busiest_days(S.sales_by_weekday(_summed(spark, tables_dir, "day")), n)
 
 
 def compare_previous_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.compare_previous_month(cleaned_sales(spark, tables_dir))
+    return S.compare_previous_month(_summed(spark, tables_dir, "month"))
 
 
 def compare_latest_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.compare_latest_months(cleaned_sales(spark, tables_dir))
+    return S.compare_latest_months(_summed(spark, tables_dir, "month"))
 
 
 def pct_change(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cmp = S.compare_previous_month(cleaned_sales(spark, tables_dir))
+    cmp = S.compare_previous_month(_summed(spark, tables_dir, "month"))
     return cmp.select("month", "gross", "prev_gross", F.col("gross_change_pct").alias("change"))
 
 
@@ -182,11 +192,11 @@ def filter_month_to_date(spark: SparkSession, tables_dir: str, as_of: str = "202
 
 
 def filter_trailing_days(spark: SparkSession, tables_dir: str, as_of: str = "2024-06-30", days: int = 90) -> DataFrame:
-    return S.filter_trailing_days(S.sales_daily(cleaned_sales(spark, tables_dir)), as_of, days)
+    return S.filter_trailing_days(S.sales_daily(_summed(spark, tables_dir, "day")), as_of, days)
 
 
 def fill_calendar(spark: SparkSession, tables_dir: str, start: str = "2023-12-25", end: str = "2024-01-31") -> DataFrame:
-    daily = S.sales_daily(cleaned_sales(spark, tables_dir))
+    daily = S.sales_daily(_summed(spark, tables_dir, "day"))
     return R.fill_calendar(spark, daily, start, end)
 
 
@@ -205,7 +215,7 @@ def normalize_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compact_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    daily = S.sales_daily_exact(cleaned_sales(spark, tables_dir))
+    daily = S.sales_daily_exact(_summed(spark, tables_dir, "day"))
     return daily.select("day", compact_money("gross_amount").alias("money_label"), compact_count("item_qty").alias("qty_label"))
 
 
@@ -230,7 +240,7 @@ def approx_distinct_bills_daily(spark: SparkSession, tables_dir: str, lg_config_
 
 
 def available_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sales = cleaned_sales(spark, tables_dir).select(
+    sales = _summed(spark, tables_dir, "month").select(
         F.lit("sales").alias("source"), F.trunc(F.to_date("business_date"), "month").alias("month")
     )
     log = cleaned_log(spark, tables_dir).select(F.lit("machine").alias("source"), F.col("month"))
@@ -324,6 +334,11 @@ def ranked_rate_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.ranked_rate_bands(M.rate_by_machine(cleaned_log(spark, tables_dir)))
 
 
+def ranked_side_bands(spark: SparkSession, tables_dir: str, by: str = "ticket_out", descending: bool = True) -> DataFrame:
+    """Rate bands of machine sides, ordered within each band by a chosen measure."""
+    return M.ranked_rate_bands(M.rate_by_side(cleaned_log(spark, tables_dir)), by=by, descending=descending)
+
+
 def game_rate_band_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     sides = M.rate_by_side(cleaned_log(spark, tables_dir))
     return sides.select("machine_name", "player_side", "rate", game_rate_band("rate").alias("band"))
@@ -384,7 +399,7 @@ def card_rate_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def watchlist_with_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-machine watchlist with the game side's tickets, which the report labels show."""
-    log = cleaned_log(spark, tables_dir)
+    log = machine_sums(spark, tables_dir)
     by_machine = M.rate_by_machine(log)
     card = L.leak_rate_by_machine(L.join_leak(log, cleaned_leak(spark, tables_dir)))
     return L.watchlist_by_machine_full(by_machine, card)
@@ -395,7 +410,7 @@ def watchlist_by_machine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def watchlist_by_side(spark: SparkSession, tables_dir: str) -> DataFrame:
-    log = cleaned_log(spark, tables_dir)
+    log = machine_sums(spark, tables_dir)
     joined = L.join_leak(log, cleaned_leak(spark, tables_dir))
     return L.watchlist_by_side(M.rate_by_side(log), joined)
 
@@ -410,6 +425,11 @@ def urgent_machines(spark: SparkSession, tables_dir: str, n: int = 15) -> DataFr
     return L.urgent_machines(watchlist_by_machine(spark, tables_dir), n)
 
 
+def urgent_sides(spark: SparkSession, tables_dir: str, n: int = 15) -> DataFrame:
+    """The machine sides with the worst rates."""
+    return L.urgent_machines(watchlist_by_side(spark, tables_dir), n)
+
+
 def rate_kpis_with_leak(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.rate_kpis_with_leak(cleaned_log(spark, tables_dir), cleaned_leak(spark, tables_dir))
 

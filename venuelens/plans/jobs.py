@@ -5,14 +5,16 @@ written table. The write cuts the lineage (a lost executor recomputes from
 the table, not from the raw facts), lets every report prune to the range's
 partitions, and means the raw facts are scanned and classified only once.
 A job owns the folders it writes under its output root: each output is
-written with ``overwrite`` (the cleaned sales lines with dynamic partition
-overwrite, so only the days of the run's range are replaced), so rerunning a
-job for the same input replaces its own outputs instead of appending to
-them. Nothing outside those folders is touched.
+written with ``overwrite``, so rerunning a job for the same input replaces
+its own outputs instead of appending to them. Cleaned sales lines instead go
+to a new folder for each run, which counts for its days once the run is
+recorded; earlier runs stay on disk until their owner removes them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +27,7 @@ from venuelens.operators import reconciliation as R
 from venuelens.operators import sales as S
 from venuelens.operators.common import as_double
 from venuelens.plans.storage import join_path
-from venuelens.sinks.exports import rate_summary_table
+from venuelens.sinks.exports import by_folder, rate_summary_table
 from venuelens.sources import tables as TB
 from venuelens.sources import uploads as U
 
@@ -36,13 +38,11 @@ SALES_LINE_COLUMNS = [
 _SALES_MEASURES = ["gross_amount", "item_qty", "net_sales", "discount", "tax"]
 
 
-def _write(df: DataFrame, path: str, partition_by: list[str] | None = None, dynamic: bool = False) -> None:
-    w = df.write.mode("overwrite")
-    if dynamic:
-        w = w.option("partitionOverwriteMode", "dynamic")
+def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        by_folder(df, *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -59,9 +59,10 @@ def sales_report_job(
 ) -> DataFrame:
     """Daily sales job for the inclusive business days start..end.
 
-    Cleans and classifies the range's POS lines and writes them to
-    ``<root>/lines`` partitioned by month and day; a rerun for the same range
-    replaces exactly those days. The KPI row and the daily, monthly, ticket
+    Cleans and classifies the range's POS lines and writes them below
+    ``<root>/lines`` partitioned by month and day. A rerun replaces all days
+    of its range, those that lost their lines too; :func:`current_sales_lines`
+    reads what holds now. The KPI row and the daily, monthly, ticket
     type, channel, tender, weekday and latest-month tables go to
     ``<root>/reports/<start>_<end>/``. Missing required columns fail before
     any row is read. Returns the cleaned lines of the range read back.
@@ -74,19 +75,26 @@ def sales_report_job(
             "day": F.date_format("business_date", "yyyy-MM-dd"),
         }
     )
-    lines_path = join_path(output_root, "lines")
-    schema = lines.schema
-    _write(lines, lines_path, ["month", "day"], dynamic=True)
-    day_text = F.col("day")
-    written = _read(spark, lines_path, schema).where(
-        (day_text >= F.lit(lo.isoformat())) & (day_text <= F.lit(hi.isoformat()))
-    )
-    sales = written.drop("month", "day")
+    run = f"run-{uuid.uuid4().hex}"
+    lines_path = join_path(output_root, "lines", f"run={run}")
+    _write(lines, lines_path, ["month", "day"])
+    covered = spark.range(1).select(F.lit(run).alias("run"), F.lit(lo).alias("start"), F.lit(hi).alias("end"), F.current_timestamp().alias("finished"))
+    covered.coalesce(1).write.mode("append").parquet(join_path(output_root, "runs"))
+    sales = _read(spark, lines_path, lines.schema).drop("month", "day")
     reports = join_path(output_root, "reports", f"{lo.isoformat()}_{hi.isoformat()}")
     publish_sales_reports(spark, sales, reports)
     return as_double(sales.select(*SALES_LINE_COLUMNS), *_SALES_MEASURES)
 
 
+def current_sales_lines(spark: SparkSession, output_root: str) -> DataFrame:
+    """The cleaned lines of all runs of :func:`sales_report_job`, each day from the last run that covered it."""
+    runs = spark.read.parquet(join_path(output_root, "runs")).where(F.col("start") <= F.col("end"))
+    days = runs.select("run", "finished", F.explode(F.sequence("start", "end")).alias("day"))
+    newest = days.groupBy("day").agg(F.max_by("run", "finished").alias("run"))
+    lines = spark.read.parquet(join_path(output_root, "lines"))
+    return lines.join(newest, ["run", "day"], "left_semi").select(*SALES_LINE_COLUMNS)
+
+
 def publish_sales_reports(spark: SparkSession, sales: DataFrame, folder: str) -> None:
     """Write every sales report table under ``folder``.
 
@@ -130,7 +138,7 @@ def reconciliation_job(
     """
     pos = TB.read_table(spark, tables_dir, "pos_sales")
     settlements = TB.scan_settlements(spark, tables_dir, start, end, feeds)
-    daily = R.reconcile_daily(spark, pos, settlements, start, end)
+    daily = R.reconcile_daily(spark, pos, settlements, start, end, banks=[f.name for f in feeds])
     base = join_path(output_root, f"{TB.as_date(start).isoformat()}_{TB.as_date(end).isoformat()}")
     daily_path = join_path(base, "daily")
     _write(daily, daily_path)

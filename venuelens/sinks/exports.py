@@ -28,15 +28,26 @@ def export_sales(sales: DataFrame, path: str, by: str = "month") -> DataFrame:
     spark = sales.sparkSession
     keyed = sales.withColumn(by, F.date_format("business_date", "yyyy-MM"))
     out = _report_names(keyed, SALES_EXPORT_NAMES)
-    out.write.mode("errorifexists").partitionBy(by).parquet(path)
-    back = read_partitioned(spark, path, by)
+    by_folder(out, by).write.mode("errorifexists").partitionBy(by).parquet(path)
+    back = read_partitioned(spark, path, by, out.schema)
     return back.groupBy(by).agg(F.count(F.lit(1)).alias("lines"))
 
 
-def read_partitioned(spark: SparkSession, path: str, by: str) -> DataFrame:
-    """Read a folder written with ``partitionBy(by)`` keeping the partition value as text."""
-    data_schema = spark.read.parquet(path).drop(by).schema
-    schema = T.StructType([*data_schema.fields, T.StructField(by, T.StringType())])
+def by_folder(df: DataFrame, *columns: str) -> DataFrame:
+    """Rows dealt to write tasks by the folder they go to, so the number of files follows the data's size.
+
+    Adaptive execution splits a folder that is too large for one task.
+    """
+    return df.hint("rebalance", *[F.col(c) for c in columns])
+
+
+def read_partitioned(spark: SparkSession, path: str, by: str, written: T.StructType | None = None) -> DataFrame:
+    """Read a folder written with ``partitionBy(by)`` keeping the partition value as text.
+
+    An empty folder can only be read with the schema it was ``written`` with.
+    """
+    fields = (written or spark.read.parquet(path).schema).fields
+    schema = T.StructType([*[f for f in fields if f.name != by], T.StructField(by, T.StringType())])
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 

@@ -73,7 +73,7 @@ def scan_settlements(
         df = read_table(spark, tables_dir, feed.table)
         d = F.col(feed.date_col)
         parts.append(
-            df.where(d.isNotNull() & (d >= F.lit(lo)) & (d <= F.lit(hi))).select(
+            df.where(d.isNotNull() & (d >= F.lit(lo)) & (d < F.lit(hi + _dt.timedelta(days=1)))).select(
                 F.lit(feed.name).alias("bank"),
                 F.col(feed.id_col).alias("trx_id"),
                 F.to_date(d).alias("settle_date"),

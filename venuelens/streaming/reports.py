@@ -10,6 +10,9 @@ the fleet, not with the number of lines.
 
 from __future__ import annotations
 
+import datetime as _dt
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +27,7 @@ from venuelens.operators.common import as_double
 from venuelens.plans.storage import join_path
 from venuelens.sources import tables as TB
 from venuelens.sources import uploads as U
-from venuelens.streaming.upserts import BATCH_COL, current_rows, run_until_caught_up, write_batch
+from venuelens.streaming.upserts import BATCH_COL, current_rows, prepare, run_until_caught_up, upsert, write_batch
 
 
 def read_table_stream(
@@ -34,25 +37,25 @@ def read_table_stream(
     max_files_per_trigger: int | None = None,
     schema: T.StructType | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files of one table in ``tables_dir``: ``<name>*.parquet``, new arrivals included.
+    """Stream one table in ``tables_dir``: every file or folder of files named ``<name>*.parquet``, new arrivals included.
 
     Without a schema it is taken from the files present when the stream starts.
     """
-    pattern = f"{name}*.parquet"
+    path = join_path(tables_dir, f"{name}*.parquet")
     if schema is None:
-        schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{pattern}").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+        schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    return reader.parquet(path)
 
 
 def _paths(root: str) -> tuple[str, str]:
     return join_path(root, "changes"), join_path(root, "checkpoint")
 
 
-def item_totals_stream(pos_stream: DataFrame, keys: list[Column] | None = None) -> DataFrame:
-    """Streaming sums of ticketing lines per item (and ``keys``), split by whether the raw gross is free.
+def item_totals_stream(pos_stream: DataFrame, by: dict[str, Column] | None = None) -> DataFrame:
+    """Streaming sums of ticketing lines per item (and ``by``), split by whether the raw gross is free.
 
     The ticket and channel rules depend on the item text alone, so the stream
     keeps one state row per item instead of classifying every line; the item
@@ -60,54 +63,57 @@ def item_totals_stream(pos_stream: DataFrame, keys: list[Column] | None = None)
     merchandise rule exact: merchandise lines with a missing or zero gross
     are dropped after classification.
     """
-    ticketing = S.filter_ticket_categories(pos_stream).where(F.col("item").isNotNull())
-    zero = F.lit(0).cast(MEASURE_TYPE)
-    free = F.col("gross_amount").isNull() | (F.col("gross_amount") == 0)
-    return ticketing.groupBy(*(keys or []), "item", free.alias("raw_free")).agg(
-        F.count(F.lit(1)).alias(S.LINE_WEIGHT),
-        F.sum(F.coalesce(F.col("gross_amount").cast(MEASURE_TYPE), zero)).alias("gross_amount"),
-        F.sum(F.coalesce(F.col("item_qty").cast(MEASURE_TYPE), zero)).alias("item_qty"),
-    )
+    return S.item_totals(pos_stream, by, measures=("gross_amount", "item_qty"))
+
+
+def _keep_report(spark: SparkSession, totals: DataFrame, root: str, keys: list[str], report: Callable[[DataFrame], DataFrame], key: str) -> DataFrame:
+    """Run a stream of item totals and keep the report's table at ``<root>/result`` current after each batch.
+
+    ``key`` names the report's key. Where the totals hold it, only the report
+    rows that a batch touches are summed again.
+    """
+    changes, ckpt = _paths(root)
+    result = join_path(root, "result")
+    schema = report(spark.createDataFrame([], totals.schema)).schema
 
+    def refresh(changed: DataFrame, batch_id: int) -> None:
+        # The batch's own session holds settings of the stream that its queries must share.
+        current = current_rows(changed.sparkSession, changes, totals.schema, keys)
+        if key in keys:
+            current = current.join(changed.select(key).distinct(), key, "left_semi")
+        upsert(report(current), batch_id, result, [key])
 
-def classified_totals(item_totals: DataFrame) -> DataFrame:
-    """Item totals with their labels; unclassified items and free merchandise are dropped."""
-    labels = S.item_dictionary(item_totals).drop("lines")
-    joined = S.attach_item_labels(item_totals, labels)
-    return joined.where(~(F.col("is_merchandise") & F.col("raw_free")))
+    prepare(spark, result, schema)
+    run_until_caught_up(totals, changes, ckpt, keys, refresh)
+    return current_rows(spark, result, schema, [key])
 
 
 def sales_channel_stream(spark: SparkSession, pos_stream: DataFrame, root: str) -> DataFrame:
     """Keep line count and gross per channel current; returns the result after catching up.
 
-    State is kept per item; the channel totals are summed from the classified
-    item rows when read.
+    State is kept per item; after each batch the channel table is summed from
+    the classified item rows.
     """
-    totals = item_totals_stream(pos_stream)
-    changes, ckpt = _paths(root)
-    run_until_caught_up(totals, changes, ckpt)
-    current = current_rows(spark, changes, totals.schema, ["item", "raw_free"])
-    by_channel = classified_totals(current).groupBy("channel").agg(
-        F.sum(S.LINE_WEIGHT).cast("bigint").alias("lines"), F.sum("gross_amount").alias("gross_amount")
-    )
-    return as_double(by_channel, "gross_amount")
+
+    def by_channel(totals: DataFrame) -> DataFrame:
+        return S.sales_by_channel(S.classified_totals(totals))
+
+    return _keep_report(spark, item_totals_stream(pos_stream), root, ["item", S.RAW_FREE], by_channel, "channel")
 
 
 def sales_daily_stream(spark: SparkSession, pos_stream: DataFrame, root: str) -> DataFrame:
     """Keep gross and quantity per business day current; late lines update their own day.
 
-    State is kept per (day, item); the day totals are summed from the
-    classified item rows when read.
+    State is kept per (day, item); after each batch the days it changed are
+    summed again from the classified item rows.
     """
     dated = pos_stream.where(F.col("business_date").isNotNull())
-    totals = item_totals_stream(dated, [F.to_date("business_date").alias("day")])
-    changes, ckpt = _paths(root)
-    run_until_caught_up(totals, changes, ckpt)
-    current = current_rows(spark, changes, totals.schema, ["day", "item", "raw_free"])
-    by_day = classified_totals(current).groupBy("day").agg(
-        F.sum("gross_amount").alias("gross_amount"), F.sum("item_qty").alias("item_qty")
-    )
-    return as_double(by_day, "gross_amount", "item_qty")
+    totals = item_totals_stream(dated, {"day": F.to_date("business_date")})
+
+    def by_day(current: DataFrame) -> DataFrame:
+        return S.sales_daily(S.classified_totals(current).withColumnRenamed("day", "business_date"))
+
+    return _keep_report(spark, totals, root, ["day", "item", S.RAW_FREE], by_day, "day")
 
 
 def machine_rate_stream(spark: SparkSession, log_stream: DataFrame, root: str) -> DataFrame:
@@ -126,8 +132,9 @@ def machine_rate_stream(spark: SparkSession, log_stream: DataFrame, root: str) -
         )
     )
     changes, ckpt = _paths(root)
-    run_until_caught_up(agg, changes, ckpt)
-    cur = current_rows(spark, changes, agg.schema, ["machine_name", "player_side"])
+    keys = ["machine_name", "player_side"]
+    run_until_caught_up(agg, changes, ckpt, keys)
+    cur = current_rows(spark, changes, agg.schema, keys)
     return as_double(cur.withColumn("rate", payout_rate("ticket_out", "coin_in")), "ticket_out", "coin_in")
 
 
@@ -157,7 +164,7 @@ def reconciliation_stream(
         d = F.col(feed.date_col)
         parts.append(
             bank_streams[feed.name]
-            .where(d.isNotNull() & (d >= F.lit(lo)) & (d <= F.lit(hi)))
+            .where(d.isNotNull() & (d >= F.lit(lo)) & (d < F.lit(hi + _dt.timedelta(days=1))))
             .select(
                 F.to_date(d).alias("day"), nul.alias("pos"),
                 *[(F.col(feed.amount_col).cast(MEASURE_TYPE) if f.name == feed.name else nul).alias(f.name) for f in feeds],
@@ -168,7 +175,7 @@ def reconciliation_stream(
         unioned = unioned.unionByName(p)
     agg = unioned.groupBy("day").agg(*[F.sum(c).alias(c) for c in ["pos", *[f.name for f in feeds]]])
     changes, ckpt = _paths(root)
-    run_until_caught_up(agg, changes, ckpt)
+    run_until_caught_up(agg, changes, ckpt, ["day"])
     cur = current_rows(spark, changes, agg.schema, ["day"])
     zero = F.lit(0).cast(MEASURE_TYPE)
     days = R.calendar(spark, lo, hi)
