@@ -25,3 +25,14 @@ def test_export_and_read_back(spark, tmp_path):
     got = {(r.cells[0], r.cells[1]) for r in data.collect()}
     assert ("99", "undated") in got and ("7", "item 7") in got
     assert os.path.isdir(os.path.join(root, "month=2024-03"))
+
+
+def test_control_characters_survive_and_the_manifest_can_be_read_twice(spark, tmp_path):
+    # Made-up items: a vertical tab, a text that looks like an escape, and markup.
+    items = ["a\x0bb", "_x000B_", "<b>&amp;", "plain"]
+    df = spark.createDataFrame([(i, "2024-01", item) for i, item in enumerate(items)], "row_id long, month string, item string")
+    root = str(tmp_path / "out")
+    manifest = export_workbooks(df, root, "month", ["row_id"])
+    assert manifest.collect() == manifest.collect()
+    rows = read_workbook_rows(spark, root).where("row_no > 1").orderBy("row_no").collect()
+    assert [r.cells[1] for r in rows] == items

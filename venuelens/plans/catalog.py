@@ -625,6 +625,20 @@ def export_sales_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def export_rate_workbook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rate summary per machine side as a spreadsheet; returns one row per file written."""
+    from venuelens.plans.storage import join_path, run_folder
+    from venuelens.sinks.exports import rate_summary_table
+    from venuelens.sinks.workbooks import export_workbooks
+
+    folder = run_folder(spark, "rate_workbook_export")
+    summary = rate_summary_table(M.rate_by_side(cleaned_log(spark, tables_dir)))
+    order = summary.columns[:2]
+    manifest = export_workbooks(summary.withColumn("report", F.lit("rates")), join_path(folder, "files"), "report", order, sheet_name="Machine_Rate_Summary")
+    manifest.write.parquet(join_path(folder, "manifest"))
+    return spark.read.parquet(join_path(folder, "manifest")).select("part", F.col("rows").alias("sides"), "file")
+
+
 def outlet_channel_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.outlet_channel_mix(cleaned_sales(spark, tables_dir))
 

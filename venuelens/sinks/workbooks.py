@@ -2,25 +2,32 @@
 
 A sheet holds at most 1,048,576 rows, so each group (a month, a store) is
 cut into parts by a hash of the row, with the number of parts taken from the
-group's row count. Parts are written by ``applyInPandas``, one part per
-call, so no task holds more than one part and nothing passes through the
-driver. Files are written through Arrow's file systems, so local, HDFS and
-object-store paths work alike; an existing file is never replaced.
+group's row count. The rows of a part reach one task in order and stream into
+its file batch by batch, so memory does not grow with the part and nothing
+passes through the driver. Files are written through Arrow's file systems, so
+local, HDFS and object-store paths work alike. A part is written under a name
+of its own and renamed when complete; file names carry the run, so a retried
+task replaces its own file only.
+
+Characters that XML cannot hold are written as ``_xHHHH_``, the escape that
+spreadsheets use, and come back when the file is read.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import decimal
-import io
+import itertools
+import re
+import uuid
 import zipfile
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from typing import BinaryIO
 from xml.sax.saxutils import escape
 
 import pandas as pd
 from pyarrow import fs
-from pyarrow.fs import FileType
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,7 +66,17 @@ def _column_letters(i: int) -> str:
     return out
 
 
+# Control characters, and text that already looks like an escape of one.
+_UNSAFE = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+
+
+def escape_controls(text: str) -> str:
+    """Text with every character that XML cannot hold as ``_xHHHH_``."""
+    return _UNSAFE.sub(lambda m: f"_x{ord(m[0]):04X}_", text)
+
+
 def _escape_series(values: pd.Series) -> pd.Series:
+    values = values.map(escape_controls)
     return values.str.replace("&", "&amp;", regex=False).str.replace("<", "&lt;", regex=False).str.replace(
         ">", "&gt;", regex=False
     )
@@ -86,48 +103,53 @@ def _column_cells(values: pd.Series, letter: str, row_numbers: pd.Series) -> pd.
     return (ref + body).where(present, "")
 
 
-def sheet_xml(frame: pd.DataFrame, header: Sequence[str]) -> str:
-    """Sheet XML: the header in row 1, then one row per record of ``frame`` (columns in header order)."""
+def sheet_rows(frame: pd.DataFrame, first_row: int) -> str:
+    """XML of one sheet row per record of ``frame``, numbered from ``first_row``."""
     n = len(frame)
-    row_numbers = pd.Series(range(2, n + 2), index=frame.index).astype(str)
+    row_numbers = pd.Series(range(first_row, first_row + n), index=frame.index).astype(str)
     cells = pd.Series([""] * n, index=frame.index, dtype=object)
     for i, column in enumerate(frame.columns):
         cells = cells + _column_cells(frame[column], _column_letters(i), row_numbers)
-    rows = '<row r="' + row_numbers + '">' + cells + "</row>"
-    head = "".join(
-        f'<c r="{_column_letters(i)}1" t="inlineStr"><is><t xml:space="preserve">{escape(str(h))}</t></is></c>'
-        for i, h in enumerate(header)
-    )
-    return (
-        f'<?xml version="1.0" encoding="UTF-8"?><worksheet xmlns="{_MAIN}"><sheetData><row r="1">{head}</row>'
-        + "".join(rows.tolist())
-        + "</sheetData></worksheet>"
-    )
+    return "".join(('<row r="' + row_numbers + '">' + cells + "</row>").tolist())
 
 
-def workbook_bytes(header: Sequence[str], frame: pd.DataFrame, sheet_name: str = "Sheet1") -> bytes:
-    """A minimal ``.xlsx`` archive with one sheet: the header row, then the rows of ``frame``."""
+def write_workbook(out: BinaryIO, header: Sequence[str], frames: Iterable[pd.DataFrame], sheet_name: str = "Sheet1") -> int:
+    """Stream a minimal ``.xlsx`` archive with one sheet: the header row, then the rows of all frames; returns their number."""
     workbook = (
         f'<?xml version="1.0" encoding="UTF-8"?><workbook xmlns="{_MAIN}" xmlns:r="{_REL}">'
         f'<sheets><sheet name="{escape(sheet_name)}" sheetId="1" r:id="rId1"/></sheets></workbook>'
     )
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+    head = "".join(
+        f'<c r="{_column_letters(i)}1" t="inlineStr"><is><t xml:space="preserve">{escape(escape_controls(str(h)))}</t></is></c>'
+        for i, h in enumerate(header)
+    )
+    rows = 0
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as archive:
         archive.writestr("[Content_Types].xml", _CONTENT_TYPES)
         archive.writestr("_rels/.rels", _ROOT_RELS)
         archive.writestr("xl/workbook.xml", workbook)
         archive.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
-        archive.writestr("xl/worksheets/sheet1.xml", sheet_xml(frame, header))
-    return buffer.getvalue()
+        with archive.open("xl/worksheets/sheet1.xml", "w", force_zip64=True) as sheet:
+            sheet.write(f'<?xml version="1.0" encoding="UTF-8"?><worksheet xmlns="{_MAIN}"><sheetData><row r="1">{head}</row>'.encode())
+            for frame in frames:
+                sheet.write(sheet_rows(frame, rows + 2).encode())
+                rows += len(frame)
+            sheet.write(b"</sheetData></worksheet>")
+    return rows
 
 
-def _filesystem(path: str):
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, resolved as Spark resolves it when reading and writing tables."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
 
+
+def _filesystem(path: str):
     uri = path
     if uri.startswith("file:") and not uri.startswith("file://"):
         uri = "file://" + uri[len("file:"):]
-    if "://" not in uri:
-        return fs.LocalFileSystem(), uri
+    if uri.startswith("file://"):
+        return fs.LocalFileSystem(), uri[len("file://"):]
     return fs.FileSystem.from_uri(uri)
 
 
@@ -166,21 +188,28 @@ def export_workbooks(
     chunked = keyed.join(parts, "_group").withColumn(
         "_part", F.pmod(F.xxhash64(*[F.col(safe[c]) for c in columns]), F.col("_parts")).cast("int")
     ).drop("_parts")
-    root = path.rstrip("/")
+    root = _qualified(df.sparkSession, path).rstrip("/")
+    run = uuid.uuid4().hex[:12]
     data_cols = [safe[c] for c in columns]
 
-    def write_part(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        group, part = str(pdf["_group"].iloc[0]), int(pdf["_part"].iloc[0])
-        target = f"{root}/{by}={group}/part-{part:05d}.xlsx"
+    def write_part(group: str, part: int, frames: Iterable[pd.DataFrame]) -> pd.DataFrame:
+        target = f"{root}/{by}={group}/part-{part:05d}-{run}.xlsx"
         filesystem, file_path = _filesystem(target)
-        if filesystem.get_file_info(file_path).type != FileType.NotFound:
-            raise FileExistsError(f"{target} already exists; export into a new folder")
         filesystem.create_dir(file_path.rsplit("/", 1)[0], recursive=True)
-        with filesystem.open_output_stream(file_path) as out:
-            out.write(workbook_bytes(columns, pdf[data_cols].reset_index(drop=True), sheet_name))
-        return pd.DataFrame({"group": [group], "part": [part], "rows": [len(pdf)], "file": [target]})
-
-    return chunked.groupBy("_group", "_part").applyInPandas(
-        write_part, "group string, part int, rows long, file string"
-    )
+        attempt = f"{file_path}.{uuid.uuid4().hex}.tmp"
+        with filesystem.open_output_stream(attempt) as out:
+            rows = write_workbook(out, columns, (f[data_cols] for f in frames), sheet_name)
+        filesystem.move(attempt, file_path)
+        return pd.DataFrame({"group": [group], "part": [part], "rows": [rows], "file": [target]})
+
+    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple[str, int], pd.DataFrame]]:
+        for batch in batches:
+            for key, rows in batch.groupby(["_group", "_part"], sort=False):
+                yield key, rows.reset_index(drop=True)
+
+    def write_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for (group, part), rows in itertools.groupby(pieces(batches), key=lambda piece: piece[0]):
+            yield write_part(str(group), int(part), (frame for _, frame in rows))
+
+    dealt = chunked.repartition("_group", "_part").sortWithinPartitions("_group", "_part", *order)
+    return dealt.mapInPandas(write_parts, "group string, part int, rows long, file string")
