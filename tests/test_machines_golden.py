@@ -130,3 +130,16 @@ def test_top_machines_skip_null_names(log):
     top = M.top_machines(M.rate_by_machine(log), 2).collect()
     # Alpha paid 800 tickets over both sides, Beta 550; the NULL-named group (59) never ranks.
     assert [(r.rank, r.machine_name) for r in top] == [(1, "Alpha"), (2, "Beta")]
+
+
+def test_ties_go_to_machine_then_side(spark):
+    # Made-up sides: equal rates, one side unnamed.
+    rates = spark.createDataFrame(
+        [("B", "1", "Racing", 5.0, 1.0, 20.0), ("A", "2", "Racing", 5.0, 1.0, 20.0), ("A", "1", "Racing", 5.0, 1.0, 20.0), ("A", None, "Racing", 9.0, 1.0, 20.0)],
+        "machine_name string, player_side string, game_type string, ticket_out double, coin_in double, rate double",
+    )
+    bands = M.ranked_rate_bands(rates, by="ticket_out").orderBy("position").collect()
+    assert [(r.machine_name, r.player_side) for r in bands] == [("A", None), ("A", "1"), ("A", "2"), ("B", "1")]
+    watch = rates.selectExpr("machine_name", "player_side", "rate AS rate_game", "0D AS rate_card", "rate AS max_rate", "'game' AS source")
+    urgent = L.urgent_machines(watch, 5).orderBy("rank").collect()
+    assert [(r.machine_name, r.player_side) for r in urgent] == [("A", "1"), ("A", "2"), ("A", None), ("B", "1")]
