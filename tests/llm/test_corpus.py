@@ -147,3 +147,14 @@ def test_language_model(docs, nothing, tokenizer, monkeypatch):
     assert sorted(row.n_tokens for row in got) == sorted(len(text) + 1 for text in texts)
     assert all(row.n_known == row.n_tokens and row.score < 0 and row.base_score < 0 for row in got)
     assert language_model.score_texts(nothing, docs, tokenizer).count() == 0
+
+
+def test_language_model_learns_from_all_rows_in_any_order(spark, tokenizer, monkeypatch):
+    texts = [" ".join(random.Random(i).choices(("red", "green", "blue") if i < 2100 else ("Northern", "lights,", "glow"), k=6)) for i in range(2400)]
+    rows = [(i, text, "en", "s", None) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows[-20:], SCHEMA)
+    score = lambda rows: [row.score for row in language_model.score_texts(docs, spark.createDataFrame(rows, SCHEMA), tokenizer).orderBy("doc_id").collect()]
+    forward = score(rows)
+    assert score(rows[::-1]) == pytest.approx(forward, abs=0.01)
+    monkeypatch.setattr(language_model, "FREQUENT_PAIRS", 3)  # most pair counts then come from the join
+    assert score(rows) == pytest.approx(forward, abs=0.01)

@@ -2,9 +2,13 @@
 
 Two parts share the work. Word counts over all training documents give each
 word's overall probability. A small causal self-attention model over subword
-ids, trained in numpy on a bounded sample, says which words fit the text so
-far, and also covers words never seen. A word's probability is the mean of
-both.
+ids says which words fit the text so far, and also covers words never seen. A
+word's probability is the mean of both.
+
+Subwords, neighbouring subwords and word ends are counted over all training
+documents. The attention model is trained in numpy on windows drawn by a hash
+from all of them, a fixed share of the text and LEAST_WINDOWS where there are as
+many, so neither part depends on the order of the rows.
 
 The attention model reads overlapping windows: each window scores its second
 half, so every subword is scored once, with at least WINDOW / 2 earlier ones in
@@ -12,13 +16,14 @@ sight where the text has them. It predicts the class of the next subword; how
 often a subword occurs within its class, and after the one before it, gives the
 rest.
 
-The most frequent words' counts travel to all tasks; the count of every other
-word is joined to the documents that use it. Null and empty texts consist of
+The counts of the most frequent words and neighbours travel to all tasks; every
+other count is joined to the documents that need it. Null and empty texts consist of
 their end alone. Rows that repeat a doc_id are scored one by one.
 """
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.llm.subwords import word_ids
-from venuelens.llm.words import LOWER_CASE, U64, slices, split_words, text_bytes
+from venuelens.llm.words import HASH_BASE, LOWER_CASE, U64, mixed, slices, split_words, text_bytes
 
 WINDOW = 64
 WIDTH = 16
@@ -38,9 +43,14 @@ COUNTED = 0.7
 #: Weight of the attention model against counted pairs of subwords.
 PRIOR = 100.0
 CLASSES = 64
-SAMPLE_DOCS = 2000
-SAMPLE_IDS = 400_000
+#: A training window may start at every so many characters.
+SPACING = 100
+#: Share of these windows that the attention model is trained on.
+SHARE = 1 / 256
+BATCH = 64
+LEAST_WINDOWS = 300 * BATCH
 FREQUENT_WORDS = 1 << 18
+FREQUENT_PAIRS = 1 << 20
 END = -(1 << 63)  # stands for the end of a text among the word hashes
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Chance that a word has capitals beyond A-Z, which the subword ids don't show.
@@ -52,24 +62,21 @@ class Attention:
     """One causal self-attention layer that predicts classes of subwords."""
 
     weights: dict[str, np.ndarray]
-    group: np.ndarray  # class of each subword; the last entry is for all subwords that the sample lacks
+    group: np.ndarray  # class of each subword
     inside: np.ndarray  # log10 probability of a subword within its class
     stops: np.ndarray  # log10 probabilities that a word goes on or ends after a subword
-    pairs: np.ndarray  # neighbouring subwords of the sample, as first * size + second, in order
-    pair_counts: np.ndarray
     counts: np.ndarray  # of single subwords
+    pairs: np.ndarray  # frequent neighbouring subwords, as first * size + second, in order
+    pair_counts: np.ndarray
+    all_pairs: bool  # whether no other pair was seen
 
-    def known(self, ids: np.ndarray) -> np.ndarray:
-        return np.minimum(ids, len(self.group) - 1)
-
-    def blend(self, before: np.ndarray, ids: np.ndarray, chance: np.ndarray) -> np.ndarray:
-        """Sharpen the attention's probabilities with how often each subword follows the one before it."""
+    def times_seen(self, pair: np.ndarray) -> np.ndarray:
+        """How often neighbouring subwords were seen; -1 where only the table of all pairs tells."""
+        other = 0 if self.all_pairs else -1
         if not len(self.pairs):
-            return chance
-        pair = before * len(self.group) + ids
+            return np.full(len(pair), other)
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        seen = np.where(self.pairs[at] == pair, self.pair_counts[at], 0)
-        return (seen + PRIOR * chance) / (self.counts[before] + PRIOR)
+        return np.where(self.pairs[at] == pair, self.pair_counts[at], other)
 
     def forward(self, seen: np.ndarray, valid: np.ndarray, first: int) -> dict[str, np.ndarray]:
         """Class probabilities after the inputs first.. of each window, and what training needs."""
@@ -92,7 +99,7 @@ class Attention:
         w, f, scale = self.weights, self.forward(seen, valid, 0), np.float32(1 / np.sqrt(WIDTH))
         d = -f["chance"]
         np.put_along_axis(d, wanted[..., None], np.take_along_axis(d, wanted[..., None], -1) + 1, -1)
-        d = d * valid[..., None] / valid.sum()
+        d = d * valid[..., None] / np.float32(valid.sum())
         flat = lambda a: a.reshape(-1, a.shape[-1])
         grad = {"out": flat(f["state"]).T @ flat(d), "bias": flat(d).sum(0)}
         d = (d @ w["out"].T) * (1 - f["state"] ** 2)
@@ -106,15 +113,11 @@ class Attention:
         return grad
 
 
-def _classes(ids: np.ndarray, size: int, draw: np.random.Generator) -> np.ndarray:
+def _classes(near: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Group subwords that stand among the same neighbours (k-means on projected neighbour counts)."""
-    code = draw.standard_normal((size, 48)).astype(np.float32)
-    near = np.zeros((size, 96), np.float32)
-    np.add.at(near[:, :48], ids[1:], code[ids[:-1]])
-    np.add.at(near[:, 48:], ids[:-1], code[ids[1:]])
-    near -= np.bincount(ids, minlength=size)[:, None] * near.sum(0) / len(ids)
-    near /= np.linalg.norm(near, axis=1, keepdims=True) + 1e-6
-    middle = near[np.argsort(-np.bincount(ids, minlength=size))[:CLASSES]]
+    near = near - counts[:, None] * near.sum(0) / max(1, counts.sum())
+    near = (near / (np.linalg.norm(near, axis=1, keepdims=True) + 1e-6)).astype(np.float32)
+    middle = near[np.argsort(-counts, kind="stable")[:CLASSES]]
     for _ in range(15):
         group = (near @ middle.T).argmax(1)
         for c in range(len(middle)):
@@ -142,32 +145,126 @@ def _stream(texts: list[str | None], known) -> tuple[np.ndarray, np.ndarray, np.
     return shifted, np.array(sizes, np.int64) // known.dtype.itemsize, np.array(capitals, bool)
 
 
-def train(texts: list[str | None], tokenizer: str, steps: int = 300, batch: int = 64) -> Attention:
-    """Fit the attention model to sampled texts."""
+def vocabulary(tokenizer: str) -> int:
+    """Number of subword ids as _stream gives them."""
+    return max(word_ids(tokenizer).tokenizer.get_vocab().values()) + 2
+
+
+def count_pairs(training: DataFrame, tokenizer: str) -> DataFrame:
+    """pair (first * vocabulary + second), n, and how often a word ended with it, over all texts."""
+    size = vocabulary(tokenizer)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = word_ids(tokenizer)
+        for part in (part for batch in batches for part in slices(batch, "text", 1 << 24)):
+            ids, sizes, _ = _stream(part.column(0).to_pylist(), known)
+            last = np.zeros(len(ids), np.int64)
+            last[np.cumsum(sizes)[sizes > 0] - 1] = 1
+            found, n = np.unique((np.concatenate([[0], ids[:-1]]) * size + ids) * 2 + last, return_counts=True)
+            yield pa.RecordBatch.from_pydict({"pair": found >> 1, "n": n, "ends": n * (found & 1)})
+
+    rows = training.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "pair long, n long, ends long")
+    return rows.groupBy("pair").agg(F.sum("n").alias("n"), F.sum("ends").alias("ends"))
+
+
+def neighbours(pairs: DataFrame, size: int) -> np.ndarray:
+    """Projected counts of the subwords before and after each subword."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code = np.random.default_rng(5).standard_normal((size, 48))
+        near, met = np.zeros((size, 2, 48)), np.zeros(size, bool)
+        for batch in batches:
+            own, side, other, n = (column.to_numpy() for column in batch.columns)
+            for at in range(0, len(own), 1 << 16):
+                cut = slice(at, at + (1 << 16))
+                np.add.at(near, (own[cut], side[cut]), code[other[cut]] * n[cut, None])
+            met[own] = True
+        own = np.flatnonzero(met)
+        yield pa.RecordBatch.from_pydict({"own": own, "near": [row.tobytes() for row in near[own].astype(np.float32)]})
+
+    first, second = F.expr(f"pair div {size}"), F.col("pair") % size
+    sides = pairs.select(second.alias("own"), F.lit(0).alias("side"), first.alias("other"), "n").union(pairs.select(first, F.lit(1), second, "n"))
+    found = sides.repartition("own").mapInArrow(run, "own long, near binary").toArrow()
+    near = np.zeros((size, 96))
+    near[found["own"].to_numpy()] = np.frombuffer(b"".join(found["near"].to_pylist()), np.float32).reshape(-1, 96)
+    return near
+
+
+def _window(text: str, turn: int, known) -> np.ndarray:
+    """The subword before a window and those in it; -1 stands for places outside the text.
+
+    As in scoring, a text's start is met in the middle of a window (turn 0) and
+    at its beginning (turn 1).
+    """
+    words = (found[0] for found in WORD.finditer(text, max(0, turn - 1) * SPACING))
+    if turn > 1:
+        next(words, None)  # may lack its beginning
+    ids = [-1] * (1 + WINDOW // 2 if turn == 0 else 1 if turn == 1 else 0)
+    for word in words:
+        new = np.frombuffer(known[word], known.dtype)[: WINDOW + 1 if ids else None].astype(np.int64) + 1
+        ids.extend(new if ids else new[-1:])
+        if len(ids) > WINDOW:
+            break
+    else:
+        ids.append(0)
+    return np.array((ids + [-1] * WINDOW)[: WINDOW + 1], "<i4")
+
+
+def draw_windows(training: DataFrame, tokenizer: str) -> DataFrame:
+    """Training windows (ids) from all over the texts, in the order of their hash within each partition."""
+    rows = training.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.xxhash64("doc_id", "text").alias("seed"))
+    starts = rows.agg(F.sum(F.floor(F.length("text") / SPACING) + 2)).first()[0] or 1
+    below = U64(int(min(1.0, max(SHARE, LEAST_WINDOWS / starts)) * (2**64 - 2**12)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = word_ids(tokenizer)
+        for batch in batches:
+            draws, windows = [], []
+            for text, seed in zip(batch.column(0).to_pylist(), batch.column(1).to_numpy().view(U64)):
+                draw = mixed(seed ^ mixed(np.arange(1, len(text) // SPACING + 3, dtype=U64) * U64(HASH_BASE)))
+                for turn in np.flatnonzero(draw <= below):
+                    draws.append(draw[turn])
+                    windows.append(_window(text, int(turn), known).tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(np.array(draws, U64).view(np.int64)), pa.array(windows, pa.binary())], names=["draw", "ids"])
+
+    return rows.mapInArrow(run, "draw long, ids binary").repartition("draw").sortWithinPartitions("draw", "ids")
+
+
+def _batches(windows: DataFrame) -> Iterator[np.ndarray]:
+    """All windows once, BATCH at a time; few windows are drawn from again and again."""
+    ids = lambda rows: np.frombuffer(b"".join(row.ids for row in rows), "<i4").reshape(-1, WINDOW + 1)
+    n = windows.count()
+    if n > LEAST_WINDOWS:
+        rows = windows.toLocalIterator()
+        for _ in range(n // BATCH):
+            yield ids(itertools.islice(rows, BATCH))
+    elif n:
+        few, draw = ids(windows.orderBy("draw", "ids").collect()), np.random.default_rng(6)
+        for _ in range(LEAST_WINDOWS // BATCH):
+            yield few[draw.integers(0, n, BATCH)]
+
+
+def train(training: DataFrame, pairs: DataFrame, tokenizer: str) -> Attention:
+    """Fit the attention model to the training texts and their counted pairs."""
+    size = vocabulary(tokenizer)
+    single = pairs.groupBy((F.col("pair") % size).alias("id")).agg(F.sum("n").alias("n"), F.sum("ends").alias("ends")).toArrow()
+    counts, ends = np.zeros(size, np.int64), np.zeros(size, np.int64)
+    counts[single["id"].to_numpy()], ends[single["id"].to_numpy()] = single["n"].to_numpy(), single["ends"].to_numpy()
+    group = _classes(neighbours(pairs, size), counts)
+    inside = np.log10((counts + 0.05) / np.bincount(group, counts + 0.05, CLASSES)[group])
+    stop = (ends + 0.02) / (counts + 0.04)
+    top = pairs.select("pair", "n").orderBy(F.desc("n"), "pair").limit(FREQUENT_PAIRS).toArrow().sort_by("pair")
     draw = np.random.default_rng(5)
-    ids, sizes, _ = _stream(texts, word_ids(tokenizer))
-    size = int(ids.max(initial=0)) + 2
-    pairs, pair_counts = np.unique(ids[:-1] * size + ids[1:], return_counts=True)
-    singles = np.bincount(ids, minlength=size)
-    ids = ids[:SAMPLE_IDS]
-    group = _classes(ids, size, draw) if len(ids) > 1 else np.zeros(size, np.int64)
-    counts = np.bincount(ids, minlength=size) + 0.05
-    inside = np.log10(counts / np.bincount(group, counts, CLASSES)[group])
-    last = np.zeros(len(ids) + 1, bool)
-    ends = np.cumsum(sizes) - 1
-    last[ends[ends < len(ids)]] = True
-    stop = (np.bincount(ids[last[:-1]], minlength=size) + 0.02) / (np.bincount(ids, minlength=size) + 0.04)
     normal = lambda *shape: draw.standard_normal(shape).astype(np.float32) * np.float32(0.25)
-    weights = {"embed": normal(size, WIDTH), "place": normal(WINDOW, WIDTH) * 0, "out": normal(WIDTH * 4, CLASSES), "bias": np.log(np.bincount(group[ids], minlength=CLASSES) + 1).astype(np.float32)}
+    weights = {"embed": normal(size, WIDTH), "place": normal(WINDOW, WIDTH) * 0, "out": normal(WIDTH * 4, CLASSES), "bias": np.log(np.bincount(group, counts, CLASSES) + 1).astype(np.float32)}
     weights |= {"query": normal(WIDTH, WIDTH), "key": normal(WIDTH, WIDTH), "value": normal(WIDTH, WIDTH * 4), "own": normal(WIDTH, WIDTH * 4)}
-    model = Attention(weights, group, inside, np.log10(np.stack([1 - stop, stop])), pairs, pair_counts, singles)
-    if len(ids) <= WINDOW + 1:
-        return model
+    model = Attention(weights, group, inside, np.log10(np.stack([1 - stop, stop])), counts, top["pair"].to_numpy(), top["n"].to_numpy(), pairs.count() == len(top))
     slow, fast = {k: np.zeros_like(v) for k, v in weights.items()}, {k: np.zeros_like(v) for k, v in weights.items()}
-    for turn in range(1, steps + 1):
-        at = draw.integers(0, len(ids) - WINDOW, batch)[:, None] + np.arange(WINDOW)
-        seen, wanted = ids[at], ids[at + 1]
-        for name, slope in model.step(seen, np.ones(seen.shape, bool), group[wanted]).items():
+    windows = draw_windows(training, tokenizer).checkpoint()
+    steps = max(LEAST_WINDOWS, windows.count()) // BATCH
+    for turn, ids in enumerate(_batches(windows), 1):
+        seen, wanted = np.maximum(ids[:, :-1], 0), ids[:, 1:]
+        for name, slope in model.step(seen, wanted >= 0, group[np.maximum(wanted, 0)]).items():
             slow[name] = 0.9 * slow[name] + 0.1 * slope
             fast[name] = 0.99 * fast[name] + 0.01 * slope**2
             rate = 0.01 * (1 - turn / (steps + 1))
@@ -175,10 +272,14 @@ def train(texts: list[str | None], tokenizer: str, steps: int = 300, batch: int
     return model
 
 
-def word_chances(model: Attention, ids: np.ndarray, sizes: np.ndarray, capitals: np.ndarray, text_sizes: np.ndarray) -> np.ndarray:
-    """log10 probability of every word and end, given the text before it."""
+def word_chances(model: Attention, ids: np.ndarray, sizes: np.ndarray, capitals: np.ndarray, text_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """log10 probability of every word and end, given the text before it.
+
+    Also the pairs whose counts the model lacks: the word each is in, the pair,
+    and the number that its count is to be added to. The logarithm of that sum
+    is missing from the word's probability.
+    """
     half = WINDOW // 2
-    ids = model.known(ids)
     before = np.concatenate([[0], ids[:-1]])
     starts = np.cumsum(text_sizes) - text_sizes
     turns = -(-text_sizes // half)
@@ -196,9 +297,13 @@ def word_chances(model: Attention, ids: np.ndarray, sizes: np.ndarray, capitals:
     last = np.zeros(len(ids), np.int64)
     last[ends[sizes > 0] - 1] = 1
     stops = np.where(ids == 0, 0, model.stops[last, ids])
-    total = np.concatenate([[0], np.cumsum(np.log10(model.blend(before, ids, 10 ** (chance + model.inside[ids]))) + stops)])
+    pair, prior = before * len(model.group) + ids, PRIOR * 10 ** (chance + model.inside[ids])
+    n = model.times_seen(pair)
+    follows = np.log10(np.where(n < 0, 1, n + prior)) - np.log10(model.counts[before] + PRIOR)
+    total = np.concatenate([[0], np.cumsum(follows + stops)])
     case = np.where(capitals, np.log10(OTHER_CAPITALS), np.log10(1 - OTHER_CAPITALS))
-    return np.where(sizes > 0, total[ends] - total[ends - sizes], -12.0) + case
+    fit = np.where(sizes > 0, total[ends] - total[ends - sizes], -12.0) + case
+    return fit, np.repeat(np.arange(len(sizes)), sizes)[n < 0], pair[n < 0], prior[n < 0]
 
 
 def count_words(training: DataFrame) -> DataFrame:
@@ -223,8 +328,9 @@ def score_texts(docs: DataFrame, training: DataFrame, tokenizer: str) -> DataFra
     seen = counts.agg(F.sum("n").alias("n"), F.count("*").alias("words")).first()
     every, room = seen.n or 0, (seen.n or 0) + 0.1 * (seen.words + 1)
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
-    sample = [row.text for row in training.select("text").limit(SAMPLE_DOCS).toLocalIterator()]
-    model = spark.sparkContext.broadcast((train(sample, tokenizer), top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64)))
+    pairs = count_pairs(training, tokenizer).checkpoint()
+    trained = train(training, pairs, tokenizer)
+    model = spark.sparkContext.broadcast((trained, top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         attention, frequent, often = model.value
@@ -239,29 +345,37 @@ def score_texts(docs: DataFrame, training: DataFrame, tokenizer: str) -> DataFra
             inner = np.ones(len(text), bool)
             inner[ends] = False
             hashes[inner] = words.hash.view(np.int64)
-            fit = word_chances(attention, ids, sizes, capitals, np.bincount(text, sizes, len(n)).astype(np.int64))
+            fit, lacking, pair, prior = word_chances(attention, ids, sizes, capitals, np.bincount(text, sizes, len(n)).astype(np.int64))
             at = np.minimum(np.searchsorted(frequent, hashes), max(0, len(frequent) - 1))
             here = frequent[at] == hashes if len(frequent) else np.zeros(len(hashes), bool)
+            here[lacking] = False
             base = np.log10((often[at[here]] + 0.1) / room)
             mean = np.log10(COUNTED * 10**base + (1 - COUNTED) * 10 ** fit[here])
             rare = np.concatenate([[0], np.cumsum(np.bincount(text[~here], minlength=len(n)))]).astype(np.int32)
-            total = lambda values: np.bincount(text[here], values, len(n))
+            total = lambda values: np.bincount(text[here], values, len(n)).astype(float)  # whole numbers if none is here
+            place = (np.cumsum(~here) - 1)[lacking] - rare[text[lacking]]
+            apart = np.concatenate([[0], np.cumsum(np.bincount(text[lacking], minlength=len(n)))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column(0), pa.array(n), pa.array(np.bincount(text[here], minlength=len(n))), pa.array(total(base)), pa.array(total(mean)),
                     pa.ListArray.from_arrays(rare, pa.array(hashes[~here])), pa.ListArray.from_arrays(rare, pa.array(fit[~here].astype(np.float32))),
+                    *(pa.ListArray.from_arrays(apart, pa.array(values)) for values in (place.astype(np.int32), pair, prior)),
                 ],
-                names=["doc_id", "n_tokens", "n_known", "base_score", "score", "words", "fits"],
+                names=["doc_id", "n_tokens", "n_known", "base_score", "score", "words", "fits", "places", "pairs", "priors"],
             )
 
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    shape = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double, words array<long>, fits array<float>"
+    shape = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double, words array<long>, fits array<float>, places array<int>, pairs array<long>, priors array<double>"
     scored = rows.mapInArrow(run, shape).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    rare = scored.select("row", F.explode(F.arrays_zip("words", "fits")).alias("x")).select("row", F.col("x.words").alias("word"), F.col("x.fits").alias("fit"))
+    rare = scored.select("row", F.posexplode(F.arrays_zip("words", "fits")).alias("place", "x")).select("row", "place", F.col("x.words").alias("word"), F.col("x.fits").cast("double").alias("fit"))
+    if not trained.all_pairs:
+        lacking = scored.select("row", F.explode(F.arrays_zip("places", "pairs", "priors")).alias("x")).select("row", F.col("x.places").alias("place"), F.col("x.pairs").alias("pair"), F.col("x.priors").alias("prior"))
+        follows = lacking.join(pairs, "pair", "left").groupBy("row", "place").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.col("prior"))).alias("more"))
+        rare = rare.join(follows, ["row", "place"], "left").select("row", "word", (F.col("fit") + F.coalesce("more", F.lit(0.0))).alias("fit"))
     found = rare.join(counts, "word", "left").select("row", F.coalesce("n", F.lit(0)).alias("n"), "fit")
     base = (F.col("n") + 0.1) / room
     added = found.groupBy("row").agg(
-        F.sum((F.col("n") > 0).cast("long")).alias("more_known"), F.sum(F.log10(base)).alias("more_base"), F.sum(F.log10(COUNTED * base + (1 - COUNTED) * F.pow(F.lit(10.0), F.col("fit").cast("double")))).alias("more_score")
+        F.sum((F.col("n") > 0).cast("long")).alias("more_known"), F.sum(F.log10(base)).alias("more_base"), F.sum(F.log10(COUNTED * base + (1 - COUNTED) * F.pow(F.lit(10.0), F.col("fit")))).alias("more_score")
     )
     plus = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0))).alias(name)
     return scored.join(added, "row", "left").select("doc_id", "n_tokens", plus("n_known", "more_known"), F.lit(every).cast("long").alias("train_tokens"), plus("base_score", "more_base"), plus("score", "more_score"))
