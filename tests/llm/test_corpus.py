@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import tokenizers
 
-from venuelens.llm import chat_format, decontamination, language_model, near_duplicates, page_text, quality_rules, shards, source_mix, token_files
+from venuelens.llm import chat_format, decontamination, language_model, near_duplicates, page_text, quality_rules, secret_scan, shards, source_mix, token_files
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -158,3 +158,15 @@ def test_language_model_learns_from_all_rows_in_any_order(spark, tokenizer, monk
     assert score(rows[::-1]) == pytest.approx(forward, abs=0.01)
     monkeypatch.setattr(language_model, "FREQUENT_PAIRS", 3)  # most pair counts then come from the join
     assert score(rows) == pytest.approx(forward, abs=0.01)
+
+
+def test_secret_candidates(spark):
+    # Made up credentials, none of them in use anywhere.
+    key = "abc123def456abc123def456"
+    cases = [
+        ('password = "hunter2!x9"', "hunter2!x9"), ('x password: "correcthorsebatterystaple",', "correcthorsebatterystaple"), ("{'passwd': 'a b'}", "a b"), ("MY_PWD=p!1; next", "p!1"),
+        (f"API_KEY={key}", key), (f"secret_key = {key}", key), (f"Api key: {key} x", key), (f"Bearer {key}", key), ("a plain sentence: no key here", None), ('token=""', None),
+    ]
+    docs = spark.createDataFrame([(i, text, "src") for i, (text, _) in enumerate(cases)], "doc_id long, text string, source string")
+    rows = secret_scan.with_features(secret_scan.candidates(docs, "source"), []).collect()
+    assert {row.doc_id: row.value for row in rows} == {i: value for i, (_, value) in enumerate(cases) if value}

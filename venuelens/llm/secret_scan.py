@@ -1,7 +1,8 @@
 """Find secrets in documents and drop false alarms with a random forest.
 
-Every long run of letters, digits and key characters that holds a digit is a
-candidate. A forest trained on labelled findings judges it by its length, its
+Candidates are the values given to names that hold a secret word, whatever their
+length and characters, and all long runs of letters, digits and key characters.
+A forest trained on labelled findings judges it by its length, its
 changes between kinds of characters, how much of it dictionary words cover, the
 path it stands under and the words around it.
 
@@ -17,13 +18,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=\-])[A-Za-z0-9+/_=\-]{16,}+"
 CONTEXT_CHARS = 40
 DICTIONARY_WORDS = 300
 #: Labelled findings that training uses at most.
-MOST_FINDINGS = 20_000
-
-SECRET_WORDS = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private|credential|auth|bearer)"
+MOST_FINDINGS = 32_000
+
+SECRET_WORDS = r"((?i)token|secret|passw|pwd|api.?key|access.?key|private|credential|auth|bearer)"
+#: A name with a secret word in it, and the sign that gives it a value.
+NAMED = rf"(?=[A-Za-z0-9+/_\-]*?{SECRET_WORDS})[A-Za-z0-9+/_\-]++(?:[ .](?i:key))?+[\"'`]?+(?:[ \t]++={{2,3}}|[ \t]*+(?:=>|:=|[:=]))(?![:=])[ \t]*+"
+#: A value in quotes, or else up to the next white space or quote.
+VALUE = r"(?:([\"'`])[^\n]*?(?<!\\)\2|[\"'`]?+[^\s\"'`]*[^\s\"'`,;])"
+CANDIDATE = rf"(?<![A-Za-z0-9+/_=\-])(?:{NAMED}{VALUE}|[A-Za-z0-9+/_=\-]{{16,}}+)"
+#: What stands before the value within a candidate.
+LEAD = rf"^{NAMED}[\"'`]?"
 HARMLESS_WORDS = r"(?i)(commit|revision|checksum|digest|sha\d*|md5|uuid|request|order|card|phone|isbn|build|version|http|www)"
 HARMLESS_PATHS = r"(?i)(test|example|sample|fixture|mock|lock|docs?/)"
 FEATURES = ["length", "changes", "digits", "upper", "variety", "covered", "safe_path", "secret_word", "harmless_word", "assigned", "quoted"]
@@ -32,16 +39,26 @@ FEATURES = ["length", "changes", "digits", "upper", "variety", "covered", "safe_
 def candidates(docs: DataFrame, path: str) -> DataFrame:
     """doc_id, nth, value, path, and the text before and after every candidate."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    found = docs.select("doc_id", F.col(path).cast("string").alias("path"), F.regexp_extract_all(text, F.lit(CANDIDATE), 0).alias("values"), F.split(text, CANDIDATE).alias("gaps"))
+    found = docs.select("doc_id", F.col(path).cast("string").alias("path"), F.regexp_extract_all(text, F.lit(CANDIDATE), 0).alias("matches"), F.split(text, CANDIDATE).alias("gaps"))
     around = F.transform(
-        "values",
-        lambda value, i: F.struct(
-            value.alias("value"),
+        "matches",
+        lambda match, i: F.struct(
+            match.alias("match"),
             F.right(F.get("gaps", i), F.lit(CONTEXT_CHARS)).alias("before"),
             F.left(F.get("gaps", i + 1), F.lit(CONTEXT_CHARS)).alias("after"),
         ),
     )
-    return found.select("doc_id", "path", F.posexplode(around).alias("nth", "found")).select("doc_id", "nth", "path", "found.*").where(F.col("value").rlike("[0-9]"))
+    rows = found.select("doc_id", "path", F.posexplode(around).alias("nth", "found")).select("doc_id", "nth", "path", "found.*")
+    rows = rows.withColumn("lead", F.regexp_extract("match", LEAD, 0)).withColumn("value", F.expr("substring(match, length(lead) + 1)"))
+    quote = F.when(F.right("lead", F.lit(1)).isin("\"", "'", "`") & F.endswith("value", F.right("lead", F.lit(1))), F.right("lead", F.lit(1))).otherwise("")
+    return rows.withColumn("quote", quote).select(
+        "doc_id",
+        "nth",
+        "path",
+        F.expr("left(value, length(value) - length(quote))").alias("value"),
+        F.right(F.concat("before", "lead"), F.lit(CONTEXT_CHARS)).alias("before"),
+        F.left(F.concat("quote", "after"), F.lit(CONTEXT_CHARS)).alias("after"),
+    ).where("value != ''")
 
 
 def common_words(findings: DataFrame, most: int = DICTIONARY_WORDS) -> list[str]:
