@@ -165,8 +165,10 @@ def test_secret_candidates(spark):
     key = "abc123def456abc123def456"
     cases = [
         ('password = "hunter2!x9"', "hunter2!x9"), ('x password: "correcthorsebatterystaple",', "correcthorsebatterystaple"), ("{'passwd': 'a b'}", "a b"), ("MY_PWD=p!1; next", "p!1"),
-        (f"API_KEY={key}", key), (f"secret_key = {key}", key), (f"Api key: {key} x", key), (f"Bearer {key}", key), ("a plain sentence: no key here", None), ('token=""', None),
+        (f"API_KEY={key}", key), (f"secret_key = {key}", key), (f"Api key: {key} x", key), (f"Bearer {key}", key), (f"commit={key}", key), ("a plain sentence: no key here", None), ('token=""', None),
     ]
     docs = spark.createDataFrame([(i, text, "src") for i, (text, _) in enumerate(cases)], "doc_id long, text string, source string")
     rows = secret_scan.with_features(secret_scan.candidates(docs, "source"), []).collect()
     assert {row.doc_id: row.value for row in rows} == {i: value for i, (_, value) in enumerate(cases) if value}
+    assert {row.doc_id for row in rows if row.secret_word} == set(range(8))
+    assert {row.doc_id for row in rows if row.assigned} == {*range(7), 8}

@@ -30,7 +30,7 @@ NAMED = rf"(?=[A-Za-z0-9+/_\-]*?{SECRET_WORDS})[A-Za-z0-9+/_\-]++(?:[ .](?i:key)
 VALUE = r"(?:([\"'`])[^\n]*?(?<!\\)\2|[\"'`]?+[^\s\"'`]*[^\s\"'`,;])"
 CANDIDATE = rf"(?<![A-Za-z0-9+/_=\-])(?:{NAMED}{VALUE}|[A-Za-z0-9+/_=\-]{{16,}}+)"
 #: What stands before the value within a candidate.
-LEAD = rf"^{NAMED}[\"'`]?"
+LEAD = rf"^(?:{NAMED}[\"'`]?|[A-Za-z0-9+/_\-]++=(?=[A-Za-z0-9+/_=\-]{{16}}))"
 HARMLESS_WORDS = r"(?i)(commit|revision|checksum|digest|sha\d*|md5|uuid|request|order|card|phone|isbn|build|version|http|www)"
 HARMLESS_PATHS = r"(?i)(test|example|sample|fixture|mock|lock|docs?/)"
 FEATURES = ["length", "changes", "digits", "upper", "variety", "covered", "safe_path", "secret_word", "harmless_word", "assigned", "quoted"]
@@ -76,7 +76,7 @@ def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
     before = F.coalesce("before", F.lit(""))
     flags = {
         "safe_path": F.coalesce("path", F.lit("")).rlike(HARMLESS_PATHS),
-        "secret_word": before.rlike(SECRET_WORDS + r"\W*$"),
+        "secret_word": before.rlike(SECRET_WORDS + r"\w*\W*$"),
         "harmless_word": before.rlike(HARMLESS_WORDS + r"\W*$"),
         "assigned": before.rlike(r"[:=]\s*[\"']?$"),
         "quoted": before.rlike("[\"']$"),
