@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import tokenizers
 
-from venuelens.llm import chat_format, decontamination, language_model, near_duplicates, page_text, quality_rules, secret_scan, shards, source_mix, token_files
+from venuelens.llm import chat_format, decontamination, language_model, near_duplicates, page_text, quality_rules, queries, secret_scan, shards, source_mix, token_files
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -172,3 +172,9 @@ def test_secret_candidates(spark):
     assert {row.doc_id: row.value for row in rows} == {i: value for i, (_, value) in enumerate(cases) if value}
     assert {row.doc_id for row in rows if row.secret_word} == set(range(8))
     assert {row.doc_id for row in rows if row.assigned} == {*range(7), 8}
+
+
+def test_shards_keep_documents_without_id(spark, scratch):
+    rows = [(i or None, f"text {i // 2}", "en", "s", None) for i in range(40)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/documents.parquet")
+    assert {row.doc_id for row in queries.shard_documents(spark, scratch).collect()} == {None, *range(1, 40)}

@@ -68,7 +68,7 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = _table(spark, tables_dir, "documents").select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("key")
     ).checkpoint()
-    placed = items.drop("key").join(shards.assign_shards(items.select("doc_id", "size"), items.select("doc_id", "key")), "doc_id")
+    placed = shards.join_documents(items.drop("key"), shards.assign_shards(items.select("doc_id", "size"), items.select("doc_id", "key")))
     return numbered(placed, ["shard"], [F.col("doc_id")], "slot").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", (F.col("slot") - 1).alias("slot"), F.lit(None).cast("int").alias("grown_shard")
     )

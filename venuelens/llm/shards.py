@@ -34,12 +34,17 @@ def _loads(nodes: DataFrame, shards: int) -> list[int]:
     return [found.get(shard, 0) for shard in range(shards)]
 
 
+def join_documents(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on doc_id, where null equals null."""
+    return left.join(right.withColumnRenamed("doc_id", "same_id"), F.col("doc_id").eqNullSafe(F.col("same_id")), how).drop("same_id")
+
+
 def _moves(nodes: DataFrame, links: DataFrame, room: list[int], least_room: float) -> DataFrame:
     """doc_id and the shard it moves to, for the documents that are admitted.
 
     A shard with less than least_room counts as full, or all would wait for it.
     """
-    members = links.join(nodes, "doc_id")
+    members = join_documents(links, nodes)
     weights = members.groupBy("key", F.col("shard").alias("to")).agg(F.sum("size").alias("weight"))
     open_ = [shard for shard, free in enumerate(room) if free > least_room]
     pulls = members.join(weights, "key").where((F.col("to") == F.col("shard")) | F.col("to").isin(open_))
@@ -68,7 +73,7 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int = SHARDS) -> Da
     shared = shared.join(shared.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "key").checkpoint()
     capacity = -(-(items.agg(F.sum("size")).first()[0] or 0) // shards)
 
-    grouped = items.join(shared.groupBy("doc_id").agg(F.min("key").alias("group")), "doc_id").checkpoint()
+    grouped = join_documents(items, shared.groupBy("doc_id").agg(F.min("key").alias("group"))).checkpoint()
     line = running_totals(grouped, [], [F.xxhash64("group"), F.col("doc_id")], "size", "end")
     linked = grouped.agg(F.sum("size")).first()[0] or 1
     start = F.floor((F.col("end") - F.col("size") / 2) * shards / linked).cast("int")
@@ -78,13 +83,13 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int = SHARDS) -> Da
         moves = _moves(nodes, shared, [capacity - load for load in loads], capacity / LARGE_PARTS).checkpoint()
         if moves.isEmpty():
             break
-        nodes = nodes.join(moves, "doc_id", "left").select("doc_id", "size", F.coalesce("to", "shard").alias("shard")).checkpoint()
+        nodes = join_documents(nodes, moves, "left").select("doc_id", "size", F.coalesce("to", "shard").alias("shard")).checkpoint()
         loads = _loads(nodes, shards)
     if max(loads) > capacity:  # links alone overfilled a shard from the start
         nodes = running_totals(nodes, ["shard"], [F.xxhash64("doc_id"), F.col("doc_id")], "size", "filled").where(F.col("filled") <= capacity).select("doc_id", "size", "shard").checkpoint()
         loads = _loads(nodes, shards)
 
-    free = items.join(nodes.select("doc_id"), "doc_id", "left_anti").checkpoint()
+    free = join_documents(items, nodes.select("doc_id"), "left_anti").checkpoint()
     placed = nodes.select("doc_id", "shard", "size")
     large = F.col("size") > capacity / LARGE_PARTS
     for part in (free.where(large), free.where(~large)):  # the many small documents make up for where large ones fell
