@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.llm import chat_format, decontamination, language_model, near_duplicates, quality_rules, shards, source_mix, token_files
+from venuelens.llm import chat_format, decontamination, language_model, near_duplicates, quality_rules, search, shards, source_mix, spelling, token_counts, token_files
 from venuelens.operators.ranking import numbered
 from venuelens.plans.storage import run_folder
 
@@ -95,3 +95,31 @@ def score_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     scored = language_model.score_texts(docs, docs.where(~held_out), tokenizer or _word_tokenizer())
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+#: Longer documents don't fit the context that training uses.
+CONTEXT_TOKENS = 512
+
+
+def count_document_tokens(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a training context."""
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_counts.count_tokens(_table(spark, tables_dir, "documents"), path, CONTEXT_TOKENS)
+
+
+def group_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spelling variants among the words of all documents, some of which lose a letter first.
+
+    Real slips are rare, so one run in 97, drawn by a hash of document and run,
+    is written without one of its letters.
+    """
+    runs = spelling.letter_runs(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    drawn = F.crc32(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), "run").cast("binary"))
+    at = (drawn % F.length("run")).cast("int")
+    slipped = F.concat(F.left("run", at), F.substring("run", at + 2, F.length("run")))
+    return spelling.spelling_groups(runs.select(F.when(drawn % 97 == 0, slipped).otherwise(F.col("run")).alias("word")))
+
+
+def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return search.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), "item_id")

@@ -55,7 +55,7 @@ _BYTE_VALUES = mixed(np.arange(1, 257, dtype=U64) * U64(HASH_BASE))
 _tables: dict[str, np.ndarray] = {}
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_tables.get("up", ())) < n:
         size = max(n, PIECE_BYTES + 1)
         up, down = _powers(HASH_BASE, size), _powers(pow(HASH_BASE, -1, 1 << 64), size)
@@ -129,7 +129,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = SPAC
         after[-1], after[:-1] = False, part[1:]
         after[edges[edges > 0] - 1] = False
         end = np.flatnonzero(part & ~after) + 1
-        up, down = _power_tables(len(part) + 1)
+        up, down = power_tables(len(part) + 1)
         total = np.zeros(len(part) + 1, U64)
         np.cumsum(_BYTE_VALUES[fold[data[begin:stop]]] * up[: len(part)], out=total[1:])
         hashes.append(mixed((total[end] - total[start]) * down[start]))
