@@ -40,6 +40,10 @@ class SalesRules:
     )
     default_channel: str = "WALK IN"
 
+    # How the labels of tickets for players and for their companions begin.
+    play_ticket: str = "Tiket Bermain"
+    companion_ticket: str = "Tiket Pendamping"
+
 
 @dataclass(frozen=True)
 class RateThresholds:
@@ -59,21 +63,24 @@ class RateThresholds:
 
 @dataclass(frozen=True)
 class BankFeed:
-    """Column names of one bank's settlement table."""
+    """Column names of one bank's settlement table, or of the POS lines it is compared with."""
 
     name: str
     table: str
     date_col: str
     amount_col: str
     id_col: str = "trx_id"
+    terminal_col: str = ""
 
 
 # The two settlement feeds reconciled against the POS.
 DEFAULT_BANK_FEEDS: tuple[BankFeed, ...] = (
-    BankFeed("bca", "bca_transactions", "process_effective_date", "gross_amount"),
-    BankFeed("bri", "bri_transactions", "tgl_trx", "amt_trx"),
+    BankFeed("bca", "bca_transactions", "process_effective_date", "gross_amount", terminal_col="terminal_id"),
+    BankFeed("bri", "bri_transactions", "tgl_trx", "amt_trx", terminal_col="tid"),
 )
 
+POS_FEED = BankFeed("pos", "pos_sales", "business_date", "gross_sales_all_incl", "row_id")
+
 
 @dataclass(frozen=True)
 class WorkbookLayout:
@@ -125,13 +132,13 @@ MACHINE_HEADERS: dict[str, str] = {
 SALES_LAYOUT = WorkbookLayout(
     kind="sales",
     header_row=7,
-    required=("Category", "Gross Amount", "Item"),
+    required=("Category", "Item", "Gross Amount"),
     columns=SALES_HEADERS,
 )
 MACHINE_LAYOUT = WorkbookLayout(
     kind="machine",
     header_row=1,
-    required=("Billing Period", "Port", "Project", "Total Coin Input", "Total ticket out"),
+    required=("Project", "Port", "Total ticket out", "Total Coin Input", "Billing Period"),
     columns=MACHINE_HEADERS,
 )
 # Leak sheets have no header; the first three cells are name, side and leak.
@@ -141,7 +148,7 @@ WORKBOOK_LAYOUTS: dict[str, WorkbookLayout] = {
     layout.kind: layout for layout in (SALES_LAYOUT, MACHINE_LAYOUT, LEAK_LAYOUT)
 }
 
-# File extensions accepted as workbooks, compared case-insensitively.
+# File extensions accepted as workbooks.
 WORKBOOK_EXTENSIONS: tuple[str, ...] = ("xlsx", "xls")
 
 # Report column names used by the exports.

@@ -12,13 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuelens.config import DEFAULT_THRESHOLDS, RateThresholds
 from venuelens.functions.parse import MEASURE_TYPE, normalize_side, plain_decimal, sheet_timestamp
 from venuelens.functions.rates import game_rate_band, payout_rate
-from venuelens.functions.text import normalize_key, strip_ws
+from venuelens.functions.text import is_blank, normalize_key, strip_ws
 from venuelens.operators.common import as_double, require_columns
 from venuelens.operators.ranking import numbered, top_n
 from venuelens.operators.sales import month_bounds
@@ -153,7 +153,7 @@ def rate_daily(log: DataFrame) -> DataFrame:
 
 def rate_kpis_exact(log: DataFrame) -> DataFrame:
     """One row of exact totals: tickets, coins, distinct named machines and rows."""
-    base = machine_base(log)
+    base = machine_base(log, ["machine_name"])
     zero = F.lit(0).cast(MEASURE_TYPE)
     return base.agg(
         F.coalesce(F.sum("ticket_out"), zero).alias("total_ticket_out"),
@@ -289,3 +289,64 @@ def machine_month_over_month(log: DataFrame) -> DataFrame:
         "ticket_out",
         "coin_in",
     )
+
+
+def alert_spells(log: DataFrame, t: RateThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Unbroken runs of days on which a machine paid out at a High rate.
+
+    Rates are those of whole machine days. Days without log rows don't break a
+    run; a day with a lower rate does. ``ongoing`` means that the machine's last
+    logged day belongs to the run. Rows without a machine or a day are left out.
+    """
+    named = log.where(F.col("machine_name").isNotNull() & F.col("day").isNotNull())
+    daily = named.groupBy("machine_name", "day").agg(F.sum("ticket_out").alias("ticket_out"), F.sum("coin_in").alias("coin_in"))
+    rated = daily.withColumn("rate", payout_rate("ticket_out", "coin_in")).withColumn("alert", F.col("rate") > t.game_high_above)
+    own = Window.partitionBy("machine_name")
+    so_far = own.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # All days of a run have the same number of calm days before them.
+    runs = rated.withColumns({"calm_days": F.count_if(~F.col("alert")).over(so_far), "last_logged": F.max("day").over(own)}).where("alert")
+    spells = runs.groupBy("machine_name", "calm_days").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("alert_days"),
+        F.sum("ticket_out").alias("ticket_out"),
+        F.sum("coin_in").alias("coin_in"),
+        F.max("rate").alias("peak_rate"),
+        (F.max("day") == F.max("last_logged")).alias("ongoing"),
+    )
+    rated_spells = spells.withColumn("rate", payout_rate("ticket_out", "coin_in"))
+    columns = ["machine_name", "first_day", "last_day", "alert_days", "ticket_out", "coin_in", "rate", "peak_rate", "ongoing"]
+    return as_double(rated_spells.select(*columns), "ticket_out", "coin_in")
+
+
+SLICE_KEYS = ("month", "store", "game_type")
+
+
+def slice_base(log: DataFrame) -> DataFrame:
+    """Sums per month, store, game type and machine, which :func:`slice_kpi_cube` needs more than once."""
+    return machine_base(log, [*SLICE_KEYS, "machine_name"])
+
+
+def slice_kpi_cube(base: DataFrame) -> DataFrame:
+    """The figures of :func:`rate_kpis` for every choice of month, store and game type; null means all.
+
+    Rows whose value is missing or blank count under all values of that column,
+    never as a value of their own. The row for everything is always there.
+    Machines are counted exactly: each has one row per choice before the count.
+    """
+    values = base.withColumns({c: F.when(~is_blank(F.col(c).cast("string")), F.col(c)) for c in SLICE_KEYS})
+    choices = [[c for i, c in enumerate(SLICE_KEYS) if bits >> i & 1] for bits in range(1, 1 << len(SLICE_KEYS))]
+    per_machine = values.groupingSets([[*choice, "machine_name"] for choice in choices], *SLICE_KEYS, "machine_name").agg(
+        *[F.sum(c).alias(c) for c in ("ticket_out", "coin_in", "rows")], *[F.grouping(c).alias(f"all_{c}") for c in SLICE_KEYS]
+    )
+    for c in SLICE_KEYS:
+        per_machine = per_machine.where((F.col(f"all_{c}") == 1) | F.col(c).isNotNull())
+    kpis = per_machine.groupBy(*SLICE_KEYS).agg(
+        F.sum("ticket_out").alias("total_ticket_out"),
+        F.sum("coin_in").alias("total_coin_in"),
+        F.count("machine_name").alias("unique_machines"),
+        F.sum("rows").alias("total_records"),
+    )
+    rated = as_double(kpis.withColumn("overall_rate", payout_rate("total_ticket_out", "total_coin_in")), "total_ticket_out", "total_coin_in")
+    everything = rate_kpis(base).withColumns({c: F.lit(None).cast(base.schema[c].dataType) for c in SLICE_KEYS})
+    return everything.unionByName(rated).select(*SLICE_KEYS, "total_ticket_out", "total_coin_in", "overall_rate", "unique_machines", "total_records")

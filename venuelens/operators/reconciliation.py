@@ -10,11 +10,12 @@ row per day per task, and a reversed range is empty by construction.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.config import DEFAULT_BANK_FEEDS
+from venuelens.config import DEFAULT_BANK_FEEDS, POS_FEED, BankFeed
 from venuelens.functions.parse import MEASURE_TYPE
 from venuelens.operators.common import as_double
 from venuelens.sources.tables import DateLike, as_date, scan_sales_range
@@ -156,3 +157,36 @@ def settlement_lag_profile(transactions: DataFrame, bank: str, time_col: str, se
         F.count(F.lit(1)).alias("transactions"), F.sum(amount_col).alias("amount")
     )
     return as_double(agg.select(F.lit(bank).alias("bank"), "lag_days", "transactions", "amount"), "amount")
+
+
+def _three_digits(code: Column) -> Column:
+    return F.when(code.rlike("^[0-9]{3}$"), code)
+
+
+def reconcile_stores(
+    pos: DataFrame, settlements: dict[str, DataFrame], feeds: Sequence[BankFeed] = DEFAULT_BANK_FEEDS, pos_feed: BankFeed = POS_FEED
+) -> DataFrame:
+    """Per store and month: POS takings, what each bank settled for the store's terminals, and the difference.
+
+    The last three characters of an outlet are its store's code, and so are the
+    second to fourth of a terminal; anything but three digits is an unknown
+    store, which has rows of its own. ``settlements`` has each feed's table
+    under its name. Every dated row counts, whatever its category.
+    """
+    sources = [(pos_feed, pos, F.right("outlet", F.lit(3)))]
+    sources += [(feed, settlements[feed.name], F.substring(feed.terminal_col, 2, 3)) for feed in feeds]
+    zero = F.lit(0).cast(MEASURE_TYPE)
+    names = [feed.name for feed, _, _ in sources]
+    summed = None
+    for feed, table, code in sources:
+        own = (
+            table.where(F.col(feed.date_col).isNotNull())
+            .groupBy(_three_digits(code).alias("store_code"), F.trunc(F.to_date(feed.date_col), "month").alias("month"))
+            .agg(F.sum(F.col(feed.amount_col).cast(MEASURE_TYPE)).alias("amount"))
+            .select("store_code", "month", *[(F.col("amount") if name == feed.name else F.lit(None).cast(MEASURE_TYPE)).alias(name) for name in names])
+        )
+        summed = own if summed is None else summed.unionByName(own)
+    stores = summed.groupBy("store_code", "month").agg(*[F.coalesce(F.sum(name), zero).alias(name) for name in names])
+    total = reduce(Column.__add__, [F.col(feed.name) for feed in feeds])
+    out = stores.withColumn("bank_total", total).withColumn("difference", F.col("bank_total") - F.col(pos_feed.name))
+    return as_double(out.withColumn("shortfall", F.col("difference") < 0), *names, "bank_total", "difference")

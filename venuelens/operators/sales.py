@@ -49,7 +49,7 @@ def tag_merchandise(df: DataFrame, rules: SalesRules = DEFAULT_SALES_RULES) -> D
     )
 
 
-def _raw_gross_is_free(df: DataFrame, col: str = "gross_amount") -> Column:
+def raw_gross_is_free(df: DataFrame, col: str = "gross_amount") -> Column:
     """The raw gross is missing or zero; unparseable text is not free."""
     if is_string_column(df, col):
         text = strip_ws(col)
@@ -59,7 +59,7 @@ def _raw_gross_is_free(df: DataFrame, col: str = "gross_amount") -> Column:
 
 def drop_free_merchandise(df: DataFrame, gross_col: str = "gross_amount") -> DataFrame:
     """Drop merchandise lines whose raw gross is missing or 0; every other line stays."""
-    return df.where(~(F.col("is_merchandise") & _raw_gross_is_free(df, gross_col)))
+    return df.where(~(F.col("is_merchandise") & raw_gross_is_free(df, gross_col)))
 
 
 def classify_ticket_type(df: DataFrame, rules: SalesRules = DEFAULT_SALES_RULES) -> DataFrame:
@@ -213,7 +213,7 @@ def item_totals(lines: DataFrame, by: dict[str, Column] | None = None, measures=
     if "tender" not in lines.columns:
         lines = lines.withColumn("tender", F.lit(None).cast("string"))
     ticketing = filter_ticket_categories(lines, rules).where(F.col("item").isNotNull())
-    flagged = coerce_sales_measures(ticketing.withColumn(RAW_FREE, _raw_gross_is_free(ticketing)))
+    flagged = coerce_sales_measures(ticketing.withColumn(RAW_FREE, raw_gross_is_free(ticketing)))
     return flagged.groupBy(*[c.alias(name) for name, c in (by or {}).items()], "item", RAW_FREE).agg(
         F.count(F.lit(1)).alias(LINE_WEIGHT), *[F.sum(m).alias(m) for m in measures]
     )

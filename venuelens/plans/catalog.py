@@ -651,3 +651,61 @@ def settlement_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Settlement lag of bank A, the feed that records both transaction time and settlement date."""
     bca = T.read_table(spark, tables_dir, "bca_transactions")
     return R.settlement_lag_profile(bca, "bca", "trx_datetime", "process_effective_date", "gross_amount")
+
+
+# --- Audits and planning ---------------------------------------------------------------
+
+
+def suggest_leak_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likely machines for card-leak names that no logged machine bears."""
+    from venuelens.operators.leak_names import suggest_leak_matches as suggest
+
+    return suggest(cleaned_leak(spark, tables_dir), cleaned_log(spark, tables_dir))
+
+
+def machine_alert_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Since when and for how long each machine has paid out too much."""
+    return M.alert_spells(cleaned_log(spark, tables_dir))
+
+
+def slice_kpi_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline machine figures for every month, store and game type and all their combinations."""
+    return M.slice_kpi_cube(M.slice_base(cleaned_log(spark, tables_dir)).checkpoint())
+
+
+def forecast_outlet_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales of each outlet over the last four weeks, forecast from the days before them, next to the true ones."""
+    from venuelens.operators.forecast import forecast_outlet_sales as forecast
+
+    days = S.summed_sales(pos_lines(spark, tables_dir), {"outlet": F.col("outlet"), **S.by_period("day")})
+    return forecast(days)
+
+
+def excluded_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales that the cleaned report leaves out, with the reason and the money they hold."""
+    from venuelens.operators.exclusions import excluded_sales as excluded
+
+    return excluded(pos_lines(spark, tables_dir))
+
+
+def bill_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What guests buy along with a play ticket, per outlet and month."""
+    from venuelens.operators.exclusions import bill_baskets as baskets
+
+    return baskets(pos_lines(spark, tables_dir))
+
+
+def repeated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales lines and settlements that were sent more than once, per feed and day."""
+    from venuelens.plans import jobs
+    from venuelens.plans.storage import run_folder
+
+    return jobs.repeated_records_job(spark, tables_dir, run_folder(spark, "repeated_records"))
+
+
+def store_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Takings against settlements per store and month."""
+    from venuelens.plans import jobs
+    from venuelens.plans.storage import run_folder
+
+    return jobs.store_reconciliation_job(spark, tables_dir, run_folder(spark, "store_reconciliation"))

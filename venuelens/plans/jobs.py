@@ -19,13 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from venuelens.config import DEFAULT_BANK_FEEDS, DEFAULT_SALES_RULES, BankFeed, SalesRules
+from venuelens.config import DEFAULT_BANK_FEEDS, DEFAULT_SALES_RULES, POS_FEED, BankFeed, SalesRules
+from venuelens.functions.parse import MEASURE_TYPE
 from venuelens.functions.rates import severity
 from venuelens.operators import leak as L
 from venuelens.operators import machines as M
 from venuelens.operators import reconciliation as R
 from venuelens.operators import sales as S
 from venuelens.operators.common import as_double
+from venuelens.operators.repeats import repeated_rows, repeats_by_day
 from venuelens.plans.storage import join_path
 from venuelens.sinks.exports import by_folder, rate_summary_table
 from venuelens.sources import tables as TB
@@ -147,6 +149,33 @@ def reconciliation_job(
     return written
 
 
+def store_reconciliation_job(
+    spark: SparkSession, tables_dir: str, output_root: str, feeds: tuple[BankFeed, ...] = DEFAULT_BANK_FEEDS
+) -> DataFrame:
+    """Write takings against settlements, one row per store and month, to ``<root>/stores``; returns the written table."""
+    settlements = {feed.name: TB.read_table(spark, tables_dir, feed.table) for feed in feeds}
+    path = join_path(output_root, "stores")
+    _write(R.reconcile_stores(TB.read_table(spark, tables_dir, "pos_sales"), settlements, feeds), path)
+    return spark.read.parquet(path)
+
+
+def repeated_records_job(
+    spark: SparkSession, tables_dir: str, output_root: str, feeds: tuple[BankFeed, ...] = (POS_FEED, *DEFAULT_BANK_FEEDS)
+) -> DataFrame:
+    """List every repeated record of the given feeds in ``<root>/repeats`` and sum them by feed and day.
+
+    The list names the feed, the record's id and the id of the original, with the day and amount it adds.
+    """
+    path = join_path(output_root, "repeats")
+    for feed in feeds:
+        repeats = repeated_rows(TB.read_table(spark, tables_dir, feed.table), feed.id_col)
+        listed = repeats.select(
+            F.col(feed.id_col).alias("id"), "original_id", F.to_date(feed.date_col).alias("day"), F.col(feed.amount_col).cast(MEASURE_TYPE).alias("amount")
+        )
+        _write(listed, join_path(path, f"feed={feed.name}"))
+    return repeats_by_day(spark.read.parquet(path))
+
+
 def machine_rate_job(spark: SparkSession, log_raw: DataFrame, output_root: str) -> DataFrame:
     """Monthly arcade job over the whole machine log.
 
@@ -232,7 +261,7 @@ def sales_workbook_job(spark: SparkSession, rows: DataFrame, output_root: str) -
     Returns the cleaned lines of accepted files keyed by file and row.
     """
     sales_rows = rows.where(U.kind_of() == "sales")
-    manifest = U.landing_manifest(sales_rows)
+    manifest = U.landing_manifest(sales_rows, any_case=True)
     _write(manifest, join_path(output_root, "manifest"))
     manifest = spark.read.parquet(join_path(output_root, "manifest"))
     _quarantine(sales_rows, manifest, join_path(output_root, "quarantine"))
@@ -265,7 +294,7 @@ def workbook_sales_lines(raw: DataFrame) -> DataFrame:
 def machine_workbook_job(spark: SparkSession, rows: DataFrame, output_root: str) -> DataFrame:
     """Ingest uploaded machine logs: audit, quarantine rejects, land cleaned rows keyed by file and row."""
     machine_rows = rows.where(U.kind_of() == "machine")
-    manifest = U.landing_manifest(machine_rows)
+    manifest = U.landing_manifest(machine_rows, any_case=True)
     _write(manifest, join_path(output_root, "manifest"))
     manifest = spark.read.parquet(join_path(output_root, "manifest"))
     _quarantine(machine_rows, manifest, join_path(output_root, "quarantine"))
@@ -287,7 +316,7 @@ def machine_workbook_job(spark: SparkSession, rows: DataFrame, output_root: str)
 def leak_workbook_job(spark: SparkSession, rows: DataFrame, output_root: str) -> DataFrame:
     """Ingest headerless leak sheets: audit, quarantine narrow files, land cleaned leak rows."""
     leak_rows = rows.where(U.kind_of() == "leak")
-    manifest = U.landing_manifest(leak_rows)
+    manifest = U.landing_manifest(leak_rows, any_case=True)
     _write(manifest, join_path(output_root, "manifest"))
     manifest = spark.read.parquet(join_path(output_root, "manifest"))
     _quarantine(leak_rows, manifest, join_path(output_root, "quarantine"))

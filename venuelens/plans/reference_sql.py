@@ -453,17 +453,17 @@ FROM ({RATE_KPIS_SQL}) k, (SELECT coalesce(sum(ticket_leak), 0) AS total, count(
 
 _FILES = """
 SELECT file_path, split_part(file_path, '/', 2) AS kind,
-       lower(regexp_extract(file_path, '\\.([^./]*)$', 1)) IN ('xlsx', 'xls') AS extension_ok,
+       regexp_extract(file_path, '\\.([^./]*)$', 1) IN ('xlsx', 'xls') AS extension_ok,
        CAST(max(len(cells)) AS INTEGER) AS column_count,
        any_value(cells) FILTER (WHERE (split_part(file_path, '/', 2) = 'sales' AND row_no = 7)
                                OR (split_part(file_path, '/', 2) = 'machine' AND row_no = 1)) AS headers
 FROM upload_rows GROUP BY file_path
 """
 _MISSING = """CASE kind
-  WHEN 'sales' THEN array_to_string(list_sort(list_filter(['Category', 'Gross Amount', 'Item'],
-       lambda x: NOT list_contains(coalesce(headers, []::VARCHAR[]), x))), ', ')
-  WHEN 'machine' THEN array_to_string(list_sort(list_filter(['Billing Period', 'Port', 'Project', 'Total Coin Input', 'Total ticket out'],
-       lambda x: NOT list_contains(coalesce(headers, []::VARCHAR[]), x))), ', ')
+  WHEN 'sales' THEN array_to_string(list_filter(['Category', 'Item', 'Gross Amount'],
+       lambda x: NOT list_contains(coalesce(headers, []::VARCHAR[]), x)), ', ')
+  WHEN 'machine' THEN array_to_string(list_filter(['Project', 'Port', 'Total ticket out', 'Total Coin Input', 'Billing Period'],
+       lambda x: NOT list_contains(coalesce(headers, []::VARCHAR[]), x)), ', ')
   ELSE '' END"""
 AUDIT_INPUTS_SQL = f"""
 SELECT file_path, kind, extension_ok, missing_columns, column_count,
@@ -786,3 +786,101 @@ SELECT 'bca' AS bank, CAST(process_effective_date - CAST(trx_datetime AS DATE) A
 FROM bca_transactions WHERE trx_datetime IS NOT NULL AND process_effective_date IS NOT NULL GROUP BY 1, 2
 """
 ORACLE_SQL["settlement_lag_profile"] = SETTLEMENT_LAG_PROFILE_SQL
+
+# --- Audits and planning ---------------------------------------------------------------
+
+MACHINE_ALERT_SPELLS_SQL = f"""
+WITH d AS (SELECT machine_name, day, sum(ticket_out) AS t, sum(coin_in) AS c FROM ({CLEANED_LOG_SQL})
+           WHERE machine_name IS NOT NULL AND day IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, {_rate('t', 'c')} AS rate, row_number() OVER (PARTITION BY machine_name ORDER BY day) AS nth,
+             max(day) OVER (PARTITION BY machine_name) AS newest FROM d),
+a AS (SELECT *, nth - row_number() OVER (PARTITION BY machine_name ORDER BY day) AS island FROM r WHERE rate > 40)
+SELECT machine_name, min(day) AS first_day, max(day) AS last_day, count(*) AS alert_days, CAST(sum(t) AS DOUBLE) AS ticket_out,
+       CAST(sum(c) AS DOUBLE) AS coin_in, {_rate('sum(t)', 'sum(c)')} AS rate, max(rate) AS peak_rate, max(day) = max(newest) AS ongoing
+FROM a GROUP BY machine_name, island
+"""
+
+SLICE_KPI_CUBE_SQL = f"""
+WITH l AS (SELECT month, CASE WHEN {_trim('store')} <> '' THEN store END AS store,
+                  CASE WHEN {_trim('game_type')} <> '' THEN game_type END AS game_type, machine_name, ticket_out, coin_in
+           FROM ({CLEANED_LOG_SQL})),
+c AS (SELECT month, store, game_type, grouping(month) AS m, grouping(store) AS s, grouping(game_type) AS g, coalesce(sum(ticket_out), 0) AS t,
+             coalesce(sum(coin_in), 0) AS c, count(DISTINCT machine_name) AS machines, count(*) AS n FROM l GROUP BY CUBE (month, store, game_type))
+SELECT month, store, game_type, CAST(t AS DOUBLE) AS total_ticket_out, CAST(c AS DOUBLE) AS total_coin_in, {_rate('t', 'c')} AS overall_rate,
+       machines AS unique_machines, n AS total_records
+FROM c WHERE (m = 1 OR month IS NOT NULL) AND (s = 1 OR store IS NOT NULL) AND (g = 1 OR game_type IS NOT NULL)
+"""
+
+SUGGEST_LEAK_MATCHES_SQL = f"""
+WITH m AS (SELECT DISTINCT machine_name AS name FROM ({CLEANED_LOG_SQL}) WHERE machine_name IS NOT NULL),
+u AS (SELECT machine_name, count(*) AS leak_rows, CAST(sum(ticket_leak) AS DOUBLE) AS ticket_leak FROM ({CLEANED_LEAK_SQL})
+      WHERE machine_name NOT IN (SELECT name FROM m) GROUP BY machine_name),
+p AS (SELECT machine_name, name, levenshtein(lower(machine_name), lower(name)) AS edits FROM u, m
+      WHERE regexp_replace(machine_name, '[^0-9]', '', 'g') = regexp_replace(name, '[^0-9]', '', 'g')),
+b AS (SELECT machine_name, name, edits FROM p WHERE edits <= 2 QUALIFY row_number() OVER (PARTITION BY machine_name ORDER BY edits, name) = 1)
+SELECT machine_name, name AS suggestion, CAST(edits AS INTEGER) AS edits, leak_rows, ticket_leak FROM u LEFT JOIN b USING (machine_name)
+"""
+
+# Why a line is missing from the cleaned sales, or NULL if it isn't.
+_LEFT_OUT = f"""
+SELECT p.*, CASE
+  WHEN category IN ('01-Ticketing', 'TC01-Ticket Cartenz') THEN
+    CASE WHEN t.merch AND coalesce(p.gross_amount, 0) = 0 THEN 'free_merchandise' WHEN c.row_id IS NULL THEN 'unclassified' END
+  WHEN lower({_trim('category')}) IN ('01-ticketing', 'tc01-ticket cartenz') THEN 'category_spelling'
+  ELSE 'other_category' END AS reason, c.ticket_type, c.row_id IS NOT NULL AS kept
+FROM pos_sales p LEFT JOIN (SELECT row_id, merch FROM ({TICKETING_SQL})) t USING (row_id)
+LEFT JOIN (SELECT row_id, ticket_type FROM ({CLEANED_SALES_SQL})) c USING (row_id)
+"""
+EXCLUDED_SALES_SQL = f"""
+SELECT reason, category, {_KEY} AS item, count(*) AS lines, CAST(coalesce(sum(gross_amount), 0) AS DOUBLE) AS gross_amount
+FROM ({_LEFT_OUT}) WHERE reason IS NOT NULL GROUP BY ALL
+"""
+BILL_BASKETS_SQL = f"""
+WITH b AS (
+  SELECT outlet, bill_no, CAST(date_trunc('month', min(business_date)) AS DATE) AS month, coalesce(sum(gross_amount), 0) AS gross,
+         coalesce(bool_or(kept AND ticket_type LIKE 'Tiket Bermain%'), false) AS play,
+         coalesce(bool_or(kept AND ticket_type LIKE 'Tiket Pendamping%'), false) AS companion,
+         coalesce(bool_or(kept AND ticket_type IS NULL), false) AS merchandise,
+         coalesce(bool_or(reason = 'other_category' AND category IS NOT NULL), false) AS other
+  FROM ({_LEFT_OUT}) WHERE outlet IS NOT NULL AND bill_no IS NOT NULL GROUP BY outlet, bill_no)
+SELECT outlet, month, count(*) AS play_bills, count(*) FILTER (WHERE companion) AS with_companion, count(*) FILTER (WHERE merchandise) AS with_merchandise,
+       count(*) FILTER (WHERE other) AS with_other, CAST(sum(gross) AS DOUBLE) / count(*) AS gross_per_bill
+FROM b WHERE play GROUP BY outlet, month
+"""
+
+
+def _repeats(feed: str, table: str, key: str, day: str, amount: str) -> str:
+    return f"""SELECT '{feed}' AS feed, CAST({day} AS DATE) AS day, n - 1 AS repeats, (n - 1) * coalesce({amount}, 0) AS amount
+    FROM (SELECT * EXCLUDE ({key}), count(*) AS n FROM {table} GROUP BY ALL) WHERE n > 1"""
+
+
+REPEATED_RECORDS_SQL = f"""
+SELECT feed, day, CAST(sum(repeats) AS BIGINT) AS repeats, CAST(sum(amount) AS DOUBLE) AS amount FROM (
+  {_repeats('pos', 'pos_sales', 'row_id', 'business_date', 'gross_sales_all_incl')}
+  UNION ALL {_repeats('bca', 'bca_transactions', 'trx_id', 'process_effective_date', 'gross_amount')}
+  UNION ALL {_repeats('bri', 'bri_transactions', 'trx_id', 'tgl_trx', 'amt_trx')}) GROUP BY feed, day
+"""
+
+STORE_RECONCILIATION_JOB_SQL = """
+WITH r AS (
+  SELECT right(outlet, 3) AS code, business_date AS day, gross_sales_all_incl AS pos, NULL AS bca, NULL AS bri FROM pos_sales
+  UNION ALL SELECT substr(terminal_id, 2, 3), process_effective_date, NULL, gross_amount, NULL FROM bca_transactions
+  UNION ALL SELECT substr(tid, 2, 3), tgl_trx, NULL, NULL, amt_trx FROM bri_transactions),
+s AS (SELECT CASE WHEN regexp_full_match(code, '[0-9]{3}') THEN code END AS store_code, CAST(date_trunc('month', day) AS DATE) AS month,
+             coalesce(sum(pos), 0) AS pos, coalesce(sum(bca), 0) AS bca, coalesce(sum(bri), 0) AS bri FROM r WHERE day IS NOT NULL GROUP BY ALL)
+SELECT store_code, month, CAST(pos AS DOUBLE) AS pos, CAST(bca AS DOUBLE) AS bca, CAST(bri AS DOUBLE) AS bri, CAST(bca + bri AS DOUBLE) AS bank_total,
+       CAST(bca + bri - pos AS DOUBLE) AS difference, bca + bri - pos < 0 AS shortfall
+FROM s
+"""
+
+ORACLE_SQL.update(
+    {
+        "machine_alert_spells": MACHINE_ALERT_SPELLS_SQL,
+        "slice_kpi_cube": SLICE_KPI_CUBE_SQL,
+        "suggest_leak_matches": SUGGEST_LEAK_MATCHES_SQL,
+        "excluded_sales": EXCLUDED_SALES_SQL,
+        "bill_baskets": BILL_BASKETS_SQL,
+        "repeated_records": REPEATED_RECORDS_SQL,
+        "store_reconciliation_job": STORE_RECONCILIATION_JOB_SQL,
+    }
+)
