@@ -54,6 +54,7 @@ def test_positions_hold_on_a_million_wide_rows(spark):
     page = paginate(rows, order, 30_000, 20, ["id"]).orderBy("position").collect()
     assert [row.position for row in page] == list(range(600_001, 600_021))
     assert [row.id for row in page] == [row.id for row in expected.where("expected between 600001 and 600020").orderBy("expected").collect()]
+    assert paginate(rows, order, 30_000, 20, ["id"], key=["v", "id"]).orderBy("position").collect() == page
 
 
 def test_parameter_checks(spark):

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from venuelens.config import DEFAULT_THRESHOLDS, RateThresholds
 from venuelens.functions.labels import indonesian_number, rate_text
 from venuelens.functions.parse import MEASURE_TYPE, normalize_side, plain_decimal
-from venuelens.functions.rates import card_rate_band, payout_rate, severity
+from venuelens.functions.rates import card_rate_band, game_rate_band, payout_rate, severity
 from venuelens.functions.text import strip_ws
 from venuelens.operators.common import as_double, require_columns
-from venuelens.operators.machines import machine_base, rate_kpis_exact
+from venuelens.operators.machines import machine_base, rate_by_machine, rate_by_side, rate_kpis_exact
 from venuelens.operators.ranking import numbered, top_n
 
 LEAK_REQUIRED = ("machine_name", "player_side", "ticket_leak")
@@ -188,8 +188,9 @@ def urgent_machines(watchlist: DataFrame, n: int = 15, t: RateThresholds = DEFAU
         raise ValueError("n must be one of 5, 10, 15, 25, 50")
     keys = [c for c in ("machine_name", "player_side") if c in watchlist.columns]
     ranked = top_n(watchlist, n, [F.col("max_rate").desc(), *[F.col(c).asc_nulls_last() for c in keys]])
+    shown = [*keys, "game_type"] if "player_side" in keys else keys
     return ranked.select(
-        "rank", *keys, "rate_game", "rate_card", "max_rate", "source", severity("max_rate", t).alias("severity")
+        "rank", *shown, "rate_game", "rate_card", "max_rate", "source", severity("max_rate", t).alias("severity")
     )
 
 
@@ -200,6 +201,39 @@ def card_rate_bands(leak_by_machine: DataFrame, t: RateThresholds = DEFAULT_THRE
     return numbered(banded, ["band"], order, "position").select("band", "position", "machine_name", "rate")
 
 
+def rate_band_tables(
+    base: DataFrame, leak: DataFrame, by: str = "rate", descending: bool = True, t: RateThresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Game and card rates per side and per machine in one table, numbered from 1 in each source, level and band.
+
+    ``source`` is ``game`` (the log alone) or ``card`` (leak included, at level
+    ``side`` one row per leak row). Ties go to machine, side and leak row.
+    """
+    if by not in ("ticket_out", "coin_in", "rate"):
+        raise ValueError("by must be ticket_out, coin_in or rate")
+    joined = join_leak(base, leak)
+    tables = [
+        ("game", "side", rate_by_side(base)),
+        ("game", "machine", rate_by_machine(base)),
+        ("card", "side", joined),
+        ("card", "machine", leak_rate_by_machine(joined)),
+    ]
+    absent = {"player_side": "string", "ticket_leak": "double", "row_id": "long"}
+    rows = None
+    for source, level, table in tables:
+        table = table.withColumns({c: F.lit(None).cast(kind) for c, kind in absent.items() if c not in table.columns})
+        band = game_rate_band("rate", t) if source == "game" else card_rate_band("rate", t)
+        own = table.select(
+            F.lit(source).alias("source"), F.lit(level).alias("level"), band.alias("band"),
+            "machine_name", "player_side", "ticket_out", "coin_in", "ticket_leak", "rate", "row_id",
+        )
+        rows = own if rows is None else rows.unionByName(own)
+    ties = [F.col(c).asc_nulls_last() for c in ("machine_name", "player_side", "row_id")]
+    groups = ["source", "level", "band"]
+    out = numbered(rows, groups, [F.col(by).desc() if descending else F.col(by).asc(), *ties], "position")
+    return out.select(*groups, "position", "machine_name", "player_side", "ticket_out", "coin_in", "ticket_leak", "rate")
+
+
 def rate_kpis_with_leak(log: DataFrame, leak: DataFrame) -> DataFrame:
     """Headline machine figures plus total leak, the rate including leak, and whether leak exists.
 

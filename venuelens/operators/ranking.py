@@ -67,19 +67,26 @@ def top_n(df: DataFrame, n: int, order_by: Sequence[Column], name: str = "rank")
     return top.select(F.row_number().over(Window.orderBy(*order_by)).cast("int").alias(name), *df.columns)
 
 
+#: Pages that end within so many rows come from a plain top-n.
+SHALLOW_ROWS = 10_000
+
+
 def paginate(
     df: DataFrame,
     order_by: Sequence[Column],
     page: int,
     size: int = 10,
     columns: Sequence[str] | None = None,
+    key: Sequence[str] | None = None,
 ) -> DataFrame:
     """One page of rows with ``position``, ``total_rows`` and ``page_count``.
 
-    ``order_by`` must make a total order. Rows are numbered by
-    :func:`numbered`, so a page costs the same at any depth and no task holds
-    the rows before it. The totals come from a scalar subquery that counts
-    rows once.
+    ``order_by`` must make a total order. Early pages take a top-n. For deeper
+    ones :func:`numbered` finds the page, so it costs the same at any depth and
+    no task holds the rows before it; with ``key``, the columns that
+    ``order_by`` uses and that no two rows share, only these are sorted and the
+    page's rows are fetched afterwards. The totals come from a scalar subquery
+    that counts rows once.
     """
     if not 10 <= size <= 50:
         raise ValueError("page size must be between 10 and 50")
@@ -87,11 +94,16 @@ def paginate(
         raise ValueError("page must be 0 or more")
     cols = list(columns) if columns else list(df.columns)
     skip = page * size
-    rows = numbered(df, [], order_by, "position").select("position", *cols)
+    if skip + size <= SHALLOW_ROWS:
+        rows = top_n(df, skip + size, order_by, "position")
+    else:
+        rows = numbered(df.select(*key) if key else df, [], order_by, "position")
     page_rows = rows.where((F.col("position") > skip) & (F.col("position") <= skip + size))
+    if key and skip + size > SHALLOW_ROWS:
+        page_rows = df.join(F.broadcast(page_rows), list(key))  # one page
     total_rows = df.select(F.count(F.lit(1)).alias("n")).scalar()
     return page_rows.select(
-        "position",
+        F.col("position").cast("long").alias("position"),
         *cols,
         total_rows.alias("total_rows"),
         F.ceil(total_rows / F.lit(size)).cast("long").alias("page_count"),

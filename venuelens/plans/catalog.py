@@ -178,7 +178,7 @@ def preview_sales(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFra
 
 def paginate_sales(spark: SparkSession, tables_dir: str, page: int = 3, size: int = 10) -> DataFrame:
     sales = as_double(cleaned_sales(spark, tables_dir), "gross_amount")
-    return paginate(sales, [F.col("row_id").asc()], page, size, ["row_id", "item", "channel", "gross_amount"])
+    return paginate(sales, [F.col("row_id").asc()], page, size, ["row_id", "item", "channel", "gross_amount"], key=["row_id"])
 
 
 def filter_month(spark: SparkSession, tables_dir: str, month: str | None = "2024-03") -> DataFrame:
@@ -425,7 +425,7 @@ def urgent_machines(spark: SparkSession, tables_dir: str, n: int = 15) -> DataFr
     return L.urgent_machines(watchlist_by_machine(spark, tables_dir), n)
 
 
-def urgent_sides(spark: SparkSession, tables_dir: str, n: int = 15) -> DataFrame:
+def urgent_machine_sides(spark: SparkSession, tables_dir: str, n: int = 15) -> DataFrame:
     """The machine sides with the worst rates."""
     return L.urgent_machines(watchlist_by_side(spark, tables_dir), n)
 
@@ -626,17 +626,22 @@ def export_sales_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_rate_workbook(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rate summary per machine side as a spreadsheet; returns one row per file written."""
+    """The rate summary per machine side as workbooks; returns the rows read back from them."""
     from venuelens.plans.storage import join_path, run_folder
     from venuelens.sinks.exports import rate_summary_table
     from venuelens.sinks.workbooks import export_workbooks
+    from venuelens.sources.workbooks import read_workbook_rows
 
     folder = run_folder(spark, "rate_workbook_export")
     summary = rate_summary_table(M.rate_by_side(cleaned_log(spark, tables_dir)))
     order = summary.columns[:2]
     manifest = export_workbooks(summary.withColumn("report", F.lit("rates")), join_path(folder, "files"), "report", order, sheet_name="Machine_Rate_Summary")
     manifest.write.parquet(join_path(folder, "manifest"))
-    return spark.read.parquet(join_path(folder, "manifest")).select("part", F.col("rows").alias("sides"), "file")
+    written = read_workbook_rows(spark, join_path(folder, "files")).where("row_no > 1")
+    cell = lambda i: F.try_element_at("cells", F.lit(i))
+    return written.select(
+        cell(1).alias("machine_name"), cell(2).alias("player_side"), *[cell(i).cast("double").alias(name) for i, name in enumerate(("ticket_out", "coin_in", "rate"), 3)]
+    )
 
 
 def outlet_channel_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -709,3 +714,8 @@ def store_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from venuelens.plans.storage import run_folder
 
     return jobs.store_reconciliation_job(spark, tables_dir, run_folder(spark, "store_reconciliation"))
+
+
+def rate_band_tables(spark: SparkSession, tables_dir: str, by: str = "ticket_out", descending: bool = False) -> DataFrame:
+    """Game and card rates per side and per machine, in bands ordered by a measure of the user's choice."""
+    return L.rate_band_tables(machine_sums(spark, tables_dir), cleaned_leak(spark, tables_dir), by, descending)

@@ -6,15 +6,11 @@ the table, not from the raw facts), lets every report prune to the range's
 partitions, and means the raw facts are scanned and classified only once.
 A job owns the folders it writes under its output root: each output is
 written with ``overwrite``, so rerunning a job for the same input replaces
-its own outputs instead of appending to them. Cleaned sales lines instead go
-to a new folder for each run, which counts for its days once the run is
-recorded; earlier runs stay on disk until their owner removes them.
+its own outputs instead of appending to them.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,10 +57,10 @@ def sales_report_job(
 ) -> DataFrame:
     """Daily sales job for the inclusive business days start..end.
 
-    Cleans and classifies the range's POS lines and writes them below
-    ``<root>/lines`` partitioned by month and day. A rerun replaces all days
-    of its range, those that lost their lines too; :func:`current_sales_lines`
-    reads what holds now. The KPI row and the daily, monthly, ticket
+    Cleans and classifies the range's POS lines and writes them as a table of
+    their own, ``<root>/lines/range=<start>_<end>``, partitioned by month and
+    day. A rerun for the same range replaces it. Ranges may overlap:
+    :func:`current_sales_lines` reads every day once. The KPI row and the daily, monthly, ticket
     type, channel, tender, weekday and latest-month tables go to
     ``<root>/reports/<start>_<end>/``. Missing required columns fail before
     any row is read. Returns the cleaned lines of the range read back.
@@ -77,13 +73,13 @@ def sales_report_job(
             "day": F.date_format("business_date", "yyyy-MM-dd"),
         }
     )
-    run = f"run-{uuid.uuid4().hex}"
-    lines_path = join_path(output_root, "lines", f"run={run}")
+    covers = f"{lo.isoformat()}_{hi.isoformat()}"
+    lines_path = join_path(output_root, "lines", f"range={covers}")
     _write(lines, lines_path, ["month", "day"])
-    covered = spark.range(1).select(F.lit(run).alias("run"), F.lit(lo).alias("start"), F.lit(hi).alias("end"), F.current_timestamp().alias("finished"))
+    covered = spark.range(1).select(F.lit(covers).alias("range"), F.lit(lo).alias("start"), F.lit(hi).alias("end"), F.current_timestamp().alias("finished"))
     covered.coalesce(1).write.mode("append").parquet(join_path(output_root, "runs"))
     sales = _read(spark, lines_path, lines.schema).drop("month", "day")
-    reports = join_path(output_root, "reports", f"{lo.isoformat()}_{hi.isoformat()}")
+    reports = join_path(output_root, "reports", covers)
     publish_sales_reports(spark, sales, reports)
     return as_double(sales.select(*SALES_LINE_COLUMNS), *_SALES_MEASURES)
 
@@ -91,10 +87,10 @@ def sales_report_job(
 def current_sales_lines(spark: SparkSession, output_root: str) -> DataFrame:
     """The cleaned lines of all runs of :func:`sales_report_job`, each day from the last run that covered it."""
     runs = spark.read.parquet(join_path(output_root, "runs")).where(F.col("start") <= F.col("end"))
-    days = runs.select("run", "finished", F.explode(F.sequence("start", "end")).alias("day"))
-    newest = days.groupBy("day").agg(F.max_by("run", "finished").alias("run"))
+    days = runs.select("range", "finished", F.explode(F.sequence("start", "end")).alias("day"))
+    newest = days.groupBy("day").agg(F.max_by("range", "finished").alias("range"))
     lines = spark.read.parquet(join_path(output_root, "lines"))
-    return lines.join(newest, ["run", "day"], "left_semi").select(*SALES_LINE_COLUMNS)
+    return lines.join(newest, ["range", "day"], "left_semi").select(*SALES_LINE_COLUMNS)
 
 
 def publish_sales_reports(spark: SparkSession, sales: DataFrame, folder: str) -> None:

@@ -884,3 +884,29 @@ ORACLE_SQL.update(
         "store_reconciliation_job": STORE_RECONCILIATION_JOB_SQL,
     }
 )
+
+URGENT_MACHINE_SIDES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY max_rate DESC, machine_name ASC NULLS LAST, player_side ASC NULLS LAST) AS INTEGER) AS rank,
+       machine_name, player_side, game_type, rate_game, rate_card, max_rate, source, {_SEVERITY} AS severity
+FROM ({WATCHLIST_BY_SIDE_SQL}) ORDER BY rank LIMIT 15
+"""
+EXPORT_RATE_WORKBOOK_SQL = f"SELECT machine_name, player_side, ticket_out, coin_in, rate FROM ({RATE_BY_SIDE_SQL})"
+RATE_BAND_TABLES_SQL = f"""
+WITH r AS (
+  SELECT 'game' AS source, 'side' AS level, {_GAME_BAND} AS band, machine_name, player_side, ticket_out, coin_in, NULL AS ticket_leak, rate, NULL AS row_id
+  FROM ({RATE_BY_SIDE_SQL})
+  UNION ALL SELECT 'game', 'machine', {_GAME_BAND}, machine_name, NULL, ticket_out, coin_in, NULL, rate, NULL FROM ({RATE_BY_MACHINE_SQL})
+  UNION ALL SELECT 'card', 'side', {_CARD_BAND}, machine_name, player_side, ticket_out, coin_in, ticket_leak, rate, row_id FROM ({JOIN_LEAK_SQL})
+  UNION ALL SELECT 'card', 'machine', {_CARD_BAND}, machine_name, NULL, ticket_out, coin_in, ticket_leak, rate, NULL FROM ({LEAK_RATE_BY_MACHINE_SQL}))
+SELECT source, level, band,
+       row_number() OVER (PARTITION BY source, level, band ORDER BY ticket_out, machine_name NULLS LAST, player_side NULLS LAST, row_id) AS position,
+       machine_name, player_side, ticket_out, coin_in, ticket_leak, rate
+FROM r
+"""
+ORACLE_SQL.update(
+    {
+        "urgent_machine_sides": URGENT_MACHINE_SIDES_SQL,
+        "export_rate_workbook": EXPORT_RATE_WORKBOOK_SQL,
+        "rate_band_tables": RATE_BAND_TABLES_SQL,
+    }
+)

@@ -88,6 +88,20 @@ def _keep_report(spark: SparkSession, totals: DataFrame, root: str, keys: list[s
     return current_rows(spark, result, schema, [key])
 
 
+def _keep_groups(spark: SparkSession, sums: DataFrame, root: str, keys: list[str], report: Callable[[DataFrame], DataFrame], first: DataFrame | None = None) -> DataFrame:
+    """Run a stream of grouped sums and upsert the report rows of every group that a batch changes into ``<root>/result``.
+
+    ``report`` works on each group by itself. ``first`` has sums of groups that the table shows before any row arrives.
+    """
+    changes, ckpt = _paths(root)
+    result = join_path(root, "result")
+    begun = report(first if first is not None else spark.createDataFrame([], sums.schema))
+    prepare(spark, result, begun.schema)
+    write_batch(begun, -1, result)
+    run_until_caught_up(sums, changes, ckpt, keys, lambda changed, batch_id: upsert(report(changed), batch_id, result, keys))
+    return current_rows(spark, result, begun.schema, keys)
+
+
 def sales_channel_stream(spark: SparkSession, pos_stream: DataFrame, root: str) -> DataFrame:
     """Keep line count and gross per channel current; returns the result after catching up.
 
@@ -131,11 +145,11 @@ def machine_rate_stream(spark: SparkSession, log_stream: DataFrame, root: str) -
             F.sum("coin_in").alias("coin_in"),
         )
     )
-    changes, ckpt = _paths(root)
-    keys = ["machine_name", "player_side"]
-    run_until_caught_up(agg, changes, ckpt, keys)
-    cur = current_rows(spark, changes, agg.schema, keys)
-    return as_double(cur.withColumn("rate", payout_rate("ticket_out", "coin_in")), "ticket_out", "coin_in")
+
+    def with_rate(sums: DataFrame) -> DataFrame:
+        return as_double(sums.withColumn("rate", payout_rate("ticket_out", "coin_in")), "ticket_out", "coin_in")
+
+    return _keep_groups(spark, agg, root, ["machine_name", "player_side"], with_rate)
 
 
 def reconciliation_stream(
@@ -147,7 +161,7 @@ def reconciliation_stream(
     root: str,
     feeds: tuple[BankFeed, ...] = DEFAULT_BANK_FEEDS,
 ) -> DataFrame:
-    """Keep per-day POS and bank sums current for start..end, then lay them on the calendar.
+    """Keep the daily comparison of POS and bank sums current for every day of start..end.
 
     The three streams are unioned and summed by day in one stateful
     aggregate; settlements that arrive days late still update their day.
@@ -174,21 +188,16 @@ def reconciliation_stream(
     for p in parts[1:]:
         unioned = unioned.unionByName(p)
     agg = unioned.groupBy("day").agg(*[F.sum(c).alias(c) for c in ["pos", *[f.name for f in feeds]]])
-    changes, ckpt = _paths(root)
-    run_until_caught_up(agg, changes, ckpt, ["day"])
-    cur = current_rows(spark, changes, agg.schema, ["day"])
-    zero = F.lit(0).cast(MEASURE_TYPE)
-    days = R.calendar(spark, lo, hi)
-    filled = days.join(cur, "day", "left").select(
-        "day", *[F.coalesce(F.col(c), zero).alias(c) for c in ["pos", *[f.name for f in feeds]]]
-    )
-    bank_total = sum((F.col(f.name) for f in feeds[1:]), F.col(feeds[0].name))
-    out = filled.withColumn("bank_total", bank_total).withColumn("difference", F.col("bank_total") - F.col("pos"))
-    return as_double(
-        out.select("day", "pos", *[f.name for f in feeds], "bank_total", "difference",
-                   (F.col("difference") < 0).alias("shortfall")),
-        "pos", *[f.name for f in feeds], "bank_total", "difference",
-    )
+    sources = ["pos", *[f.name for f in feeds]]
+
+    def compared(sums: DataFrame) -> DataFrame:
+        filled = sums.select("day", *[F.coalesce(F.col(c), F.lit(0).cast(MEASURE_TYPE)).alias(c) for c in sources])
+        bank_total = sum((F.col(f.name) for f in feeds[1:]), F.col(feeds[0].name))
+        out = filled.withColumn("bank_total", bank_total).withColumn("difference", F.col("bank_total") - F.col("pos"))
+        return as_double(out.withColumn("shortfall", F.col("difference") < 0), *sources, "bank_total", "difference")
+
+    calendar = R.calendar(spark, lo, hi).select("day", *[nul.alias(c) for c in sources])
+    return _keep_groups(spark, agg, root, ["day"], compared, calendar)
 
 
 _MANIFEST_SCHEMA = T.StructType(
