@@ -12,10 +12,12 @@ exact:
    miss, so passages shared by many documents open no long lists. Classes that
    meet in some list go through the same again with a longer sketch.
 3. Within a list, every class is first compared with a few hubs, in two turns.
-   That joins large groups of copies without looking at all their pairs;
-   afterwards only pairs from different groups are left. Those are compared
-   unless the values before the first shared one are too many for the sets to
-   be similar.
+   That joins large groups of copies without looking at all their pairs. Classes
+   that still share a list with another group then get lists of their full sets,
+   whose bounds are exact: two classes only meet if the values rarer than the
+   first shared one are few enough for the sets to be similar. Copies that were
+   changed too much have that many values of their own and meet nobody, however
+   large their group is.
 4. Each comparison estimates the similarity from the union of both sketches and
    confirms it on the full sets.
 
@@ -42,6 +44,8 @@ SIMILAR_PERCENT = 75
 SKETCH_SIZE = 64
 #: Retained values of the documents that the first, shorter sketches leave as candidates.
 LONG_SKETCH_SIZE = 256
+#: A sketch of this size always holds the full set.
+FULL_SET = 1 << 40
 HUBS = 3
 #: Classes that one task compares with the same other class.
 VISITS = 512
@@ -134,14 +138,14 @@ def _rare_lists(shared: DataFrame, sketch_size: int) -> DataFrame:
     return ranked.where("left >= common")
 
 
-def _long_sketches(sets: DataFrame) -> DataFrame:
-    """The LONG_SKETCH_SIZE smallest values (value, class_id, n) of full sets."""
+def _smallest_values(sets: DataFrame, size: int) -> DataFrame:
+    """The ``size`` smallest values (value, class_id, n) of full sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 own = np.frombuffer(batch.column(1)[row].as_buffer(), np.int64)
-                head = own[:LONG_SKETCH_SIZE]
+                head = own[:size]
                 yield pa.RecordBatch.from_arrays([pa.array(head), pa.repeat(batch.column(0)[row], len(head)), pa.array(np.full(len(head), len(own)))], names=["value", "class_id", "n"])
 
     return sets.mapInArrow(run, f"value long, class_id {sets.schema['class_id'].dataType.simpleString()}, n long")
@@ -226,10 +230,14 @@ def _hub_pairs(named: DataFrame, turn: int) -> DataFrame:
     return met.where((F.col("component") != F.col("hub.component")) & _near_size(F.col("hub.n"))).select(F.col("hub.class_id").alias("a"), F.col("class_id").alias("b")).distinct()
 
 
-def _pairs_apart(named: DataFrame) -> DataFrame:
-    """All pairs that share a list, may match and are in different groups."""
-    other = named.select("value", *(F.col(c).alias(f"other_{c}") for c in named.columns if c != "value"))
-    apart = named.join(other, "value").where((F.col("component") < F.col("other_component")) & _may_match("other_"))
+def _pairs_apart(named: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs that share a list, may match and are in different groups, by lists of their full sets."""
+    mixed_lists = named.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    open_ = named.join(mixed_lists, "value", "left_semi").select("class_id", "component").distinct().checkpoint()
+    values = _smallest_values(sets.join(open_, "class_id", "left_semi"), FULL_SET)
+    lists = _rare_lists(_shared_values(values).checkpoint(), FULL_SET).join(open_, "class_id").checkpoint()
+    other = lists.select("value", *(F.col(c).alias(f"other_{c}") for c in lists.columns if c != "value"))
+    apart = lists.join(other, "value").where((F.col("component") < F.col("other_component")) & _may_match("other_"))
     return apart.select(F.col("class_id").alias("a"), F.col("other_class_id").alias("b")).distinct()
 
 
@@ -242,13 +250,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     lists = _rare_lists(_shared_values(values).checkpoint(), SKETCH_SIZE)
     met = lists.groupBy("value").agg(F.count("*").alias("members")).where("members > 1")
     sets = _full_sets(docs, lists.join(met, "value").select("class_id").distinct()).checkpoint()
-    lists = _rare_lists(_shared_values(_long_sketches(sets)).checkpoint(), LONG_SKETCH_SIZE).checkpoint()
+    lists = _rare_lists(_shared_values(_smallest_values(sets, LONG_SKETCH_SIZE)).checkpoint(), LONG_SKETCH_SIZE).checkpoint()
     met = lists.groupBy("value").agg(F.count("*").alias("members")).where("members > 1").select("value")
     lists = lists.join(met, "value").checkpoint()
 
     links = confirm(_hub_pairs(lists.withColumn("component", F.col("class_id")), 0), sets).checkpoint()
     links = links.unionByName(confirm(_hub_pairs(_in_groups(lists, links), 1), sets)).checkpoint()
-    links = links.unionByName(confirm(_pairs_apart(_in_groups(lists, links)), sets))
+    links = links.unionByName(confirm(_pairs_apart(_in_groups(lists, links), sets), sets))
     groups = components(links).withColumnRenamed("node", "class_id")
 
     named_classes = classes.select(*marks, "class_id").join(groups, "class_id", "left").select(*marks, F.coalesce("component", "class_id").alias("component_id"))
