@@ -11,8 +11,8 @@ exact:
    lists of its rarest values, just as many as a similar partner cannot all
    miss, so passages shared by many documents open no long lists. Classes that
    meet in some list go through the same again with a longer sketch.
-3. Within a list, every class is first compared with a few hubs, in two turns.
-   That joins large groups of copies without looking at all their pairs. Classes
+3. Within a list, every class is first compared with one hub, the copy that was
+   changed least. That joins large groups without looking at all their pairs. Classes
    that still share a list with another group then get lists of their full sets,
    whose bounds are exact: two classes only meet if the values rarer than the
    first shared one are few enough for the sets to be similar. Copies that were
@@ -46,7 +46,6 @@ SKETCH_SIZE = 64
 LONG_SKETCH_SIZE = 256
 #: A sketch of this size always holds the full set.
 FULL_SET = 1 << 40
-HUBS = 3
 #: Classes that one task compares with the same other class.
 VISITS = 512
 
@@ -121,8 +120,8 @@ def _rare_lists(shared: DataFrame, sketch_size: int) -> DataFrame:
     """The inverted lists that each class has to enter.
 
     A row has the value, class_id and n, the number of values that a similar
-    partner must share (common), and how many values are left from this one on
-    in order of rarity.
+    partner must share (common), how many values are left from this one on in
+    order of rarity, and the share of values that no other class has (alone).
 
     A sketch that holds its whole set, and that of any similar partner, must
     share the exact part; larger sets share it up to chance.
@@ -134,7 +133,7 @@ def _rare_lists(shared: DataFrame, sketch_size: int) -> DataFrame:
     counted = shared.join(shared.groupBy("value").agg(F.count("*").alias("held_by")), "value")
     alone = size - F.count("*").over(own)  # values that no other class holds come first in order of rarity
     rank = alone + F.row_number().over(own.orderBy("held_by", "value"))
-    ranked = counted.select("value", "class_id", "n", whole.alias("whole"), common.alias("common"), (size - rank + 1).alias("left"))
+    ranked = counted.select("value", "class_id", "n", whole.alias("whole"), common.alias("common"), (size - rank + 1).alias("left"), (alone / size).alias("alone"))
     return ranked.where("left >= common")
 
 
@@ -220,14 +219,15 @@ def _in_groups(lists: DataFrame, links: DataFrame) -> DataFrame:
     return lists.join(groups, "class_id", "left").withColumn("component", F.coalesce("component", "class_id")).checkpoint()
 
 
-def _hub_pairs(named: DataFrame, turn: int) -> DataFrame:
-    """Pairs of every class with the hubs of its lists, where they are in different groups."""
-    me = F.struct("class_id", "n", "component")
-    # The smallest set of a list is nearest to what its members share.
-    drawn = [F.min_by(me, F.xxhash64("class_id", F.lit(turn * HUBS + i))) for i in range(1, HUBS)]
-    hubs = named.groupBy("value").agg(F.array(F.min_by(me, F.struct("n", "class_id")), *drawn).alias("hubs"))
-    met = named.join(hubs, "value").withColumn("hub", F.explode(F.array_distinct("hubs")))
-    return met.where((F.col("component") != F.col("hub.component")) & _near_size(F.col("hub.n"))).select(F.col("hub.class_id").alias("a"), F.col("class_id").alias("b")).distinct()
+def _hub_pairs(lists: DataFrame) -> DataFrame:
+    """Pairs of every class with the hubs of its lists.
+
+    A copy with few values of its own is nearest to what the members of a list share.
+    """
+    me = F.struct("class_id", "n")
+    hubs = lists.groupBy("value").agg(F.min_by(me, F.struct("alone", "n", "class_id")).alias("hub"))
+    met = lists.join(hubs, "value").where((F.col("class_id") != F.col("hub.class_id")) & _near_size(F.col("hub.n")))
+    return met.select(F.col("hub.class_id").alias("a"), F.col("class_id").alias("b")).distinct()
 
 
 def _pairs_apart(named: DataFrame, sets: DataFrame) -> DataFrame:
@@ -254,8 +254,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     met = lists.groupBy("value").agg(F.count("*").alias("members")).where("members > 1").select("value")
     lists = lists.join(met, "value").checkpoint()
 
-    links = confirm(_hub_pairs(lists.withColumn("component", F.col("class_id")), 0), sets).checkpoint()
-    links = links.unionByName(confirm(_hub_pairs(_in_groups(lists, links), 1), sets)).checkpoint()
+    links = confirm(_hub_pairs(lists), sets).checkpoint()
     links = links.unionByName(confirm(_pairs_apart(_in_groups(lists, links), sets), sets))
     groups = components(links).withColumnRenamed("node", "class_id")
 
