@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -92,16 +93,27 @@ def _with_optional_fields(records: DataFrame) -> DataFrame:
 
 
 def canonical_turns(records: DataFrame) -> Column:
-    """The turns of each record, by the layout that its fingerprint selects."""
+    """The turns of each record, by the layout that its fingerprint selects.
+
+    Every layout has a fingerprint of its own fields, so fields that belong to
+    others don't disturb it. If several know theirs, the one with most filled
+    fields is taken, and of equals the first.
+    """
     paths = filled_paths(records.schema)
-    known = sorted({path for layout in LAYOUTS for path in layout.always + layout.maybe} & set(paths))
-    fingerprint = F.xxhash64(F.concat_ws(",", *(F.when(paths[path], F.lit(path)) for path in known)))
-    turns = F.expr(f"cast(array() as {TURNS})")
+    fits, read = [], []
     for layout in LAYOUTS:
-        if not set(layout.always + layout.maybe) <= set(paths):
+        own = sorted(layout.always + layout.maybe)
+        if not set(own) <= set(paths):
             continue
         forms = [sorted(layout.always + some) for n in range(len(layout.maybe) + 1) for some in combinations(layout.maybe, n)]
-        turns = F.when(fingerprint.isin([F.xxhash64(F.lit(",".join(form))) for form in forms]), layout.turns().cast(TURNS)).otherwise(turns)
+        fingerprint = F.xxhash64(F.concat_ws(",", *(F.when(paths[path], F.lit(path)) for path in own)))
+        filled = reduce(Column.__add__, [paths[path].cast("int") for path in own])
+        fits.append(F.when(fingerprint.isin([F.xxhash64(F.lit(",".join(form))) for form in forms]), filled))
+        read.append(layout.turns().cast(TURNS))
+    turns = F.expr(f"cast(array() as {TURNS})")
+    best = F.greatest(*fits, F.lit(None).cast("int"), F.lit(None).cast("int"))
+    for fit, own_turns in reversed([*zip(fits, read)]):
+        turns = F.when(fit == best, own_turns).otherwise(turns)
     return turns
 
 

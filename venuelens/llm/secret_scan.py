@@ -94,7 +94,7 @@ def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
 
 def train(findings: DataFrame, trees: int = 20, depth: int = 6) -> tuple[RandomForestClassificationModel, list[str]]:
     """A forest, and its dictionary, from findings (value, path, before, after, is_secret)."""
-    findings = findings.limit(MOST_FINDINGS)
+    findings = findings.orderBy(F.xxhash64("value", "before", "after")).limit(MOST_FINDINGS)
     dictionary = common_words(findings)
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(findings, dictionary))
     forest = RandomForestClassifier(labelCol="label", numTrees=trees, maxDepth=depth, seed=7)
@@ -109,6 +109,13 @@ def score(findings: DataFrame, model: RandomForestClassificationModel, dictionar
 
 
 def find_secrets(docs: DataFrame, labelled: DataFrame, path: str = "source", least_score: float = 0.5) -> DataFrame:
-    """doc_id, nth, value and score of every candidate that the forest takes for a secret."""
+    """doc_id, nth, value and score of every candidate that the forest takes for a secret.
+
+    Without labelled findings of both kinds there is nothing to learn from; every
+    candidate is then reported, with a null score.
+    """
+    found = candidates(docs, path)
+    if labelled.select("is_secret").distinct().count() < 2:
+        return found.select("doc_id", "nth", "value", F.lit(None).cast("double").alias("score"))
     model, dictionary = train(labelled)
-    return score(candidates(docs, path), model, dictionary).where(F.col("score") >= least_score).select("doc_id", "nth", "value", "score")
+    return score(found, model, dictionary).where(F.col("score") >= least_score).select("doc_id", "nth", "value", "score")

@@ -3,21 +3,24 @@
 The tokenizers that this module serves drop white space before they look for
 subwords, so a text's ids are the ids of its space-separated pieces in a row.
 Pieces repeat far more often than texts do: each worker process remembers the
-ids of those it has met and only passes new ones to the tokenizer.
+ids of those it has met and only passes new ones to the tokenizer, many at once.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 
 #: Pieces and plain words that a worker process remembers; it starts afresh beyond that.
 REMEMBERED = 600_000, 1_000_000
-_BREAKS = str.maketrans("\t\n\r", "   ")
+#: Characters of text whose pieces are looked up together.
+TOGETHER = 1 << 22
 #: A word of Latin letters with at most one mark behind it.
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?|]?)")
 _known: dict[str, WordIds] = {}
@@ -34,6 +37,10 @@ class WordIds(dict):
         self.words: dict[str, bytes] = {}
         # With tokenizers that ignore case and set marks apart, "Word," needs no ids besides those of "word" and ",".
         self.splits_marks = self.ids("Über,") == self.ids("über") + self.ids(",")
+        # Ids that end a word, by which the ids of many words in a row can be told apart.
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
 
     def ids(self, piece: str) -> bytes:
         """The tokenizer's own ids of a piece."""
@@ -61,13 +68,45 @@ class WordIds(dict):
         self[piece] = found
         return found
 
-    def encode(self, text: str) -> bytes:
-        """All ids of a text."""
-        return b"".join(map(self.__getitem__, text.translate(_BREAKS).split(" ")))
+    def _learn_words(self, pieces: list[str]) -> None:
+        """Look up all plain words among the pieces that are new in one go; one by one takes twice as long."""
+        plain = (_PLAIN.fullmatch(piece) for piece in pieces if piece not in self) if self.splits_marks else ()
+        new = [*{found[1].lower() for found in plain if found} - self.words.keys()]
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, self.dtype)
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(new):  # left to word()
+            return
+        if len(self.words) + len(new) > REMEMBERED[1]:
+            self.words.clear()
+        raw, cuts = ids.tobytes(), [0, *(ends * self.dtype.itemsize).tolist()]
+        self.words.update(zip(new, map(raw.__getitem__, map(slice, cuts, cuts[1:]))))
 
-    def encode_all(self, texts: Iterable[str | None]) -> list[bytes]:
+    def encode_all(self, texts: Sequence[str | None]) -> list[bytes]:
         """All ids of each text; null counts as empty."""
-        return [self.encode(text) if text else b"" for text in texts]
+        out, begin, size = [], 0, 0
+        for end, text in enumerate(texts, 1):
+            size += len(text or "")
+            if size >= TOGETHER or end == len(texts):
+                out += self._encode_together(texts[begin:end])
+                begin, size = end, 0
+        return out
+
+    def _encode_together(self, texts: Sequence[str | None]) -> list[bytes]:
+        """Each distinct piece of all texts is looked up once; numpy puts the ids in the texts' order."""
+        plain = pa.array([(text or "").replace("\t", " ").replace("\n", " ").replace("\r", " ") for text in texts], pa.large_string())
+        pieces = pc.split_pattern(plain, " ")
+        coded = pieces.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        self._learn_words(distinct)
+        found = [self[piece] for piece in distinct]
+        sizes = np.array([len(ids) for ids in found], np.int64) // self.dtype.itemsize
+        known, first = np.frombuffer(b"".join(found), self.dtype), np.cumsum(sizes) - sizes
+        which = coded.indices.to_numpy()
+        counts = sizes[which]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        ids = known[np.arange(ends[-1]) + np.repeat(first[which] - ends[:-1], counts)]
+        cuts = ends[pieces.offsets.to_numpy()]
+        return [ids[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
 
 
 def word_ids(path: str) -> WordIds:
