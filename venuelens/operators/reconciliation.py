@@ -159,7 +159,8 @@ def settlement_lag_profile(transactions: DataFrame, bank: str, time_col: str, se
     return as_double(agg.select(F.lit(bank).alias("bank"), "lag_days", "transactions", "amount"), "amount")
 
 
-def _three_digits(code: Column) -> Column:
+def three_digits(code: Column) -> Column:
+    """The code of a known store, or null."""
     return F.when(code.rlike("^[0-9]{3}$"), code)
 
 
@@ -181,7 +182,7 @@ def reconcile_stores(
     for feed, table, code in sources:
         own = (
             table.where(F.col(feed.date_col).isNotNull())
-            .groupBy(_three_digits(code).alias("store_code"), F.trunc(F.to_date(feed.date_col), "month").alias("month"))
+            .groupBy(three_digits(code).alias("store_code"), F.trunc(F.to_date(feed.date_col), "month").alias("month"))
             .agg(F.sum(F.col(feed.amount_col).cast(MEASURE_TYPE)).alias("amount"))
             .select("store_code", "month", *[(F.col("amount") if name == feed.name else F.lit(None).cast(MEASURE_TYPE)).alias(name) for name in names])
         )

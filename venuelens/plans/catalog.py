@@ -719,3 +719,22 @@ def store_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rate_band_tables(spark: SparkSession, tables_dir: str, by: str = "ticket_out", descending: bool = False) -> DataFrame:
     """Game and card rates per side and per machine, in bands ordered by a measure of the user's choice."""
     return L.rate_band_tables(machine_sums(spark, tables_dir), cleaned_leak(spark, tables_dir), by, descending)
+
+
+def missing_feed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days for which a store's sales, settlements or machine log never came in."""
+    from venuelens.config import DEFAULT_BANK_FEEDS
+    from venuelens.operators import feeds
+
+    pos = pos_lines(spark, tables_dir)
+    tables = [("pos", pos, R.three_digits(F.right("outlet", F.lit(3))), "business_date"), ("machine", cleaned_log(spark, tables_dir), feeds.machine_store_code(), "day")]
+    tables += [(feed.name, T.read_table(spark, tables_dir, feed.table), R.three_digits(F.substring(feed.terminal_col, 2, 3)), feed.date_col) for feed in DEFAULT_BANK_FEEDS]
+    return feeds.missing_feed_days(feeds.feed_days(tables), pos.agg(F.to_date(F.max("business_date")).alias("day")).scalar())
+
+
+def shortfall_causes_job(spark: SparkSession, tables_dir: str, start: str = "2024-01-01", end: str = "2024-06-30") -> DataFrame:
+    """Each day's gap between takings and settlements, split into its causes."""
+    from venuelens.plans import jobs
+    from venuelens.plans.storage import run_folder
+
+    return jobs.shortfall_causes_job(spark, tables_dir, start, end, run_folder(spark, "shortfall_causes"))

@@ -23,7 +23,8 @@ from venuelens.operators import machines as M
 from venuelens.operators import reconciliation as R
 from venuelens.operators import sales as S
 from venuelens.operators.common import as_double
-from venuelens.operators.repeats import repeated_rows, repeats_by_day
+from venuelens.operators.feeds import shortfall_causes
+from venuelens.operators.repeats import repeated_rows, repeats_by_day, without_repeats
 from venuelens.plans.storage import join_path
 from venuelens.sinks.exports import by_folder, rate_summary_table
 from venuelens.sources import tables as TB
@@ -172,6 +173,23 @@ def repeated_records_job(
     return repeats_by_day(spark.read.parquet(path))
 
 
+def shortfall_causes_job(spark: SparkSession, tables_dir: str, start, end, output_root: str) -> DataFrame:
+    """Write why settlements differ from takings on every day of start..end to ``<root>/causes``; returns the written table.
+
+    Only bank A records when a transaction was made, so the other bank's delays stay unexplained.
+    """
+    bank = next(feed for feed in DEFAULT_BANK_FEEDS if feed.name == "bca")
+    pos, timed = (TB.read_table(spark, tables_dir, feed.table) for feed in (POS_FEED, bank))
+    daily = R.reconcile_daily(spark, pos, TB.scan_settlements(spark, tables_dir, start, end), start, end)
+    repeats = repeated_records_job(spark, tables_dir, output_root)
+    causes = shortfall_causes(
+        daily, repeats, without_repeats(pos, POS_FEED.id_col), without_repeats(timed, bank.id_col), POS_FEED, bank, "trx_datetime"
+    )
+    path = join_path(output_root, "causes")
+    _write(causes, path)
+    return spark.read.parquet(path)
+
+
 def machine_rate_job(spark: SparkSession, log_raw: DataFrame, output_root: str) -> DataFrame:
     """Monthly arcade job over the whole machine log.
 

@@ -910,3 +910,30 @@ ORACLE_SQL.update(
         "rate_band_tables": RATE_BAND_TABLES_SQL,
     }
 )
+
+_CODE = "CASE WHEN regexp_full_match({0}, '[0-9]{{3}}') THEN {0} END"
+MISSING_FEED_DAYS_SQL = f"""
+WITH l AS (SELECT CAST(max(business_date) AS DATE) AS last FROM pos_sales),
+p AS (SELECT DISTINCT * FROM (
+  SELECT {_CODE.format('right(outlet, 3)')} AS code, 'pos' AS feed, CAST(business_date AS DATE) AS day FROM pos_sales
+  UNION ALL SELECT {_CODE.format('substr(terminal_id, 2, 3)')}, 'bca', process_effective_date FROM bca_transactions
+  UNION ALL SELECT {_CODE.format('substr(tid, 2, 3)')}, 'bri', tgl_trx FROM bri_transactions
+  UNION ALL SELECT {_CODE.format(f"right({_trim('store')}, 3)")}, 'machine', day FROM ({CLEANED_LOG_SQL})) WHERE code IS NOT NULL AND day IS NOT NULL),
+due AS (SELECT code, feed, CAST(unnest(generate_series(min(day), max(last), INTERVAL 1 DAY)) AS DATE) AS day FROM p, l GROUP BY code, feed),
+gone AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY code, feed ORDER BY day) AS INTEGER) AS island FROM due ANTI JOIN p USING (code, feed, day))
+SELECT code AS store_code, feed, min(day) AS first_day, max(day) AS last_day, count(*) AS days, max(day) = max(last) AS ongoing
+FROM gone, l GROUP BY code, feed, island
+"""
+SHORTFALL_CAUSES_JOB_SQL = f"""
+WITH pos AS (SELECT * EXCLUDE (row_id) FROM pos_sales GROUP BY ALL), bca AS (SELECT * EXCLUDE (trx_id) FROM bca_transactions GROUP BY ALL),
+c AS (
+  SELECT day, CASE WHEN feed = 'pos' THEN -amount ELSE amount END AS r, 0 AS c, 0 AS t FROM ({REPEATED_RECORDS_SQL})
+  UNION ALL SELECT CAST(business_date AS DATE), 0, -coalesce(gross_sales_all_incl, 0), 0 FROM pos WHERE lower({_trim('tender')}) = 'cash'
+  UNION ALL SELECT process_effective_date, 0, 0, coalesce(gross_amount, 0) FROM bca
+  UNION ALL SELECT CAST(trx_datetime AS DATE), 0, 0, -coalesce(gross_amount, 0) FROM bca),
+s AS (SELECT day, sum(r) AS r, sum(c) AS c, sum(t) AS t FROM c GROUP BY day)
+SELECT day, difference, CAST(coalesce(r, 0) AS DOUBLE) AS repeats, CAST(coalesce(c, 0) AS DOUBLE) AS cash, CAST(coalesce(t, 0) AS DOUBLE) AS timing,
+       difference - coalesce(r, 0) - coalesce(c, 0) - coalesce(t, 0) AS unexplained
+FROM ({RECONCILE_DAILY_SQL}) LEFT JOIN s USING (day)
+"""
+ORACLE_SQL.update({"missing_feed_days": MISSING_FEED_DAYS_SQL, "shortfall_causes_job": SHORTFALL_CAUSES_JOB_SQL})
