@@ -738,3 +738,19 @@ def shortfall_causes_job(spark: SparkSession, tables_dir: str, start: str = "202
     from venuelens.plans.storage import run_folder
 
     return jobs.shortfall_causes_job(spark, tables_dir, start, end, run_folder(spark, "shortfall_causes"))
+
+
+def month_close_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed months that late lines have changed, per outlet."""
+    from venuelens.plans import jobs
+    from venuelens.plans.storage import run_folder
+
+    return jobs.month_close_job(spark, cleaned_sales(spark, tables_dir), run_folder(spark, "month_close"))
+
+
+def outlet_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many players were inside each outlet at the busiest moment of every day; re-sent lines count once."""
+    from venuelens.operators.outlets import outlet_occupancy as occupancy
+    from venuelens.operators.repeats import without_repeats
+
+    return occupancy(S.prepare_sales(without_repeats(pos_lines(spark, tables_dir), "row_id")))

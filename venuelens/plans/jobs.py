@@ -24,6 +24,7 @@ from venuelens.operators import reconciliation as R
 from venuelens.operators import sales as S
 from venuelens.operators.common import as_double
 from venuelens.operators.feeds import shortfall_causes
+from venuelens.operators.outlets import month_closings, with_closing
 from venuelens.operators.repeats import repeated_rows, repeats_by_day, without_repeats
 from venuelens.plans.storage import join_path
 from venuelens.sinks.exports import by_folder, rate_summary_table
@@ -173,6 +174,15 @@ def repeated_records_job(
     return repeats_by_day(spark.read.parquet(path))
 
 
+def month_close_job(spark: SparkSession, sales: DataFrame, output_root: str) -> DataFrame:
+    """List the lines that came in after their month was closed in ``<root>/late_lines``; returns what they change per outlet and month."""
+    lines = with_closing(sales)
+    _write(lines.where("late").select("row_id", "outlet", "month", "gross_amount"), join_path(output_root, "late_lines"))
+    path = join_path(output_root, "months")
+    _write(month_closings(lines), path)
+    return spark.read.parquet(path)
+
+
 def shortfall_causes_job(spark: SparkSession, tables_dir: str, start, end, output_root: str) -> DataFrame:
     """Write why settlements differ from takings on every day of start..end to ``<root>/causes``; returns the written table.
 

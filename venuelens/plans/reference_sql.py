@@ -937,3 +937,26 @@ SELECT day, difference, CAST(coalesce(r, 0) AS DOUBLE) AS repeats, CAST(coalesce
 FROM ({RECONCILE_DAILY_SQL}) LEFT JOIN s USING (day)
 """
 ORACLE_SQL.update({"missing_feed_days": MISSING_FEED_DAYS_SQL, "shortfall_causes_job": SHORTFALL_CAUSES_JOB_SQL})
+
+MONTH_CLOSE_JOB_SQL = f"""
+WITH l AS (SELECT row_id, outlet, CAST(date_trunc('month', business_date) AS DATE) AS month, gross_amount FROM ({CLEANED_SALES_SQL}) WHERE business_date IS NOT NULL),
+f AS (SELECT outlet, month, min(row_id) AS first FROM l GROUP BY ALL),
+c AS (SELECT a.outlet, a.month, min(b.first) AS closing FROM f a LEFT JOIN f b ON a.outlet IS NOT DISTINCT FROM b.outlet AND b.month > a.month GROUP BY ALL)
+SELECT l.outlet, l.month, bool_or(closing IS NOT NULL) AS closed,
+       CAST(coalesce(sum(gross_amount) FILTER (WHERE closing IS NULL OR row_id < closing), 0) AS DOUBLE) AS closed_gross,
+       count(*) FILTER (WHERE row_id > closing) AS late_lines, CAST(coalesce(sum(gross_amount) FILTER (WHERE row_id > closing), 0) AS DOUBLE) AS late_gross
+FROM l JOIN c ON l.outlet IS NOT DISTINCT FROM c.outlet AND l.month = c.month GROUP BY l.outlet, l.month
+"""
+OUTLET_OCCUPANCY_SQL = f"""
+WITH once AS (SELECT min(row_id) AS row_id, * EXCLUDE (row_id) FROM pos_sales GROUP BY ALL),
+t AS (SELECT outlet, CAST(business_date AS DATE) AS day, business_date AS begun, item_qty,
+             business_date + to_hours(CAST(regexp_extract(ticket_type, '([0-9]+) Jam', 1) AS INTEGER)) AS ended
+      FROM ({CLEANED_SALES_SQL}) WHERE business_date IS NOT NULL AND item_qty > 0 AND ticket_type LIKE 'Tiket Bermain%' AND row_id IN (SELECT row_id FROM once)),
+m AS (SELECT a.outlet, a.day, a.begun, (SELECT sum(b.item_qty) FROM t b WHERE a.outlet IS NOT DISTINCT FROM b.outlet AND a.day = b.day
+                                         AND b.begun <= a.begun AND b.ended > a.begun) AS inside
+      FROM (SELECT DISTINCT outlet, day, begun FROM t) a),
+p AS (SELECT outlet, day, sum(item_qty) AS players FROM t GROUP BY ALL)
+SELECT p.outlet, p.day, CAST(players AS DOUBLE) AS players, CAST(max(inside) AS DOUBLE) AS peak_players, arg_min(begun, (-inside, begun)) AS peak_start
+FROM p JOIN m ON p.outlet IS NOT DISTINCT FROM m.outlet AND p.day = m.day GROUP BY p.outlet, p.day, players
+"""
+ORACLE_SQL.update({"month_close_job": MONTH_CLOSE_JOB_SQL, "outlet_occupancy": OUTLET_OCCUPANCY_SQL})
