@@ -1,12 +1,16 @@
 """Corpus operators against brute force and round trips, on small rows made up here."""
 
+import math
 import os
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 import tokenizers
+from pyspark.sql import functions as F
 
 from venuelens.llm import chat_format, decontamination, language_model, near_duplicates, page_text, quality_rules, queries, secret_scan, shards, source_mix, token_files
 
@@ -140,24 +144,29 @@ def test_page_text(spark):
 
 def test_language_model(docs, nothing, tokenizer, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", 20)  # most counts then come from the join
-    got = language_model.score_texts(docs, docs, tokenizer).collect()
-    texts = [language_model.WORD.findall(row.text or "") for row in docs.collect()]
-    total = sum(map(len, texts)) + len(texts)
-    assert {row.train_tokens for row in got} == {total}
-    assert sorted(row.n_tokens for row in got) == sorted(len(text) + 1 for text in texts)
-    assert all(row.n_known == row.n_tokens and row.score < 0 and row.base_score < 0 for row in got)
-    assert language_model.score_texts(nothing, docs, tokenizer).count() == 0
-
-
-def test_language_model_learns_from_all_rows_in_any_order(spark, tokenizer, monkeypatch):
-    texts = [" ".join(random.Random(i).choices(("red", "green", "blue") if i < 2100 else ("Northern", "lights,", "glow"), k=6)) for i in range(2400)]
-    rows = [(i, text, "en", "s", None) for i, text in enumerate(texts)]
-    docs = spark.createDataFrame(rows[-20:], SCHEMA)
-    score = lambda rows: [row.score for row in language_model.score_texts(docs, spark.createDataFrame(rows, SCHEMA), tokenizer).orderBy("doc_id").collect()]
+    docs = docs.select(*docs.columns, F.lit(1).alias("n"), F.lit("x").alias("units"), F.lit(2).alias("word"))
+    learn = F.col("doc_id") % 3 != 0
+    texts = [(row.doc_id, re.sub("[A-Z]+", lambda found: found[0].lower(), row.text or "").split()) for row in docs.collect()]
+    counts = Counter(word for i, text in texts if i % 3 for word in [*text, None])
+    room = sum(counts.values()) + 0.1 * (len(counts) + 1)
+    brute = sorted((i, len(text) + 1, sum(word in counts for word in [*text, None]), sum(math.log10((counts[word] + 0.1) / room) for word in [*text, None])) for i, text in texts)
+    got = sorted(language_model.score_texts(docs, learn, tokenizer).collect())
+    assert [row[:3] for row in got] == [row[:3] for row in brute]
+    assert [row.base_score for row in got] == pytest.approx([row[3] for row in brute])
+    assert {row.train_tokens for row in got} == {sum(counts.values())} and all(row.score < 0 for row in got)
+    assert language_model.score_texts(nothing, F.lit(True), tokenizer).count() == 0
+    assert {row.n_known for row in language_model.score_texts(docs, F.lit(None).cast("boolean"), tokenizer).collect()} == {0}
+
+
+def test_language_model_uses_the_text_before_in_any_order_of_rows(spark, tokenizer):
+    kinds = ("red", "green", "blue", "dark"), ("Northern", "lights,", "glow", "tonight")
+    rows = [(i, " ".join(random.Random(i).choices(kinds[i % 2], k=12)), "en", "s", None) for i in range(1200)]
+    score = lambda rows: language_model.score_texts(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") >= 100, tokenizer).where("doc_id < 100").orderBy("doc_id").collect()
     forward = score(rows)
-    assert score(rows[::-1]) == pytest.approx(forward, abs=0.01)
-    monkeypatch.setattr(language_model, "FREQUENT_PAIRS", 3)  # most pair counts then come from the join
-    assert score(rows) == pytest.approx(forward, abs=0.01)
+    # The first word tells which four of the eight words can follow: 11 of 13 tokens gain nearly log10(2).
+    gain = sum(row.score - row.base_score for row in forward) / len(forward)
+    assert gain > 0.8 * 11 * math.log10(2)
+    assert [row.score for row in score(rows[::-1])] == pytest.approx([row.score for row in forward], rel=0.05)
 
 
 def test_secret_candidates(spark):

@@ -1,381 +1,359 @@
-"""Score documents with a language model learned from the corpus.
-
-Two parts share the work. Word counts over all training documents give each
-word's overall probability. A small causal self-attention model over subword
-ids says which words fit the text so far, and also covers words never seen. A
-word's probability is the mean of both.
-
-Subwords, neighbouring subwords and word ends are counted over all training
-documents. The attention model is trained in numpy on windows drawn by a hash
-from all of them, a fixed share of the text and LEAST_WINDOWS where there are as
-many, so neither part depends on the order of the rows.
-
-The attention model reads overlapping windows: each window scores its second
-half, so every subword is scored once, with at least WINDOW / 2 earlier ones in
-sight where the text has them. It predicts the class of the next subword; how
-often a subword occurs within its class, and after the one before it, gives the
-rest.
-
-The counts of the most frequent words and neighbours travel to all tasks; every
-other count is joined to the documents that need it. Null and empty texts consist of
-their end alone. Rows that repeat a doc_id are scored one by one.
+"""Score documents with a causal self-attention model over subword ids, learned from the corpus.
+
+All texts are encoded once. A word enters the model as the mean of its
+subwords' vectors, which tell what other subwords stand near them in the
+training texts. From the words so far the model predicts the class of the next
+one: the most frequent words and the end of a text are classes of their own,
+all others are grouped by their vectors. How often a word occurs among those of
+its class gives the rest of its probability. Words never seen count as one
+further word of their class.
+
+Every training text takes part once, several times where there are few. The
+executors train copies of the small weight matrices on their own texts, and
+after each of ROUNDS rounds the copies' mean goes on. Only weights, one vector
+for each subword of the vocabulary and the FREQUENT_WORDS most frequent words
+pass through the driver, whatever the size of the corpus; all other word counts
+are joined to the documents that need them.
+
+Scoring reads overlapping windows: each window scores its second half, so every
+word is scored once, with at least WINDOW / 2 earlier ones in sight where the
+text has them. Null and empty texts consist of their end alone. Rows that repeat
+a doc_id are scored one by one. An empty table gives an empty result, and
+without training texts all words are equally unknown.
 """
 
 from __future__ import annotations
 
-import itertools
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.llm.subwords import word_ids
-from venuelens.llm.words import HASH_BASE, LOWER_CASE, U64, mixed, slices, split_words, text_bytes
+from venuelens.llm.words import LOWER_CASE, slices, split_words, text_bytes
+from venuelens.plans.storage import run_folder
 
 WINDOW = 64
-WIDTH = 16
-#: Share of the word counts in a word's probability; the subword model has the rest.
-COUNTED = 0.7
-#: Weight of the attention model against counted pairs of subwords.
-PRIOR = 100.0
-CLASSES = 64
-#: A training window may start at every so many characters.
-SPACING = 100
-#: Share of these windows that the attention model is trained on.
-SHARE = 1 / 256
-BATCH = 64
-LEAST_WINDOWS = 300 * BATCH
+BATCH = 64  # windows
+#: Sizes of word vectors, of what attention compares, and of the state that classes are predicted from.
+WIDTH, MATCHED, STATE = 32, 16, 48
+#: Classes: the end of a text, groups of words, and single frequent words.
+GROUPS, SINGLE = 63, 64
+CLASSES = 1 + GROUPS + SINGLE
+NEAR = 8  # words that count as neighbours
+ROUNDS = 4
+LEAST_STEPS = 400
 FREQUENT_WORDS = 1 << 18
-FREQUENT_PAIRS = 1 << 20
 END = -(1 << 63)  # stands for the end of a text among the word hashes
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-#: Chance that a word has capitals beyond A-Z, which the subword ids don't show.
-OTHER_CAPITALS = 0.02
+NOTHING, END_UNIT, FIRST_UNIT = 0, 1, 2  # a word without subwords, the end of a text, the first subword
+SLICE = 1 << 20
+#: Lower case, and a space for all white space.
+PLAIN = LOWER_CASE.copy()
+PLAIN[0x09:0x0E] = 0x20
 
 
-@dataclass
-class Attention:
-    """One causal self-attention layer that predicts classes of subwords."""
+def _spread(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """first[i], first[i] + 1, ... (counts[i] numbers) for every i."""
+    return np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
 
-    weights: dict[str, np.ndarray]
-    group: np.ndarray  # class of each subword
-    inside: np.ndarray  # log10 probability of a subword within its class
-    stops: np.ndarray  # log10 probabilities that a word goes on or ends after a subword
-    counts: np.ndarray  # of single subwords
-    pairs: np.ndarray  # frequent neighbouring subwords, as first * size + second, in order
-    pair_counts: np.ndarray
-    all_pairs: bool  # whether no other pair was seen
-
-    def times_seen(self, pair: np.ndarray) -> np.ndarray:
-        """How often neighbouring subwords were seen; -1 where only the table of all pairs tells."""
-        other = 0 if self.all_pairs else -1
-        if not len(self.pairs):
-            return np.full(len(pair), other)
-        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == pair, self.pair_counts[at], other)
-
-    def forward(self, seen: np.ndarray, valid: np.ndarray, first: int) -> dict[str, np.ndarray]:
-        """Class probabilities after the inputs first.. of each window, and what training needs."""
-        w = self.weights
-        x = w["embed"][seen] + w["place"]
-        q, k, v = x[:, first:] @ w["query"], x @ w["key"], x @ w["value"]
-        fit = q @ k.transpose(0, 2, 1) / np.float32(np.sqrt(WIDTH))
-        causal = np.arange(seen.shape[1]) <= np.arange(first, seen.shape[1])[:, None]
-        fit = np.where(causal & valid[:, None, :], fit, np.float32(-1e9))
-        look = np.exp(fit - fit.max(-1, keepdims=True))
-        look /= look.sum(-1, keepdims=True)
-        met = look @ v
-        state = np.tanh(x[:, first:] @ w["own"] + met)
-        out = state @ w["out"] + w["bias"]
-        out = np.exp(out - out.max(-1, keepdims=True))
-        return {"x": x, "q": q, "k": k, "v": v, "look": look, "state": state, "chance": out / out.sum(-1, keepdims=True)}
 
-    def step(self, seen: np.ndarray, valid: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradient of the mean log probability of the wanted classes."""
-        w, f, scale = self.weights, self.forward(seen, valid, 0), np.float32(1 / np.sqrt(WIDTH))
-        d = -f["chance"]
-        np.put_along_axis(d, wanted[..., None], np.take_along_axis(d, wanted[..., None], -1) + 1, -1)
-        d = d * valid[..., None] / np.float32(valid.sum())
-        flat = lambda a: a.reshape(-1, a.shape[-1])
-        grad = {"out": flat(f["state"]).T @ flat(d), "bias": flat(d).sum(0)}
-        d = (d @ w["out"].T) * (1 - f["state"] ** 2)
-        grad["own"], dx = flat(f["x"]).T @ flat(d), d @ w["own"].T
-        look = d @ f["v"].transpose(0, 2, 1)
-        look = f["look"] * (look - (look * f["look"]).sum(-1, keepdims=True)) * scale
-        for name, part in (("value", f["look"].transpose(0, 2, 1) @ d), ("query", look @ f["k"]), ("key", look.transpose(0, 2, 1) @ f["q"])):
-            grad[name], dx = flat(f["x"]).T @ flat(part), dx + part @ w[name].T
-        grad["place"], grad["embed"] = dx.sum(0), np.zeros_like(w["embed"])
-        np.add.at(grad["embed"], seen, dx)
-        return grad
+def encode(docs: DataFrame, learn: Column, tokenizer: str) -> DataFrame:
+    """doc_id, text, learn and units of every text, in mixed order, written and read back.
+
+    Units are subword ids, shifted to make room for NOTHING and END_UNIT, times
+    two; the last one of a word is odd.
+    """
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = word_ids(tokenizer)
+        end = np.array([2 * END_UNIT + 1], "<u4").tobytes()
+        for part in (part for batch in batches for part in slices(batch, "text")):
+            data, offsets = text_bytes(part.column(1))
+            plain = pa.LargeStringArray.from_buffers(part.num_rows, pa.py_buffer(offsets), pa.py_buffer(PLAIN[data]))
+            words = pc.split_pattern(plain, " ")
+            coded = words.flatten().dictionary_encode()
+            names = coded.dictionary.to_pylist()
+            ids, sizes = known.look_up(names)
+            lacking = (sizes == 0) & np.array([name != "" for name in names], bool)
+            units = 2 * np.insert(ids.astype(np.int64) + FIRST_UNIT, np.cumsum(sizes)[lacking], NOTHING)
+            sizes[lacking] = 1
+            ends = np.cumsum(sizes)
+            units[ends[sizes > 0] - 1] += 1
+            which = coded.indices.to_numpy()
+            units = units[_spread((ends - sizes)[which], sizes[which])].astype("<u4")
+            cuts = np.concatenate([[0], np.cumsum(sizes[which])])[words.offsets.to_numpy()]
+            found = [units[a:b].tobytes() + end for a, b in zip(cuts[:-1], cuts[1:])]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.binary())], names=["doc_id", "text", "learn", "units"])
+
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    rows = docs.select("doc_id", text.alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    mixed = rows.repartition(F.xxhash64("doc_id", "text")).sortWithinPartitions(F.xxhash64("text", "doc_id"))
+    folder = run_folder(docs.sparkSession, "language-model")
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    mixed.mapInArrow(run, f"doc_id {kind}, text string, learn boolean, units binary").write.option("compression", "zstd").parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
+class Tokens:
+    """The words and ends of consecutive texts."""
+
+    def __init__(self, text: pa.Array, units: pa.Array):
+        data, offsets = text_bytes(units)
+        marked = data.view("<u4")
+        self.units = (marked >> 1).astype(np.int32)
+        self.stop = np.flatnonzero(marked & 1) + 1  # of each token among the units
+        self.first = np.searchsorted(self.stop, offsets // 4, "right")  # text i has tokens first[i]:first[i + 1]
+        self.hash = np.full(len(self.stop), END, np.int64)
+        inner = np.ones(len(self.stop), bool)
+        inner[self.first[1:] - 1] = False
+        self.hash[inner] = split_words(*text_bytes(text), fold=LOWER_CASE).hash.view(np.int64)
+
+    @property
+    def text(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
+
+    def sums(self, table: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+        """Sum of the units' rows of a table for the tokens low:high, and how many units each has."""
+        start = np.concatenate([[0], self.stop])[low:high]
+        return np.add.reduceat(table[self.units[start[0] : self.stop[high - 1]]], start - start[0]), self.stop[low:high] - start
 
-def _classes(near: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Group subwords that stand among the same neighbours (k-means on projected neighbour counts)."""
-    near = near - counts[:, None] * near.sum(0) / max(1, counts.sum())
-    near = (near / (np.linalg.norm(near, axis=1, keepdims=True) + 1e-6)).astype(np.float32)
-    middle = near[np.argsort(-counts, kind="stable")[:CLASSES]]
-    for _ in range(15):
-        group = (near @ middle.T).argmax(1)
-        for c in range(len(middle)):
-            if (group == c).any():
-                middle[c] = near[group == c].mean(0)
-                middle[c] /= np.linalg.norm(middle[c]) + 1e-6
-    return group
 
+@dataclass
+class Vectors:
+    """A vector for each unit, and the middle of each group of words."""
 
-def _stream(texts: list[str | None], known) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Subword ids of texts (an end, id 0, after each; others shifted by 1), ids per word, and words with other capitals."""
-    ids, sizes, capitals = [], [], []
-    for text in texts:
-        for word in WORD.findall(text or ""):
-            raw = known[word]
-            ids.append(raw)
-            sizes.append(len(raw))
-            capitals.append(not word.isascii() and any(c > "\x7f" and c.isupper() for c in word))
-        ids.append(b"\xff" * known.dtype.itemsize)
-        sizes.append(known.dtype.itemsize)
-        capitals.append(False)
-    one = np.frombuffer(b"".join(ids), known.dtype)
-    shifted = one.astype(np.int64) + 1
-    shifted[one == np.iinfo(known.dtype).max] = 0
-    return shifted, np.array(sizes, np.int64) // known.dtype.itemsize, np.array(capitals, bool)
+    units: np.ndarray
+    middle: np.ndarray
 
+    def of(self, tokens: Tokens, low: int, high: int) -> np.ndarray:
+        total, n = tokens.sums(self.units, low, high)
+        return total / n[:, None].astype(np.float32)
 
-def vocabulary(tokenizer: str) -> int:
-    """Number of subword ids as _stream gives them."""
-    return max(word_ids(tokenizer).tokenizer.get_vocab().values()) + 2
+    def groups(self, tokens: Tokens) -> np.ndarray:
+        """Class of each token, were there no single words: 0 for ends."""
+        size = 1 << 15
+        found = [(self.of(tokens, at, min(at + size, len(tokens.stop))) @ self.middle.T).argmax(1) + 1 for at in range(0, len(tokens.stop), size)]
+        return np.where(tokens.hash == END, 0, np.concatenate(found))
 
 
-def count_pairs(training: DataFrame, tokenizer: str) -> DataFrame:
-    """pair (first * vocabulary + second), n, and how often a word ended with it, over all texts."""
-    size = vocabulary(tokenizer)
+def learn_vectors(encoded: DataFrame, size: int) -> Vectors:
+    """Describe each unit by those near it, as random projections of their counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = word_ids(tokenizer)
-        for part in (part for batch in batches for part in slices(batch, "text", 1 << 24)):
-            ids, sizes, _ = _stream(part.column(0).to_pylist(), known)
-            last = np.zeros(len(ids), np.int64)
-            last[np.cumsum(sizes)[sizes > 0] - 1] = 1
-            found, n = np.unique((np.concatenate([[0], ids[:-1]]) * size + ids) * 2 + last, return_counts=True)
-            yield pa.RecordBatch.from_pydict({"pair": found >> 1, "n": n, "ends": n * (found & 1)})
-
-    rows = training.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "pair long, n long, ends long")
-    return rows.groupBy("pair").agg(F.sum("n").alias("n"), F.sum("ends").alias("ends"))
+        code = np.random.default_rng(5).choice(np.array([-1, 1], np.int32), (size, WIDTH))
+        total = np.zeros((WIDTH + 1, size))
+        for part in (part for batch in batches for part in slices(batch, "text", SLICE)):
+            tokens = Tokens(*part.columns)
+            own, n = tokens.sums(code, 0, len(tokens.stop))
+            place = np.arange(len(own)) - tokens.first[tokens.text]
+            begins = place % NEAR == 0
+            near = np.add.reduceat(own, np.flatnonzero(begins))[np.cumsum(begins) - 1] - own
+            for row, values in zip(total, near.T):
+                row += np.bincount(tokens.units, np.repeat(values, n), size)
+            total[-1] += np.bincount(tokens.units, minlength=size)
+        met = np.flatnonzero(total[-1])
+        yield pa.RecordBatch.from_arrays([pa.array(met), *(pa.array(row[met].astype(np.int64)) for row in total)], names=["unit", *sums])
+
+    sums = [f"near_{i}" for i in range(WIDTH)] + ["n"]
+    found = encoded.mapInArrow(run, ", ".join(f"{name} long" for name in ["unit", *sums])).groupBy("unit").agg(*(F.sum(name).alias(name) for name in sums)).toArrow()
+    total = np.zeros((size, WIDTH + 1))
+    total[found["unit"].to_numpy()] = np.stack([found[name].to_numpy() for name in sums], 1)
+    near, n = total[:, :-1], total[:, -1]
+    near = near - n[:, None] * near.sum(0) / max(1, n.sum())
+    near = (near / (np.linalg.norm(near, axis=1, keepdims=True) + 1e-6)).astype(np.float32)
+    near[END_UNIT] = WIDTH**-0.5
+    often = np.argsort(-n, kind="stable")
+    middle = near[often[:GROUPS]]
+    for _ in range(15):
+        group = (near @ middle.T).argmax(1)
+        for c in range(GROUPS):
+            if n[group == c].any():
+                middle[c] = n[group == c] @ near[group == c]
+                middle[c] /= np.linalg.norm(middle[c]) + 1e-6
+    return Vectors(near, middle)
 
 
-def neighbours(pairs: DataFrame, size: int) -> np.ndarray:
-    """Projected counts of the subwords before and after each subword."""
+def count_words(encoded: DataFrame, vectors: Vectors) -> DataFrame:
+    """word (hash), its group and n over all texts, with one END for each text."""
+    shared = encoded.sparkSession.sparkContext.broadcast(vectors)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code = np.random.default_rng(5).standard_normal((size, 48))
-        near, met = np.zeros((size, 2, 48)), np.zeros(size, bool)
-        for batch in batches:
-            own, side, other, n = (column.to_numpy() for column in batch.columns)
-            for at in range(0, len(own), 1 << 16):
-                cut = slice(at, at + (1 << 16))
-                np.add.at(near, (own[cut], side[cut]), code[other[cut]] * n[cut, None])
-            met[own] = True
-        own = np.flatnonzero(met)
-        yield pa.RecordBatch.from_pydict({"own": own, "near": [row.tobytes() for row in near[own].astype(np.float32)]})
-
-    first, second = F.expr(f"pair div {size}"), F.col("pair") % size
-    sides = pairs.select(second.alias("own"), F.lit(0).alias("side"), first.alias("other"), "n").union(pairs.select(first, F.lit(1), second, "n"))
-    found = sides.repartition("own").mapInArrow(run, "own long, near binary").toArrow()
-    near = np.zeros((size, 96))
-    near[found["own"].to_numpy()] = np.frombuffer(b"".join(found["near"].to_pylist()), np.float32).reshape(-1, 96)
-    return near
-
-
-def _window(text: str, turn: int, known) -> np.ndarray:
-    """The subword before a window and those in it; -1 stands for places outside the text.
-
-    As in scoring, a text's start is met in the middle of a window (turn 0) and
-    at its beginning (turn 1).
-    """
-    words = (found[0] for found in WORD.finditer(text, max(0, turn - 1) * SPACING))
-    if turn > 1:
-        next(words, None)  # may lack its beginning
-    ids = [-1] * (1 + WINDOW // 2 if turn == 0 else 1 if turn == 1 else 0)
-    for word in words:
-        new = np.frombuffer(known[word], known.dtype)[: WINDOW + 1 if ids else None].astype(np.int64) + 1
-        ids.extend(new if ids else new[-1:])
-        if len(ids) > WINDOW:
-            break
-    else:
-        ids.append(0)
-    return np.array((ids + [-1] * WINDOW)[: WINDOW + 1], "<i4")
-
-
-def draw_windows(training: DataFrame, tokenizer: str) -> DataFrame:
-    """Training windows (ids) from all over the texts, in the order of their hash within each partition."""
-    rows = training.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.xxhash64("doc_id", "text").alias("seed"))
-    starts = rows.agg(F.sum(F.floor(F.length("text") / SPACING) + 2)).first()[0] or 1
-    below = U64(int(min(1.0, max(SHARE, LEAST_WINDOWS / starts)) * (2**64 - 2**12)))
+        for part in (part for batch in batches for part in slices(batch, "text", 1 << 23)):
+            tokens = Tokens(*part.columns)
+            words, at, n = np.unique(tokens.hash, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_pydict({"word": words, "group": shared.value.groups(tokens)[at], "n": n})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = word_ids(tokenizer)
-        for batch in batches:
-            draws, windows = [], []
-            for text, seed in zip(batch.column(0).to_pylist(), batch.column(1).to_numpy().view(U64)):
-                draw = mixed(seed ^ mixed(np.arange(1, len(text) // SPACING + 3, dtype=U64) * U64(HASH_BASE)))
-                for turn in np.flatnonzero(draw <= below):
-                    draws.append(draw[turn])
-                    windows.append(_window(text, int(turn), known).tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(np.array(draws, U64).view(np.int64)), pa.array(windows, pa.binary())], names=["draw", "ids"])
-
-    return rows.mapInArrow(run, "draw long, ids binary").repartition("draw").sortWithinPartitions("draw", "ids")
-
-
-def _batches(windows: DataFrame) -> Iterator[np.ndarray]:
-    """All windows once, BATCH at a time; few windows are drawn from again and again."""
-    ids = lambda rows: np.frombuffer(b"".join(row.ids for row in rows), "<i4").reshape(-1, WINDOW + 1)
-    n = windows.count()
-    if n > LEAST_WINDOWS:
-        rows = windows.toLocalIterator()
-        for _ in range(n // BATCH):
-            yield ids(itertools.islice(rows, BATCH))
-    elif n:
-        few, draw = ids(windows.orderBy("draw", "ids").collect()), np.random.default_rng(6)
-        for _ in range(LEAST_WINDOWS // BATCH):
-            yield few[draw.integers(0, n, BATCH)]
-
-
-def train(training: DataFrame, pairs: DataFrame, tokenizer: str) -> Attention:
-    """Fit the attention model to the training texts and their counted pairs."""
-    size = vocabulary(tokenizer)
-    single = pairs.groupBy((F.col("pair") % size).alias("id")).agg(F.sum("n").alias("n"), F.sum("ends").alias("ends")).toArrow()
-    counts, ends = np.zeros(size, np.int64), np.zeros(size, np.int64)
-    counts[single["id"].to_numpy()], ends[single["id"].to_numpy()] = single["n"].to_numpy(), single["ends"].to_numpy()
-    group = _classes(neighbours(pairs, size), counts)
-    inside = np.log10((counts + 0.05) / np.bincount(group, counts + 0.05, CLASSES)[group])
-    stop = (ends + 0.02) / (counts + 0.04)
-    top = pairs.select("pair", "n").orderBy(F.desc("n"), "pair").limit(FREQUENT_PAIRS).toArrow().sort_by("pair")
-    draw = np.random.default_rng(5)
-    normal = lambda *shape: draw.standard_normal(shape).astype(np.float32) * np.float32(0.25)
-    weights = {"embed": normal(size, WIDTH), "place": normal(WINDOW, WIDTH) * 0, "out": normal(WIDTH * 4, CLASSES), "bias": np.log(np.bincount(group, counts, CLASSES) + 1).astype(np.float32)}
-    weights |= {"query": normal(WIDTH, WIDTH), "key": normal(WIDTH, WIDTH), "value": normal(WIDTH, WIDTH * 4), "own": normal(WIDTH, WIDTH * 4)}
-    model = Attention(weights, group, inside, np.log10(np.stack([1 - stop, stop])), counts, top["pair"].to_numpy(), top["n"].to_numpy(), pairs.count() == len(top))
-    slow, fast = {k: np.zeros_like(v) for k, v in weights.items()}, {k: np.zeros_like(v) for k, v in weights.items()}
-    windows = draw_windows(training, tokenizer).checkpoint()
-    steps = max(LEAST_WINDOWS, windows.count()) // BATCH
-    for turn, ids in enumerate(_batches(windows), 1):
-        seen, wanted = np.maximum(ids[:, :-1], 0), ids[:, 1:]
-        for name, slope in model.step(seen, wanted >= 0, group[np.maximum(wanted, 0)]).items():
-            slow[name] = 0.9 * slow[name] + 0.1 * slope
-            fast[name] = 0.99 * fast[name] + 0.01 * slope**2
-            rate = 0.01 * (1 - turn / (steps + 1))
-            weights[name] += (rate * slow[name] / (1 - 0.9**turn) / (np.sqrt(fast[name] / (1 - 0.99**turn)) + 1e-8)).astype(np.float32)
-    return model
-
-
-def word_chances(model: Attention, ids: np.ndarray, sizes: np.ndarray, capitals: np.ndarray, text_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """log10 probability of every word and end, given the text before it.
-
-    Also the pairs whose counts the model lacks: the word each is in, the pair,
-    and the number that its count is to be added to. The logarithm of that sum
-    is missing from the word's probability.
-    """
-    half = WINDOW // 2
-    before = np.concatenate([[0], ids[:-1]])
-    starts = np.cumsum(text_sizes) - text_sizes
-    turns = -(-text_sizes // half)
-    place = np.repeat(starts, turns) + half * (np.arange(turns.sum()) - np.repeat(np.cumsum(turns) - turns, turns))
-    low, high = np.repeat(starts, turns), np.repeat(starts + text_sizes, turns)
-    chance = np.zeros(len(ids))
-    for at in range(0, len(place), 512):
-        spot = place[at : at + 512, None] + np.arange(-half, half)
-        valid = (spot >= low[at : at + 512, None]) & (spot < high[at : at + 512, None])
-        spot = np.clip(spot, 0, len(ids) - 1)
-        found = model.forward(before[spot], valid, half)["chance"]
-        scored, right = valid[:, half:], spot[:, half:]
-        chance[right[scored]] = np.log10(np.take_along_axis(found, model.group[ids[right]][..., None], -1)[..., 0][scored] + 1e-12)
-    ends = np.cumsum(sizes)
-    last = np.zeros(len(ids), np.int64)
-    last[ends[sizes > 0] - 1] = 1
-    stops = np.where(ids == 0, 0, model.stops[last, ids])
-    pair, prior = before * len(model.group) + ids, PRIOR * 10 ** (chance + model.inside[ids])
-    n = model.times_seen(pair)
-    follows = np.log10(np.where(n < 0, 1, n + prior)) - np.log10(model.counts[before] + PRIOR)
-    total = np.concatenate([[0], np.cumsum(follows + stops)])
-    case = np.where(capitals, np.log10(OTHER_CAPITALS), np.log10(1 - OTHER_CAPITALS))
-    fit = np.where(sizes > 0, total[ends] - total[ends - sizes], -12.0) + case
-    return fit, np.repeat(np.arange(len(sizes)), sizes)[n < 0], pair[n < 0], prior[n < 0]
-
-
-def count_words(training: DataFrame) -> DataFrame:
-    """word (hash) and n over all texts, with one END for each text."""
+    return encoded.mapInArrow(run, "word long, group long, n long").groupBy("word").agg(F.min("group").alias("group"), F.sum("n").alias("n"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in slices(batch, "text", 1 << 24)):
-            words, n = np.unique(split_words(*text_bytes(part.column(0)), fold=LOWER_CASE).hash, return_counts=True)
-            yield pa.RecordBatch.from_pydict({"word": np.append(words.view(np.int64), END), "n": np.append(n, part.num_rows)})
 
-    return training.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+@dataclass
+class Attention:
+    """One causal self-attention layer that predicts the class of the next word."""
+
+    vectors: Vectors
+    single: np.ndarray  # hashes of the words that are classes of their own, in order
+    weights: dict[str, np.ndarray]
+
+    def classes(self, tokens: Tokens) -> np.ndarray:
+        found = self.vectors.groups(tokens)
+        if len(self.single):
+            at = np.minimum(np.searchsorted(self.single, tokens.hash), len(self.single) - 1)
+            found = np.where(self.single[at] == tokens.hash, 1 + GROUPS + at, found)
+        return found
 
+    def forward(self, x: np.ndarray, valid: np.ndarray, first: int) -> dict[str, np.ndarray]:
+        """Class probabilities after the inputs first.. of each window, and what training needs."""
+        w, own = self.weights, x[:, first:]
+        q, k, v = own @ w["query"], x @ w["key"], x @ w["value"]
+        back = np.arange(first, x.shape[1])[:, None] - np.arange(x.shape[1])
+        fit = q @ k.transpose(0, 2, 1) * np.float32(MATCHED**-0.5) + w["back"][np.maximum(back, 0)]
+        fit = np.where((back >= 0) & valid[:, None, :], fit, np.float32(-1e9))
+        look = np.exp(fit - fit.max(-1, keepdims=True))
+        look /= look.sum(-1, keepdims=True)
+        state = np.tanh(own @ w["own"] + look @ v)
+        out = state @ w["out"] + w["bias"]
+        out = np.exp(out - out.max(-1, keepdims=True))
+        return {"q": q, "k": k, "v": v, "look": look, "state": state, "chance": out / out.sum(-1, keepdims=True)}
 
-def score_texts(docs: DataFrame, training: DataFrame, tokenizer: str) -> DataFrame:
+    def slope(self, x: np.ndarray, valid: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
+        """Gradient of the mean log probability of the wanted classes."""
+        f, scale, flat = self.forward(x, valid, 0), np.float32(MATCHED**-0.5), lambda a: a.reshape(-1, a.shape[-1])
+        d = -f["chance"]
+        np.put_along_axis(d, wanted[..., None], np.take_along_axis(d, wanted[..., None], -1) + 1, -1)
+        d *= valid[..., None] / np.float32(valid.sum())
+        found = {"out": flat(f["state"]).T @ flat(d), "bias": flat(d).sum(0)}
+        d = (d @ self.weights["out"].T) * (1 - f["state"] ** 2)
+        found |= {"own": flat(x).T @ flat(d), "value": flat(x).T @ flat(f["look"].transpose(0, 2, 1) @ d)}
+        look = d @ f["v"].transpose(0, 2, 1)
+        look = f["look"] * (look - (look * f["look"]).sum(-1, keepdims=True))
+        back = np.maximum(np.arange(WINDOW)[:, None] - np.arange(WINDOW), 0)
+        found["back"] = np.bincount(back.ravel(), look.sum(0).ravel(), WINDOW).astype(np.float32)
+        return found | {"query": flat(x).T @ flat(look @ f["k"]) * scale, "key": flat(x).T @ flat(look.transpose(0, 2, 1) @ f["q"]) * scale}
+
+    def windows(self, tokens: Tokens, step: int, batch: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Inputs, places and validity of all windows, which end step tokens apart from each text's start on."""
+        sizes = np.diff(tokens.first)
+        turns = -(-sizes // step)
+        text = np.repeat(np.arange(len(sizes)), turns)
+        begin = tokens.first[text] + step * _spread(np.zeros(len(turns), np.int64), turns) + step - WINDOW
+        for at in range(0, len(begin), batch):
+            cut = slice(at, at + batch)
+            spot = begin[cut, None] + np.arange(WINDOW)
+            valid = (spot >= tokens.first[text[cut], None]) & (spot < tokens.first[text[cut] + 1, None])
+            spot = np.clip(spot, 0, len(tokens.stop) - 1)
+            low = max(0, spot[valid].min() - 1)
+            x = np.concatenate([self.vectors.units[[END_UNIT]], self.vectors.of(tokens, low, spot[valid].max() + 1)])
+            # Each input is the token before the one to predict; the end of a text stands before the next.
+            yield x[np.where(valid & (spot > 0), spot - low, 0)], spot, valid
+
+
+def train(encoded: DataFrame, model: Attention, tokens: int) -> None:
+    """Fit the model's weights to all texts, which have so many tokens."""
+    steps = tokens // (WINDOW * BATCH) + 1
+    again = -(-LEAST_STEPS // steps) if steps < LEAST_STEPS else 0
+    shapes = {name: value.shape for name, value in model.weights.items()}
+    for turn in range(ROUNDS):
+        shared, rate = encoded.sparkSession.sparkContext.broadcast(model), 0.01 / 2**turn
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            copy = Attention(shared.value.vectors, shared.value.single, {name: value.copy() for name, value in shared.value.weights.items()})
+            slow, fast = ({name: np.zeros_like(value) for name, value in copy.weights.items()} for _ in range(2))
+            done = 0
+            for part in (part for batch in batches for part in slices(batch, "text", SLICE)):
+                found = Tokens(*part.columns)
+                classes = copy.classes(found)
+                for _ in range(-(-again // ROUNDS) or 1):
+                    for x, spot, valid in copy.windows(found, WINDOW, BATCH):
+                        done += 1
+                        for name, slope in copy.slope(x, valid, classes[spot]).items():
+                            slow[name] = 0.9 * slow[name] + 0.1 * slope
+                            fast[name] = 0.99 * fast[name] + 0.01 * slope**2
+                            copy.weights[name] += (rate * slow[name] / (1 - 0.9**done) / (np.sqrt(fast[name] / (1 - 0.99**done)) + 1e-8)).astype(np.float32)
+            if done:
+                flat = np.concatenate([copy.weights[name].ravel() for name in shapes]).astype(float)
+                yield pa.RecordBatch.from_pydict({"steps": [done], "weights": [flat]})
+
+        # Few texts take part in every round, many in one each.
+        rows = encoded if again else encoded.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn)
+        copies = rows.mapInArrow(run, "steps long, weights array<double>").select("steps", F.posexplode("weights").alias("place", "weight"))
+        mean = copies.groupBy("place").agg((F.sum(F.col("weight") * F.col("steps")) / F.sum("steps")).alias("weight")).toArrow().sort_by("place")["weight"].to_numpy()
+        if len(mean):
+            cuts = np.cumsum([int(np.prod(shape)) for shape in shapes.values()])[:-1]
+            model.weights = {name: part.reshape(shapes[name]).astype(np.float32) for name, part in zip(shapes, np.split(mean, cuts))}
+
+
+def chances(model: Attention, tokens: Tokens, classes: np.ndarray) -> np.ndarray:
+    """log10 probability of every token's class, given the text before it."""
+    half, found = WINDOW // 2, np.zeros(len(classes))
+    for x, spot, valid in model.windows(tokens, half, 256):
+        chance = model.forward(x, valid, half)["chance"]
+        right, scored = spot[:, half:], valid[:, half:]
+        found[right[scored]] = np.log10(np.take_along_axis(chance, classes[right][..., None], -1)[..., 0][scored] + 1e-12)
+    return found
+
+
+def score_texts(docs: DataFrame, learn: Column, tokenizer: str) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score (word counts alone) and score of every document.
 
-    Scores are log10 probabilities of the whole text, its words in lower case
-    and its end.
+    The model learns from the rows where learn holds. Scores are log10
+    probabilities of the whole text, its words in lower case and its end.
     """
     spark = docs.sparkSession
-    counts = count_words(training).checkpoint()
-    seen = counts.agg(F.sum("n").alias("n"), F.count("*").alias("words")).first()
-    every, room = seen.n or 0, (seen.n or 0) + 0.1 * (seen.words + 1)
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
-    pairs = count_pairs(training, tokenizer).checkpoint()
-    trained = train(training, pairs, tokenizer)
-    model = spark.sparkContext.broadcast((trained, top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64)))
+    encoded = encode(docs, learn, tokenizer)
+    training = encoded.where("learn").select("text", "units")
+    vectors = learn_vectors(training, max(word_ids(tokenizer).tokenizer.get_vocab().values()) + 1 + FIRST_UNIT)
+    counts = count_words(training, vectors).checkpoint()
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
+    single = np.sort(top["word"][top["word"] != END].to_numpy(np.int64)[:SINGLE])
+    top = top.sort_values("word")
+    own = F.col("word").isin(single.tolist())
+    masses = counts.groupBy(F.when(own, F.col("word")).alias("own"), F.when(~own, F.col("group")).alias("group")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
+    seen, kinds = np.zeros(CLASSES), np.zeros(CLASSES)
+    for row in masses:
+        place = row.group if row.own is None else 1 + GROUPS + int(np.searchsorted(single, row.own))
+        seen[place], kinds[place] = row.n, row.words
+    every = int(seen.sum())
+    room, rooms = np.log10(every + 0.1 * (kinds.sum() + 1)), np.log10(seen + 0.1 * (kinds + 1))
+
+    draw = np.random.default_rng(5)
+    normal = lambda *shape: (draw.standard_normal(shape) * 0.25).astype(np.float32)
+    weights = {"query": normal(WIDTH, MATCHED), "key": normal(WIDTH, MATCHED), "value": normal(WIDTH, STATE), "own": normal(WIDTH, STATE), "out": normal(STATE, CLASSES) * 0}
+    model = Attention(vectors, single, weights | {"bias": np.log(seen + 0.1).astype(np.float32), "back": np.zeros(WINDOW, np.float32)})
+    train(training, model, every)
+    shared = spark.sparkContext.broadcast((model, top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        attention, frequent, often = model.value
-        known = word_ids(tokenizer)
-        for part in (part for batch in batches for part in slices(batch, "text")):
-            words = split_words(*text_bytes(part.column(1)), fold=LOWER_CASE)
-            ids, sizes, capitals = _stream(part.column(1).to_pylist(), known)
-            n = words.counts + 1
-            text = np.repeat(np.arange(len(n)), n)
-            ends = np.cumsum(n) - 1
-            hashes = np.full(len(text), END, np.int64)
-            inner = np.ones(len(text), bool)
-            inner[ends] = False
-            hashes[inner] = words.hash.view(np.int64)
-            fit, lacking, pair, prior = word_chances(attention, ids, sizes, capitals, np.bincount(text, sizes, len(n)).astype(np.int64))
-            at = np.minimum(np.searchsorted(frequent, hashes), max(0, len(frequent) - 1))
-            here = frequent[at] == hashes if len(frequent) else np.zeros(len(hashes), bool)
-            here[lacking] = False
-            base = np.log10((often[at[here]] + 0.1) / room)
-            mean = np.log10(COUNTED * 10**base + (1 - COUNTED) * 10 ** fit[here])
-            rare = np.concatenate([[0], np.cumsum(np.bincount(text[~here], minlength=len(n)))]).astype(np.int32)
-            total = lambda values: np.bincount(text[here], values, len(n)).astype(float)  # whole numbers if none is here
-            place = (np.cumsum(~here) - 1)[lacking] - rare[text[lacking]]
-            apart = np.concatenate([[0], np.cumsum(np.bincount(text[lacking], minlength=len(n)))]).astype(np.int32)
+        attention, frequent, often = shared.value
+        for part in (part for batch in batches for part in slices(batch, "text", SLICE)):
+            tokens = Tokens(part.column(1), part.column(2))
+            text, classes = tokens.text, attention.classes(tokens)
+            at = np.minimum(np.searchsorted(frequent, tokens.hash), max(0, len(frequent) - 1))
+            here = frequent[at] == tokens.hash if len(frequent) else np.zeros(len(at), bool)
+            total = lambda values, of: np.bincount(of, values, part.num_rows).astype(float)  # whole numbers if there are none
+            rare = np.concatenate([[0], np.cumsum(np.bincount(text[~here], minlength=part.num_rows))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
-                    part.column(0), pa.array(n), pa.array(np.bincount(text[here], minlength=len(n))), pa.array(total(base)), pa.array(total(mean)),
-                    pa.ListArray.from_arrays(rare, pa.array(hashes[~here])), pa.ListArray.from_arrays(rare, pa.array(fit[~here].astype(np.float32))),
-                    *(pa.ListArray.from_arrays(apart, pa.array(values)) for values in (place.astype(np.int32), pair, prior)),
+                    part.column(0), pa.array(np.diff(tokens.first)), pa.array(np.bincount(text[here], minlength=part.num_rows)), pa.array(total(np.log10(often[at[here]] + 0.1), text[here])),
+                    pa.array(total(chances(attention, tokens, classes) - rooms[classes], text)), pa.ListArray.from_arrays(rare, pa.array(tokens.hash[~here])),
                 ],
-                names=["doc_id", "n_tokens", "n_known", "base_score", "score", "words", "fits", "places", "pairs", "priors"],
+                names=["doc_id", "n_tokens", "n_known", "counted", "fit", "words"],
             )
 
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    shape = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double, words array<long>, fits array<float>, places array<int>, pairs array<long>, priors array<double>"
-    scored = rows.mapInArrow(run, shape).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    rare = scored.select("row", F.posexplode(F.arrays_zip("words", "fits")).alias("place", "x")).select("row", "place", F.col("x.words").alias("word"), F.col("x.fits").cast("double").alias("fit"))
-    if not trained.all_pairs:
-        lacking = scored.select("row", F.explode(F.arrays_zip("places", "pairs", "priors")).alias("x")).select("row", F.col("x.places").alias("place"), F.col("x.pairs").alias("pair"), F.col("x.priors").alias("prior"))
-        follows = lacking.join(pairs, "pair", "left").groupBy("row", "place").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.col("prior"))).alias("more"))
-        rare = rare.join(follows, ["row", "place"], "left").select("row", "word", (F.col("fit") + F.coalesce("more", F.lit(0.0))).alias("fit"))
-    found = rare.join(counts, "word", "left").select("row", F.coalesce("n", F.lit(0)).alias("n"), "fit")
-    base = (F.col("n") + 0.1) / room
-    added = found.groupBy("row").agg(
-        F.sum((F.col("n") > 0).cast("long")).alias("more_known"), F.sum(F.log10(base)).alias("more_base"), F.sum(F.log10(COUNTED * base + (1 - COUNTED) * F.pow(F.lit(10.0), F.col("fit")))).alias("more_score")
+    kind = encoded.schema["doc_id"].dataType.simpleString()
+    rows = encoded.select("doc_id", "text", "units").mapInArrow(run, f"doc_id {kind}, n_tokens long, n_known long, counted double, fit double, words array<long>")
+    scored = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    n = F.coalesce("n", F.lit(0))
+    added = scored.select("row", F.explode("words").alias("word")).join(counts, "word", "left").groupBy("row").agg(F.sum((n > 0).cast("long")).alias("more_known"), F.sum(F.log10(n + 0.1)).alias("more_counted"))
+    counted = F.col("counted") + F.coalesce("more_counted", F.lit(0.0))
+    return scored.join(added, "row", "left").select(
+        "doc_id",
+        "n_tokens",
+        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        F.lit(every).cast("long").alias("train_tokens"),
+        (counted - F.col("n_tokens") * float(room)).alias("base_score"),
+        (counted + F.col("fit")).alias("score"),
     )
-    plus = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0))).alias(name)
-    return scored.join(added, "row", "left").select("doc_id", "n_tokens", plus("n_known", "more_known"), F.lit(every).cast("long").alias("train_tokens"), plus("base_score", "more_base"), plus("score", "more_score"))

@@ -93,7 +93,7 @@ def score_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None
     """Language-model score of every document; a tenth of them, drawn by doc_id, is held out of the training."""
     docs = _table(spark, tables_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
-    scored = language_model.score_texts(docs, docs.where(~held_out), tokenizer or _word_tokenizer())
+    scored = language_model.score_texts(docs, ~held_out, tokenizer or _word_tokenizer())
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

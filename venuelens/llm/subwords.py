@@ -81,6 +81,12 @@ class WordIds(dict):
         raw, cuts = ids.tobytes(), [0, *(ends * self.dtype.itemsize).tolist()]
         self.words.update(zip(new, map(raw.__getitem__, map(slice, cuts, cuts[1:]))))
 
+    def look_up(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of distinct pieces in a row, and how many each piece has."""
+        self._learn_words(pieces)
+        found = [self[piece] for piece in pieces]
+        return np.frombuffer(b"".join(found), self.dtype), np.array([len(ids) for ids in found], np.int64) // self.dtype.itemsize
+
     def encode_all(self, texts: Sequence[str | None]) -> list[bytes]:
         """All ids of each text; null counts as empty."""
         out, begin, size = [], 0, 0
@@ -96,11 +102,8 @@ class WordIds(dict):
         plain = pa.array([(text or "").replace("\t", " ").replace("\n", " ").replace("\r", " ") for text in texts], pa.large_string())
         pieces = pc.split_pattern(plain, " ")
         coded = pieces.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        self._learn_words(distinct)
-        found = [self[piece] for piece in distinct]
-        sizes = np.array([len(ids) for ids in found], np.int64) // self.dtype.itemsize
-        known, first = np.frombuffer(b"".join(found), self.dtype), np.cumsum(sizes) - sizes
+        known, sizes = self.look_up(coded.dictionary.to_pylist())
+        first = np.cumsum(sizes) - sizes
         which = coded.indices.to_numpy()
         counts = sizes[which]
         ends = np.concatenate([[0], np.cumsum(counts)])
