@@ -37,12 +37,12 @@ from venuelens.llm.subwords import word_ids
 from venuelens.llm.words import LOWER_CASE, slices, split_words, text_bytes
 from venuelens.plans.storage import run_folder
 
-WINDOW = 64
-BATCH = 64  # windows
+WINDOW = 32
+BATCH = 128  # windows
 #: Sizes of word vectors, of what attention compares, and of the state that classes are predicted from.
-WIDTH, MATCHED, STATE = 32, 16, 48
+WIDTH, MATCHED, STATE = 32, 16, 32
 #: Classes: the end of a text, groups of words, and single frequent words.
-GROUPS, SINGLE = 63, 64
+GROUPS, SINGLE = 31, 32
 CLASSES = 1 + GROUPS + SINGLE
 NEAR = 8  # words that count as neighbours
 ROUNDS = 4
@@ -118,8 +118,15 @@ class Tokens:
 
     def sums(self, table: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
         """Sum of the units' rows of a table for the tokens low:high, and how many units each has."""
-        start = np.concatenate([[0], self.stop])[low:high]
-        return np.add.reduceat(table[self.units[start[0] : self.stop[high - 1]]], start - start[0]), self.stop[low:high] - start
+        start = np.concatenate([[0], self.stop[low : high - 1]] if low == 0 else [self.stop[low - 1 : high - 1]])
+        n = self.stop[low:high] - start
+        total = table[self.units[start]]
+        for place in range(1, min(n.max(), 16)):
+            more = np.flatnonzero(n > place)
+            total[more] += table[self.units[start[more] + place]]
+        for long in np.flatnonzero(n > 16):
+            total[long] = table[self.units[start[long] : start[long] + n[long]]].sum(0)
+        return total, n
 
 
 @dataclass
@@ -190,6 +197,11 @@ def count_words(encoded: DataFrame, vectors: Vectors) -> DataFrame:
     return encoded.mapInArrow(run, "word long, group long, n long").groupBy("word").agg(F.min("group").alias("group"), F.sum("n").alias("n"))
 
 
+def _times(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """x @ weights as one large product instead of one for each window."""
+    return (x.reshape(-1, x.shape[-1]) @ weights).reshape(*x.shape[:-1], -1)
+
+
 @dataclass
 class Attention:
     """One causal self-attention layer that predicts the class of the next word."""
@@ -208,14 +220,14 @@ class Attention:
     def forward(self, x: np.ndarray, valid: np.ndarray, first: int) -> dict[str, np.ndarray]:
         """Class probabilities after the inputs first.. of each window, and what training needs."""
         w, own = self.weights, x[:, first:]
-        q, k, v = own @ w["query"], x @ w["key"], x @ w["value"]
+        q, k, v = _times(own, w["query"]), _times(x, w["key"]), _times(x, w["value"])
         back = np.arange(first, x.shape[1])[:, None] - np.arange(x.shape[1])
         fit = q @ k.transpose(0, 2, 1) * np.float32(MATCHED**-0.5) + w["back"][np.maximum(back, 0)]
         fit = np.where((back >= 0) & valid[:, None, :], fit, np.float32(-1e9))
         look = np.exp(fit - fit.max(-1, keepdims=True))
         look /= look.sum(-1, keepdims=True)
-        state = np.tanh(own @ w["own"] + look @ v)
-        out = state @ w["out"] + w["bias"]
+        state = np.tanh(_times(own, w["own"]) + look @ v)
+        out = _times(state, w["out"]) + w["bias"]
         out = np.exp(out - out.max(-1, keepdims=True))
         return {"q": q, "k": k, "v": v, "look": look, "state": state, "chance": out / out.sum(-1, keepdims=True)}
 
@@ -226,7 +238,7 @@ class Attention:
         np.put_along_axis(d, wanted[..., None], np.take_along_axis(d, wanted[..., None], -1) + 1, -1)
         d *= valid[..., None] / np.float32(valid.sum())
         found = {"out": flat(f["state"]).T @ flat(d), "bias": flat(d).sum(0)}
-        d = (d @ self.weights["out"].T) * (1 - f["state"] ** 2)
+        d = _times(d, self.weights["out"].T) * (1 - f["state"] ** 2)
         found |= {"own": flat(x).T @ flat(d), "value": flat(x).T @ flat(f["look"].transpose(0, 2, 1) @ d)}
         look = d @ f["v"].transpose(0, 2, 1)
         look = f["look"] * (look - (look * f["look"]).sum(-1, keepdims=True))
