@@ -1,8 +1,12 @@
 """Tables with columns, texts or labels that operators might trip over."""
 
 import os
+import random
+from collections import Counter
 
-from venuelens.llm import chat_format, secret_scan
+from pyspark.sql import functions as F
+
+from venuelens.llm import chat_format, secret_scan, source_mix, token_files
 from venuelens.llm.subwords import WordIds
 
 FINDINGS = "value string, path string, before string, after string, is_secret int"
@@ -48,3 +52,28 @@ def test_ids_do_not_depend_on_which_texts_come_together(monkeypatch):
     assert words.encode_all(texts) == want and words.encode_all([]) == []
     monkeypatch.setattr("venuelens.llm.subwords.TOGETHER", 1)
     assert WordIds(path).encode_all(texts) == want
+
+
+def test_ids_of_odd_texts_equal_the_tokenizers():
+    words = WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    parts = ["a", "B", "it's", "IT'S", " ", "\n", "\x0b", "'", ".", "=", "-", "|", "<", ">", "$", "12", "<|endoftext|>", "<|ENDOFTEXT|>", "É", "e\u0301", "I\u0307", "\u0338", "×", "»", "ß", "日本", "\x02", "\u00a0", "😀"]
+    draw = random.Random(2)
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(5000)]
+    assert words.encode_all(texts) == [words.ids(text) for text in texts]
+
+
+def test_mix_keeps_columns_named_like_its_own_and_token_files_keep_its_order(spark, scratch):
+    rows = [(i, "word " * (1 + i % 5), "ab"[i % 2], 10 * i, -i) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, slot long, taken_id long")
+    source_mix.mix_documents(docs).write.parquet(f"{scratch}/mix")
+    mix = spark.read.parquet(f"{scratch}/mix")
+    assert set(map(tuple, mix.collect())) <= set(rows) and mix.columns == docs.columns
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_token_files(mix, tokenizer, f"{scratch}/tokens", token_files.written_order(mix))
+    at = mix.select("doc_id", "source", *(by.alias(f"by_{i}") for i, by in enumerate(token_files.written_order(mix)))).orderBy("by_0", "by_1", "by_2").collect()
+    got = token_files.read_token_files(spark, f"{scratch}/tokens").orderBy("start").collect()
+    assert [row.doc_id for row in got] == [row.doc_id for row in at]
+    # Both sources are spread over the whole file, the heavier one with more documents.
+    half = Counter(row.source for row in at[: len(at) // 2]), Counter(row.source for row in at)
+    assert all(abs(half[0][source] - half[1][source] / 2) < 0.1 * len(at) for source in "ab")
+    assert [str(by) for by in token_files.written_order(docs)] == [str(F.col("doc_id"))]

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.llm import chat_format, decontamination, language_model, near_duplicates, quality_rules, search, shards, source_mix, spelling, token_counts, token_files
@@ -55,10 +56,10 @@ def write_tokens(spark: SparkSession, tables_dir: str, tokenizer: str | None = N
     return tokens_read_back(_table(spark, tables_dir, "documents"), tokenizer)
 
 
-def tokens_read_back(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Write a new token file of the documents under the shared folder and read it."""
+def tokens_read_back(docs: DataFrame, tokenizer: str | None = None, order: Sequence[Column | str] = ("doc_id",)) -> DataFrame:
+    """Write a new token file of the documents, in the given order, under the shared folder and read it."""
     folder = run_folder(docs.sparkSession, "token-files")
-    token_files.write_token_files(docs, tokenizer or _word_tokenizer(), folder)
+    token_files.write_token_files(docs, tokenizer or _word_tokenizer(), folder, order)
     return token_files.read_token_files(docs.sparkSession, folder)
 
 

@@ -99,6 +99,7 @@ def mix_documents(docs: DataFrame, weights: Sequence[int] = WEIGHTS) -> DataFram
 
     Rows that repeat a doc_id are placed alike.
     """
-    plan = plan_mix(docs, weights).groupBy(F.col("doc_id").alias("_taken")).agg(F.min("slots").alias("_slots")).select("_taken", F.explode("_slots").alias("_slot"))
-    mixed = docs.join(plan, docs["doc_id"].eqNullSafe(plan["_taken"])).drop("_taken")
-    return mixed.repartitionByRange("_slot", F.xxhash64("doc_id")).sortWithinPartitions("_slot", F.xxhash64("doc_id")).drop("_slot")
+    plan = plan_mix(docs, weights).groupBy(F.col("doc_id").alias("taken_id")).agg(F.min("slots").alias("slots")).select("taken_id", F.explode("slots").alias("slot"))
+    mixed = docs.join(plan, docs["doc_id"].eqNullSafe(plan["taken_id"])).drop(plan["taken_id"])
+    order = plan["slot"], F.xxhash64("doc_id")
+    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).drop(plan["slot"])

@@ -2,10 +2,13 @@
 
 A token file is a folder with two Parquet tables. ``code`` has the code length
 of every id, from which the canonical code follows. ``blocks`` has the ids:
-each row holds a run of whole documents in ascending doc_id order, their ids as
-one bit stream, and the bit offset of every CHECKPOINT-th id. Blocks decode on
-their own, and within a block all stretches between checkpoints are decoded
-side by side, one table look-up per id.
+each row holds a run of whole documents, their ids as one bit stream, and the
+bit offset of every CHECKPOINT-th id. Blocks decode on their own, and within a
+block all stretches between checkpoints are decoded side by side, one table
+look-up per id.
+
+Documents follow one another by doc_id, or in the order that the caller names.
+Those with an equal place are ordered by their ids, so reruns agree.
 
 Every document ends with END_ID, so null and empty texts have one id. Rows that
 repeat a doc_id stay separate documents.
@@ -15,12 +18,12 @@ from __future__ import annotations
 
 import heapq
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from venuelens.llm.subwords import word_ids
@@ -95,18 +98,27 @@ class Code:
         return out.T.reshape(-1)[:n]
 
 
-def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """doc_id and ids (little-endian bytes, END_ID last) of every whole text."""
+def written_order(docs: DataFrame) -> list[Column]:
+    """The order in which the rows of a table were written; doc_id if they don't come from files."""
+    if not docs.inputFiles():
+        return [F.col("doc_id")]
+    origin = docs.metadataColumn("_metadata")
+    return [F.length(origin["file_path"]), origin["file_path"], origin["row_index"]]
+
+
+def encode_texts(docs: DataFrame, tokenizer: str, order: Sequence[Column | str] = ("doc_id",)) -> DataFrame:
+    """doc_id, place in the order and ids (little-endian bytes, END_ID last) of every whole text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_ids(tokenizer)
         end = np.array([END_ID], words.dtype).tobytes()
         for batch in batches:
-            ids = [found + end for found in words.encode_all(batch.column(1).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+            ids = [found + end for found in words.encode_all(batch.column(2).to_pylist())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(ids, pa.binary())], names=["doc_id", "place", "ids"])
 
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary")
+    place = F.struct(*(F.col(by).alias(f"by_{i}") if isinstance(by, str) else by.alias(f"by_{i}") for i, by in enumerate(order)))
+    rows = docs.select("doc_id", place.alias("place"), F.col("text").cast("string").alias("text"))
+    return rows.mapInArrow(run, f"{', '.join(f'{name} {rows.schema[name].dataType.simpleString()}' for name in ('doc_id', 'place'))}, ids binary")
 
 
 def _count_ids(tokens: DataFrame, dtype: str) -> dict[int, int]:
@@ -126,10 +138,10 @@ def _count_ids(tokens: DataFrame, dtype: str) -> dict[int, int]:
     return {row.id: row.n for row in tokens.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()}
 
 
-def write_token_files(docs: DataFrame, tokenizer: str, folder: str) -> None:
-    """Encode all texts and write them, in ascending doc_id order, as a new token file."""
+def write_token_files(docs: DataFrame, tokenizer: str, folder: str, order: Sequence[Column | str] = ("doc_id",)) -> None:
+    """Encode all texts and write them, in the given order, as a new token file."""
     spark, dtype = docs.sparkSession, word_ids(tokenizer).dtype.str
-    encode_texts(docs, tokenizer).write.option("compression", "zstd").parquet(f"{folder}/ids")
+    encode_texts(docs, tokenizer, order).write.option("compression", "zstd").parquet(f"{folder}/ids")
     tokens = spark.read.parquet(f"{folder}/ids")
     lengths = code_lengths(_count_ids(tokens, dtype) or {END_ID: 1})
     spark.createDataFrame(sorted(lengths.items()), "id int, bits int").coalesce(1).write.parquet(f"{folder}/code")
@@ -156,7 +168,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str) -> None:
         if docs:
             yield block(number, docs, ids, code)
 
-    blocks = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(
+    blocks = tokens.repartitionByRange("place").sortWithinPartitions("place", "ids").select("doc_id", "ids").mapInArrow(
         run, f"part int, block int, n_ids long, doc_ids array<{kind}>, doc_sizes array<long>, checkpoints array<long>, stream binary"
     )
     blocks.write.option("compression", "none").parquet(f"{folder}/blocks")
