@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venuelens.llm import decontamination, near_duplicates, quality_rules, queries, source_mix
+from venuelens.llm import decontamination, near_duplicates, quality_rules, queries, source_mix, token_files
 from venuelens.plans.storage import run_folder
 
 
@@ -33,8 +33,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place, length and checksum of every document in the token file written here."""
-    return queries.tokens_read_back(docs)
+    """Place, length and checksum of every document in the token file written here, which keeps the mix's order."""
+    return queries.tokens_read_back(docs, order=token_files.written_order(docs))
 
 
 STAGES = [
