@@ -4,12 +4,14 @@ The tokenizers that this module serves drop white space before they look for
 subwords, so a text's ids are the ids of its space-separated pieces in a row.
 Pieces repeat far more often than texts do: each worker process remembers the
 ids of those it has met and only passes new ones to the tokenizer, many at once.
+Where the tokenizer sets punctuation apart from letters anyway, pieces are cut
+there too, which leaves fewer different ones.
 """
 
 from __future__ import annotations
 
 import os
-import re
+import string
 from collections.abc import Sequence
 
 import numpy as np
@@ -17,12 +19,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tokenizers
 
-#: Pieces and plain words that a worker process remembers; it starts afresh beyond that.
-REMEMBERED = 600_000, 1_000_000
+from venuelens.llm.words import byte_class, text_bytes
+
+#: Pieces that a worker process remembers; it starts afresh beyond that.
+REMEMBERED = 1_000_000
 #: Characters of text whose pieces are looked up together.
 TOGETHER = 1 << 22
-#: A word of Latin letters with at most one mark behind it.
-_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?|]?)")
+#: Stands between the pieces that are passed to the tokenizer in one go.
+BETWEEN = "\x02"
+SPACE = 0x20
+SPACED = np.arange(256, dtype=np.uint8)
+SPACED[0x09:0x0E] = SPACE
+CAPITAL = byte_class(lambda b: 0x41 <= b <= 0x5A)
+LETTER = byte_class(lambda b: b < 0x80 and chr(b).isalpha())
+#: À to ÿ take two bytes in UTF-8: this one, and one of the second class.
+LATIN = 0xC3
+SECOND = byte_class(lambda b: 0x80 <= b <= 0xBF and chr(b + 0x40).isalpha())
 _known: dict[str, WordIds] = {}
 
 
@@ -34,58 +46,46 @@ class WordIds(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
         self.tokenizer = tokenizers.Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.words: dict[str, bytes] = {}
-        # With tokenizers that ignore case and set marks apart, "Word," needs no ids besides those of "word" and ",".
-        self.splits_marks = self.ids("Über,") == self.ids("über") + self.ids(",")
-        # Ids that end a word, by which the ids of many words in a row can be told apart.
-        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
-        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
+        self.between = np.frombuffer(self.ids(BETWEEN), self.dtype)
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        word = self.ids("über")
+        #: Whether a piece may start with a small letter instead of a capital one.
+        self.folds = self.ids("Über") == word and not any(token[:1].isalpha() for token in added)
+        # An apostrophe belongs to the letters behind it in "it's"; marks of added tokens hold those together.
+        marks = set(string.punctuation) - {"'", *"".join(added)}
+        apart = {ord(mark) for mark in marks if self.ids(f"über{mark}über") == word + self.ids(mark) + word}
+        self.apart = byte_class(apart.__contains__)
 
     def ids(self, piece: str) -> bytes:
         """The tokenizer's own ids of a piece."""
         return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.dtype).tobytes()
 
-    def word(self, word: str) -> bytes:
-        """Remembered ids of a plain lower-case word or mark."""
-        found = self.words.get(word)
-        if found is None:
-            if len(self.words) >= REMEMBERED[1]:
-                self.words.clear()
-            found = self.words[word] = self.ids(word)
-        return found
-
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED[0]:
-            self.clear()
-        plain = _PLAIN.fullmatch(piece) if self.splits_marks else None
-        if plain is None:
-            found = self.ids(piece)
-        else:
-            found = self.word(plain[1].lower())
-            if plain[2]:
-                found += self.word(plain[2])
-        self[piece] = found
+        found = self[piece] = self.ids(piece)
         return found
 
-    def _learn_words(self, pieces: list[str]) -> None:
-        """Look up all plain words among the pieces that are new in one go; one by one takes twice as long."""
-        plain = (_PLAIN.fullmatch(piece) for piece in pieces if piece not in self) if self.splits_marks else ()
-        new = [*{found[1].lower() for found in plain if found} - self.words.keys()]
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, self.dtype)
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) != len(new):  # left to word()
+    def _learn(self, pieces: list[str]) -> None:
+        """Pass the new ones among the pieces to the tokenizer in one go; one by one takes several times as long."""
+        new = [piece for piece in pieces if piece not in self]
+        if len(self) + len(new) > REMEMBERED:
+            self.clear()
+            new = pieces
+        new = [piece for piece in new if BETWEEN not in piece]
+        ids = np.array(self.tokenizer.encode_batch_fast([f" {BETWEEN} ".join(new)], add_special_tokens=False)[0].ids, self.dtype)
+        ends = np.flatnonzero(ids == self.between[0]) if len(self.between) == 1 else ()
+        if len(ends) != len(new) - 1:  # left to __missing__
             return
-        if len(self.words) + len(new) > REMEMBERED[1]:
-            self.words.clear()
-        raw, cuts = ids.tobytes(), [0, *(ends * self.dtype.itemsize).tolist()]
-        self.words.update(zip(new, map(raw.__getitem__, map(slice, cuts, cuts[1:]))))
+        size, raw = self.dtype.itemsize, ids.tobytes()
+        self.update(zip(new, map(raw.__getitem__, map(slice, [0, *((ends + 1) * size).tolist()], [*(ends * size).tolist(), len(raw)]))))
+
+    def _found(self, pieces: list[str]) -> list[bytes]:
+        self._learn(pieces)
+        return [self[piece] for piece in pieces]
 
     def look_up(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of distinct pieces in a row, and how many each piece has."""
-        self._learn_words(pieces)
-        found = [self[piece] for piece in pieces]
-        return np.frombuffer(b"".join(found), self.dtype), np.array([len(ids) for ids in found], np.int64) // self.dtype.itemsize
+        found = self._found(pieces)
+        return np.frombuffer(b"".join(found), self.dtype), np.fromiter(map(len, found), np.int64, len(found)) // self.dtype.itemsize
 
     def encode_all(self, texts: Sequence[str | None]) -> list[bytes]:
         """All ids of each text; null counts as empty."""
@@ -97,17 +97,28 @@ class WordIds(dict):
                 begin, size = end, 0
         return out
 
+    def _split(self, texts: Sequence[str | None]) -> pa.ListArray:
+        """The pieces of each text."""
+        data, offsets = text_bytes(pa.array(texts, pa.large_string()))
+        data = SPACED[data]
+        if self.apart.any() and len(data) > 1:
+            mark, letter = self.apart[data], LETTER[data]
+            latin = (data[:-1] == LATIN) & SECOND[data[1:]]
+            begins, ends = letter.copy(), letter
+            begins[:-1] |= latin
+            ends[1:] |= latin
+            cuts = np.flatnonzero((ends[:-1] & mark[1:]) | (mark[:-1] & begins[1:])) + 1
+            data, offsets = np.insert(data, cuts, SPACE), offsets + np.searchsorted(cuts, offsets)
+        if self.folds:  # but no letter with a combining mark behind it
+            data[1:-1][CAPITAL[data[1:-1]] & (data[:-2] == SPACE) & (data[2:] < 0x80)] += 0x20
+        return pc.split_pattern(pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(data)), " ")
+
     def _encode_together(self, texts: Sequence[str | None]) -> list[bytes]:
-        """Each distinct piece of all texts is looked up once; numpy puts the ids in the texts' order."""
-        plain = pa.array([(text or "").replace("\t", " ").replace("\n", " ").replace("\r", " ") for text in texts], pa.large_string())
-        pieces = pc.split_pattern(plain, " ")
+        """Each distinct piece of all texts is looked up once; Arrow puts the ids in the texts' order."""
+        pieces = self._split(texts)
         coded = pieces.flatten().dictionary_encode()
-        known, sizes = self.look_up(coded.dictionary.to_pylist())
-        first = np.cumsum(sizes) - sizes
-        which = coded.indices.to_numpy()
-        counts = sizes[which]
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        ids = known[np.arange(ends[-1]) + np.repeat(first[which] - ends[:-1], counts)]
+        known = pa.array(self._found(coded.dictionary.to_pylist()), pa.large_binary())
+        ids, ends = text_bytes(known.take(coded.indices))
         cuts = ends[pieces.offsets.to_numpy()]
         return [ids[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
 
