@@ -708,6 +708,14 @@ def repeated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.repeated_records_job(spark, tables_dir, run_folder(spark, "repeated_records"))
 
 
+def trace_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sale that each refund takes back, so that refunds without a sale come to light."""
+    from venuelens.operators.refunds import trace_refunds as trace
+    from venuelens.operators.repeats import without_repeats
+
+    return trace(without_repeats(T.read_table(spark, tables_dir, "pos_sales"), "row_id"))
+
+
 def store_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Takings against settlements per store and month."""
     from venuelens.plans import jobs
