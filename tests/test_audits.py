@@ -71,6 +71,25 @@ def test_repeats_name_their_original(spark):
     assert sorted(row.id for row in without_repeats(table, "id").collect()) == [1, 2, 3, 8]
 
 
+def test_a_null_in_another_column_makes_another_record(spark):
+    table = spark.createDataFrame([(1, "a", None), (2, None, "a"), (3, "a", "a"), (4, None, "a")], "id long, name string, note string")
+    assert [(row.id, row.original_id) for row in repeated_rows(table, "id").collect()] == [(4, 2)]
+    assert sorted(row.id for row in without_repeats(table, "id").collect()) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("step", [without_repeats])
+def test_unused_columns_stay_where_they_are(spark, capsys, step):
+    """Copies are equal in all columns, but only those that are asked for move between tasks."""
+    table = spark.range(100).selectExpr("id", "id % 7 as amount", "cast(id % 7 as string) as note")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        step(table, "id").select("id", "amount").explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert any("amount" in columns for columns in moved) and not any("note" in columns for columns in moved)
+
+
 def test_amounts_without_repeats(spark, sf001):
     """Taking the repeats' amount off a day gives the takings with each record counted once."""
     pos = C.pos_lines(spark, sf001)
