@@ -77,7 +77,7 @@ def test_a_null_in_another_column_makes_another_record(spark):
     assert sorted(row.id for row in without_repeats(table, "id").collect()) == [1, 2, 3]
 
 
-@pytest.mark.parametrize("step", [without_repeats])
+@pytest.mark.parametrize("step", [repeated_rows, without_repeats])
 def test_unused_columns_stay_where_they_are(spark, capsys, step):
     """Copies are equal in all columns, but only those that are asked for move between tasks."""
     table = spark.range(100).selectExpr("id", "id % 7 as amount", "cast(id % 7 as string) as note")
