@@ -90,6 +90,17 @@ def test_unused_columns_stay_where_they_are(spark, capsys, step):
     assert any("amount" in columns for columns in moved) and not any("note" in columns for columns in moved)
 
 
+@pytest.mark.parametrize("report", [C.outlet_occupancy])
+def test_reports_without_repeats_move_no_unused_columns(spark, sf001, capsys, report):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        report(spark, sf001).explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert moved and not any("remarks" in columns or "_content" in columns for columns in moved)
+
+
 def test_amounts_without_repeats(spark, sf001):
     """Taking the repeats' amount off a day gives the takings with each record counted once."""
     pos = C.pos_lines(spark, sf001)

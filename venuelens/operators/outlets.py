@@ -35,6 +35,11 @@ def month_closings(lines: DataFrame) -> DataFrame:
     )
 
 
+def play_tickets(sales: DataFrame, rules: SalesRules = DEFAULT_SALES_RULES) -> DataFrame:
+    """The cleaned lines that let players in: dated play tickets of a positive quantity."""
+    return sales.where(F.col("business_date").isNotNull() & (F.col("item_qty") > 0) & F.col("ticket_type").startswith(rules.play_ticket))
+
+
 def outlet_occupancy(sales: DataFrame, rules: SalesRules = DEFAULT_SALES_RULES) -> DataFrame:
     """Players per outlet and day, and the most that were inside at any one moment, with the first such moment.
 
@@ -43,7 +48,7 @@ def outlet_occupancy(sales: DataFrame, rules: SalesRules = DEFAULT_SALES_RULES)
     latest. Arrivals and departures are summed per moment before they are
     followed through the day.
     """
-    tickets = sales.where(F.col("business_date").isNotNull() & (F.col("item_qty") > 0) & F.col("ticket_type").startswith(rules.play_ticket))
+    tickets = play_tickets(sales, rules)
     hours = F.regexp_extract("ticket_type", r"(\d+) Jam", 1).cast("int")
     stays = tickets.select(
         "outlet",

@@ -758,7 +758,8 @@ def month_close_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def outlet_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many players were inside each outlet at the busiest moment of every day; re-sent lines count once."""
-    from venuelens.operators.outlets import outlet_occupancy as occupancy
-    from venuelens.operators.repeats import without_repeats
+    from venuelens.operators.outlets import outlet_occupancy as occupancy, play_tickets
+    from venuelens.operators.repeats import with_mark, without_repeats
 
-    return occupancy(S.prepare_sales(without_repeats(pos_lines(spark, tables_dir), "row_id")))
+    tickets = play_tickets(S.prepare_sales(with_mark(pos_lines(spark, tables_dir), "row_id")))
+    return occupancy(without_repeats(tickets, "row_id"))
