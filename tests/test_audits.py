@@ -90,7 +90,7 @@ def test_unused_columns_stay_where_they_are(spark, capsys, step):
     assert any("amount" in columns for columns in moved) and not any("note" in columns for columns in moved)
 
 
-@pytest.mark.parametrize("report", [C.outlet_occupancy])
+@pytest.mark.parametrize("report", [C.outlet_occupancy, C.trace_refunds])
 def test_reports_without_repeats_move_no_unused_columns(spark, sf001, capsys, report):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
     try:

@@ -16,28 +16,28 @@ from pyspark.sql import functions as F
 from venuelens.functions.text import normalize_key
 from venuelens.operators.ranking import running_totals
 
-GROUP = ["_outlet", "_item", "_size"]
+GROUP = ["outlet", "_item", "_size"]
 
 
 def trace_refunds(sales: DataFrame) -> DataFrame:
     """One row per refund with sale_row_id and sale_date of the sale it takes back, both null if there is none.
 
     Refunds without an outlet, item or date fit no sale. Lines of amount 0 or
-    null are neither sales nor refunds.
+    null are neither sales nor refunds. ``sales`` is read several times, so it
+    should be a written table.
     """
     amount = F.col("gross_amount")
-    lines = sales.where(amount != 0).select(
-        "row_id", "outlet", "item", "gross_amount", "business_date",
-        F.col("outlet").alias("_outlet"), normalize_key("item").alias("_item"), F.abs(amount).alias("_size"), F.when(amount > 0, 1).otherwise(-1).alias("_step"),
-    )
+    lines = sales.where(amount != 0).withColumns({"_item": normalize_key("item"), "_size": F.abs(amount), "_step": F.when(amount > 0, 1).otherwise(-1)})
     dated = F.col("outlet").isNotNull() & F.col("item").isNotNull() & F.col("business_date").isNotNull()
     refunds = lines.where("_step < 0")
-    fitting = lines.where(dated).join(refunds.where(dated).select(GROUP).distinct(), GROUP, "left_semi").select(lines.columns)
+    # Lines are sorted by the number of their group, and only refunds keep their texts.
+    groups = refunds.where(dated).select(GROUP).distinct().withColumn("_group", F.monotonically_increasing_id()).checkpoint()
+    texts = ["outlet", "item", "gross_amount"]
+    fitting = lines.where(dated).join(groups, GROUP).select("_group", "business_date", "row_id", "_step", *[F.when(F.col("_step") < 0, F.col(c)).alias(c) for c in texts])
 
-    high = running_totals(fitting, GROUP, [F.col("business_date"), F.col("row_id")], "_step", "_height")
+    high = running_totals(fitting, ["_group"], [F.col("business_date"), F.col("row_id")], "_step", "_height")
     # A sale leads up to its height, a refund comes down from one above its own.
     crossed = high.withColumn("_level", F.greatest("_height", F.col("_height") - F.col("_step")))
-    before = Window.partitionBy(*GROUP, "_level").orderBy("business_date", "row_id")
+    before = Window.partitionBy("_group", "_level").orderBy("business_date", "row_id")
     traced = crossed.withColumns({"sale_row_id": F.lag("row_id").over(before), "sale_date": F.lag("business_date").over(before)}).where("_step < 0")
-    columns = ["row_id", "outlet", "item", "gross_amount", "sale_row_id", "sale_date"]
-    return traced.select(columns).unionByName(refunds.where(~dated).select(columns[:4]), allowMissingColumns=True)
+    return traced.select("row_id", *texts, "sale_row_id", "sale_date").unionByName(refunds.where(~dated).select("row_id", *texts), allowMissingColumns=True)

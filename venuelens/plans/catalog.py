@@ -711,9 +711,13 @@ def repeated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trace_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sale that each refund takes back, so that refunds without a sale come to light."""
     from venuelens.operators.refunds import trace_refunds as trace
-    from venuelens.operators.repeats import without_repeats
+    from venuelens.operators.repeats import with_mark, without_repeats
+    from venuelens.plans.storage import run_folder
 
-    return trace(without_repeats(T.read_table(spark, tables_dir, "pos_sales"), "row_id"))
+    path = run_folder(spark, "trace_refunds")
+    lines = with_mark(pos_lines(spark, tables_dir), "row_id").where("gross_amount != 0")
+    without_repeats(lines, "row_id").select("row_id", "outlet", "item", "gross_amount", "business_date").write.parquet(path)
+    return trace(spark.read.parquet(path))
 
 
 def store_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
