@@ -82,35 +82,43 @@ def _escape_series(values: pd.Series) -> pd.Series:
     )
 
 
-def _column_cells(values: pd.Series, letter: str, row_numbers: pd.Series) -> pd.Series:
-    """The XML of one column's cells, built with vectorised string operations; empty for missing values."""
-    ref = '<c r="' + letter + row_numbers + '"'
-    present = values.notna()
+def _cell_bodies(values: pd.Series) -> pd.Series:
+    """The XML of cells after their reference, for values without missing ones."""
     if pd.api.types.is_bool_dtype(values):
-        body = ' t="b"><v>' + values.astype(int).astype(str) + "</v></c>"
-    elif pd.api.types.is_numeric_dtype(values):
-        body = "><v>" + values.astype(str) + "</v></c>"
-    elif pd.api.types.is_datetime64_any_dtype(values):
-        text = values.dt.strftime("%Y-%m-%d %H:%M:%S")
-        body = ' t="inlineStr"><is><t>' + text.fillna("") + "</t></is></c>"
-    else:
-        non_null = values[present]
-        if len(non_null) and non_null.map(lambda v: isinstance(v, (int, float, decimal.Decimal))).all():
-            body = "><v>" + values.astype(str) + "</v></c>"
-        else:
-            text = values.map(lambda v: v.isoformat() if isinstance(v, (_dt.date, _dt.datetime)) else v)
-            body = ' t="inlineStr"><is><t xml:space="preserve">' + _escape_series(text.astype(str)) + "</t></is></c>"
-    return (ref + body).where(present, "")
+        return ' t="b"><v>' + values.astype(int).astype(str) + "</v></c>"
+    if pd.api.types.is_numeric_dtype(values):
+        return "><v>" + values.astype(str) + "</v></c>"
+    if pd.api.types.is_datetime64_any_dtype(values):
+        return ' t="inlineStr"><is><t>' + values.dt.strftime("%Y-%m-%d %H:%M:%S") + "</t></is></c>"
+    if values.map(lambda v: isinstance(v, (int, float, decimal.Decimal))).all():
+        return "><v>" + values.astype(str) + "</v></c>"
+    text = values.map(lambda v: v.isoformat() if isinstance(v, (_dt.date, _dt.datetime)) else v)
+    return ' t="inlineStr"><is><t xml:space="preserve">' + _escape_series(text.astype(str)) + "</t></is></c>"
+
+
+def _column_cells(values: pd.Series, letter: str, row_numbers: Sequence[str]) -> list[str]:
+    """The XML of one column's cells; empty for missing values.
+
+    Amounts, items and days repeat a lot, so each distinct value is formatted once.
+    """
+    present = values[values.notna()]
+    try:
+        codes, distinct = pd.factorize(present)
+    except TypeError:  # lists can't be told apart by hash
+        codes, distinct = range(len(present)), present
+    bodies = _cell_bodies(pd.Series(distinct)).tolist() if len(present) else []
+    start = f'<c r="{letter}'
+    if len(present) == len(values):
+        return [f'{start}{n}"{bodies[code]}' for n, code in zip(row_numbers, codes)]
+    found = iter(codes)
+    return [f'{start}{n}"{bodies[next(found)]}' if there else "" for n, there in zip(row_numbers, values.notna())]
 
 
 def sheet_rows(frame: pd.DataFrame, first_row: int) -> str:
     """XML of one sheet row per record of ``frame``, numbered from ``first_row``."""
-    n = len(frame)
-    row_numbers = pd.Series(range(first_row, first_row + n), index=frame.index).astype(str)
-    cells = pd.Series([""] * n, index=frame.index, dtype=object)
-    for i, column in enumerate(frame.columns):
-        cells = cells + _column_cells(frame[column], _column_letters(i), row_numbers)
-    return "".join(('<row r="' + row_numbers + '">' + cells + "</row>").tolist())
+    row_numbers = [str(n) for n in range(first_row, first_row + len(frame))]
+    columns = [_column_cells(frame[column], _column_letters(i), row_numbers) for i, column in enumerate(frame.columns)]
+    return "".join(f'<row r="{n}">{"".join(cells)}</row>' for n, *cells in zip(row_numbers, *columns))
 
 
 def write_workbook(out: BinaryIO, header: Sequence[str], frames: Iterable[pd.DataFrame], sheet_name: str = "Sheet1") -> int:
@@ -124,7 +132,8 @@ def write_workbook(out: BinaryIO, header: Sequence[str], frames: Iterable[pd.Dat
         for i, h in enumerate(header)
     )
     rows = 0
-    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as archive:
+    # The fastest level: higher ones take as long as all other work and save a quarter of the size.
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         archive.writestr("[Content_Types].xml", _CONTENT_TYPES)
         archive.writestr("_rels/.rels", _ROOT_RELS)
         archive.writestr("xl/workbook.xml", workbook)
