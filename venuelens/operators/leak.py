@@ -182,13 +182,13 @@ def watchlist_by_side(by_side: DataFrame, joined: DataFrame) -> DataFrame:
 def urgent_machines(watchlist: DataFrame, n: int = 15, t: RateThresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The ``n`` watchlist rows with the worst rate, with severity; no minimum rate.
 
-    A watchlist per side keeps its sides; ties go to machine, then side.
+    A watchlist per side keeps its sides, and their game types if it has them; ties go to machine, then side.
     """
     if n not in (5, 10, 15, 25, 50):
         raise ValueError("n must be one of 5, 10, 15, 25, 50")
     keys = [c for c in ("machine_name", "player_side") if c in watchlist.columns]
     ranked = top_n(watchlist, n, [F.col("max_rate").desc(), *[F.col(c).asc_nulls_last() for c in keys]])
-    shown = [*keys, "game_type"] if "player_side" in keys else keys
+    shown = [*keys, "game_type"] if {"player_side", "game_type"} <= set(watchlist.columns) else keys
     return ranked.select(
         "rank", *shown, "rate_game", "rate_card", "max_rate", "source", severity("max_rate", t).alias("severity")
     )
