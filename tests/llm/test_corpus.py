@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
 from pyspark.sql import functions as F
@@ -158,6 +159,16 @@ def test_language_model(docs, nothing, tokenizer, monkeypatch):
     assert {row.n_known for row in language_model.score_texts(docs, F.lit(None).cast("boolean"), tokenizer).collect()} == {0}
 
 
+def test_language_model_describes_each_different_word_once():
+    units = {7: [3], 8: [4, 5, 3], 9: list(range(2, 22)), language_model.END: [language_model.END_UNIT]}  # by word
+    texts = [[7, 8, 7, 9, 7, language_model.END], [language_model.END], [9, 8, 8, language_model.END]]
+    marked = [[2 * unit + (at == len(units[word]) - 1) for word in text for at, unit in enumerate(units[word])] for text in texts]
+    tokens = language_model.Tokens(pa.array([np.array(text, "<i8").tobytes() for text in texts]), pa.array([np.array(text, "<u4").tobytes() for text in marked]))
+    table = np.arange(22 * 2).reshape(22, 2) ** 2
+    assert tokens.hash[tokens.word].tolist() == sum(texts, []) and tokens.first.tolist() == [0, 6, 7, 11]
+    assert dict(zip(tokens.hash.tolist(), tokens.sums(table).tolist(), strict=True)) == {word: table[found].sum(0).tolist() for word, found in units.items()}
+
+
 def test_language_model_uses_the_text_before_in_any_order_of_rows(spark, tokenizer):
     kinds = ("red", "green", "blue", "dark"), ("Northern", "lights,", "glow", "tonight")
     rows = [(i, " ".join(random.Random(i).choices(kinds[i % 2], k=12)), "en", "s", None) for i in range(1200)]

@@ -51,6 +51,7 @@ FREQUENT_WORDS = 1 << 18
 END = -(1 << 63)  # stands for the end of a text among the word hashes
 NOTHING, END_UNIT, FIRST_UNIT = 0, 1, 2  # a word without subwords, the end of a text, the first subword
 SLICE = 1 << 20
+LARGEST = np.float32(60)  # its exponential, and the sum of many, are still numbers in single precision
 #: Lower case, and a space for all white space.
 PLAIN = LOWER_CASE.copy()
 PLAIN[0x09:0x0E] = 0x20
@@ -62,21 +63,22 @@ def _spread(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def encode(docs: DataFrame, learn: Column, tokenizer: str) -> DataFrame:
-    """doc_id, text, learn and units of every text, in mixed order, written and read back.
+    """doc_id, learn, turn, words and units of every text, in mixed order, written and read back.
 
-    Units are subword ids, shifted to make room for NOTHING and END_UNIT, times
+    The turn is the round of training that a text takes part in. Words are
+    64-bit hashes, with END behind the last one. Units are subword ids, shifted to make room for NOTHING and END_UNIT, times
     two; the last one of a word is odd.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = word_ids(tokenizer)
-        end = np.array([2 * END_UNIT + 1], "<u4").tobytes()
+        end, last = np.array([2 * END_UNIT + 1], "<u4").tobytes(), np.array([END], "<i8").tobytes()
         for part in (part for batch in batches for part in slices(batch, "text")):
             data, offsets = text_bytes(part.column(1))
             plain = pa.LargeStringArray.from_buffers(part.num_rows, pa.py_buffer(offsets), pa.py_buffer(PLAIN[data]))
             words = pc.split_pattern(plain, " ")
             coded = words.flatten().dictionary_encode()
-            names = coded.dictionary.to_pylist()
+            names = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
             ids, sizes = known.look_up(names)
             lacking = (sizes == 0) & np.array([name != "" for name in names], bool)
             units = 2 * np.insert(ids.astype(np.int64) + FIRST_UNIT, np.cumsum(sizes)[lacking], NOTHING)
@@ -87,46 +89,52 @@ def encode(docs: DataFrame, learn: Column, tokenizer: str) -> DataFrame:
             units = units[_spread((ends - sizes)[which], sizes[which])].astype("<u4")
             cuts = np.concatenate([[0], np.cumsum(sizes[which])])[words.offsets.to_numpy()]
             found = [units[a:b].tobytes() + end for a, b in zip(cuts[:-1], cuts[1:])]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.binary())], names=["doc_id", "text", "learn", "units"])
+            split = split_words(data, offsets, fold=LOWER_CASE)
+            hashes = [split.hash[a:b].tobytes() + last for a, b in zip(split.first[:-1], split.first[1:])]
+            kept = [part.column(name) for name in ("doc_id", "learn", "turn")]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(hashes, pa.binary()), pa.array(found, pa.binary())], names=["doc_id", "learn", "turn", "words", "units"])
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select("doc_id", text.alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    rows = rows.withColumn("turn", F.pmod(F.xxhash64("text"), F.lit(ROUNDS)))
     mixed = rows.repartition(F.xxhash64("doc_id", "text")).sortWithinPartitions(F.xxhash64("text", "doc_id"))
     folder = run_folder(docs.sparkSession, "language-model")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    mixed.mapInArrow(run, f"doc_id {kind}, text string, learn boolean, units binary").write.option("compression", "zstd").parquet(folder)
+    mixed.mapInArrow(run, f"doc_id {kind}, learn boolean, turn long, words binary, units binary").write.option("compression", "zstd").parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
 
 class Tokens:
-    """The words and ends of consecutive texts."""
-
-    def __init__(self, text: pa.Array, units: pa.Array):
-        data, offsets = text_bytes(units)
-        marked = data.view("<u4")
-        self.units = (marked >> 1).astype(np.int32)
-        self.stop = np.flatnonzero(marked & 1) + 1  # of each token among the units
-        self.first = np.searchsorted(self.stop, offsets // 4, "right")  # text i has tokens first[i]:first[i + 1]
-        self.hash = np.full(len(self.stop), END, np.int64)
-        inner = np.ones(len(self.stop), bool)
-        inner[self.first[1:] - 1] = False
-        self.hash[inner] = split_words(*text_bytes(text), fold=LOWER_CASE).hash.view(np.int64)
+    """The words and ends of consecutive texts. Each different word is described once, and tokens name theirs by number."""
+
+    def __init__(self, words: pa.Array, units: pa.Array):
+        found, offsets = text_bytes(words)
+        self.first = offsets // 8  # text i has tokens first[i]:first[i + 1]
+        coded = pa.array(found.view("<i8")).dictionary_encode()
+        marked = text_bytes(units)[0].view("<u4")
+        stop = np.flatnonzero(marked & 1) + 1
+        self.word = coded.indices.to_numpy().astype(np.int64)  # of each token, as its place in hash
+        self.hash = coded.dictionary.to_numpy()
+        somewhere = np.zeros(len(self.hash), np.int64)
+        somewhere[self.word] = np.arange(len(stop))
+        start = np.concatenate([[0], stop])[somewhere]
+        self.sizes = stop[somewhere] - start  # word i has so many units, which stand in a row with those of the others
+        self.units = (marked[_spread(start, self.sizes)] >> 1).astype(np.int64)
 
     @property
     def text(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
-    def sums(self, table: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
-        """Sum of the units' rows of a table for the tokens low:high, and how many units each has."""
-        start = np.concatenate([[0], self.stop[low : high - 1]] if low == 0 else [self.stop[low - 1 : high - 1]])
-        n = self.stop[low:high] - start
-        total = table[self.units[start]]
-        for place in range(1, min(n.max(), 16)):
-            more = np.flatnonzero(n > place)
-            total[more] += table[self.units[start[more] + place]]
-        for long in np.flatnonzero(n > 16):
-            total[long] = table[self.units[start[long] : start[long] + n[long]]].sum(0)
-        return total, n
+    def sums(self, table: np.ndarray) -> np.ndarray:
+        """Sum of the units' rows of a table for each different word."""
+        start = np.cumsum(self.sizes) - self.sizes
+        total = table.take(self.units[start], 0)
+        for place in range(1, min(self.sizes.max(initial=0), 16)):
+            more = np.flatnonzero(self.sizes > place)
+            total[more] += table.take(self.units[start[more] + place], 0)
+        for long in np.flatnonzero(self.sizes > 16):
+            total[long] = table[self.units[start[long] : start[long] + self.sizes[long]]].sum(0)
+        return total
 
 
 @dataclass
@@ -136,15 +144,13 @@ class Vectors:
     units: np.ndarray
     middle: np.ndarray
 
-    def of(self, tokens: Tokens, low: int, high: int) -> np.ndarray:
-        total, n = tokens.sums(self.units, low, high)
-        return total / n[:, None].astype(np.float32)
+    def of(self, tokens: Tokens) -> np.ndarray:
+        """Vector of each different word."""
+        return tokens.sums(self.units) / tokens.sizes[:, None].astype(np.float32)
 
-    def groups(self, tokens: Tokens) -> np.ndarray:
-        """Class of each token, were there no single words: 0 for ends."""
-        size = 1 << 15
-        found = [(self.of(tokens, at, min(at + size, len(tokens.stop))) @ self.middle.T).argmax(1) + 1 for at in range(0, len(tokens.stop), size)]
-        return np.where(tokens.hash == END, 0, np.concatenate(found))
+    def groups(self, tokens: Tokens, vectors: np.ndarray) -> np.ndarray:
+        """Class of each different word, were there no single words: 0 for ends."""
+        return np.where(tokens.hash == END, 0, (vectors @ self.middle.T).argmax(1) + 1)
 
 
 def learn_vectors(encoded: DataFrame, size: int) -> Vectors:
@@ -153,20 +159,23 @@ def learn_vectors(encoded: DataFrame, size: int) -> Vectors:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = np.random.default_rng(5).choice(np.array([-1, 1], np.int32), (size, WIDTH))
         total = np.zeros((WIDTH + 1, size))
-        for part in (part for batch in batches for part in slices(batch, "text", SLICE)):
+        for part in (part for batch in batches for part in slices(batch, "words", SLICE)):
             tokens = Tokens(*part.columns)
-            own, n = tokens.sums(code, 0, len(tokens.stop))
-            place = np.arange(len(own)) - tokens.first[tokens.text]
-            begins = place % NEAR == 0
-            near = np.add.reduceat(own, np.flatnonzero(begins))[np.cumsum(begins) - 1] - own
-            for row, values in zip(total, near.T):
-                row += np.bincount(tokens.units, np.repeat(values, n), size)
-            total[-1] += np.bincount(tokens.units, minlength=size)
+            words = len(tokens.hash)
+            own, n = tokens.sums(code), np.bincount(tokens.word, minlength=words)
+            begins = (np.arange(len(tokens.word)) - tokens.first[tokens.text]) % NEAR == 0
+            block, of = np.cumsum(begins) - 1, np.repeat(np.arange(words), tokens.sizes)
+            # Added up by block, then by word, then by unit.
+            for row, values in zip(total, np.ascontiguousarray(own.T, float)):
+                near = np.bincount(block, values[tokens.word])
+                near = np.bincount(tokens.word, near[block], words) - n * values
+                row += np.bincount(tokens.units, near[of], size)
+            total[-1] += np.bincount(tokens.units, n[of], size)
         met = np.flatnonzero(total[-1])
         yield pa.RecordBatch.from_arrays([pa.array(met), *(pa.array(row[met].astype(np.int64)) for row in total)], names=["unit", *sums])
 
     sums = [f"near_{i}" for i in range(WIDTH)] + ["n"]
-    found = encoded.mapInArrow(run, ", ".join(f"{name} long" for name in ["unit", *sums])).groupBy("unit").agg(*(F.sum(name).alias(name) for name in sums)).toArrow()
+    found = encoded.select("words", "units").mapInArrow(run, ", ".join(f"{name} long" for name in ["unit", *sums])).groupBy("unit").agg(*(F.sum(name).alias(name) for name in sums)).toArrow()
     total = np.zeros((size, WIDTH + 1))
     total[found["unit"].to_numpy()] = np.stack([found[name].to_numpy() for name in sums], 1)
     near, n = total[:, :-1], total[:, -1]
@@ -189,12 +198,12 @@ def count_words(encoded: DataFrame, vectors: Vectors) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(vectors)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in slices(batch, "text", 1 << 23)):
+        for part in (part for batch in batches for part in slices(batch, "words", 1 << 23)):
             tokens = Tokens(*part.columns)
-            words, at, n = np.unique(tokens.hash, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_pydict({"word": words, "group": shared.value.groups(tokens)[at], "n": n})
+            groups = shared.value.groups(tokens, shared.value.of(tokens))
+            yield pa.RecordBatch.from_pydict({"word": tokens.hash, "group": groups, "n": np.bincount(tokens.word, minlength=len(groups))})
 
-    return encoded.mapInArrow(run, "word long, group long, n long").groupBy("word").agg(F.min("group").alias("group"), F.sum("n").alias("n"))
+    return encoded.select("words", "units").mapInArrow(run, "word long, group long, n long").groupBy("word").agg(F.min("group").alias("group"), F.sum("n").alias("n"))
 
 
 def _times(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -202,6 +211,20 @@ def _times(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return (x.reshape(-1, x.shape[-1]) @ weights).reshape(*x.shape[:-1], -1)
 
 
+def _total(x: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, which a product finds faster where it is short."""
+    return _times(x, np.ones((x.shape[-1], 1), np.float32))
+
+
+def _shares(x: np.ndarray, allowed: np.ndarray | None = None) -> np.ndarray:
+    """Softmax over the last axis, in place; values beyond LARGEST count as that."""
+    np.exp(np.clip(x, -LARGEST, LARGEST, out=x), out=x)
+    if allowed is not None:
+        x *= allowed
+    x /= _total(x)
+    return x
+
+
 @dataclass
 class Attention:
     """One causal self-attention layer that predicts the class of the next word."""
@@ -210,8 +233,9 @@ class Attention:
     single: np.ndarray  # hashes of the words that are classes of their own, in order
     weights: dict[str, np.ndarray]
 
-    def classes(self, tokens: Tokens) -> np.ndarray:
-        found = self.vectors.groups(tokens)
+    def classes(self, tokens: Tokens, vectors: np.ndarray) -> np.ndarray:
+        """Class of each different word."""
+        found = self.vectors.groups(tokens, vectors)
         if len(self.single):
             at = np.minimum(np.searchsorted(self.single, tokens.hash), len(self.single) - 1)
             found = np.where(self.single[at] == tokens.hash, 1 + GROUPS + at, found)
@@ -220,47 +244,50 @@ class Attention:
     def forward(self, x: np.ndarray, valid: np.ndarray, first: int) -> dict[str, np.ndarray]:
         """Class probabilities after the inputs first.. of each window, and what training needs."""
         w, own = self.weights, x[:, first:]
-        q, k, v = _times(own, w["query"]), _times(x, w["key"]), _times(x, w["value"])
+        q, state = np.split(_times(own, np.concatenate([w["query"] * np.float32(MATCHED**-0.5), w["own"]], 1)), [MATCHED], -1)
+        k, v = np.split(_times(x, np.concatenate([w["key"], w["value"]], 1)), [MATCHED], -1)
         back = np.arange(first, x.shape[1])[:, None] - np.arange(x.shape[1])
-        fit = q @ k.transpose(0, 2, 1) * np.float32(MATCHED**-0.5) + w["back"][np.maximum(back, 0)]
-        fit = np.where((back >= 0) & valid[:, None, :], fit, np.float32(-1e9))
-        look = np.exp(fit - fit.max(-1, keepdims=True))
-        look /= look.sum(-1, keepdims=True)
-        state = np.tanh(_times(own, w["own"]) + look @ v)
-        out = _times(state, w["out"]) + w["bias"]
-        out = np.exp(out - out.max(-1, keepdims=True))
-        return {"q": q, "k": k, "v": v, "look": look, "state": state, "chance": out / out.sum(-1, keepdims=True)}
+        look = q @ k.transpose(0, 2, 1)
+        look += w["back"][np.maximum(back, 0)]
+        # What follows a text comes after all of its inputs, so only windows that begin before their text need more than the order.
+        early = np.flatnonzero(~valid[:, 0])
+        look[early] -= 2 * LARGEST * ~valid[early, None, :]
+        look = _shares(look, (back >= 0).astype(np.float32))
+        state = np.tanh(state + look @ v)
+        return {"q": q, "k": k, "v": v, "look": look, "state": state, "chance": _shares(_times(state, w["out"]) + w["bias"])}
 
     def slope(self, x: np.ndarray, valid: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the mean log probability of the wanted classes."""
-        f, scale, flat = self.forward(x, valid, 0), np.float32(MATCHED**-0.5), lambda a: a.reshape(-1, a.shape[-1])
-        d = -f["chance"]
-        np.put_along_axis(d, wanted[..., None], np.take_along_axis(d, wanted[..., None], -1) + 1, -1)
-        d *= valid[..., None] / np.float32(valid.sum())
-        found = {"out": flat(f["state"]).T @ flat(d), "bias": flat(d).sum(0)}
-        d = _times(d, self.weights["out"].T) * (1 - f["state"] ** 2)
-        found |= {"own": flat(x).T @ flat(d), "value": flat(x).T @ flat(f["look"].transpose(0, 2, 1) @ d)}
+        f, flat = self.forward(x, valid, 0), lambda a: a.reshape(-1, a.shape[-1])
+        d, share = f["chance"], -1 / np.float32(valid.sum())
+        flat(d)[np.arange(wanted.size), wanted.ravel()] -= 1
+        d[~valid] = 0
+        found = {"out": flat(f["state"]).T @ flat(d), "bias": np.ones(wanted.size, np.float32) @ flat(d)}
+        d = _times(d, self.weights["out"].T)
+        d *= 1 - f["state"] ** 2
         look = d @ f["v"].transpose(0, 2, 1)
-        look = f["look"] * (look - (look * f["look"]).sum(-1, keepdims=True))
+        look -= _total(look * f["look"])
+        look *= f["look"]
         back = np.maximum(np.arange(WINDOW)[:, None] - np.arange(WINDOW), 0)
         found["back"] = np.bincount(back.ravel(), look.sum(0).ravel(), WINDOW).astype(np.float32)
-        return found | {"query": flat(x).T @ flat(look @ f["k"]) * scale, "key": flat(x).T @ flat(look.transpose(0, 2, 1) @ f["q"]) * scale}
+        parts = {"own": d, "value": f["look"].transpose(0, 2, 1) @ d, "query": look @ f["k"] * np.float32(MATCHED**-0.5), "key": look.transpose(0, 2, 1) @ f["q"]}
+        slopes = np.split(flat(x).T @ flat(np.concatenate([*parts.values()], -1)), np.cumsum([part.shape[-1] for part in parts.values()])[:-1], 1)
+        return {name: value * share for name, value in (found | dict(zip(parts, slopes))).items()}
 
-    def windows(self, tokens: Tokens, step: int, batch: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def windows(self, tokens: Tokens, vectors: np.ndarray, step: int, batch: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Inputs, places and validity of all windows, which end step tokens apart from each text's start on."""
         sizes = np.diff(tokens.first)
         turns = -(-sizes // step)
         text = np.repeat(np.arange(len(sizes)), turns)
         begin = tokens.first[text] + step * _spread(np.zeros(len(turns), np.int64), turns) + step - WINDOW
+        # Each input is the token before the one to predict; the end of a text stands before the next.
+        before, vectors = np.concatenate([[0], tokens.word + 1]), np.concatenate([self.vectors.units[[END_UNIT]], vectors])
         for at in range(0, len(begin), batch):
             cut = slice(at, at + batch)
             spot = begin[cut, None] + np.arange(WINDOW)
             valid = (spot >= tokens.first[text[cut], None]) & (spot < tokens.first[text[cut] + 1, None])
-            spot = np.clip(spot, 0, len(tokens.stop) - 1)
-            low = max(0, spot[valid].min() - 1)
-            x = np.concatenate([self.vectors.units[[END_UNIT]], self.vectors.of(tokens, low, spot[valid].max() + 1)])
-            # Each input is the token before the one to predict; the end of a text stands before the next.
-            yield x[np.where(valid & (spot > 0), spot - low, 0)], spot, valid
+            spot = np.clip(spot, 0, len(tokens.word) - 1)
+            yield vectors.take(np.where(valid, before[spot], 0), 0), spot, valid
 
 
 def train(encoded: DataFrame, model: Attention, tokens: int) -> None:
@@ -275,11 +302,12 @@ def train(encoded: DataFrame, model: Attention, tokens: int) -> None:
             copy = Attention(shared.value.vectors, shared.value.single, {name: value.copy() for name, value in shared.value.weights.items()})
             slow, fast = ({name: np.zeros_like(value) for name, value in copy.weights.items()} for _ in range(2))
             done = 0
-            for part in (part for batch in batches for part in slices(batch, "text", SLICE)):
+            for part in (part for batch in batches for part in slices(batch, "words", SLICE)):
                 found = Tokens(*part.columns)
-                classes = copy.classes(found)
+                vectors = copy.vectors.of(found)
+                classes = copy.classes(found, vectors)[found.word]
                 for _ in range(-(-again // ROUNDS) or 1):
-                    for x, spot, valid in copy.windows(found, WINDOW, BATCH):
+                    for x, spot, valid in copy.windows(found, vectors, WINDOW, BATCH):
                         done += 1
                         for name, slope in copy.slope(x, valid, classes[spot]).items():
                             slow[name] = 0.9 * slow[name] + 0.1 * slope
@@ -290,7 +318,7 @@ def train(encoded: DataFrame, model: Attention, tokens: int) -> None:
                 yield pa.RecordBatch.from_pydict({"steps": [done], "weights": [flat]})
 
         # Few texts take part in every round, many in one each.
-        rows = encoded if again else encoded.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn)
+        rows = (encoded if again else encoded.where(F.col("turn") == turn)).select("words", "units")
         copies = rows.mapInArrow(run, "steps long, weights array<double>").select("steps", F.posexplode("weights").alias("place", "weight"))
         mean = copies.groupBy("place").agg((F.sum(F.col("weight") * F.col("steps")) / F.sum("steps")).alias("weight")).toArrow().sort_by("place")["weight"].to_numpy()
         if len(mean):
@@ -298,10 +326,10 @@ def train(encoded: DataFrame, model: Attention, tokens: int) -> None:
             model.weights = {name: part.reshape(shapes[name]).astype(np.float32) for name, part in zip(shapes, np.split(mean, cuts))}
 
 
-def chances(model: Attention, tokens: Tokens, classes: np.ndarray) -> np.ndarray:
+def chances(model: Attention, tokens: Tokens, vectors: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """log10 probability of every token's class, given the text before it."""
     half, found = WINDOW // 2, np.zeros(len(classes))
-    for x, spot, valid in model.windows(tokens, half, 256):
+    for x, spot, valid in model.windows(tokens, vectors, half, 256):
         chance = model.forward(x, valid, half)["chance"]
         right, scored = spot[:, half:], valid[:, half:]
         found[right[scored]] = np.log10(np.take_along_axis(chance, classes[right][..., None], -1)[..., 0][scored] + 1e-12)
@@ -316,7 +344,7 @@ def score_texts(docs: DataFrame, learn: Column, tokenizer: str) -> DataFrame:
     """
     spark = docs.sparkSession
     encoded = encode(docs, learn, tokenizer)
-    training = encoded.where("learn").select("text", "units")
+    training = encoded.where("learn").select("turn", "words", "units")
     vectors = learn_vectors(training, max(word_ids(tokenizer).tokenizer.get_vocab().values()) + 1 + FIRST_UNIT)
     counts = count_words(training, vectors).checkpoint()
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
@@ -340,23 +368,25 @@ def score_texts(docs: DataFrame, learn: Column, tokenizer: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         attention, frequent, often = shared.value
-        for part in (part for batch in batches for part in slices(batch, "text", SLICE)):
+        for part in (part for batch in batches for part in slices(batch, "words", SLICE)):
             tokens = Tokens(part.column(1), part.column(2))
-            text, classes = tokens.text, attention.classes(tokens)
+            text, vectors = tokens.text, attention.vectors.of(tokens)
+            classes = attention.classes(tokens, vectors)[tokens.word]
             at = np.minimum(np.searchsorted(frequent, tokens.hash), max(0, len(frequent) - 1))
-            here = frequent[at] == tokens.hash if len(frequent) else np.zeros(len(at), bool)
+            here = (frequent[at] == tokens.hash if len(frequent) else np.zeros(len(at), bool))[tokens.word]
+            at = at[tokens.word]
             total = lambda values, of: np.bincount(of, values, part.num_rows).astype(float)  # whole numbers if there are none
             rare = np.concatenate([[0], np.cumsum(np.bincount(text[~here], minlength=part.num_rows))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column(0), pa.array(np.diff(tokens.first)), pa.array(np.bincount(text[here], minlength=part.num_rows)), pa.array(total(np.log10(often[at[here]] + 0.1), text[here])),
-                    pa.array(total(chances(attention, tokens, classes) - rooms[classes], text)), pa.ListArray.from_arrays(rare, pa.array(tokens.hash[~here])),
+                    pa.array(total(chances(attention, tokens, vectors, classes) - rooms[classes], text)), pa.ListArray.from_arrays(rare, pa.array(tokens.hash[tokens.word[~here]])),
                 ],
                 names=["doc_id", "n_tokens", "n_known", "counted", "fit", "words"],
             )
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
-    rows = encoded.select("doc_id", "text", "units").mapInArrow(run, f"doc_id {kind}, n_tokens long, n_known long, counted double, fit double, words array<long>")
+    rows = encoded.select("doc_id", "words", "units").mapInArrow(run, f"doc_id {kind}, n_tokens long, n_known long, counted double, fit double, words array<long>")
     scored = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     n = F.coalesce("n", F.lit(0))
     added = scored.select("row", F.explode("words").alias("word")).join(counts, "word", "left").groupBy("row").agg(F.sum((n > 0).cast("long")).alias("more_known"), F.sum(F.log10(n + 0.1)).alias("more_counted"))
