@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -62,6 +63,28 @@ def test_ids_of_odd_texts_equal_the_tokenizers():
     assert words.encode_all(texts) == [words.ids(text) for text in texts]
 
 
+def test_ids_stay_right_when_few_pieces_fit_into_memory(monkeypatch):
+    monkeypatch.setattr("venuelens.llm.subwords.PLACES", 16)
+    monkeypatch.setattr("venuelens.llm.subwords.MOST_IDS", 100)
+    monkeypatch.setattr("venuelens.llm.subwords.AT_ONCE", 5)
+    words = WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for i in range(40):
+        texts = [f"word{j} other{i} \x02{j} a" for j in range(i, i + 1 + i % 30)]
+        assert words.encode_all(texts) == [words.ids(text) for text in texts]
+
+
+def test_remembered_pieces_take_no_further_memory():
+    words = WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words.encode_all(["one"])
+    tracemalloc.start()
+    try:
+        for begin in range(0, 100_000, 10_000):
+            words.encode_all([" ".join(f"w{i:x}" for i in range(begin, begin + 10_000))])
+        assert tracemalloc.get_traced_memory()[0] < 2_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_mix_keeps_columns_named_like_its_own_and_token_files_keep_its_order(spark, scratch):
     rows = [(i, "word " * (1 + i % 5), "ab"[i % 2], 10 * i, -i) for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, slot long, taken_id long")

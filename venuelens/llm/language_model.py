@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.llm.subwords import word_ids
-from venuelens.llm.words import LOWER_CASE, slices, split_words, text_bytes
+from venuelens.llm.words import LOWER_CASE, slices, split_words, spread, text_bytes
 from venuelens.plans.storage import run_folder
 
 WINDOW = 32
@@ -57,11 +57,6 @@ PLAIN = LOWER_CASE.copy()
 PLAIN[0x09:0x0E] = 0x20
 
 
-def _spread(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """first[i], first[i] + 1, ... (counts[i] numbers) for every i."""
-    return np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
-
-
 def encode(docs: DataFrame, learn: Column, tokenizer: str) -> DataFrame:
     """doc_id, learn, turn, words and units of every text, in mixed order, written and read back.
 
@@ -78,15 +73,14 @@ def encode(docs: DataFrame, learn: Column, tokenizer: str) -> DataFrame:
             plain = pa.LargeStringArray.from_buffers(part.num_rows, pa.py_buffer(offsets), pa.py_buffer(PLAIN[data]))
             words = pc.split_pattern(plain, " ")
             coded = words.flatten().dictionary_encode()
-            names = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
-            ids, sizes = known.look_up(names)
-            lacking = (sizes == 0) & np.array([name != "" for name in names], bool)
+            ids, sizes = known.look_up(coded.dictionary)
+            lacking = (sizes == 0) & (np.diff(text_bytes(coded.dictionary)[1]) > 0)
             units = 2 * np.insert(ids.astype(np.int64) + FIRST_UNIT, np.cumsum(sizes)[lacking], NOTHING)
             sizes[lacking] = 1
             ends = np.cumsum(sizes)
             units[ends[sizes > 0] - 1] += 1
             which = coded.indices.to_numpy()
-            units = units[_spread((ends - sizes)[which], sizes[which])].astype("<u4")
+            units = units[spread((ends - sizes)[which], sizes[which])].astype("<u4")
             cuts = np.concatenate([[0], np.cumsum(sizes[which])])[words.offsets.to_numpy()]
             found = [units[a:b].tobytes() + end for a, b in zip(cuts[:-1], cuts[1:])]
             split = split_words(data, offsets, fold=LOWER_CASE)
@@ -119,7 +113,7 @@ class Tokens:
         somewhere[self.word] = np.arange(len(stop))
         start = np.concatenate([[0], stop])[somewhere]
         self.sizes = stop[somewhere] - start  # word i has so many units, which stand in a row with those of the others
-        self.units = (marked[_spread(start, self.sizes)] >> 1).astype(np.int64)
+        self.units = (marked[spread(start, self.sizes)] >> 1).astype(np.int64)
 
     @property
     def text(self) -> np.ndarray:
@@ -279,7 +273,7 @@ class Attention:
         sizes = np.diff(tokens.first)
         turns = -(-sizes // step)
         text = np.repeat(np.arange(len(sizes)), turns)
-        begin = tokens.first[text] + step * _spread(np.zeros(len(turns), np.int64), turns) + step - WINDOW
+        begin = tokens.first[text] + step * spread(np.zeros(len(turns), np.int64), turns) + step - WINDOW
         # Each input is the token before the one to predict; the end of a text stands before the next.
         before, vectors = np.concatenate([[0], tokens.word + 1]), np.concatenate([self.vectors.units[[END_UNIT]], vectors])
         for at in range(0, len(begin), batch):

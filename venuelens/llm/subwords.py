@@ -4,6 +4,8 @@ The tokenizers that this module serves drop white space before they look for
 subwords, so a text's ids are the ids of its space-separated pieces in a row.
 Pieces repeat far more often than texts do: each worker process remembers the
 ids of those it has met and only passes new ones to the tokenizer, many at once.
+It knows pieces by a 64-bit hash, in tables of fixed size that take much less memory than
+the pieces themselves.
 Where the tokenizer sets punctuation apart from letters anyway, pieces are cut
 there too, which leaves fewer different ones.
 """
@@ -19,15 +21,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tokenizers
 
-from venuelens.llm.words import byte_class, text_bytes
+from venuelens.llm.words import U64, byte_class, split_words, spread, text_bytes
 
-#: Pieces that a worker process remembers; it starts afresh beyond that.
-REMEMBERED = 1_000_000
+#: Places for the pieces that a worker process remembers, each for one piece at a time, and the most ids it keeps of them.
+PLACES, MOST_IDS = 1 << 22, 1 << 23
+#: Pieces that are passed to the tokenizer in one go; it needs some hundred bytes for each of their ids.
+AT_ONCE = 1 << 14
 #: Characters of text whose pieces are looked up together.
 TOGETHER = 1 << 22
 #: Stands between the pieces that are passed to the tokenizer in one go.
 BETWEEN = "\x02"
 SPACE = 0x20
+ANY = byte_class(lambda b: True)
 SPACED = np.arange(256, dtype=np.uint8)
 SPACED[0x09:0x0E] = SPACE
 CAPITAL = byte_class(lambda b: 0x41 <= b <= 0x5A)
@@ -38,11 +43,10 @@ SECOND = byte_class(lambda b: 0x80 <= b <= 0xBF and chr(b + 0x40).isalpha())
 _known: dict[str, WordIds] = {}
 
 
-class WordIds(dict):
-    """Ids of space-separated pieces of text, as bytes of little-endian unsigned integers."""
+class WordIds:
+    """Ids of space-separated pieces of text, as little-endian unsigned integers."""
 
     def __init__(self, path: str):
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
         self.tokenizer = tokenizers.Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
@@ -55,37 +59,62 @@ class WordIds(dict):
         marks = set(string.punctuation) - {"'", *"".join(added)}
         apart = {ord(mark) for mark in marks if self.ids(f"über{mark}über") == word + self.ids(mark) + word}
         self.apart = byte_class(apart.__contains__)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.marks, self.start, self.size = np.zeros(PLACES, U64), np.zeros(PLACES, np.int32), np.zeros(PLACES, np.int32)
+        self.kept, self.used = np.empty(MOST_IDS, self.dtype), 0
 
     def ids(self, piece: str) -> bytes:
         """The tokenizer's own ids of a piece."""
         return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.dtype).tobytes()
 
-    def __missing__(self, piece: str) -> bytes:
-        found = self[piece] = self.ids(piece)
-        return found
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Pass the new ones among the pieces to the tokenizer in one go; one by one takes several times as long."""
-        new = [piece for piece in pieces if piece not in self]
-        if len(self) + len(new) > REMEMBERED:
-            self.clear()
-            new = pieces
-        new = [piece for piece in new if BETWEEN not in piece]
-        ids = np.array(self.tokenizer.encode_batch_fast([f" {BETWEEN} ".join(new)], add_special_tokens=False)[0].ids, self.dtype)
-        ends = np.flatnonzero(ids == self.between[0]) if len(self.between) == 1 else ()
-        if len(ends) != len(new) - 1:  # left to __missing__
-            return
-        size, raw = self.dtype.itemsize, ids.tobytes()
-        self.update(zip(new, map(raw.__getitem__, map(slice, [0, *((ends + 1) * size).tolist()], [*(ends * size).tolist(), len(raw)]))))
-
-    def _found(self, pieces: list[str]) -> list[bytes]:
-        self._learn(pieces)
-        return [self[piece] for piece in pieces]
-
-    def look_up(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def look_up(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of distinct pieces in a row, and how many each piece has."""
-        found = self._found(pieces)
-        return np.frombuffer(b"".join(found), self.dtype), np.fromiter(map(len, found), np.int64, len(found)) // self.dtype.itemsize
+        data, offsets = text_bytes(pieces)
+        filled, marks = np.flatnonzero(np.diff(offsets)), split_words(data, offsets, ANY).hash
+        place = (marks % U64(PLACES)).astype(np.int64)
+        new = np.flatnonzero(self.marks[place] != marks)
+        ids, sizes = self._encode(pieces.take(pa.array(filled[new])))
+        if self.used + len(ids) > MOST_IDS:
+            self._forget()
+            if len(new) < len(marks) or len(ids) > MOST_IDS:
+                return self._encode(pieces)
+        start, size = self.start[place], self.size[place]
+        start[new], size[new] = self.used + np.cumsum(sizes) - sizes, sizes
+        self.kept[self.used : self.used + len(ids)] = ids
+        self.used += len(ids)
+        # Of new pieces with the same place, the last one stays in all three tables.
+        self.marks[place[new]], self.start[place[new]], self.size[place[new]] = marks[new], start[new], size[new]
+        every = np.zeros(len(pieces), np.int64)
+        every[filled] = size
+        return self.kept[spread(start, size)], every
+
+    def _encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same from the tokenizer."""
+        parts = [self._encode_joined(pieces.slice(at, AT_ONCE)) for at in range(0, len(pieces), AT_ONCE)]
+        ids, sizes = zip((np.zeros(0, self.dtype), np.zeros(0, np.int64)), *parts)
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def _encode_joined(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for a few pieces, as one text: one by one takes longer."""
+        odd = pc.match_substring(pieces, BETWEEN)
+        together = pa.ListArray.from_arrays([0, len(pieces)], pc.if_else(odd, pa.scalar("", pieces.type), pieces))
+        joined = pc.binary_join(together, pa.scalar(f" {BETWEEN} ", pieces.type))[0].as_py()
+        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, self.dtype)
+        ends = np.flatnonzero(ids == self.between[0]) if len(self.between) == 1 else ()
+        if len(ends) != len(pieces) - 1:  # the tokenizer has no id for BETWEEN alone
+            found = [np.array(one.ids, self.dtype) for one in self.tokenizer.encode_batch_fast(pieces.to_pylist(), add_special_tokens=False)]
+            return np.concatenate(found), np.fromiter(map(len, found), np.int64, len(found))
+        sizes = np.diff(ends, prepend=-1, append=len(ids)) - 1
+        ids = np.delete(ids, ends)
+        places = np.flatnonzero(odd.to_numpy(zero_copy_only=False))
+        if len(places):
+            found = [np.frombuffer(self.ids(piece), self.dtype) for piece in pieces.take(pa.array(places)).to_pylist()]
+            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            ids = np.insert(ids, np.repeat(np.cumsum(sizes)[places], lengths), np.concatenate(found))
+            sizes[places] = lengths
+        return ids, sizes
 
     def encode_all(self, texts: Sequence[str | None]) -> list[bytes]:
         """All ids of each text; null counts as empty."""
@@ -117,7 +146,9 @@ class WordIds(dict):
         """Each distinct piece of all texts is looked up once; Arrow puts the ids in the texts' order."""
         pieces = self._split(texts)
         coded = pieces.flatten().dictionary_encode()
-        known = pa.array(self._found(coded.dictionary.to_pylist()), pa.large_binary())
+        found, sizes = self.look_up(coded.dictionary)
+        offsets = np.concatenate([[0], np.cumsum(sizes)]) * self.dtype.itemsize
+        known = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(found)])
         ids, ends = text_bytes(known.take(coded.indices))
         cuts = ends[pieces.offsets.to_numpy()]
         return [ids[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]

@@ -158,6 +158,11 @@ def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return first, mixed(h[first])
 
 
+def spread(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """first[i], first[i] + 1, ... (counts[i] numbers) for every i."""
+    return np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
+
+
 def slices(batch: pa.RecordBatch, column: str, size: int = 4 * PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive parts of a batch with about size bytes of text each, one row at least."""
     at = text_bytes(batch.column(column))[1]
