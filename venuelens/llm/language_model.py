@@ -87,6 +87,7 @@ def encode(docs: DataFrame, learn: Column, tokenizer: str) -> DataFrame:
             hashes = [split.hash[a:b].tobytes() + last for a, b in zip(split.first[:-1], split.first[1:])]
             kept = [part.column(name) for name in ("doc_id", "learn", "turn")]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(hashes, pa.binary()), pa.array(found, pa.binary())], names=["doc_id", "learn", "turn", "words", "units"])
+        pa.default_memory_pool().release_unused()  # the worker process goes on to other tasks
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select("doc_id", text.alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
@@ -192,7 +193,7 @@ def count_words(encoded: DataFrame, vectors: Vectors) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(vectors)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in slices(batch, "words", 1 << 23)):
+        for part in (part for batch in batches for part in slices(batch, "words", 2 * SLICE)):
             tokens = Tokens(*part.columns)
             groups = shared.value.groups(tokens, shared.value.of(tokens))
             yield pa.RecordBatch.from_pydict({"word": tokens.hash, "group": groups, "n": np.bincount(tokens.word, minlength=len(groups))})
