@@ -169,6 +169,29 @@ def test_language_model_describes_each_different_word_once():
     assert dict(zip(tokens.hash.tolist(), tokens.sums(table).tolist(), strict=True)) == {word: table[found].sum(0).tolist() for word, found in units.items()}
 
 
+def test_language_model_scores_each_word_from_one_projection(monkeypatch):
+    draw = np.random.default_rng(3)
+    normal = lambda *shape: draw.standard_normal(shape).astype(np.float32) * 0.5
+    width, matched, state, classes = language_model.WIDTH, language_model.MATCHED, language_model.STATE, language_model.CLASSES
+    w = {"query": normal(width, matched), "key": normal(width, matched), "value": normal(width, state), "own": normal(width, state), "out": normal(state, classes), "bias": normal(classes), "back": normal(language_model.WINDOW)}
+    model = language_model.Attention(language_model.Vectors(normal(9, width), normal(3, width)), np.zeros(0, np.int64), w)
+    texts = [[*draw.integers(2, 9, size).tolist(), language_model.END] for size in (0, 70, 15, 16, 33)]  # each word is its only unit
+    units = [[2 * (1 if word == language_model.END else word) + 1 for word in text] for text in texts]
+    tokens = language_model.Tokens(pa.array([np.array(text, "<i8").tobytes() for text in texts]), pa.array([np.array(text, "<u4").tobytes() for text in units]))
+    wanted, half, brute = draw.integers(0, classes, len(tokens.word)), language_model.WINDOW // 2, []
+    for text in units:
+        x = model.vectors.units[[1, *(unit >> 1 for unit in text[:-1])]]
+        for i in range(len(text)):
+            seen = np.arange(max(0, i // half * half - half), i + 1)
+            look = np.exp(x[seen] @ w["key"] @ (x[i] @ w["query"]) / matched**0.5 + w["back"][i - seen])
+            chance = np.exp(np.tanh(x[i] @ w["own"] + look / look.sum() @ (x[seen] @ w["value"])) @ w["out"] + w["bias"])
+            brute.append(math.log10(chance[wanted[len(brute)]] / chance.sum()))
+    rows, project = [], language_model.Attention.project
+    monkeypatch.setattr(language_model.Attention, "project", lambda self, x: rows.append(len(x)) or project(self, x))
+    assert language_model.chances(model, tokens, model.vectors.of(tokens), wanted) == pytest.approx(brute, abs=1e-4)
+    assert sum(rows) == sum(-(-len(text) // half) for text in texts)
+
+
 def test_language_model_uses_the_text_before_in_any_order_of_rows(spark, tokenizer):
     kinds = ("red", "green", "blue", "dark"), ("Northern", "lights,", "glow", "tonight")
     rows = [(i, " ".join(random.Random(i).choices(kinds[i % 2], k=12)), "en", "s", None) for i in range(1200)]

@@ -29,18 +29,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.llm.subwords import word_ids
-from venuelens.llm.words import LOWER_CASE, slices, split_words, spread, text_bytes
+from venuelens.llm.words import LOWER_CASE, U64, slices, split_words, spread, text_bytes
 from venuelens.plans.storage import run_folder
 
 WINDOW = 32
 BATCH = 128  # windows
 #: Sizes of word vectors, of what attention compares, and of the state that classes are predicted from.
 WIDTH, MATCHED, STATE = 32, 16, 32
+PARTS = [MATCHED, MATCHED + STATE, 2 * MATCHED + STATE]  # where Attention.project's later parts begin
 #: Classes: the end of a text, groups of words, and single frequent words.
 GROUPS, SINGLE = 31, 32
 CLASSES = 1 + GROUPS + SINGLE
@@ -51,10 +52,8 @@ FREQUENT_WORDS = 1 << 18
 END = -(1 << 63)  # stands for the end of a text among the word hashes
 NOTHING, END_UNIT, FIRST_UNIT = 0, 1, 2  # a word without subwords, the end of a text, the first subword
 SLICE = 1 << 20
+PAGES = {"compression": "zstd", "parquet.page.row.count.limit": 256}
 LARGEST = np.float32(60)  # its exponential, and the sum of many, are still numbers in single precision
-#: Lower case, and a space for all white space.
-PLAIN = LOWER_CASE.copy()
-PLAIN[0x09:0x0E] = 0x20
 
 
 def encode(docs: DataFrame, learn: Column, tokenizer: str) -> DataFrame:
@@ -70,20 +69,23 @@ def encode(docs: DataFrame, learn: Column, tokenizer: str) -> DataFrame:
         end, last = np.array([2 * END_UNIT + 1], "<u4").tobytes(), np.array([END], "<i8").tobytes()
         for part in (part for batch in batches for part in slices(batch, "text")):
             data, offsets = text_bytes(part.column(1))
-            plain = pa.LargeStringArray.from_buffers(part.num_rows, pa.py_buffer(offsets), pa.py_buffer(PLAIN[data]))
-            words = pc.split_pattern(plain, " ")
-            coded = words.flatten().dictionary_encode()
-            ids, sizes = known.look_up(coded.dictionary)
-            lacking = (sizes == 0) & (np.diff(text_bytes(coded.dictionary)[1]) > 0)
+            split = split_words(data, offsets, fold=LOWER_CASE)
+            coded = pa.array(split.hash.view("<i8")).dictionary_encode()
+            which, marks = coded.indices.to_numpy(), coded.dictionary.to_numpy().view(U64)
+            somewhere = np.zeros(len(marks), np.int64)
+            somewhere[which] = np.arange(len(which))
+            start, lengths = split.start[somewhere], (split.end - split.start)[somewhere]
+            letters = LOWER_CASE[data[spread(start, lengths)]]
+            words = pa.LargeStringArray.from_buffers(len(marks), pa.py_buffer(np.concatenate([[0], np.cumsum(lengths)])), pa.py_buffer(letters))
+            ids, sizes = known.look_up(words, marks)
+            lacking = sizes == 0
             units = 2 * np.insert(ids.astype(np.int64) + FIRST_UNIT, np.cumsum(sizes)[lacking], NOTHING)
             sizes[lacking] = 1
             ends = np.cumsum(sizes)
-            units[ends[sizes > 0] - 1] += 1
-            which = coded.indices.to_numpy()
+            units[ends - 1] += 1
             units = units[spread((ends - sizes)[which], sizes[which])].astype("<u4")
-            cuts = np.concatenate([[0], np.cumsum(sizes[which])])[words.offsets.to_numpy()]
+            cuts = np.concatenate([[0], np.cumsum(sizes[which])])[split.first]
             found = [units[a:b].tobytes() + end for a, b in zip(cuts[:-1], cuts[1:])]
-            split = split_words(data, offsets, fold=LOWER_CASE)
             hashes = [split.hash[a:b].tobytes() + last for a, b in zip(split.first[:-1], split.first[1:])]
             kept = [part.column(name) for name in ("doc_id", "learn", "turn")]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(hashes, pa.binary()), pa.array(found, pa.binary())], names=["doc_id", "learn", "turn", "words", "units"])
@@ -91,14 +93,36 @@ def encode(docs: DataFrame, learn: Column, tokenizer: str) -> DataFrame:
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select("doc_id", text.alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    rows = rows.withColumn("turn", F.pmod(F.xxhash64("text"), F.lit(ROUNDS)))
-    mixed = rows.repartition(F.xxhash64("doc_id", "text")).sortWithinPartitions(F.xxhash64("text", "doc_id"))
+    # Texts of one turn stand in a row and in short pages, so that a round of training reads little of the others.
+    place = F.xxhash64("text", "doc_id")
+    rows = rows.withColumn("turn", F.shiftright(F.shiftrightunsigned(place, 32) * ROUNDS, 32))
+    mixed = rows.repartition(F.xxhash64("doc_id", "text")).sortWithinPartitions(place)
     folder = run_folder(docs.sparkSession, "language-model")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    mixed.mapInArrow(run, f"doc_id {kind}, learn boolean, turn long, words binary, units binary").write.option("compression", "zstd").parquet(folder)
+    mixed.mapInArrow(run, f"doc_id {kind}, learn boolean, turn long, words binary, units binary").write.options(**PAGES).parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
 
+def row_sums(table: np.ndarray, rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sum of the first sizes[0] of the named rows of a table, of the next sizes[1], and so on."""
+    start, order = np.cumsum(sizes) - sizes, np.argsort(-sizes, kind="stable")
+    first, falling = start[order], -sizes[order]
+    total = np.zeros((len(sizes), table.shape[1]), table.dtype)
+    for place in range(min(sizes.max(initial=0), 16)):  # the largest ones come first
+        more = np.searchsorted(falling, -place)
+        total[:more] += table.take(rows[first[:more] + place], 0)
+    for long in range(np.searchsorted(falling, -16)):
+        total[long] = np.ones(-falling[long], table.dtype) @ table.take(rows[first[long] : first[long] - falling[long]], 0)
+    found = np.empty_like(total)
+    found[order] = total
+    return found
+
+
+def grouped(kinds: np.ndarray, n: int) -> np.ndarray:
+    """Places in the order of their kinds, which are below n; numbers of few bytes sort faster."""
+    return np.argsort(kinds.astype(np.min_scalar_type(n)), kind="stable")
+
+
 class Tokens:
     """The words and ends of consecutive texts. Each different word is described once, and tokens name theirs by number."""
 
@@ -122,14 +146,7 @@ class Tokens:
 
     def sums(self, table: np.ndarray) -> np.ndarray:
         """Sum of the units' rows of a table for each different word."""
-        start = np.cumsum(self.sizes) - self.sizes
-        total = table.take(self.units[start], 0)
-        for place in range(1, min(self.sizes.max(initial=0), 16)):
-            more = np.flatnonzero(self.sizes > place)
-            total[more] += table.take(self.units[start[more] + place], 0)
-        for long in np.flatnonzero(self.sizes > 16):
-            total[long] = table[self.units[start[long] : start[long] + self.sizes[long]]].sum(0)
-        return total
+        return row_sums(table, self.units, self.sizes)
 
 
 @dataclass
@@ -152,22 +169,25 @@ def learn_vectors(encoded: DataFrame, size: int) -> Vectors:
     """Describe each unit by those near it, as random projections of their counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code = np.random.default_rng(5).choice(np.array([-1, 1], np.int32), (size, WIDTH))
-        total = np.zeros((WIDTH + 1, size))
+        code = np.random.default_rng(5).choice(np.array([-1, 1], np.float32), (size, WIDTH))
+        total = np.zeros((size, WIDTH + 1))
         for part in (part for batch in batches for part in slices(batch, "words", SLICE)):
             tokens = Tokens(*part.columns)
             words = len(tokens.hash)
             own, n = tokens.sums(code), np.bincount(tokens.word, minlength=words)
-            begins = (np.arange(len(tokens.word)) - tokens.first[tokens.text]) % NEAR == 0
-            block, of = np.cumsum(begins) - 1, np.repeat(np.arange(words), tokens.sizes)
+            length = np.diff(tokens.first)
+            turns = -(-length // NEAR)
+            blocks = np.minimum(NEAR, np.repeat(length, turns) - NEAR * spread(np.zeros(len(turns), np.int64), turns))
+            block, of = np.repeat(np.arange(len(blocks)), blocks), np.repeat(np.arange(words), tokens.sizes)
             # Added up by block, then by word, then by unit.
-            for row, values in zip(total, np.ascontiguousarray(own.T, float)):
-                near = np.bincount(block, values[tokens.word])
-                near = np.bincount(tokens.word, near[block], words) - n * values
-                row += np.bincount(tokens.units, near[of], size)
-            total[-1] += np.bincount(tokens.units, n[of], size)
-        met = np.flatnonzero(total[-1])
-        yield pa.RecordBatch.from_arrays([pa.array(met), *(pa.array(row[met].astype(np.int64)) for row in total)], names=["unit", *sums])
+            near = row_sums(own, tokens.word, blocks)
+            near = row_sums(near, block[grouped(tokens.word, words)], n) - n[:, None].astype(np.float32) * own
+            count = np.bincount(tokens.units, minlength=size)
+            met = np.flatnonzero(count)
+            total[met, :-1] += row_sums(near, of[grouped(tokens.units, size)], count[met])
+            total[:, -1] += np.bincount(tokens.units, n[of], size)
+        met = np.flatnonzero(total[:, -1])
+        yield pa.RecordBatch.from_arrays([pa.array(met), *(pa.array(column[met].astype(np.int64)) for column in total.T)], names=["unit", *sums])
 
     sums = [f"near_{i}" for i in range(WIDTH)] + ["n"]
     found = encoded.select("words", "units").mapInArrow(run, ", ".join(f"{name} long" for name in ["unit", *sums])).groupBy("unit").agg(*(F.sum(name).alias(name) for name in sums)).toArrow()
@@ -211,9 +231,24 @@ def _total(x: np.ndarray) -> np.ndarray:
     return _times(x, np.ones((x.shape[-1], 1), np.float32))
 
 
+def _powers(x: np.ndarray) -> np.ndarray:
+    """Exponentials, in place; values beyond LARGEST count as that."""
+    return np.exp(np.clip(x, -LARGEST, LARGEST, out=x), out=x)
+
+
+def _tanh(x: np.ndarray) -> np.ndarray:
+    """Hyperbolic tangent, in place; numpy's own takes longer."""
+    x *= 2
+    _powers(x)
+    x += 1
+    np.divide(-2, x, out=x)
+    x += 1
+    return x
+
+
 def _shares(x: np.ndarray, allowed: np.ndarray | None = None) -> np.ndarray:
-    """Softmax over the last axis, in place; values beyond LARGEST count as that."""
-    np.exp(np.clip(x, -LARGEST, LARGEST, out=x), out=x)
+    """Softmax over the last axis, in place."""
+    _powers(x)
     if allowed is not None:
         x *= allowed
     x /= _total(x)
@@ -236,52 +271,60 @@ class Attention:
             found = np.where(self.single[at] == tokens.hash, 1 + GROUPS + at, found)
         return found
 
-    def forward(self, x: np.ndarray, valid: np.ndarray, first: int) -> dict[str, np.ndarray]:
-        """Class probabilities after the inputs first.. of each window, and what training needs."""
-        w, own = self.weights, x[:, first:]
-        q, state = np.split(_times(own, np.concatenate([w["query"] * np.float32(MATCHED**-0.5), w["own"]], 1)), [MATCHED], -1)
-        k, v = np.split(_times(x, np.concatenate([w["key"], w["value"]], 1)), [MATCHED], -1)
-        back = np.arange(first, x.shape[1])[:, None] - np.arange(x.shape[1])
+    def project(self, x: np.ndarray) -> np.ndarray:
+        """What each input looks for, its own part of the state, what it is found by, and what it adds to the states of others."""
+        w = self.weights
+        return _times(x, np.concatenate([w["query"] * np.float32(MATCHED**-0.5), w["own"], w["key"], w["value"]], 1))
+
+    def states(self, q: np.ndarray, own: np.ndarray, k: np.ndarray, v: np.ndarray, begins: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """What the last inputs of each window look at, and their states. Where begins holds, the text does so with the first of them."""
+        back = np.arange(k.shape[1] - q.shape[1], k.shape[1])[:, None] - np.arange(k.shape[1])
         look = q @ k.transpose(0, 2, 1)
-        look += w["back"][np.maximum(back, 0)]
-        # What follows a text comes after all of its inputs, so only windows that begin before their text need more than the order.
-        early = np.flatnonzero(~valid[:, 0])
-        look[early] -= 2 * LARGEST * ~valid[early, None, :]
+        look += self.weights["back"][np.maximum(back, 0)]
+        if begins is not None:
+            look[begins, :, : -q.shape[1]] = -LARGEST
         look = _shares(look, (back >= 0).astype(np.float32))
-        state = np.tanh(state + look @ v)
-        return {"q": q, "k": k, "v": v, "look": look, "state": state, "chance": _shares(_times(state, w["out"]) + w["bias"])}
+        return look, _tanh(own + look @ v)
+
+    def scores(self, states: np.ndarray) -> np.ndarray:
+        """How well each class follows, on a logarithmic scale."""
+        found = _times(states, self.weights["out"])
+        found += self.weights["bias"]
+        return found
 
     def slope(self, x: np.ndarray, valid: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the mean log probability of the wanted classes."""
-        f, flat = self.forward(x, valid, 0), lambda a: a.reshape(-1, a.shape[-1])
-        d, share = f["chance"], -1 / np.float32(valid.sum())
+        flat, share = lambda a: a.reshape(-1, a.shape[-1]), -1 / np.float32(valid.sum())
+        q, own, k, v = np.split(self.project(x), PARTS, -1)
+        shares, state = self.states(q, own, k, v)
+        d = _shares(self.scores(state))
         flat(d)[np.arange(wanted.size), wanted.ravel()] -= 1
         d[~valid] = 0
-        found = {"out": flat(f["state"]).T @ flat(d), "bias": np.ones(wanted.size, np.float32) @ flat(d)}
+        found = {"out": flat(state).T @ flat(d), "bias": np.ones(wanted.size, np.float32) @ flat(d)}
         d = _times(d, self.weights["out"].T)
-        d *= 1 - f["state"] ** 2
-        look = d @ f["v"].transpose(0, 2, 1)
-        look -= _total(look * f["look"])
-        look *= f["look"]
+        d *= 1 - state**2
+        look = d @ v.transpose(0, 2, 1)
+        look -= _total(look * shares)
+        look *= shares
         back = np.maximum(np.arange(WINDOW)[:, None] - np.arange(WINDOW), 0)
         found["back"] = np.bincount(back.ravel(), look.sum(0).ravel(), WINDOW).astype(np.float32)
-        parts = {"own": d, "value": f["look"].transpose(0, 2, 1) @ d, "query": look @ f["k"] * np.float32(MATCHED**-0.5), "key": look.transpose(0, 2, 1) @ f["q"]}
+        parts = {"own": d, "value": shares.transpose(0, 2, 1) @ d, "query": look @ k * np.float32(MATCHED**-0.5), "key": look.transpose(0, 2, 1) @ q}
         slopes = np.split(flat(x).T @ flat(np.concatenate([*parts.values()], -1)), np.cumsum([part.shape[-1] for part in parts.values()])[:-1], 1)
         return {name: value * share for name, value in (found | dict(zip(parts, slopes))).items()}
 
-    def windows(self, tokens: Tokens, vectors: np.ndarray, step: int, batch: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Inputs, places and validity of all windows, which end step tokens apart from each text's start on."""
+    def rows(self, tokens: Tokens, vectors: np.ndarray, size: int, batch: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Inputs, places and validity of all tokens, in rows of so many from each text's start on."""
         sizes = np.diff(tokens.first)
-        turns = -(-sizes // step)
+        turns = -(-sizes // size)
         text = np.repeat(np.arange(len(sizes)), turns)
-        begin = tokens.first[text] + step * spread(np.zeros(len(turns), np.int64), turns) + step - WINDOW
+        begin = tokens.first[text] + size * spread(np.zeros(len(turns), np.int64), turns)
         # Each input is the token before the one to predict; the end of a text stands before the next.
         before, vectors = np.concatenate([[0], tokens.word + 1]), np.concatenate([self.vectors.units[[END_UNIT]], vectors])
         for at in range(0, len(begin), batch):
             cut = slice(at, at + batch)
-            spot = begin[cut, None] + np.arange(WINDOW)
-            valid = (spot >= tokens.first[text[cut], None]) & (spot < tokens.first[text[cut] + 1, None])
-            spot = np.clip(spot, 0, len(tokens.word) - 1)
+            spot = begin[cut, None] + np.arange(size)
+            valid = spot < tokens.first[text[cut] + 1, None]
+            spot = np.minimum(spot, len(tokens.word) - 1)
             yield vectors.take(np.where(valid, before[spot], 0), 0), spot, valid
 
 
@@ -302,7 +345,7 @@ def train(encoded: DataFrame, model: Attention, tokens: int) -> None:
                 vectors = copy.vectors.of(found)
                 classes = copy.classes(found, vectors)[found.word]
                 for _ in range(-(-again // ROUNDS) or 1):
-                    for x, spot, valid in copy.windows(found, vectors, WINDOW, BATCH):
+                    for x, spot, valid in copy.rows(found, vectors, WINDOW, BATCH):
                         done += 1
                         for name, slope in copy.slope(x, valid, classes[spot]).items():
                             slow[name] = 0.9 * slow[name] + 0.1 * slope
@@ -323,12 +366,20 @@ def train(encoded: DataFrame, model: Attention, tokens: int) -> None:
 
 def chances(model: Attention, tokens: Tokens, vectors: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """log10 probability of every token's class, given the text before it."""
-    half, found = WINDOW // 2, np.zeros(len(classes))
-    for x, spot, valid in model.windows(tokens, vectors, half, 256):
-        chance = model.forward(x, valid, half)["chance"]
-        right, scored = spot[:, half:], valid[:, half:]
-        found[right[scored]] = np.log10(np.take_along_axis(chance, classes[right][..., None], -1)[..., 0][scored] + 1e-12)
-    return found
+    half, found = WINDOW // 2, np.zeros(len(classes), np.float32)
+    starts = np.zeros(len(classes), bool)
+    starts[tokens.first[:-1]] = True
+    last = np.zeros((1, half, PARTS[-1] + STATE), np.float32)
+    for x, spot, valid in model.rows(tokens, vectors, half, 2 * BATCH):
+        # Every input is projected once; each row's window is the row before and itself.
+        made = np.concatenate([last, model.project(x)])
+        last = made[-1:]
+        q, own = np.split(made[1:, :, : PARTS[1]], PARTS[:1], -1)
+        k, v = np.split(sliding_window_view(made.reshape(-1, made.shape[-1])[:, PARTS[1] :], WINDOW, 0)[::half].transpose(0, 2, 1), [MATCHED], -1)
+        chance = _powers(model.scores(model.states(q, own, k, v, starts[spot[:, 0]])[1]))
+        right = np.take_along_axis(chance, classes[spot][..., None], -1) / _total(chance)
+        found[spot[valid]] = right[valid, 0]
+    return np.log10(found + 1e-12)
 
 
 def score_texts(docs: DataFrame, learn: Column, tokenizer: str) -> DataFrame:
@@ -367,7 +418,9 @@ def score_texts(docs: DataFrame, learn: Column, tokenizer: str) -> DataFrame:
             tokens = Tokens(part.column(1), part.column(2))
             text, vectors = tokens.text, attention.vectors.of(tokens)
             classes = attention.classes(tokens, vectors)[tokens.word]
-            at = np.minimum(np.searchsorted(frequent, tokens.hash), max(0, len(frequent) - 1))
+            order = np.argsort(tokens.hash)  # in order, neighbours are found near each other
+            at = np.empty(len(order), np.int64)
+            at[order] = np.minimum(np.searchsorted(frequent, tokens.hash[order]), max(0, len(frequent) - 1))
             here = (frequent[at] == tokens.hash if len(frequent) else np.zeros(len(at), bool))[tokens.word]
             at = at[tokens.word]
             total = lambda values, of: np.bincount(of, values, part.num_rows).astype(float)  # whole numbers if there are none

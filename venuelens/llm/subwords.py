@@ -69,10 +69,15 @@ class WordIds:
         """The tokenizer's own ids of a piece."""
         return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.dtype).tobytes()
 
-    def look_up(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of distinct pieces in a row, and how many each piece has."""
+    def look_up(self, pieces: pa.Array, marks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of distinct pieces in a row, and how many each piece has.
+
+        marks are the hashes that split_words gives the pieces, where the caller has them; then no piece is empty.
+        """
         data, offsets = text_bytes(pieces)
-        filled, marks = np.flatnonzero(np.diff(offsets)), split_words(data, offsets, ANY).hash
+        filled = np.flatnonzero(np.diff(offsets))
+        if marks is None:
+            marks = split_words(data, offsets, ANY).hash
         place = (marks % U64(PLACES)).astype(np.int64)
         new = np.flatnonzero(self.marks[place] != marks)
         ids, sizes = self._encode(pieces.take(pa.array(filled[new])))
