shortfall_causes_job: search only the rows that count for copies, and settlements once

Symptom: To split a few months' shortfall, the job compared every sales line ever taken with every other one, though only cash lines of these months count, and it searched the timed settlements for copies twice, once for each of their two dates.
Evidence: Over 2.8 million sales lines, leaving out the copies moved all of them between tasks, 122 of the job's 333 MB of shuffle; the plan had three searches for copies and read the timed settlements once for each date.
Fix: Dates and tender are picked before copies are left out, which finds the same copies as these are equal in both. Each settlement is read once and counted on both of its days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 683 -> 589 s, shuffle 3.40 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 3.23 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2869 -> 1858 s, shuffle 20.39 -> 11.95 GB, spill 0.00 -> 0.00 GB, read 19.72 -> 19.39 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 637 -> 521 s, shuffle 3.41 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 3.22 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -17,6 +17,7 @@ from venuelens.functions.parse import MEASURE_TYPE
 from venuelens.functions.text import normalize_key, strip_ws
 from venuelens.operators.common import as_double
 from venuelens.operators.reconciliation import three_digits
+from venuelens.operators.repeats import without_repeats
 
 
 def machine_store_code(store: Column | str = "store") -> Column:
@@ -55,22 +56,27 @@ def shortfall_causes(
 
     ``daily`` is the daily reconciliation and ``repeats`` the amounts of
     repeated records (feed, day, amount). ``pos`` and ``timed`` are the sales
-    lines and the settlements whose own time is known, without their repeats.
-    Cash never reaches the banks; ``timing`` is what was settled on the day less
-    what was made on it. The four parts add up to the difference.
+    lines and the settlements whose own time is known; each record counts once,
+    and other days than those of ``daily`` may be left out of both. Cash never
+    reaches the banks; ``timing`` is what was settled on the day less what was
+    made on it. The four parts add up to the difference.
     """
 
     def per_day(table: DataFrame, day: str, amount: Column, name: str) -> DataFrame:
         return table.where(F.col(day).isNotNull()).groupBy(F.to_date(day).alias("day")).agg(F.sum(amount.cast(MEASURE_TYPE)).alias(name))
 
     sign = F.when(F.col("feed") == pos_feed.name, -F.col("amount")).otherwise(F.col("amount"))
-    in_cash = pos.where(normalize_key("tender").isin(list(cash)))
-    settled = F.col(timed_feed.amount_col)
+    # Copies have the same tender, so only cash lines need to be searched for them.
+    in_cash = without_repeats(pos.where(normalize_key("tender").isin(list(cash))), pos_feed.id_col)
+    # Each settlement as two rows, one for the day it was settled and one for the day it was made.
+    dated = without_repeats(timed, timed_feed.id_col).select(
+        F.col(timed_feed.amount_col).alias("amount"), F.to_date(timed_feed.date_col).alias("settled"), F.to_date(made_at).alias("made")
+    )
+    moved = dated.unpivot("amount", ["settled", "made"], "event", "day")
     parts = [
         per_day(repeats, "day", sign, "repeats"),
         per_day(in_cash, pos_feed.date_col, -F.col(pos_feed.amount_col), "cash"),
-        per_day(timed, timed_feed.date_col, settled, "timing"),
-        per_day(timed, made_at, -settled, "timing"),
+        per_day(moved, "day", F.when(F.col("event") == "settled", F.col("amount")).otherwise(-F.col("amount")), "timing"),
     ]
     names = ["repeats", "cash", "timing"]
     null = F.lit(None).cast(MEASURE_TYPE)

@@ -25,7 +25,7 @@ from venuelens.operators import sales as S
 from venuelens.operators.common import as_double
 from venuelens.operators.feeds import shortfall_causes
 from venuelens.operators.outlets import month_closings, with_closing
-from venuelens.operators.repeats import repeated_rows, repeats_by_day, without_repeats
+from venuelens.operators.repeats import repeated_rows, repeats_by_day
 from venuelens.plans.storage import join_path
 from venuelens.sinks.exports import by_folder, rate_summary_table
 from venuelens.sources import tables as TB
@@ -192,9 +192,8 @@ def shortfall_causes_job(spark: SparkSession, tables_dir: str, start, end, outpu
     pos, timed = (TB.read_table(spark, tables_dir, feed.table) for feed in (POS_FEED, bank))
     daily = R.reconcile_daily(spark, pos, TB.scan_settlements(spark, tables_dir, start, end), start, end)
     repeats = repeated_records_job(spark, tables_dir, output_root)
-    causes = shortfall_causes(
-        daily, repeats, without_repeats(pos, POS_FEED.id_col), without_repeats(timed, bank.id_col), POS_FEED, bank, "trx_datetime"
-    )
+    in_range = timed.where(TB.day_range(bank.date_col, start, end) | TB.day_range("trx_datetime", start, end))
+    causes = shortfall_causes(daily, repeats, TB.scan_sales_range(pos, start, end), in_range, POS_FEED, bank, "trx_datetime")
     path = join_path(output_root, "causes")
     _write(causes, path)
     return spark.read.parquet(path)
