@@ -12,6 +12,8 @@ share of all lines only moves one partial row per task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -176,7 +178,7 @@ def label_lines(ticketing: DataFrame, rules: SalesRules = DEFAULT_SALES_RULES) -
     return joined.withColumn("is_merchandise", F.coalesce(F.col("is_merchandise"), F.lit(False)))
 
 
-def prepare_sales(df: DataFrame, rules: SalesRules = DEFAULT_SALES_RULES) -> DataFrame:
+def prepare_sales(df: DataFrame, rules: SalesRules = DEFAULT_SALES_RULES, place: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The cleaned, classified line table every sales report reads.
 
     Keeps every input column (item and tender untrimmed) and adds
@@ -186,7 +188,8 @@ def prepare_sales(df: DataFrame, rules: SalesRules = DEFAULT_SALES_RULES) -> Dat
 
     Batch input is classified through :func:`item_dictionary`, attached to
     the lines by :func:`attach_item_labels`; streaming input is classified
-    line by line.
+    line by line. ``place`` may move and sort the lines, for example for a
+    writer; it gets them before their measures become wide decimals.
     """
     require_columns(df, SALES_REQUIRED, "sales lines")
     if "business_date" not in df.columns:
@@ -201,7 +204,8 @@ def prepare_sales(df: DataFrame, rules: SalesRules = DEFAULT_SALES_RULES) -> Dat
         # unclassified lines without a filter on the labels.
         labels = item_dictionary(ticketing, rules).drop("lines")
         classified = drop_free_merchandise(attach_item_labels(ticketing, labels))
-    return classified.drop("is_merchandise").transform(coerce_sales_measures)
+    classified = classified.drop("is_merchandise")
+    return coerce_sales_measures(place(classified) if place else classified)
 
 
 # Whether a summed row stands for lines whose raw gross is missing or 0.

@@ -9,7 +9,7 @@ choices (date range, month, slice, page) with sensible defaults.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +40,9 @@ def pos_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.read_table(spark, tables_dir, "pos_sales")
 
 
-def cleaned_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cleaned_sales(spark: SparkSession, tables_dir: str, place: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """prepare_sales over the whole POS table, exact decimal measures."""
-    return S.prepare_sales(pos_lines(spark, tables_dir))
+    return S.prepare_sales(pos_lines(spark, tables_dir), place=place)
 
 
 def _summed(spark: SparkSession, tables_dir: str, unit: str | None = None) -> DataFrame:
@@ -539,8 +539,9 @@ def upload_landing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     from venuelens.plans.storage import run_folder
     from venuelens.sinks.exports import export_sales as write_sales
+    from venuelens.sinks.exports import place_by_month
 
-    return write_sales(cleaned_sales(spark, tables_dir), run_folder(spark, "export_sales"))
+    return write_sales(cleaned_sales(spark, tables_dir, place_by_month), run_folder(spark, "export_sales"), placed=True)
 
 
 def export_rate_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

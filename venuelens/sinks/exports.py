@@ -18,17 +18,22 @@ def _report_names(df: DataFrame, names: dict[str, str]) -> DataFrame:
     return df.withColumnsRenamed({c: names[c] for c in df.columns if c in names})
 
 
-def export_sales(sales: DataFrame, path: str, by: str = "month") -> DataFrame:
+def place_by_month(sales: DataFrame, by: str = "month") -> DataFrame:
+    """Add the month of business date, deal the lines to write tasks by it and sort them, as a write by month needs them."""
+    return by_folder(sales.withColumn(by, F.date_format("business_date", "yyyy-MM")), by).sortWithinPartitions(by)
+
+
+def export_sales(sales: DataFrame, path: str, by: str = "month", placed: bool = False) -> DataFrame:
     """Write every cleaned line under report column names, one folder per month of business date.
 
     Undated lines get their own folder. Returns the manifest read back from
     the written files: one row per folder with its month (NULL for undated)
-    and its line count.
+    and its line count. ``placed`` lines have been through
+    :func:`place_by_month` and are neither moved nor sorted again.
     """
     spark = sales.sparkSession
-    keyed = sales.withColumn(by, F.date_format("business_date", "yyyy-MM"))
-    out = _report_names(keyed, SALES_EXPORT_NAMES)
-    by_folder(out, by).write.mode("errorifexists").partitionBy(by).parquet(path)
+    out = _report_names(sales if placed else place_by_month(sales, by), SALES_EXPORT_NAMES)
+    out.write.mode("errorifexists").partitionBy(by).parquet(path)
     back = read_partitioned(spark, path, by, out.schema)
     return back.groupBy(by).agg(F.count(F.lit(1)).alias("lines"))
 
